@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 LATE_MINUTES = 15
 
 
-def finite(number: Column) -> Column:
-    """The number itself, or null if it is NaN or infinite.
+def finite(number: str) -> str:
+    """SQL for the value of the SQL expression ``number``, or null if that is NaN or infinite.
 
     ``x - x`` is zero for finite numbers only. Naming ``x`` twice in the condition also makes Spark compute
     it once, in a generated method of its own, which keeps a projection of many such columns small enough
     for the JIT compiler.
     """
-    return F.when(number - number == 0, number)
+    return f"CASE WHEN ({number}) - ({number}) = 0 THEN {number} END"
 
 
 def known(name: str) -> Column:
     """A stored measure as a double, null if it is NaN or infinite."""
-    return F.expr(f"CASE WHEN `{name}` - `{name}` = 0 THEN CAST(`{name}` AS DOUBLE) END")
+    return F.expr(finite(f"double(`{name}`)"))
 
 
 def positive(name: str) -> Column:

@@ -1,39 +1,41 @@
-"""Lenient parsers: text in the expected form becomes a value, anything else becomes null."""
+"""Lenient parsers: text in the expected form becomes a value, anything else becomes null.
+
+Each takes the name of a text column. They are written in SQL because a load applies them to 32 columns in
+every batch, and each operation on a ``Column`` object is a round trip to the JVM.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import finite
 
-_NUMERAL_CHARACTERS = "0123456789.-+eE "
+_NUMERAL = r" *+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+ *+"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"\d\d:\d\d:\d\d(\.\d{1,6})?"
+_INSTANT = _DATE + r"T\d\d:\d\d:\d\d(\.\d{1,6})?Z"
 _DATE_FOLDERS = r"/year=((?!0000)\d{4}/month=\d\d?/day=\d\d?)/"
 
 
-def blank_to_null(text: Column) -> Column:
+def blank_to_null(name: str) -> Column:
     """Empty text is null. Other text, spaces included, stays as it is."""
-    return F.when(text != "", text)
+    return F.expr(f"CASE WHEN `{name}` != '' THEN `{name}` END")
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(name: str) -> Column:
     """A decimal numeral, with optional sign, exponent and surrounding spaces, as a finite 32-bit float.
 
-    Spark's cast alone would also take ``NaN``, ``inf``, ``12f`` and hexadecimal floats, so text with any
-    other character is turned away first.
+    Spark's cast alone would also take ``NaN``, ``inf``, ``12f`` and hexadecimal floats.
     """
-    only_numeral_characters = F.ltrim(text, F.lit(_NUMERAL_CHARACTERS)) == ""
-    return finite(F.when(only_numeral_characters, text.try_cast("float")))
+    return F.expr(finite(_cast_if_matches(name, _NUMERAL, "FLOAT")))
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(name: str) -> Column:
     """A real date written exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.expr(_cast_if_matches(name, _DATE, "DATE"))
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(name: str) -> Column:
     """A UTC instant written ``yyyy-MM-ddTHH:mm:ssZ``, with up to six fraction digits before the ``Z``."""
-    return F.when(text.rlike(rf"\A{_DATE}T{_TIME}Z\z"), text.try_cast("timestamp"))
+    return F.expr(_cast_if_matches(name, _INSTANT, "TIMESTAMP_LTZ"))
 
 
 def folder_date(path: Column) -> Column:
@@ -41,3 +43,7 @@ def folder_date(path: Column) -> Column:
     folders = F.regexp_extract(F.concat(F.lit("/"), path), _DATE_FOLDERS, 1)
     dashed = F.replace(F.replace(folders, F.lit("/month="), F.lit("-")), F.lit("/day="), F.lit("-"))
     return dashed.try_cast("date")
+
+
+def _cast_if_matches(name: str, pattern: str, sql_type: str) -> str:
+    return rf"CASE WHEN `{name}` RLIKE r'\A{pattern}\z' THEN try_cast(`{name}` AS {sql_type}) END"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from aerostrata.errors import EmptyInputError, LakeError
 from aerostrata.functions.measures import known
+from aerostrata.operators.layout import ROWS_PER_FILE
 from aerostrata.sources import files
-from aerostrata.sources.parquet_table import ROWS_PER_FILE
 from aerostrata.sources.silver import read_silver, silver_table
 
 
@@ -27,7 +27,7 @@ def compact_silver(
     source, target = (f"{files.absolute(spark, path)}/" for path in (source_path, target_path))
     if source.startswith(target) or target.startswith(source):
         raise LakeError("the source and target of a compaction must not contain each other")
-    if not files.matches_any(spark, f"{source_path}/year=*"):
+    if not files.filled_folders(spark, source_path, ["year=*"]):
         raise EmptyInputError(f"there are no silver partitions at {source_path}")
 
     stored = spark.read.option("mergeSchema", True).parquet(source_path)

@@ -3,12 +3,12 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.errors import EmptyInputError
-from aerostrata.jobs.merge import merge_into
 from aerostrata.plans.gold import daily_route_summary, flight_totals, gold_tables, gold_totals
 from aerostrata.schema import PARTITION_GRAINS, SILVER
 from aerostrata.sources.audit_log import now
@@ -19,6 +19,9 @@ from aerostrata.sources.silver import read_silver, silver_table
 
 logger = logging.getLogger(__name__)
 
+# The daily summary carries this note except while it is being written.
+_COMPLETE = "complete"
+
 
 @dataclass(frozen=True)
 class GoldReport:
@@ -46,22 +49,22 @@ def refresh_gold(
     """Bring gold up to date after the ``touched`` partitions of silver changed, reading only those.
 
     Their rows in the daily summary are computed anew rather than adjusted, so a repeat changes nothing. If
-    there is no complete summary yet, it is built from all of silver.
+    there is no summary yet, or the last job stopped while writing it, it is built from all of silver.
     """
     summary = _summary_table(spark, gold_path)
-    if not summary.was_completed():
+    if not summary.note(_COMPLETE):
         return build_gold(spark, silver_path, gold_path, keep_summary=True)
 
     silver = silver_table(spark, silver_path, grain)
     recomputed = daily_route_summary(silver.read_partitions(touched, SILVER))
-    partition_of_row = F.concat_ws("-", *["year", "month", F.dayofmonth("fl_date")][: len(silver.partition_by)])
-    outdated = partition_of_row.isin(["-".join(map(str, partition)) for partition in touched])
-    merge_into(
-        summary,
-        recomputed,
-        lambda stored, changes: stored.where(~outdated).unionByName(changes),
-        partitions=sorted({partition[:2] for partition in touched}),
-    )
+    if grain == "day":
+        # The summary has a folder per month, which is replaced whole.
+        months = summary.read_partitions(sorted({day[:2] for day in touched}), recomputed.schema)
+        outdated = F.col("fl_date").isin([date(*day) for day in touched])
+        recomputed = recomputed.unionByName(months.where(~outdated))
+    summary.set_note(_COMPLETE, "")
+    summary.overwrite_partitions(recomputed)
+    summary.set_note(_COMPLETE, "yes")
     return publish_gold(summary.read(recomputed.schema), gold_path)
 
 
@@ -80,6 +83,7 @@ def store_daily_summary(silver: DataFrame, gold_path: str) -> DataFrame:
     rows = daily_route_summary(silver)
     summary = _summary_table(silver.sparkSession, gold_path)
     summary.overwrite(rows)
+    summary.set_note(_COMPLETE, "yes")
     return summary.read(rows.schema)
 
 

@@ -1,10 +1,16 @@
-"""Rewrite some partitions of a table from their present content, safely against a stop at any point."""
+"""Rewrite some partitions of a table from their present content, safely against a stop at any point.
+
+Spark drops a partition's old files before it moves the new ones in, so a crash in between would lose rows.
+The new content is therefore staged in the shared scratch folder, and its path stays noted in the table until
+it is in place. A merge that finds such a note first finishes the interrupted one.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from aerostrata.errors import ValidationError
 from aerostrata.operators.expectations import enforce
 from aerostrata.sources.parquet_table import ParquetTable, Partition
 from aerostrata.sources.scratch import Staged
@@ -12,6 +18,8 @@ from aerostrata.sources.scratch import Staged
 # Gives the new content of some partitions from their stored rows and the changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_PENDING = "pending_merge"
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -27,32 +35,41 @@ def merge_into(
     changes: DataFrame,
     combine: Combine,
     *,
-    partitions: Sequence[Partition] | None = None,
     violations: Mapping[str, Column] | None = None,
     afterwards: Callable[[DataFrame], None] | None = None,
 ) -> MergeReport:
     """Replace the partitions that ``changes`` fall in by ``combine(stored rows, changes)``.
 
-    ``changes`` is read twice unless its ``partitions`` are given. ``violations`` are counts of broken load
+    ``changes`` is read twice, first for its partitions alone. ``violations`` are counts of broken load
     rules, enforced before the table changes. ``afterwards`` receives the new content of the partitions, to
     update tables derived from them. If ``combine`` is idempotent, so is the merge.
     """
-    table.recover()
-    if partitions is None:
-        partitions = table.partitions_of(changes)
+    finish_interrupted_merge(table)
+    partitions = table.partitions_of(changes)
     if not partitions:
         return MergeReport(partitions, 0)
 
-    merged = Staged(combine(table.read_partitions(partitions, changes.schema), changes), violations)
+    stored = table.read_partitions(partitions, changes.schema, undeclared_too=True)
+    merged = Staged(combine(stored, changes), violations)
     if violations:
         try:
             enforce(merged.metrics)
-        except Exception:
+        except ValidationError:
             merged.discard()
             raise
-    # If publishing fails, the staged rows must stay: the next merge recovers from them.
-    table.publish(merged)
+
+    table.set_note(_PENDING, merged.path)
+    table.overwrite_partitions(merged.rows, merged.row_count)
+    table.set_note(_PENDING, "")
     with merged:
         if afterwards:
             afterwards(merged.rows)
     return MergeReport(partitions, merged.row_count)
+
+
+def finish_interrupted_merge(table: ParquetTable) -> None:
+    """Put in place the rows that a stopped merge had staged, if there are any."""
+    staged_path = table.note(_PENDING)
+    if staged_path:
+        table.overwrite_partitions(table.spark.read.parquet(staged_path))
+        table.set_note(_PENDING, "")

@@ -8,17 +8,17 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from aerostrata.errors import EmptyInputError
 from aerostrata.jobs.merge import Combine, MergeReport, merge_into
 from aerostrata.operators import cleaning
-from aerostrata.operators.dedup import latest_reports
+from aerostrata.operators.dedup import apply_corrections, latest_reports
 from aerostrata.operators.expectations import enforce, violation_counts
 from aerostrata.plans.drops import ACCEPTED_VERDICTS, drop_flights, validate_drops
-from aerostrata.schema import DEFAULT_DATA_SOURCE, FLIGHT_KEY, SILVER, STRING
+from aerostrata.schema import DEFAULT_DATA_SOURCE, SILVER, STRING
 from aerostrata.sources.audit_log import now
 from aerostrata.sources.bronze import CsvLayout, read_bronze
 from aerostrata.sources.scratch import Staged, materialize
@@ -120,21 +120,7 @@ def upsert_silver(
 
     The written rows are stamped with ``run_time`` and with a ``merge_action``; see ``read_with_actions``.
     """
-
-    def prefer_new(stored: DataFrame, reports: DataFrame) -> DataFrame:
-        new = latest_reports(reports).withColumn("_new", F.lit(True))
-        copies = F.count("*").over(Window.partitionBy(F.xxhash64(*FLIGHT_KEY), *FLIGHT_KEY))
-        action = F.when(F.col("_copies") > 1, "replaced").otherwise("inserted")
-        return (
-            stored.withColumn("_new", F.lit(False))
-            .unionByName(new, allowMissingColumns=True)
-            .withColumn("_copies", copies)
-            .where(F.col("_new") | (F.col("_copies") == 1))
-            .withColumn("merge_action", F.when(F.col("_new"), action))
-            .drop("_new", "_copies")
-        )
-
-    return _merge(spark, raw, silver_path, prefer_new, options, run_time or now())
+    return _merge(spark, raw, silver_path, apply_corrections, options, run_time or now())
 
 
 def read_with_actions(spark: SparkSession, silver_path: str, run_time: datetime) -> DataFrame:
@@ -147,10 +133,12 @@ def read_with_actions(spark: SparkSession, silver_path: str, run_time: datetime)
 def _merge(
     spark: SparkSession, raw: DataFrame, silver_path: str, combine: Combine, options: LoadOptions, run_time: datetime
 ) -> MergeReport:
-    reports = cleaning.as_silver_rows(cleaning.clean_reports(raw), run_time, options.data_source)
+    # New rows get their time last: as a literal it would have the parsing code compiled anew for each batch.
+    reports = cleaning.as_silver_rows(cleaning.clean_reports(raw), None, options.data_source)
+    stamp = F.coalesce("ingestion_timestamp", F.lit(run_time))
     return merge_into(
         silver_table(spark, silver_path, options.grain),
         reports.select(*SILVER.names),
-        combine,
+        lambda stored, new: combine(stored, new).withColumn("ingestion_timestamp", stamp),
         violations=violation_counts(among=F.col("ingestion_timestamp") == run_time),
     )

@@ -17,7 +17,7 @@ def current_runs(audit: DataFrame) -> DataFrame:
     """Each run's last entry, with its start and end as instants and its ``duration_seconds``."""
     return (
         first_per_key(audit, RUN_KEY, [F.desc("event_time"), F.desc("entry_id")])
-        .withColumns({name: parse_instant(F.col(name)) for name in ("start_time", "end_time")})
+        .withColumns({name: parse_instant(name) for name in ("start_time", "end_time")})
         .withColumn("duration_seconds", seconds_between("start_time", "end_time"))
     )
 

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from aerostrata.errors import HeaderError
 from aerostrata.functions.parsing import blank_to_null, parse_date, parse_number
-from aerostrata.schema import DATE, FLIGHT_FIELDS, FLIGHT_KEY, FLIGHT_TYPES, FLOAT, PROVENANCE_TYPES, STRING
+from aerostrata.schema import (
+    DATE,
+    FLIGHT_FIELDS,
+    FLIGHT_KEY,
+    FLIGHT_TYPES,
+    FLOAT,
+    PROVENANCE_TYPES,
+    STRING,
+    TIMESTAMP,
+)
 
 _PARSERS = {DATE: parse_date, FLOAT: parse_number, STRING: blank_to_null}
 
@@ -38,7 +47,7 @@ def type_fields(raw: DataFrame, fields: Sequence[str] = FLIGHT_FIELDS) -> DataFr
 
     def typed(name: str) -> Column:
         kind = FLIGHT_TYPES[name]
-        return _PARSERS[kind](F.col(name)) if name in present else F.lit(None).cast(kind)
+        return _PARSERS[kind](name) if name in present else F.lit(None).cast(kind)
 
     return raw.withColumns({name: typed(name) for name in fields})
 
@@ -84,9 +93,10 @@ def add_provenance(rows: DataFrame) -> DataFrame:
     return rows.withColumns(provenance).drop(*unknown)
 
 
-def add_lineage(flights: DataFrame, run_time: datetime, data_source: str) -> DataFrame:
+def add_lineage(flights: DataFrame, run_time: datetime | None, data_source: str) -> DataFrame:
     """Stamp rows with their load. The time is a literal, so retried tasks and later writes agree on it."""
-    return flights.withColumns({"ingestion_timestamp": F.lit(run_time), "data_source": F.lit(data_source)})
+    lineage = {"ingestion_timestamp": F.lit(run_time).cast(TIMESTAMP), "data_source": F.lit(data_source)}
+    return flights.withColumns(lineage)
 
 
 def add_calendar_parts(flights: DataFrame) -> DataFrame:
@@ -95,6 +105,6 @@ def add_calendar_parts(flights: DataFrame) -> DataFrame:
     return flights.withColumns({name: part("fl_date") for name, part in parts.items()})
 
 
-def as_silver_rows(reports: DataFrame, run_time: datetime, data_source: str) -> DataFrame:
+def as_silver_rows(reports: DataFrame, run_time: datetime | None, data_source: str) -> DataFrame:
     """Complete cleaned reports with the other columns of the silver table."""
     return add_calendar_parts(add_lineage(add_provenance(reports), run_time, data_source))

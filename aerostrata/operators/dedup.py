@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.schema import FLIGHT_FIELDS, FLIGHT_KEY
@@ -15,16 +15,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """The first whole row of each key in the given order.
 
     Spark applies the rank limit before the shuffle as well, so each input task sends at most one row per
-    key and a key with billions of copies costs no more than any other. Leading with a hash of the key lets
-    both sorts settle nearly every comparison on their eight-byte prefix.
+    key and a key with billions of copies costs no more than any other.
     """
-    ranking = Window.partitionBy("_key_hash", *keys).orderBy(*order)
-    return (
-        rows.withColumn("_key_hash", F.xxhash64(*keys))
-        .withColumn("_place", F.row_number().over(ranking))
-        .where(F.col("_place") == 1)
-        .drop("_key_hash", "_place")
-    )
+    return _leading_rows(rows, keys, order, 1).drop("_key_hash", "_place")
 
 
 def latest_reports(reports: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
@@ -33,11 +26,31 @@ def latest_reports(reports: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> Data
     Reports without a ``row_id`` are ranked by their values. The order is total either way, so reducing any
     split of the reports and then the partial results gives the same rows as reducing them all at once.
     """
-    present = set(reports.columns)
-    by_value = [F.desc(name) for name in FLIGHT_FIELDS if name in present and name not in keys]
-    first_loaded = ["ingestion_timestamp"] if "ingestion_timestamp" in present else []
-    order = [F.desc_nulls_last("ingest_date"), F.asc_nulls_last("row_id"), *by_value, *first_loaded]
-    return first_per_key(reports, keys, order)
+    return first_per_key(reports, keys, _precedence(reports, keys))
+
+
+def apply_corrections(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """``stored``, which has one row per flight, with each flight's valid report put in its place or added.
+
+    ``merge_action`` is 'replaced' or 'inserted' for those, and 'kept' for the rows that stay. One shuffle
+    does both the deduplication and the merge: a flight's stored row ranks first, and its best report next.
+    """
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(
+        reports.withColumn("_stored", F.lit(False)), allowMissingColumns=True
+    )
+    order = [F.desc("_stored"), *_precedence(reports, FLIGHT_KEY)]
+    ranking, place = _ranking(FLIGHT_KEY, order), F.col("_place")
+    action = (
+        F.when(F.col("_stored") & F.lead(place).over(ranking).isNull(), "kept")
+        .when(~F.col("_stored") & (place == 1), "inserted")
+        .when(F.lag("_stored").over(ranking), "replaced")
+    )
+    return (
+        _leading_rows(both, FLIGHT_KEY, order, 2)
+        .withColumn("merge_action", action)
+        .dropna(subset="merge_action")
+        .drop("_stored", "_key_hash", "_place")
+    )
 
 
 def first_lines(reports: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -45,10 +58,14 @@ def first_lines(reports: DataFrame, keys: Sequence[str], values: Sequence[str])
 
     Nulls in the key equal each other. ``row_id`` must be unique.
     """
-    return reports.groupBy(*keys).agg(
-        F.min("row_id").alias("row_id"),
-        *(F.min_by(name, "row_id").alias(name) for name in values),
-        F.count("*").alias("copies"),
+    return (
+        reports.groupBy(_key_hash(keys), *keys)
+        .agg(
+            F.min("row_id").alias("row_id"),
+            *(F.min_by(name, "row_id").alias(name) for name in values),
+            F.count("*").alias("copies"),
+        )
+        .drop("_key_hash")
     )
 
 
@@ -78,3 +95,27 @@ def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     """``stored`` with each row of ``changes`` put in place of the row with its key, or added."""
     untouched = stored.join(changes.select(*keys), list(keys), "left_anti").select(*stored.columns)
     return untouched.unionByName(changes, allowMissingColumns=True)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Leading with a hash of the key lets a sort settle nearly every comparison on its eight-byte prefix."""
+    return F.xxhash64(*keys).alias("_key_hash")
+
+
+def _ranking(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy("_key_hash", *keys).orderBy(*order)
+
+
+def _leading_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
+) -> DataFrame:
+    hashed = rows.select("*", _key_hash(keys))
+    return hashed.withColumn("_place", F.row_number().over(_ranking(keys, order))).where(f"_place <= {places}")
+
+
+def _precedence(reports: DataFrame, keys: Sequence[str]) -> list[Column | str]:
+    present = set(reports.columns)
+    by_value = [F.desc(name) for name in FLIGHT_FIELDS if name in present and name not in keys]
+    # Of equal reports the stored one stays, so that a replayed batch changes nothing.
+    first_loaded = [F.asc_nulls_last("ingestion_timestamp")] if "ingestion_timestamp" in present else []
+    return [F.desc_nulls_last("ingest_date"), F.asc_nulls_last("row_id"), *by_value, *first_loaded]

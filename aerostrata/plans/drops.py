@@ -48,7 +48,7 @@ def scan_records(drops: DataFrame) -> DataFrame:
             "line_no",
             "ingest_date",
             "field_count",
-            *(blank_to_null(F.col(name)).alias(name) for name in FLIGHT_FIELDS),
+            *(blank_to_null(name).alias(name) for name in FLIGHT_FIELDS),
         )
     )
 
@@ -135,6 +135,7 @@ def _lines(drops: DataFrame, fields: Sequence[str]) -> DataFrame:
         }
     )
     lines = files.select("*", F.posexplode(split_lines(F.col("body"))).alias("index", "line"))
+    extra_fields = F.transform_values("extra_indexes", lambda _, at: F.nullif(F.get(values, at), F.lit("")))
     return lines.withColumn("values", _once(split_fields(F.col("line")))).select(
         "upload_id",
         "uploaded_at",
@@ -143,6 +144,6 @@ def _lines(drops: DataFrame, fields: Sequence[str]) -> DataFrame:
         (F.col("index") + 1).alias("line_no"),
         ((F.col("index") > 0) & (F.col("line") != "")).alias("is_record"),
         F.size(values).alias("field_count"),
-        F.transform_values("extra_indexes", lambda _, index: blank_to_null(F.get(values, index))).alias("extra_fields"),
+        extra_fields.alias("extra_fields"),
         *(F.expr(f"get(`values`, indexes[{place}]) AS {name}") for place, name in enumerate(fields)),
     )

@@ -47,11 +47,11 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     superseded = materialize(superseded_reports(clean_reports(bronze, FLIGHT_KEY)))
     reason = (
         F.when(F.col("kept_row_id").isNotNull(), "duplicate")
-        .when(parse_date(F.col("fl_date")).isNull(), "bad_fl_date")
-        .when(blank_to_null(F.col("airline")).isNull(), "missing_airline")
-        .when(parse_number(F.col("fl_number")).isNull(), "bad_fl_number")
-        .when(blank_to_null(F.col("origin")).isNull(), "missing_origin")
-        .when(blank_to_null(F.col("dest")).isNull(), "missing_dest")
+        .when(parse_date("fl_date").isNull(), "bad_fl_date")
+        .when(blank_to_null("airline").isNull(), "missing_airline")
+        .when(parse_number("fl_number").isNull(), "bad_fl_number")
+        .when(blank_to_null("origin").isNull(), "missing_origin")
+        .when(blank_to_null("dest").isNull(), "missing_dest")
     )
     return bronze.join(superseded, "row_id", "left").withColumn("reason", reason).dropna(subset="reason")
 
@@ -61,7 +61,7 @@ def column_profile(bronze: DataFrame) -> DataFrame:
 
     Equal texts are counted first, so each distinct text is parsed once.
     """
-    name, text = F.col("column_name"), blank_to_null(F.col("text"))
+    name, text = F.col("column_name"), blank_to_null("text")
     every_field = bronze.sparkSession.range(1).select(
         F.explode(F.lit(list(FLIGHT_FIELDS))).alias("column_name"), F.lit("").alias("text"), F.lit(0).alias("count")
     )
@@ -70,11 +70,11 @@ def column_profile(bronze: DataFrame) -> DataFrame:
         .groupBy("column_name", "text")
         .count()
         .unionByName(every_field)
-        .withColumn("number", F.when(name.isin(*NUMERIC_FIELDS), parse_number(F.col("text"))))
+        .withColumn("number", F.when(name.isin(*NUMERIC_FIELDS), parse_number("text")))
     )
     valid = (
         F.when(name.isin(*NUMERIC_FIELDS), F.col("number").isNotNull())
-        .when(name == "fl_date", parse_date(F.col("text")).isNotNull())
+        .when(name == "fl_date", parse_date("text").isNotNull())
         .otherwise(text.isNotNull())
     )
     classes = {"missing_count": text.isNull(), "unparsable_count": text.isNotNull() & ~valid, "valid_count": valid}

@@ -17,6 +17,7 @@ from aerostrata.functions.parsing import folder_date
 from aerostrata.operators.cleaning import normalize_columns, null_out_tokens
 from aerostrata.schema import FLIGHT_FIELDS, REQUIRED_FIELDS, STRING
 from aerostrata.sources import files
+from aerostrata.sources.tables import file_stream
 
 # Folder markers, notes and unfinished ``.tmp`` uploads are not data.
 _LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
@@ -50,12 +51,8 @@ def stream_bronze(
     spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(), files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of ``read_bronze`` as a stream that reads each file once, when it lands."""
-    reader = spark.readStream.schema(_text_schema(spark, path, layout)).options(**layout.reader_options())
-    # By default Spark ignores a new file that is dated a week before the newest one, such as a restored copy.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_raw_rows(reader.csv(path), layout)
+    reader = file_stream(spark, _text_schema(spark, path, layout), files_per_batch)
+    return _as_raw_rows(reader.options(**layout.reader_options()).csv(path), layout)
 
 
 def read_drops(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Small file operations through Hadoop, so that they work on every store that Spark can read."""
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path as its object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,10 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file matches a glob pattern."""
-    system, location = resolve(spark, pattern)
-    return bool(system.globStatus(location))
+def filled_folders(spark: SparkSession, parent: str, folders: Sequence[str]) -> list[str]:
+    """Those ``folders``, names or glob patterns under ``parent``, that hold more than hidden files."""
+    system, location = resolve(spark, parent)
+    return [folder for folder in folders if system.globStatus(location.suffix(f"/{folder}/[^_.]*"))]
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -1,29 +1,17 @@
 """A Parquet folder that jobs replace whole or partition by partition."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
+from aerostrata.operators.layout import ROWS_PER_FILE, cut_into_files
 from aerostrata.sources import files
-from aerostrata.sources.scratch import Staged
 
 Partition = tuple[int, ...]
 
-# About 100 MB of compressed flight rows.
-ROWS_PER_FILE = 4_000_000
-
-# Names the staged rows of a publication while it is under way. Readers skip names that start with '_'.
-_PENDING_NOTE = "_pending_publication"
-
-
-def bucket_of(key: Column, buckets: int = 16) -> Column:
-    """A partition number for tables that have no date to be partitioned by."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -42,10 +30,6 @@ class ParquetTable:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def was_completed(self) -> bool:
-        """Whether the last ``overwrite`` ran to its end."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
-
     def read(self, schema: StructType) -> DataFrame:
         """All rows; none if the table was never written."""
         if not self.exists():
@@ -56,24 +40,29 @@ class ParquetTable:
         """The partitions that rows fall in. The list is no longer than the table has folders."""
         return sorted(tuple(values) for values in rows.select(*self.partition_by).distinct().collect())
 
-    def read_partitions(self, partitions: Sequence[Partition], schema: StructType) -> DataFrame:
+    def read_partitions(
+        self, partitions: Sequence[Partition], schema: StructType, undeclared_too: bool = False
+    ) -> DataFrame:
         """The rows of some partitions, without listing or opening any other.
 
-        The result has the columns of ``schema`` and any others that the files hold, so a rewrite loses
-        nothing that another writer stored.
+        With ``undeclared_too`` the result also has the columns that the files hold beyond ``schema``, so
+        that a rewrite loses nothing that another writer stored.
         """
-        declared = no_rows(self.spark, schema)
-        folders = [self._folder(partition) for partition in partitions]
-        filled = [folder for folder in folders if files.matches_any(self.spark, f"{folder}/[^_.]*")]
+        filled = files.filled_folders(self.spark, self.path, [self._folder(values) for values in partitions])
         if not filled:
-            return declared
-        stored = self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*filled)
-        return declared.unionByName(stored, allowMissingColumns=True)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.option("basePath", self.path)
+        folders = [f"{self.path}/{folder}" for folder in filled]
+        if not undeclared_too:
+            return reader.schema(schema).parquet(*folders)
+        stored = reader.parquet(*folders, mergeSchema=True)
+        return stored.unionByName(no_rows(self.spark, schema), allowMissingColumns=True)
 
     def overwrite(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Replace the whole table. ``rows`` must not read from it.
 
-        Give ``row_count`` for rows that are stored, and so cheap to scan: their files are then sized exactly.
+        Give ``row_count`` for rows that are stored, and so cheap to scan: their files are then sized by
+        rows. Otherwise Spark sizes them by the bytes that it shuffles.
         """
         self._write(rows, row_count, "static")
 
@@ -81,50 +70,22 @@ class ParquetTable:
         """Replace the partitions that ``rows`` fall in, and leave the files of the others alone."""
         self._write(rows, row_count, "dynamic")
 
-    def publish(self, staged: Staged) -> None:
-        """Replace partitions with staged rows that were derived from their old content.
+    def note(self, name: str) -> str:
+        """A line of text that a job left in the table's folder, or ''."""
+        return files.read_note(self.spark, f"{self.path}/_{name}")
 
-        Spark drops a partition's old files before it moves the new ones in, so a crash in between would
-        leave the staged rows as the only copy. Their path is noted in the table first, for ``recover``.
-        """
-        files.write_note(self.spark, self._pending_note, staged.path)
-        self.overwrite_partitions(staged.rows, staged.row_count)
-        files.write_note(self.spark, self._pending_note, "")
-
-    def recover(self) -> None:
-        """Finish a publication that was interrupted. Call this before reading rows to merge with."""
-        staged_path = files.read_note(self.spark, self._pending_note)
-        if staged_path:
-            self.overwrite_partitions(self.spark.read.parquet(staged_path))
-            files.write_note(self.spark, self._pending_note, "")
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/{_PENDING_NOTE}"
+    def set_note(self, name: str, text: str) -> None:
+        """Leave a line of text in a file that readers skip. ``overwrite`` clears all notes."""
+        files.write_note(self.spark, f"{self.path}/_{name}", text)
 
     def _folder(self, partition: Partition) -> str:
-        levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
-        return "/".join((self.path, *levels))
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
 
     def _write(self, rows: DataFrame, row_count: int | None, overwrite_mode: str) -> None:
-        # Either way a quiet partition is written by one task and a busy one is spread over many.
-        laid_out = rows.hint("rebalance", *self.partition_by) if row_count is None else self._sized(rows, row_count)
+        if row_count is None:
+            laid_out = rows.hint("rebalance", *self.partition_by)
+        else:
+            laid_out = cut_into_files(rows, self.partition_by, row_count, self.rows_per_file)
         laid_out.write.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy"
         )
-
-    def _sized(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """Cut each partition into as few equal files as ``rows_per_file`` allows.
-
-        All cores are used even for little data, since opening hundreds of files one by one takes longer than
-        filling them.
-        """
-        keys = list(self.partition_by)
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(2 * row_count / self.rows_per_file))
-        if row_count <= self.rows_per_file:
-            return rows.repartition(tasks, *keys)
-        # One row per folder, which bounds the broadcast.
-        file_counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.rows_per_file).alias("_files"))
-        hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-        file_number = F.pmod(F.xxhash64(*hashable), F.col("_files"))
-        return rows.join(F.broadcast(file_counts), keys).repartition(tasks, *keys, file_number).drop("_files")

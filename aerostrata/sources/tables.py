@@ -1,6 +1,8 @@
 """The named Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from aerostrata.schema import TABLES
 
@@ -17,8 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the folder ``data_dir/NAME.parquet`` as files are added to it."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+    """Follow the folder ``data_dir/NAME.parquet`` as files are added to it, at any depth."""
+    return file_stream(spark, TABLES[name], files_per_batch).parquet(table_path(data_dir, name))
+
+
+def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes each file under a folder once, whatever the file's date.
+
+    By default Spark ignores a new file that is dated a week before the newest one, such as a restored copy.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

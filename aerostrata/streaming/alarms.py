@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.functions.times import minute_start, utc_date
-from aerostrata.jobs.merge import merge_into
+from aerostrata.jobs.merge import finish_interrupted_merge, merge_into
 from aerostrata.monitoring.runs import RUN_KEY
 from aerostrata.operators.dedup import replace_by_key
+from aerostrata.operators.layout import bucket_of
 from aerostrata.schema import LONG, PARTITION_GRAINS, STRING, TIMESTAMP, struct
 from aerostrata.sources.audit_log import FAILED, RUNNING, SUCCEEDED
-from aerostrata.sources.parquet_table import ParquetTable, bucket_of
+from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.scratch import Staged
 from aerostrata.streaming.runner import Progress, start_batches, start_upserts
 
@@ -73,7 +74,7 @@ def start_overdue_runs(audit: DataFrame, path: str, progress: Progress) -> Strea
         return replace_by_key(stored.where(open_or_late), changes, RUN_KEY)
 
     def update(batch: DataFrame) -> None:
-        watched.recover()
+        finish_interrupted_merge(watched)
         with Staged(batch) as changes:
             seen = watched.read(batch.schema).unionByName(changes.rows)
             clock = F.lit(seen.agg(F.max("clock")).first()[0]).cast(LONG)

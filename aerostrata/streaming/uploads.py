@@ -8,9 +8,10 @@ from aerostrata.functions.times import period_number, seconds_between
 from aerostrata.monitoring.timeline import upload_triggers
 from aerostrata.operators.cleaning import add_provenance, has_complete_key, type_fields
 from aerostrata.operators.expectations import FAIL, LOAD_RULE_FIELDS, WARN, any_violations, violation_counts
+from aerostrata.operators.layout import bucket_of
 from aerostrata.quality.revisions import LATE_AFTER_DAYS
 from aerostrata.schema import DATE, FLIGHT_KEY, LONG, STRING, TIMESTAMP, struct
-from aerostrata.sources.parquet_table import ParquetTable, bucket_of
+from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.streaming.runner import Progress, start_upserts
 
 UPLOAD_QUALITY = struct(
