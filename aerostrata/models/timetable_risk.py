@@ -30,6 +30,9 @@ _HASH_BUCKETS = 1 << 15
 # The inverse variance of the prior on each effect. Rare airports are pulled towards the average.
 _PRIOR_PRECISION = 10.0
 
+# Each pass reads all training rows. Further ones only adjust the effects of the rarest airports.
+_OPTIMISER_PASSES = 30
+
 # For the ROC curve, probabilities are grouped into this many steps.
 _ROC_STEPS = 100_000
 
@@ -48,7 +51,10 @@ CANCELLATION = Outcome("is_cancelled", "cancel_probability", is_cancelled)
 
 
 def train(flights: DataFrame, outcome: Outcome, path: str) -> None:
-    """Fit a model to the flights whose outcome is known, and save it in the folder ``path``."""
+    """Fit a model to the flights whose outcome is known, and save it in the folder ``path``.
+
+    Score with ``load_model``: the fitted object refers to the session and cannot be sent to executors.
+    """
     cells = (
         _with_features(flights)
         .groupBy(*_FEATURES, outcome.happened().cast("double").alias("label"))
@@ -62,7 +68,10 @@ def train(flights: DataFrame, outcome: Outcome, path: str) -> None:
             inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS
         )
         regression = LogisticRegression(
-            weightCol="weight", regParam=_PRIOR_PRECISION / training.metrics["flights"], standardization=False
+            weightCol="weight",
+            regParam=_PRIOR_PRECISION / training.metrics["flights"],
+            standardization=False,
+            maxIter=_OPTIMISER_PASSES,
         )
         model = Pipeline(stages=[hasher, regression]).fit(training.rows)
     model.write().overwrite().save(f"{path}/model")

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from aerostrata.jobs.refresh import Lake
 from aerostrata.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -10,6 +11,7 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     """A local session, in a zone far from UTC so that any dependence on the session's zone shows."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
@@ -21,6 +23,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def lake(tmp_path):
+    """The folders of a lake that does not exist yet."""
+    return Lake.under(str(tmp_path))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with about 15,000 flights."""

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,13 +51,14 @@ def silver_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, "silver_flights", flights)
 
 
-def land_file(bronze: str, landed: str, rows: list[dict], name: str = "legs.csv", header=FLIGHT_FIELDS) -> None:
+def land_file(bronze, landed: str, rows: list[dict], name: str = "legs.csv", header=FLIGHT_FIELDS) -> Path:
     """Write raw records as one CSV file in the folder of the ISO date ``landed``."""
     folder = Path(bronze, "year={}/month={}/day={}".format(*landed.split("-")))
     folder.mkdir(parents=True, exist_ok=True)
     with open(folder / name, "w", newline="", encoding="utf-8") as file:
         lines = [[row.get(column.strip().lower()) for column in header] for row in rows]
         csv.writer(file, lineterminator="\n").writerows([header, *lines])
+    return folder / name
 
 
 def data_files(path) -> set[Path]:
@@ -83,6 +85,21 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(data_dir: str, sql: str) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def stationary_ranks(weights: dict[tuple[str, str], int], damping: float) -> dict[str, float]:
+    """The PageRank of each node in order, from the linear system over the full transition matrix."""
+    nodes = sorted({node for edge in weights for node in edge})
+    steps = np.array([[weights.get((source, target), 0) for target in nodes] for source in nodes], float)
+    steps[~steps.any(axis=1)] = 1
+    steps /= steps.sum(axis=1, keepdims=True)
+    jumps = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * steps.T, jumps)))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows, in any row order."""
     with duckdb_over(data_dir) as connection:
