@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.functions.evaluation import once
 from aerostrata.functions.measures import is_cancelled, is_completed, known, percent
 from aerostrata.functions.times import minute_of_day
 from aerostrata.operators.band_pairs import count_band_pairs
@@ -92,8 +93,11 @@ def earliest_arrivals(silver: DataFrame, source: str | None) -> DataFrame:
 
 def _with_schedule(silver: DataFrame) -> DataFrame:
     """Flights with valid scheduled times, as the minutes of the day ``leaves`` and ``lands``."""
-    minutes = {"leaves": minute_of_day("crs_dep_time"), "lands": minute_of_day("crs_arr_time")}
-    return silver.withColumns(minutes).dropna(subset=list(minutes))
+    return (
+        silver.withColumn("leaves", once(minute_of_day("crs_dep_time")))
+        .withColumn("lands", once(minute_of_day("crs_arr_time")))
+        .dropna(subset=["leaves", "lands"])
+    )
 
 
 def _landings(flights: DataFrame, legs: int) -> DataFrame:

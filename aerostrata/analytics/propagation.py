@@ -70,5 +70,9 @@ def hub_rank(silver: DataFrame) -> DataFrame:
 
 def _largest_cause() -> Column:
     """The label of the cause with most minutes, the first of equals, or 'None'."""
-    largest = F.greatest(*map(positive, DELAY_CAUSES))
-    return F.coalesce(*(F.when(F.col(name) == largest, label) for name, label in DELAY_CAUSES.items()), F.lit("None"))
+    causes = (
+        F.struct(positive(column).alias("minutes"), F.lit(-place).alias("tie"), F.lit(label).alias("label"))
+        for place, (column, label) in enumerate(DELAY_CAUSES.items())
+    )
+    no_cause = F.struct(F.lit(0.0).alias("minutes"), F.lit(0).alias("tie"), F.lit("None").alias("label"))
+    return F.greatest(no_cause, *causes)["label"]

@@ -24,7 +24,7 @@ def known(name: str) -> Column:
 
 def positive(name: str) -> Column:
     """A stored measure as a double, null unless it is finite and above zero."""
-    return F.when(F.col(name) > 0, known(name))
+    return F.expr(f"CASE WHEN `{name}` > 0 AND `{name}` < float('inf') THEN double(`{name}`) END")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

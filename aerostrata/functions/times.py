@@ -3,14 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aerostrata.functions.measures import known
-
 
 def minute_of_day(name: str) -> Column:
     """Minutes after midnight of an HHMM clock column; null unless it is a whole time from 0000 to 2359."""
-    clock = known(name)
-    valid = clock.between(0, 2359) & (clock % 1 == 0) & (clock % 100 < 60)
-    return F.when(valid, (F.floor(clock / 100) * 60 + clock % 100).cast("int"))
+    clock = f"try_cast(`{name}` AS INT)"
+    valid = f"{clock} = `{name}` AND {clock} BETWEEN 0 AND 2359 AND {clock} % 100 < 60"
+    return F.expr(f"CASE WHEN {valid} THEN int({clock} DIV 100) * 60 + {clock} % 100 END")
 
 
 def hour_of_day(name: str) -> Column:

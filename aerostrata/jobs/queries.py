@@ -18,7 +18,7 @@ from aerostrata.sources.audit_log import now
 from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
 from aerostrata.sources.scratch import scratch_path
-from aerostrata.sources.silver import flights_on, read_silver, silver_table
+from aerostrata.sources.silver import read_day, read_silver, silver_table
 from aerostrata.sources.tables import read_table, table_path
 
 
@@ -91,4 +91,4 @@ def catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_day_slice(spark: SparkSession, data_dir: str, day: date = date(2023, 1, 1)) -> DataFrame:
     """Store silver by day, and fetch one day's flights from that day's files alone."""
-    return flights_on(read_silver(spark, _store_silver(spark, data_dir)), day).select(*SILVER_SQL_COLUMNS)
+    return read_day(spark, _store_silver(spark, data_dir), day).select(*SILVER_SQL_COLUMNS)

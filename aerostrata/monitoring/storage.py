@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.functions.evaluation import once
 from aerostrata.functions.measures import percent
 
 SMALL_FILE_BYTES = 1 << 20
 TARGET_FILE_BYTES = 128 << 20
 
 # Markers, checksums and leftovers of failed writes do not match.
-_DATA_FILE = r"/silver/flights/year=(\d{1,4})/month=(\d{1,4})/day=(\d{1,4})/[^/._][^/]*\.parquet\z"
+_DATA_FILE = r"/silver/flights/(year=\d{1,4}/month=\d{1,4}/day=\d{1,4})/[^/._][^/]*\.parquet\z"
 
 
 def silver_data_files(objects: DataFrame) -> DataFrame:
     """The objects that a reader of silver opens, with the ``year``, ``month`` and ``day`` of their folder."""
-    folders = {
-        name: F.regexp_extract("object_path", _DATA_FILE, group).try_cast("int")
-        for group, name in enumerate(("year", "month", "day"), start=1)
-    }
-    return objects.where(F.col("object_path").rlike(_DATA_FILE)).withColumns(folders)
+    parts = F.str_to_map("folder", F.lit("/"), F.lit("="))
+    return (
+        objects.withColumn("folder", once(F.regexp_extract("object_path", _DATA_FILE, 1)))
+        .where(F.col("folder") != "")
+        .withColumns({name: parts[name].cast("int") for name in ("year", "month", "day")})
+    )
 
 
 def small_files(objects: DataFrame) -> DataFrame:

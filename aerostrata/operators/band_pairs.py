@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,13 +27,7 @@ def count_band_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str],
         .groupBy(*keys, "is_point", "position", "value")
         .agg(F.count("*").alias("weight"))
     )
-    position = F.col("position")
-    spans = F.when(F.col("is_point"), _point_spans(position, slots)).otherwise(_band_spans(position, width, slots))
-    entries = (
-        cells.select(*keys, "is_point", "value", "weight", F.inline(spans))
-        .where(F.col("first_slot") < F.col("end_slot"))
-        .withColumn("sweep_hash", F.xxhash64(*keys, "is_page", "unit"))
-    )
+    entries = _spans(cells, width, slots).withColumn("sweep_hash", F.xxhash64(*keys, "is_page", "unit"))
 
     # Probes sort before points of equal value, which are not below them.
     sweep = Window.partitionBy("sweep_hash", *keys, "is_page", "unit").orderBy("value", "is_point")
@@ -50,35 +44,23 @@ def count_band_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str],
     return entries.withColumns(counts).where(~F.col("is_point")).select(*keys, *frames)
 
 
-def _point_spans(position: Column, slots: int) -> Column:
-    block = _quotient(position, slots)
-    return F.array(
-        _span(False, block, position, position + 1, slots),
-        _span(True, _quotient(block, slots), block, block + 1, slots),
-    )
-
-
-def _band_spans(start: Column, width: int, slots: int) -> Column:
-    end = start + width
-    start_block, end_block = _quotient(start, slots), _quotient(end, slots)
-    page = _quotient(start_block + 1, slots)
-    return F.array(
-        _span(False, start_block, start, end, slots),
-        _span(False, end_block, start, end, slots),
-        _span(True, page, start_block + 1, end_block, slots),
-        _span(True, page + 1, start_block + 1, end_block, slots),
-    )
+def _spans(cells: DataFrame, width: int, slots: int) -> DataFrame:
+    """A row for each block and page (``unit``) that a cell concerns, with its slots there.
 
-
-def _span(is_page: bool, unit: Column, start: Column, end: Column, slots: int) -> Column:
-    """The slots of one block or page that lie in ``[start, end)``, counted from the unit's first."""
-    return F.struct(
-        F.lit(is_page).alias("is_page"),
-        unit.alias("unit"),
-        F.greatest(start - unit * slots, F.lit(0)).alias("first_slot"),
-        F.least(end - unit * slots, F.lit(slots)).alias("end_slot"),
+    The slots of a block are positions, and those of a page are blocks. A point lies in one slot of each. A
+    band covers positions of its first and last block, and the blocks between them.
+    """
+    is_point, is_page, position = F.col("is_point"), F.col("is_page"), F.col("position")
+    block, last_block = F.expr(f"position DIV {slots}"), F.expr(f"(position + {width}) DIV {slots}")
+    start = F.when(~is_page, position).when(is_point, block).otherwise(block + 1)
+    end = F.when(is_point, start + 1).when(is_page, last_block).otherwise(position + width)
+    units = F.expr(f"array_distinct(array(start DIV {slots}, `end` DIV {slots}))")
+    unit_start = F.col("unit") * slots
+    return (
+        cells.withColumn("is_page", F.explode(F.lit([False, True])))
+        .withColumns({"start": start, "end": end})
+        .withColumn("unit", F.explode(units))
+        .withColumn("first_slot", F.greatest(F.col("start") - unit_start, F.lit(0)))
+        .withColumn("end_slot", F.least(F.col("end") - unit_start, F.lit(slots)))
+        .where(F.col("first_slot") < F.col("end_slot"))
     )
-
-
-def _quotient(number: Column, divisor: int) -> Column:
-    return (number / divisor).cast("int")

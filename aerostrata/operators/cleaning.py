@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.errors import HeaderError
+from aerostrata.functions.evaluation import once
 from aerostrata.functions.parsing import blank_to_null, parse_date, parse_number
 from aerostrata.schema import (
     DATE,
@@ -58,7 +59,7 @@ def has_complete_key() -> Column:
 
 def drop_incomplete(typed: DataFrame) -> DataFrame:
     """Drop rows that do not say which flight they describe."""
-    return typed.where(has_complete_key())
+    return typed.withColumn("_complete", once(has_complete_key())).where("_complete").drop("_complete")
 
 
 def fill_defaults(typed: DataFrame) -> DataFrame:

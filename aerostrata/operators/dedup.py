@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aerostrata.operators.cleaning import drop_incomplete
 from aerostrata.schema import FLIGHT_FIELDS, FLIGHT_KEY
+from aerostrata.sources.scratch import materialize
 
 # The number of parts into which the copies of one key are split for a join.
-_SALTS = 1024
+_SALTS = 4096
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -69,26 +71,22 @@ def first_lines(reports: DataFrame, keys: Sequence[str], values: Sequence[str])
     )
 
 
-def superseded_reports(reports: DataFrame) -> DataFrame:
-    """The ``row_id`` of every report that ``latest_reports`` discards, with the winner's as ``kept_row_id``.
+def with_kept_row_id(typed: DataFrame) -> DataFrame:
+    """Add ``kept_row_id``: for a flight with several reports, the one that ``latest_reports`` keeps.
 
-    The copies of a key are split by a salt. The winner is found among the best of each part and joined back
-    part by part, so no task receives all copies of a much repeated flight.
+    It is null for a flight's only report and for rows with an incomplete key. The copies of a key are split
+    by a salt and the winner is joined to each part, so no task receives all copies of a much repeated flight.
     """
-    salted = reports.select(
-        *FLIGHT_KEY, "ingest_date", "row_id", F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)).alias("salt")
-    )
-    precedence = F.struct((-F.unix_date("ingest_date")).alias("age"), "row_id")
-    flight = Window.partitionBy(*FLIGHT_KEY)
+    salted = typed.withColumn("_salt", F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)))
+    best = F.min(F.struct(-F.unix_date("ingest_date"), "row_id"))
     winners = (
-        salted.groupBy("salt", *FLIGHT_KEY)
-        .agg(F.min(precedence).alias("best"), F.count("*").alias("copies"))
-        .withColumns({"best": F.min("best").over(flight), "copies": F.sum("copies").over(flight)})
+        drop_incomplete(salted)
+        .groupBy(_key_hash(FLIGHT_KEY), *FLIGHT_KEY)
+        .agg(best["row_id"].alias("kept_row_id"), F.count("*").alias("copies"), F.collect_set("_salt").alias("salts"))
         .where(F.col("copies") > 1)
-        .select("salt", *FLIGHT_KEY, F.col("best.row_id").alias("kept_row_id"))
+        .select(F.explode("salts").alias("_salt"), *FLIGHT_KEY, "kept_row_id")
     )
-    contested = salted.join(winners, ["salt", *FLIGHT_KEY])
-    return contested.where(F.col("row_id") != F.col("kept_row_id")).select("row_id", "kept_row_id")
+    return salted.join(materialize(winners), ["_salt", *FLIGHT_KEY], "left").drop("_salt")
 
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

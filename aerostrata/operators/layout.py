@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 # About 100 MB of compressed flight rows.
 ROWS_PER_FILE = 4_000_000
@@ -17,13 +16,17 @@ def bucket_of(key: Column, buckets: int = 16) -> Column:
 
 
 def cut_into_files(
-    rows: DataFrame, folder_keys: Sequence[str], row_count: int, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame,
+    folder_keys: Sequence[str],
+    row_key: Sequence[str],
+    row_count: int,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Shuffle the ``row_count`` rows so that each folder gets as few equal files as ``rows_per_file`` allows.
 
-    A quiet folder is written by one task and a busy one by many. All cores are used even for little data,
-    since opening hundreds of files one by one takes longer than filling them. Rows that exceed one file are
-    counted per folder first, so they should be cheap to scan.
+    A quiet folder is written by one task, and a busy one is split among many by the ``row_key`` that tells
+    rows apart. All cores are used even for little data, since opening hundreds of files one by one takes
+    longer than filling them. More rows than fit one file are first counted per folder, in a scan of its own.
     """
     keys = list(folder_keys)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(2 * row_count / rows_per_file))
@@ -31,6 +34,5 @@ def cut_into_files(
         return rows.repartition(tasks, *keys)
     # The broadcast has one row per folder, which is less than any reader of the table has to list.
     file_counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    hashable = [rows[f"`{field.name}`"] for field in rows.schema if not isinstance(field.dataType, MapType)]
-    file_number = F.pmod(F.xxhash64(*hashable), F.col("_files"))
+    file_number = F.pmod(F.xxhash64(*row_key), F.col("_files"))
     return rows.join(F.broadcast(file_counts), keys).repartition(tasks, *keys, file_number).drop("_files")

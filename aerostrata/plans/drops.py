@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.csv_text import header_names, split_fields, split_lines
-from aerostrata.functions.parsing import blank_to_null, folder_date
+from aerostrata.functions.evaluation import once
+from aerostrata.functions.parsing import folder_date
 from aerostrata.operators.cleaning import clean_reports, has_complete_key, type_fields
 from aerostrata.operators.dedup import first_per_key
 from aerostrata.operators.expectations import FAIL, LOAD_RULE_FIELDS, LOAD_RULES, WARN, any_violations, violation_counts
@@ -40,17 +41,8 @@ def header_drift(drops: DataFrame) -> DataFrame:
 
 def scan_records(drops: DataFrame) -> DataFrame:
     """One row of text per non-empty line after the header, its fields bound by that file's own names."""
-    return (
-        _lines(drops, FLIGHT_FIELDS)
-        .where("is_record")
-        .select(
-            "upload_id",
-            "line_no",
-            "ingest_date",
-            "field_count",
-            *(blank_to_null(name).alias(name) for name in FLIGHT_FIELDS),
-        )
-    )
+    records = _lines(drops, FLIGHT_FIELDS).where("is_record")
+    return records.select("upload_id", "line_no", "ingest_date", "field_count", *FLIGHT_FIELDS)
 
 
 def validate_drops(drops: DataFrame) -> DataFrame:
@@ -105,12 +97,7 @@ def drop_flights(drops: DataFrame) -> DataFrame:
 
 
 def _with_names(drops: DataFrame) -> DataFrame:
-    return drops.withColumn("names", _once(header_names(F.col("body"))))
-
-
-def _once(expensive: Column) -> Column:
-    """The value as a generator's output, which Spark cannot copy into each filter that mentions it."""
-    return F.explode(F.array(expensive))
+    return drops.withColumn("names", once(header_names(F.col("body"))))
 
 
 def _is_loadable(names: Column) -> Column:
@@ -119,7 +106,7 @@ def _is_loadable(names: Column) -> Column:
 
 
 def _lines(drops: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Every line, with ``fields`` as text. The header line is included, so every file has a row."""
+    """Every line, with ``fields`` as text or null. The header line is included, so every file has a row."""
     names, values = F.col("names"), F.col("values")
     extra_names = F.array_except(names, F.lit(list(FLIGHT_FIELDS)))
 
@@ -135,8 +122,8 @@ def _lines(drops: DataFrame, fields: Sequence[str]) -> DataFrame:
         }
     )
     lines = files.select("*", F.posexplode(split_lines(F.col("body"))).alias("index", "line"))
-    extra_fields = F.transform_values("extra_indexes", lambda _, at: F.nullif(F.get(values, at), F.lit("")))
-    return lines.withColumn("values", _once(split_fields(F.col("line")))).select(
+    filled = F.transform(split_fields(F.col("line")), lambda value: F.when(value != "", value))
+    return lines.withColumn("values", once(filled)).select(
         "upload_id",
         "uploaded_at",
         "ingest_date",
@@ -144,6 +131,6 @@ def _lines(drops: DataFrame, fields: Sequence[str]) -> DataFrame:
         (F.col("index") + 1).alias("line_no"),
         ((F.col("index") > 0) & (F.col("line") != "")).alias("is_record"),
         F.size(values).alias("field_count"),
-        extra_fields.alias("extra_fields"),
-        *(F.expr(f"get(`values`, indexes[{place}]) AS {name}") for place, name in enumerate(fields)),
+        F.transform_values("extra_indexes", lambda _, index: F.get(values, index)).alias("extra_fields"),
+        *(F.expr(f"get(`values`, get(indexes, {place})) AS {name}") for place, name in enumerate(fields)),
     )

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.parsing import blank_to_null, parse_date, parse_number
 from aerostrata.operators.cleaning import clean_reports, has_complete_key, type_fields
-from aerostrata.operators.dedup import latest_reports, superseded_reports
+from aerostrata.operators.dedup import latest_reports, with_kept_row_id
 from aerostrata.operators.expectations import LOAD_RULE_FIELDS, violation_counts
 from aerostrata.schema import FLIGHT_FIELDS, FLIGHT_KEY, NUMERIC_FIELDS
-from aerostrata.sources.scratch import materialize
+
+# Why a row is rejected, by the first key field that is unusable.
+_KEY_FAULTS = {
+    "fl_date": "bad_fl_date",
+    "airline": "missing_airline",
+    "fl_number": "bad_fl_number",
+    "origin": "missing_origin",
+    "dest": "missing_dest",
+}
 
 
 def row_accounting(bronze: DataFrame) -> DataFrame:
@@ -44,16 +52,20 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
 
     The reason names the first unusable key field, or is 'duplicate', with the winning ``kept_row_id``.
     """
-    superseded = materialize(superseded_reports(clean_reports(bronze, FLIGHT_KEY)))
-    reason = (
-        F.when(F.col("kept_row_id").isNotNull(), "duplicate")
-        .when(parse_date("fl_date").isNull(), "bad_fl_date")
-        .when(blank_to_null("airline").isNull(), "missing_airline")
-        .when(parse_number("fl_number").isNull(), "bad_fl_number")
-        .when(blank_to_null("origin").isNull(), "missing_origin")
-        .when(blank_to_null("dest").isNull(), "missing_dest")
+    as_sent = {f"_raw_{name}": name for name in FLIGHT_KEY}
+    typed = type_fields(bronze.withColumns({copy: F.col(name) for copy, name in as_sent.items()}), FLIGHT_KEY)
+    reason = F.coalesce(
+        *(F.when(F.col(name).isNull(), fault) for name, fault in _KEY_FAULTS.items()),
+        F.when(F.col("kept_row_id") != F.col("row_id"), "duplicate"),
+    )
+    return (
+        with_kept_row_id(typed)
+        .withColumn("reason", reason)
+        .dropna(subset="reason")
+        .drop(*FLIGHT_KEY)
+        .withColumnsRenamed(as_sent)
+        .select(*bronze.columns, "reason", "kept_row_id")
     )
-    return bronze.join(superseded, "row_id", "left").withColumn("reason", reason).dropna(subset="reason")
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:

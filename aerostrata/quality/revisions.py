@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import is_cancelled
-from aerostrata.operators.cleaning import clean_reports
-from aerostrata.operators.dedup import first_lines
+from aerostrata.operators.cleaning import clean_reports, fill_defaults, type_fields
+from aerostrata.operators.dedup import first_lines, with_kept_row_id
 from aerostrata.operators.percentiles import nearest_rank, values_at
 from aerostrata.schema import FLIGHT_KEY, FLIGHT_KEY_BY_CODE, NUMERIC_FIELDS
 from aerostrata.sources.scratch import materialize
@@ -39,8 +39,10 @@ def conflicting_reports(bronze: DataFrame) -> DataFrame:
     # Typed values are finite, so infinity can stand for "unknown" when the extremes are compared.
     spans = {name: f"coalesce({name}, float('inf'))" for name in compared}
     differing = [F.expr(f"IF(min({value}) < max({value}), '{name}', NULL)") for name, value in spans.items()]
+    # Most flights are reported once, and need neither parsing nor comparing.
+    repeated = with_kept_row_id(type_fields(bronze, FLIGHT_KEY)).dropna(subset="kept_row_id")
     return (
-        clean_reports(bronze, compared)
+        fill_defaults(type_fields(repeated, compared))
         .groupBy(*FLIGHT_KEY, *compared)
         .count()
         .groupBy(*FLIGHT_KEY)

@@ -20,11 +20,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """Snappy Parquet under ``path``, in one folder level for each integer column of ``partition_by``."""
+    """Snappy Parquet under ``path``, in one folder level for each integer column of ``partition_by``.
+
+    ``key`` names the columns that tell rows apart.
+    """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
     rows_per_file: int = ROWS_PER_FILE
 
     def exists(self) -> bool:
@@ -61,8 +65,8 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Replace the whole table. ``rows`` must not read from it.
 
-        Give ``row_count`` for rows that are stored, and so cheap to scan: their files are then sized by
-        rows. Otherwise Spark sizes them by the bytes that it shuffles.
+        Give ``row_count`` for rows that are stored, and so cheap to scan: the files of a table with a key
+        are then sized by rows. Otherwise Spark sizes them by the bytes that it shuffles.
         """
         self._write(rows, row_count, "static")
 
@@ -82,10 +86,10 @@ class ParquetTable:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
 
     def _write(self, rows: DataFrame, row_count: int | None, overwrite_mode: str) -> None:
-        if row_count is None:
+        if row_count is None or not self.key:
             laid_out = rows.hint("rebalance", *self.partition_by)
         else:
-            laid_out = cut_into_files(rows, self.partition_by, row_count, self.rows_per_file)
+            laid_out = cut_into_files(rows, self.partition_by, self.key, row_count, self.rows_per_file)
         laid_out.write.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy"
         )

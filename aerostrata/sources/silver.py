@@ -3,10 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerostrata.errors import EmptyInputError
-from aerostrata.schema import PARTITION_GRAINS, SILVER
+from aerostrata.schema import FLIGHT_KEY, PARTITION_GRAINS, SILVER
 from aerostrata.sources.parquet_table import ParquetTable
 
 
@@ -14,7 +13,7 @@ def silver_table(spark: SparkSession, path: str, grain: str = "day") -> ParquetT
     """The table at ``path``, with a folder per ``day`` or per ``month``."""
     if grain not in PARTITION_GRAINS:
         raise ValueError(f"grain must be one of {', '.join(PARTITION_GRAINS)}, not {grain!r}")
-    return ParquetTable(spark, path, PARTITION_GRAINS[grain])
+    return ParquetTable(spark, path, PARTITION_GRAINS[grain], FLIGHT_KEY)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -25,9 +24,15 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return table.read(SILVER)
 
 
+def read_day(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """One day's flights from silver of either grain, without even listing the other months."""
+    month = silver_table(spark, path, "month").read_partitions([(day.year, day.month)], SILVER)
+    return flights_on(month, day)
+
+
 def flights_on(silver: DataFrame, day: date) -> DataFrame:
     """One day's flights. The filter names the partition columns, so other days' files are never opened."""
-    return silver.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day))
+    return silver.where(f"year = {day.year} AND month = {day.month} AND day = {day.day}")
 
 
 def preview(rows: DataFrame, count: int = 10) -> DataFrame:

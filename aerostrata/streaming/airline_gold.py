@@ -32,7 +32,7 @@ def start_airline_gold(raw: DataFrame, path: str, progress: Progress) -> Streami
     progress. A batch recomputes the totals of the weeks it touches, and the figures are the sum of all weeks.
     """
     spark, values = raw.sparkSession, ("cancelled", *_DELAYS)
-    flights = ParquetTable(spark, f"{progress.checkpoint_path}/valid_reports", ("week",))
+    flights = ParquetTable(spark, f"{progress.checkpoint_path}/valid_reports", ("week",), FLIGHT_KEY)
     weekly = ParquetTable(spark, f"{progress.checkpoint_path}/weekly_totals", ("week",))
     week = F.floor(F.unix_date("fl_date") / 7).cast("int")
     reports = add_provenance(clean_reports(raw, values)).select(

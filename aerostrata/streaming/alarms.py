@@ -26,26 +26,31 @@ RUN_DEADLINE_MINUTES = 60
 
 
 def start_failure_alarms(audit: DataFrame, path: str, progress: Progress) -> StreamingQuery:
-    """Keep the table ``FAILURE_ALARMS`` at ``path``: one alarm per workflow and minute with a failure."""
-    keys = ["workflow_name", "minute_start"]
-    failures = audit.where(F.col("status") == FAILED).withColumn("minute_start", minute_start("event_time"))
-    # A stream cannot count distinct values. Each run is let through once, to be counted beside the entries.
-    runs = failures.select(*keys, F.col("run_id").alias("new_run")).distinct()
-    entries = failures.select(*keys, F.struct("event_time", "entry_id", "run_id", "error_message").alias("entry"))
-    alarms = (
-        runs.unionByName(entries, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.count("new_run").alias("failed_runs"), F.min("entry").alias("first"))
-        .select(
-            *keys,
-            "failed_runs",
-            F.col("first.run_id").alias("first_run_id"),
-            "first.error_message",
-            F.year(utc_date("minute_start")).alias("year"),
-            F.month(utc_date("minute_start")).alias("month"),
-        )
+    """Keep the table ``FAILURE_ALARMS`` at ``path``: one alarm per workflow and minute with a failure.
+
+    A stream cannot count distinct runs. It keeps each run's first failure of the minute instead, and the
+    alarms of the months that a batch touches are counted from those.
+    """
+    spark, month, keys = audit.sparkSession, PARTITION_GRAINS["month"], ("workflow_name", "minute_start")
+    day = utc_date("minute_start")
+    failed_runs = (
+        audit.where(F.col("status") == FAILED)
+        .withColumn("minute_start", minute_start("event_time"))
+        .groupBy(*keys, "run_id")
+        .agg(F.min(F.struct("event_time", "entry_id", "run_id", "error_message")).alias("entry"))
+        .withColumns({"year": F.year(day), "month": F.month(day)})
     )
-    return start_upserts(alarms, progress, ParquetTable(audit.sparkSession, path, PARTITION_GRAINS["month"]), keys)
+
+    def raise_alarms(touched_months: DataFrame) -> None:
+        alarms = touched_months.groupBy(*month, *keys).agg(
+            F.count("*").alias("failed_runs"),
+            F.min("entry")["run_id"].alias("first_run_id"),
+            F.min("entry")["error_message"].alias("error_message"),
+        )
+        ParquetTable(spark, path, month).overwrite_partitions(alarms)
+
+    stored = ParquetTable(spark, f"{progress.checkpoint_path}/failed_runs", month, (*keys, "run_id"))
+    return start_upserts(failed_runs, progress, stored, afterwards=raise_alarms)
 
 
 def start_overdue_runs(audit: DataFrame, path: str, progress: Progress) -> StreamingQuery:
@@ -67,7 +72,8 @@ def start_overdue_runs(audit: DataFrame, path: str, progress: Progress) -> Strea
         )
         .withColumn("bucket", bucket_of(F.col("workflow_name")))
     )
-    watched = ParquetTable(audit.sparkSession, f"{progress.checkpoint_path}/watched_runs", ("bucket",))
+    spark = audit.sparkSession
+    watched = ParquetTable(spark, f"{progress.checkpoint_path}/watched_runs", ("bucket",), RUN_KEY)
 
     def keep_watching(stored: DataFrame, changes: DataFrame) -> DataFrame:
         open_or_late = F.col("finished_at").isNull() | _past_deadline(F.unix_micros("finished_at"))
@@ -80,7 +86,7 @@ def start_overdue_runs(audit: DataFrame, path: str, progress: Progress) -> Strea
             clock = F.lit(seen.agg(F.max("clock")).first()[0]).cast(LONG)
             merge_into(watched, changes.rows.withColumn("clock", clock), keep_watching)
         overdue = watched.read(batch.schema).where(_past_deadline(F.coalesce(F.unix_micros("finished_at"), clock)))
-        ParquetTable(audit.sparkSession, path).overwrite(overdue.select(*OVERDUE_RUNS.names))
+        ParquetTable(spark, path).overwrite(overdue.select(*OVERDUE_RUNS.names))
 
     return start_batches(runs, progress, update, output_mode="update")
 

@@ -1,6 +1,6 @@
 """Start a stream whose batches are written by ordinary batch code."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,17 +43,16 @@ def start_upserts(
     aggregate: DataFrame,
     progress: Progress,
     table: ParquetTable,
-    keys: Sequence[str],
     afterwards: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in a table, rewriting only the partitions whose groups changed.
 
-    The table's partition columns must follow from ``keys``.
+    The table's key must identify a group, and its partition columns must follow from that key.
     """
 
     def upsert(batch: DataFrame) -> None:
         # Staging the batch has the stateful operators run once, however often the merge reads it.
         with Staged(batch) as changes:
-            merge_into(table, changes.rows, partial(replace_by_key, keys=keys), afterwards=afterwards)
+            merge_into(table, changes.rows, partial(replace_by_key, keys=table.key), afterwards=afterwards)
 
     return start_batches(aggregate, progress, upsert, output_mode="update")

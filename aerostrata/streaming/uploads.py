@@ -53,7 +53,7 @@ def start_upload_quality(raw: DataFrame, path: str, progress: Progress) -> Strea
         )
         .withColumns({"alert": alert, "bucket": bucket_of(F.floor(F.col("upload_id") / _UPLOADS_PER_BLOCK))})
     )
-    return start_upserts(metrics, progress, ParquetTable(raw.sparkSession, path, ("bucket",)), ["upload_id"])
+    return start_upserts(metrics, progress, ParquetTable(raw.sparkSession, path, ("bucket",), ("upload_id",)))
 
 
 def start_refresh_requests(events: DataFrame, path: str, progress: Progress) -> StreamingQuery:
@@ -79,8 +79,7 @@ def start_refresh_requests(events: DataFrame, path: str, progress: Progress) ->
     return start_upserts(
         slots,
         progress,
-        ParquetTable(spark, f"{progress.checkpoint_path}/slots", ("bucket",)),
-        ["workflow_name", "slot"],
+        ParquetTable(spark, f"{progress.checkpoint_path}/slots", ("bucket",), ("workflow_name", "slot")),
         afterwards=lambda touched: requests.overwrite_partitions(_bursts(touched)),
     )
 

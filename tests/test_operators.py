@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.operators.band_pairs import count_band_pairs
 from aerostrata.operators.cleaning import add_provenance, clean_reports
-from aerostrata.operators.dedup import apply_corrections, latest_reports, superseded_reports
+from aerostrata.operators.dedup import apply_corrections, latest_reports, with_kept_row_id
 from aerostrata.operators.forest import with_roots
 from aerostrata.operators.layout import cut_into_files
 from aerostrata.operators.pagerank import pagerank
@@ -33,7 +33,8 @@ def test_the_latest_date_wins_and_then_the_first_line(spark):
     ]
     reports = clean_reports(bronze_frame(spark, rows))
     assert values(latest_reports(reports), "row_id") == [1, 3, 4]
-    assert values(superseded_reports(reports), "row_id", "kept_row_id") == [(0, 1), (2, 1), (5, 4)]
+    kept = values(with_kept_row_id(reports), "row_id", "kept_row_id")
+    assert kept == list(enumerate([1, 1, 1, None, 4, 4]))
 
 
 def test_reports_without_line_numbers_have_the_same_winner_in_any_order(spark):
@@ -56,8 +57,8 @@ def test_corrections_replace_insert_and_keep(spark):
 
 def test_a_busy_folder_is_spread_over_tasks_and_a_quiet_one_is_not(spark):
     rows = spark.range(6000).withColumn("day", F.when(F.col("id") < 4000, 0).otherwise(F.col("id") % 20 + 1))
-    placed = cut_into_files(rows, ["day"], 6000, rows_per_file=200).withColumn("task", F.spark_partition_id())
-    files = Counter(values(placed, "day", "task"))
+    placed = cut_into_files(rows, ["day"], ["id"], 6000, rows_per_file=200)
+    files = Counter(values(placed.withColumn("task", F.spark_partition_id()), "day", "task"))
     assert sum(files.values()) == 6000
     assert max(files.values()) < 1000
     assert all(count == 1 for day, count in Counter(day for day, _ in files).items() if day)

@@ -8,7 +8,7 @@ import pytest
 from aerostrata.cli import named_queries
 from aerostrata.operators.cleaning import clean_reports
 from aerostrata.operators.dedup import apply_corrections, latest_reports
-from aerostrata.sources.silver import flights_on, read_silver, silver_table
+from aerostrata.sources.silver import read_day, silver_table
 from aerostrata.sources.tables import read_table
 from tests.support import data_files, plan_text, silver_frame, values
 
@@ -61,7 +61,13 @@ def test_one_days_query_opens_no_other_days_file(spark, lake):
     (other_day,) = data_files(f"{lake.silver}/year=2023/month=1/day=2")
     other_day.write_text("made unreadable for the test")
 
-    silver = read_silver(spark, lake.silver)
-    assert re.search(r"PartitionFilters: .*\(day#\d+ = 1\)", plan_text(flights_on(silver, days[0])))
-    assert values(flights_on(silver, days[0]), "fl_date") == days[:1]
-    assert flights_on(silver, date(2023, 1, 3)).isEmpty()
+    one_day = read_day(spark, lake.silver, days[0])
+    assert re.search(r"PartitionFilters: .*\(day#\d+ = 1\)", plan_text(one_day))
+    assert values(one_day, "fl_date") == days[:1]
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_a_day_is_found_under_either_grain_and_may_be_empty(spark, lake, grain):
+    days = [date(2023, 1, 1), date(2023, 1, 2), date(2023, 1, 3), date(2023, 2, 1)]
+    silver_table(spark, lake.silver, grain).overwrite(silver_frame(spark, [{"fl_date": day} for day in days[:2]]))
+    assert [read_day(spark, lake.silver, day).count() for day in days] == [1, 1, 0, 0]
