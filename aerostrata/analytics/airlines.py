@@ -21,6 +21,9 @@ from aerostrata.sources.scratch import materialize
 # The distances in miles from which a flight is of medium and of long haul.
 MEDIUM_HAUL_MILES, LONG_HAUL_MILES = 500, 1500
 
+# The cancellation codes of US punctuality reporting, with their labels.
+CANCELLATION_REASONS = {"A": "Carrier", "B": "Weather", "C": "NAS", "D": "Security"}
+
 
 def monthly_scorecard(silver: DataFrame) -> DataFrame:
     """Each airline's punctuality per month, with its rank and its figure a month and a year earlier."""
@@ -75,6 +78,28 @@ def rolling_delay(silver: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_reasons(silver: DataFrame) -> DataFrame:
+    """Each airline's cancellation rate split by reason, to tell its own failings from bad weather.
+
+    A missing or unknown code is 'Unstated'. An airline without cancellations has no row.
+    """
+    stated = (F.when(F.col("cancellation_code") == code, label) for code, label in CANCELLATION_REASONS.items())
+    reason = F.when(is_cancelled(), F.coalesce(*stated, F.lit("Unstated")))
+    flights, cancelled, airline = F.col("count"), F.col("reason").isNotNull(), Window.partitionBy("airline")
+    return (
+        silver.groupBy("airline", reason.alias("reason"))
+        .count()
+        .select(
+            "airline",
+            "reason",
+            flights.alias("cancelled_flights"),
+            percent(flights, F.sum(flights).over(airline)).alias("pct_of_flights"),
+            percent(flights, F.sum(F.when(cancelled, flights)).over(airline)).alias("pct_of_cancellations"),
+        )
+        .where(cancelled)
+    )
+
+
 def in_air_recovery(silver: DataFrame) -> DataFrame:
     """The minutes that late departures made up before arrival, per airline and distance band."""
     keys = ["airline", "distance_band"]

@@ -182,3 +182,16 @@ SELECT c.fl_date, c.airline, c.fl_number, c.origin, c.dest, c.delay_due_late_air
 FROM ancestors a JOIN legs c ON c.leg = a.leg JOIN legs r ON r.leg = a.ancestor
 WHERE a.ancestor NOT IN (SELECT leg FROM parents)
 """
+
+CANCELLATION_REASONS = """
+WITH totals AS (
+    SELECT airline, count(*) AS flights, count(*) FILTER (cancelled = 1) AS cancellations
+    FROM silver_flights GROUP BY airline
+)
+SELECT airline,
+       CASE cancellation_code WHEN 'A' THEN 'Carrier' WHEN 'B' THEN 'Weather' WHEN 'C' THEN 'NAS'
+            WHEN 'D' THEN 'Security' ELSE 'Unstated' END AS reason,
+       count(*) AS cancelled_flights, 100 * count(*) / any_value(flights) AS pct_of_flights,
+       100 * count(*) / any_value(cancellations) AS pct_of_cancellations
+FROM silver_flights JOIN totals USING (airline) WHERE cancelled = 1 GROUP BY ALL
+"""

@@ -25,6 +25,11 @@ def rolling_airline_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.rolling_delay(_silver(spark, data_dir))
 
 
+def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's cancellations by stated reason."""
+    return airlines.cancellation_reasons(_silver(spark, data_dir))
+
+
 def in_air_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time made up after a late departure, by airline and distance."""
     return airlines.in_air_recovery(_silver(spark, data_dir))

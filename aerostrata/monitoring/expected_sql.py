@@ -119,7 +119,7 @@ WHERE reason IS NOT NULL
 """
 
 _DATA_FILES = r"""(
-    SELECT workflow_name, size_bytes,
+    SELECT workflow_name, size_bytes, parts[-4:-2] AS folder,
            parts[-4][6:]::INT AS year, parts[-3][7:]::INT AS month, parts[-2][5:]::INT AS day
     FROM (SELECT *, string_split(object_path, '/') AS parts FROM lake_objects)
     WHERE regexp_matches(object_path, '/silver/flights/year=\d{1,4}/month=\d{1,4}/day=\d{1,4}/[^/]*$')
@@ -145,3 +145,22 @@ FROM (
     FROM {_DATA_FILES}
 )
 """
+
+SPLIT_PARTITIONS = f"""
+SELECT workflow_name, year, month, day, count(DISTINCT folder)::INT AS folders, count(*) AS files,
+       sum(size_bytes)::BIGINT AS total_bytes
+FROM {_DATA_FILES} GROUP BY ALL HAVING folders > 1
+"""
+
+STORAGE_INVENTORY = r"""
+SELECT workflow_name,
+       CASE WHEN object_path LIKE '%/silver/%' THEN 'silver' WHEN object_path LIKE '%/gold/%' THEN 'gold'
+            ELSE 'other' END AS layer,
+       CASE WHEN regexp_matches(object_path, '/(_temporary/|\.spark-staging-)') THEN 'abandoned'
+            WHEN regexp_matches(object_path, '/(_[^/]*)?$') THEN 'marker'
+            WHEN object_path LIKE '%.crc' THEN 'checksum'
+            WHEN NOT regexp_matches(object_path, '/[^/.][^/]*\.parquet$') THEN 'other'
+            WHEN size_bytes = 0 THEN 'empty_data' ELSE 'data' END AS kind,
+       count(*) AS objects, sum(size_bytes)::BIGINT AS total_bytes, max(modified_at) AS last_modified_at
+FROM lake_objects GROUP BY ALL
+"""

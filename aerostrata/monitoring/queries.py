@@ -59,3 +59,13 @@ def small_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_pruning_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scanning that day and month partitions save a one-day query."""
     return storage.pruning_savings(read_table(spark, data_dir, "lake_objects"))
+
+
+def split_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight days whose files lie under several spellings of their folder."""
+    return storage.split_partitions(read_table(spark, data_dir, "lake_objects"))
+
+
+def storage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's stored data beside the leftovers of failed writes, markers and empty files."""
+    return storage.inventory(read_table(spark, data_dir, "lake_objects"))

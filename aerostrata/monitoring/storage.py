@@ -1,4 +1,4 @@
-"""The file layout of silver, judged from a listing of the store (the ``lake_objects`` table)."""
+"""The file layout of the lake, judged from a listing of the store (the ``lake_objects`` table)."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,3 +61,43 @@ def pruning_savings(objects: DataFrame) -> DataFrame:
             percent(table_bytes - F.col("month_bytes"), table_bytes).alias("month_saving_pct"),
         )
     )
+
+
+def split_partitions(objects: DataFrame) -> DataFrame:
+    """Flight days that are stored under several spellings of their folder, such as ``month=7`` and ``month=07``.
+
+    Readers see all spellings while a partition overwrite replaces only Spark's own, so corrected flights would
+    appear twice. A compaction puts each day back in one folder.
+    """
+    return (
+        silver_data_files(objects)
+        .groupBy("workflow_name", "year", "month", "day")
+        .agg(
+            F.count_distinct("folder").cast("int").alias("folders"),
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("total_bytes"),
+        )
+        .where(F.col("folders") > 1)
+    )
+
+
+def inventory(objects: DataFrame) -> DataFrame:
+    """Objects and bytes per feed, layer and kind, to show what takes up space without being data.
+
+    The kinds are 'abandoned' (left by a failed write), 'marker', 'checksum', 'empty_data', 'data' and 'other'.
+    """
+    path, name = F.col("object_path"), F.substring_index("object_path", "/", -1)
+    layer = F.when(path.contains("/silver/"), "silver").when(path.contains("/gold/"), "gold").otherwise("other")
+    kind = (
+        F.when(path.contains("/_temporary/") | path.contains("/.spark-staging-"), "abandoned")
+        .when((name == "") | name.startswith("_"), "marker")
+        .when(name.endswith(".crc"), "checksum")
+        .when(name.startswith(".") | ~name.endswith(".parquet"), "other")
+        .when(F.col("size_bytes") == 0, "empty_data")
+        .otherwise("data")
+    )
+    return objects.groupBy("workflow_name", layer.alias("layer"), kind.alias("kind")).agg(
+        F.count("*").alias("objects"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.max("modified_at").alias("last_modified_at"),
+    )

@@ -161,3 +161,33 @@ SELECT a.airline, a.fl_date + 1 AS gap_start, b.fl_date - 1 AS gap_end,
 FROM daily a ASOF JOIN daily b ON a.airline = b.airline AND a.fl_date < b.fl_date
 WHERE b.fl_date - a.fl_date > 1
 """
+
+AIRLINE_THIN_DAYS = """
+WITH daily AS (SELECT airline, fl_date, count(*) AS flights FROM silver_flights GROUP BY ALL)
+SELECT own.*, avg(other.flights) AS usual_flights
+FROM daily own JOIN daily other
+  ON other.airline = own.airline AND abs(other.fl_date - own.fl_date) IN (7, 14, 21, 28)
+GROUP BY own.airline, own.fl_date, own.flights
+HAVING 2 * own.flights < usual_flights AND usual_flights - own.flights > 3 * sqrt(usual_flights)
+"""
+
+REPEATED_UPLOADS = """
+SELECT sha256(body) AS content_hash, first(upload_id ORDER BY uploaded_at, upload_id) AS first_upload_id,
+       min(uploaded_at) AS first_uploaded_at, max(uploaded_at) AS last_uploaded_at, count(*) AS uploads,
+       (count(*) - 1) * strlen(body) AS repeated_bytes
+FROM csv_drops GROUP BY body HAVING count(*) > 1
+"""
+
+_SAME_VALUES = " AND ".join(f"held.{name} IS NOT DISTINCT FROM sent.{name}" for name in FLIGHT_FIELDS)
+
+SILVER_UPSERT_IMPACT = f"""
+WITH sent AS MATERIALIZED {KEPT}, fates AS (
+    SELECT fl_date, CASE WHEN held.airline IS NULL THEN 'inserted' WHEN sent.airline IS NULL THEN 'carried_over'
+                         WHEN {_SAME_VALUES} THEN 'resent' ELSE 'changed' END AS fate
+    FROM silver_flights held FULL JOIN sent USING ({KEY})
+)
+SELECT year(fl_date)::INT AS year, month(fl_date)::INT AS month, count(DISTINCT fl_date)::INT AS rewritten_days,
+       count(*) FILTER (fate = 'inserted') AS inserted, count(*) FILTER (fate = 'changed') AS changed,
+       count(*) FILTER (fate = 'resent') AS resent, count(*) FILTER (fate = 'carried_over') AS carried_over
+FROM fates WHERE fl_date IN (SELECT fl_date FROM sent) GROUP BY ALL
+"""

@@ -121,3 +121,23 @@ def reconcile_uploads(events: DataFrame, bronze: DataFrame, drops: DataFrame) ->
         .fillna({"notices": 0, "bronze_rows": 0, "has_drop": False})
         .withColumn("outcome", outcome)
     )
+
+
+def repeated_uploads(drops: DataFrame) -> DataFrame:
+    """Each text that was uploaded more than once, with its first upload and the bytes sent in vain.
+
+    Every repeat sets off a run that changes nothing, or brings back values that have since been corrected.
+    Texts are compared by their SHA-256, so none is shuffled.
+    """
+    first = F.min(F.struct("uploaded_at", "upload_id"))
+    return (
+        drops.groupBy(F.sha2("body", 256).alias("content_hash"))
+        .agg(
+            first["upload_id"].alias("first_upload_id"),
+            first["uploaded_at"].alias("first_uploaded_at"),
+            F.max("uploaded_at").alias("last_uploaded_at"),
+            F.count("*").alias("uploads"),
+            ((F.count("*") - 1) * F.max(F.octet_length("body"))).alias("repeated_bytes"),
+        )
+        .where(F.col("uploads") > 1)
+    )

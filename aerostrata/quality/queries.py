@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostrata.operators.cleaning import clean_reports
 from aerostrata.operators.dedup import latest_reports
 from aerostrata.operators.expectations import LOAD_RULE_FIELDS, LOAD_RULES
-from aerostrata.quality import intake, revisions, sketches, stored
+from aerostrata.quality import impact, intake, revisions, sketches, stored
 from aerostrata.schema import FLIGHT_KEY_BY_CODE
 from aerostrata.sources.scratch import materialize
 from aerostrata.sources.tables import read_table
@@ -41,6 +41,17 @@ def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.reconcile_uploads(*tables)
 
 
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose text was uploaded more than once."""
+    return intake.repeated_uploads(read_table(spark, data_dir, "csv_drops"))
+
+
+def silver_upsert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of merging the raw rows into stored silver: what it would add, change and rewrite."""
+    bronze, silver = (read_table(spark, data_dir, name) for name in ("bronze_flights", "silver_flights"))
+    return impact.upsert_impact(bronze, silver)
+
+
 def dedup_by_airline_code(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = FLIGHT_KEY_BY_CODE
 ) -> DataFrame:
@@ -83,6 +94,11 @@ def airline_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.coverage_gaps(read_table(spark, data_dir, "silver_flights"))
 
 
+def airline_thin_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an airline reported far fewer flights than on that weekday in nearby weeks."""
+    return stored.thin_days(read_table(spark, data_dir, "silver_flights"))
+
+
 def approx_distinct_flights(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store a sketch per ingestion date, and estimate from them how large silver will be."""
     daily = sketches.daily_flight_sketches(read_table(spark, data_dir, "bronze_flights"))

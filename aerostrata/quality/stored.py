@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from aerostrata.operators.expectations import ARITHMETIC_RULES, LOAD_RULES, Rule
 
+# A day is compared with the same weekday in this many weeks before and after it.
+_COMPARED_WEEKS = 4
+
+# A shortfall counts from this many standard deviations of a Poisson count.
+_SHORTFALL_DEVIATIONS = 3
+
 
 def check_rules(
     flights: DataFrame, keys: Sequence[str], rules: Sequence[Rule] = (*LOAD_RULES, *ARITHMETIC_RULES)
@@ -66,3 +72,24 @@ def coverage_gaps(silver: DataFrame) -> DataFrame:
         )
         .where(F.col("missing_days") > 0)
     )
+
+
+def thin_days(silver: DataFrame) -> DataFrame:
+    """Days on which an airline has some flights but far fewer than usual, a sign of a truncated upload.
+
+    ``usual_flights`` is the mean of the same weekday in the surrounding weeks that have flights. A thin day
+    has less than half of that, and falls short by more than chance explains.
+    """
+    nearby = (
+        Window.partitionBy("airline", F.weekday("fl_date"))
+        .orderBy(F.unix_date("fl_date"))
+        .rangeBetween(-7 * _COMPARED_WEEKS, 7 * _COMPARED_WEEKS)
+    )
+    flights, usual = F.col("flights"), F.col("usual_flights")
+    mean_of_others = F.try_divide(F.sum(flights).over(nearby) - flights, F.count("*").over(nearby) - 1)
+    return (
+        silver.groupBy("airline", "fl_date")
+        .agg(F.count("*").alias("flights"))
+        .withColumn("usual_flights", mean_of_others)
+        .where((2 * flights < usual) & (usual - flights > _SHORTFALL_DEVIATIONS * F.sqrt(usual)))
+    )
