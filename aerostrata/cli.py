@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostrata.errors import LakeError
 from aerostrata.jobs.compaction import compact_silver
 from aerostrata.jobs.gold import build_gold, refresh_gold
-from aerostrata.jobs.refresh import Lake, RunOptions, refresh_lake
-from aerostrata.jobs.silver import LoadOptions, build_silver, load_drops, upsert_silver
+from aerostrata.jobs.refresh import Lake, RunOptions, correct_lake, refresh_lake
+from aerostrata.jobs.silver import LoadOptions, build_silver, load_drops
 from aerostrata.monitoring.lake_status import lake_status
 from aerostrata.plans.reports import REPORTS
 from aerostrata.schema import PARTITION_GRAINS
@@ -20,13 +20,26 @@ from aerostrata.session import build_session
 from aerostrata.sources.bronze import CsvLayout, read_bronze, read_drops, stream_bronze
 from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
+from aerostrata.sources.tables import stream_table
+from aerostrata.streaming.airline_gold import start_airline_gold
+from aerostrata.streaming.alarms import start_failure_alarms, start_overdue_runs
 from aerostrata.streaming.ingest import start_refresh_on_upload
 from aerostrata.streaming.runner import Progress
+from aerostrata.streaming.uploads import start_refresh_requests, start_upload_quality
 
 logger = logging.getLogger(__name__)
 
 _QUERY_PACKAGES = ("operators", "plans", "jobs", "quality", "monitoring", "analytics", "models")
 
+# The live tables, each with the table that it follows and the job that keeps it.
+_STREAMS = {
+    "airline_figures": ("bronze_flights", start_airline_gold),
+    "upload_quality": ("bronze_flights", start_upload_quality),
+    "refresh_requests": ("upload_events", start_refresh_requests),
+    "failure_alarms": ("run_audit", start_failure_alarms),
+    "overdue_runs": ("run_audit", start_overdue_runs),
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the ``queries`` modules, each of which takes a session and a data folder."""
@@ -66,9 +79,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder of corrections into silver, and update gold from the days they touch."""
-    lake, options = Lake.under(args.lake), _load_options(args)
-    merge = upsert_silver(spark, read_bronze(spark, args.corrections, options.layout), lake.silver, options)
-    refresh_gold(spark, lake.silver, lake.gold, merge.partitions, options.grain)
+    options = _run_options(args)
+    correct_lake(spark, read_bronze(spark, args.corrections, options.load.layout), Lake.under(args.lake), options)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +95,8 @@ def _drops(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the five gold tables from silver."""
-    build_gold(spark, args.silver, args.gold)
+    job = refresh_gold if args.incremental else build_gold
+    job(spark, args.silver, args.gold)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,6 +126,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.data), args)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table current from the files that are added to a folder of Parquet tables."""
+    table, start = _STREAMS[args.name]
+    start(stream_table(spark, args.data, table), args.output, Progress(args.progress, args.every)).awaitTermination()
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -130,7 +149,7 @@ def _run_options(args: argparse.Namespace) -> RunOptions:
 
 
 def _parser() -> argparse.ArgumentParser:
-    load, csv, run, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    load, csv, run, follow, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     load.add_argument("--grain", choices=PARTITION_GRAINS, default=LoadOptions.grain, help="of silver's folders")
     load.add_argument("--data-source", default=LoadOptions.data_source, help="label stamped on the rows")
     csv.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
@@ -138,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--workflow", default=RunOptions.workflow_name, help="name in the audit log")
     run.add_argument("--retries", type=int, default=RunOptions.retries, help="further tries of a failed job")
     run.add_argument("--retry-wait", type=float, default=RunOptions.retry_wait_seconds, help="in seconds")
+    follow.add_argument("--every", help="keep running and look for input this often, e.g. '1 minute'")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     output.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
@@ -153,15 +173,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_refresh, "lake", load, csv, run)
-    command(_watch, "lake", load, csv, run).add_argument("--every", help="keep running, e.g. '1 minute'")
-    command(_correct, "lake corrections", load, csv)
+    command(_watch, "lake", load, csv, run, follow)
+    command(_correct, "lake corrections", load, csv, run)
     command(_silver, "bronze silver", load, csv)
     command(_drops, "bronze silver quarantine", load)
-    command(_gold, "silver gold")
+    command(_gold, "silver gold").add_argument("--incremental", action="store_true", help="read changed days only")
     command(_compact, "silver target").add_argument("--grain", choices=PARTITION_GRAINS, default="month")
     command(_register, "lake database").add_argument("--grain", choices=PARTITION_GRAINS, default="day")
     command(_status, "lake")
     command(_report, "lake", output).add_argument("name", choices=REPORTS)
+    command(_stream, "data output progress", follow).add_argument("name", choices=_STREAMS)
 
     queries = named_queries()
     query = command(_query, "data", output)

@@ -10,6 +10,7 @@ from aerostrata.functions.measures import known
 from aerostrata.operators.layout import ROWS_PER_FILE
 from aerostrata.sources import files
 from aerostrata.sources.silver import read_silver, silver_table
+from aerostrata.sources.versions import WHOLE_TABLE, record_rewrite
 
 
 def compact_silver(
@@ -24,15 +25,15 @@ def compact_silver(
     A small partition becomes one file; a large one is split among tasks and files. The source is left as it
     is, and the row counts are compared afterwards. Returns the number of rows.
     """
-    source, target = (f"{files.absolute(spark, path)}/" for path in (source_path, target_path))
-    if source.startswith(target) or target.startswith(source):
-        raise LakeError("the source and target of a compaction must not contain each other")
-    if not files.filled_folders(spark, source_path, ["year=*"]):
+    files.require_apart(spark, source_path, target_path)
+    if not files.matches_any(spark, f"{source_path}/year=*"):
         raise EmptyInputError(f"there are no silver partitions at {source_path}")
 
     stored = spark.read.option("mergeSchema", True).parquet(source_path)
     expected = stored.count()
-    replace(silver_table(spark, target_path, grain), rows_per_file=rows_per_file).overwrite(stored, expected)
+    target = replace(silver_table(spark, target_path, grain), rows_per_file=rows_per_file)
+    target.overwrite(stored, expected)
+    record_rewrite(target, [WHOLE_TABLE])
     written = read_silver(spark, target_path).count()
     if written != expected:
         raise LakeError(f"the compacted table has {written} rows instead of {expected}")

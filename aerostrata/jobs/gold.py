@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from aerostrata.errors import EmptyInputError
 from aerostrata.plans.gold import daily_route_summary, flight_totals, gold_tables, gold_totals
-from aerostrata.schema import PARTITION_GRAINS, SILVER
+from aerostrata.schema import DAILY_SUMMARY, PARTITION_GRAINS, SILVER
 from aerostrata.sources.audit_log import now
 from aerostrata.sources.gold import write_gold
 from aerostrata.sources.parquet_table import ParquetTable, Partition
 from aerostrata.sources.scratch import Staged
 from aerostrata.sources.silver import read_silver, silver_table
+from aerostrata.sources.versions import WHOLE_TABLE, read_versions, rewritten_between, write_versions
 
 logger = logging.getLogger(__name__)
 
-# The daily summary carries this note except while it is being written.
-_COMPLETE = "complete"
+# The daily summary notes the versions of silver that it describes. The note is empty while it is being written.
+_SUMMARISED = "silver_versions"
 
 
 @dataclass(frozen=True)
@@ -31,41 +32,14 @@ class GoldReport:
     rows_written: int
 
 
-def build_gold(spark: SparkSession, silver_path: str, gold_path: str, keep_summary: bool = False) -> GoldReport:
-    """Replace the five tables from one scan of silver. Missing or empty silver is an error.
+def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> GoldReport:
+    """Replace the five tables from one scan of silver. Missing or empty silver is an error."""
+    return publish_gold(flight_totals(read_silver(spark, silver_path)), gold_path)
 
-    With ``keep_summary`` the daily summary that ``refresh_gold`` works from is stored too. A summary that is
-    already there is always rebuilt, so that it never falls behind the tables.
-    """
-    silver = read_silver(spark, silver_path)
-    if not keep_summary and not _summary_table(spark, gold_path).exists():
-        return publish_gold(flight_totals(silver), gold_path)
-    return publish_gold(store_daily_summary(silver, gold_path), gold_path)
-
-
-def refresh_gold(
-    spark: SparkSession, silver_path: str, gold_path: str, touched: Sequence[Partition], grain: str = "day"
-) -> GoldReport:
-    """Bring gold up to date after the ``touched`` partitions of silver changed, reading only those.
 
-    Their rows in the daily summary are computed anew rather than adjusted, so a repeat changes nothing. If
-    there is no summary yet, or the last job stopped while writing it, it is built from all of silver.
-    """
-    summary = _summary_table(spark, gold_path)
-    if not summary.note(_COMPLETE):
-        return build_gold(spark, silver_path, gold_path, keep_summary=True)
-
-    silver = silver_table(spark, silver_path, grain)
-    recomputed = daily_route_summary(silver.read_partitions(touched, SILVER))
-    if grain == "day":
-        # The summary has a folder per month, which is replaced whole.
-        months = summary.read_partitions(sorted({day[:2] for day in touched}), recomputed.schema)
-        outdated = F.col("fl_date").isin([date(*day) for day in touched])
-        recomputed = recomputed.unionByName(months.where(~outdated))
-    summary.set_note(_COMPLETE, "")
-    summary.overwrite_partitions(recomputed)
-    summary.set_note(_COMPLETE, "yes")
-    return publish_gold(summary.read(recomputed.schema), gold_path)
+def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> GoldReport:
+    """Give the result of ``build_gold``, reading only the days of silver that changed since the last refresh."""
+    return publish_gold(update_daily_summary(spark, silver_path, gold_path), gold_path)
 
 
 def publish_gold(totals: DataFrame, gold_path: str) -> GoldReport:
@@ -78,14 +52,30 @@ def publish_gold(totals: DataFrame, gold_path: str) -> GoldReport:
         return GoldReport(flights, write_gold(totals.sparkSession, gold_tables(shared.rows), gold_path, now()))
 
 
-def store_daily_summary(silver: DataFrame, gold_path: str) -> DataFrame:
-    """Replace the daily summary beside the gold tables, and return it as stored."""
-    rows = daily_route_summary(silver)
-    summary = _summary_table(silver.sparkSession, gold_path)
-    summary.overwrite(rows)
-    summary.set_note(_COMPLETE, "yes")
-    return summary.read(rows.schema)
-
+def update_daily_summary(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
+    """Bring the daily summary beside the gold tables up to date with silver, and return it as stored.
 
-def _summary_table(spark: SparkSession, gold_path: str) -> ParquetTable:
-    return ParquetTable(spark, f"{gold_path}/daily_route_summary", PARTITION_GRAINS["month"])
+    Days that merges have rewritten are computed anew rather than adjusted, so a repeat changes nothing. All days
+    are computed the first time, after a full load of silver, and after a stop in the middle of an update.
+    """
+    summary = ParquetTable(spark, f"{gold_path}/daily_route_summary", PARTITION_GRAINS["month"])
+    versions = read_versions(silver_table(spark, silver_path))
+    rewritten = rewritten_between(read_versions(summary, _SUMMARISED), versions)
+    if WHOLE_TABLE in rewritten or not summary.note(_SUMMARISED):
+        summary.overwrite(daily_route_summary(read_silver(spark, silver_path)))
+    elif rewritten:
+        summary.set_note(_SUMMARISED, "")
+        summary.overwrite_partitions(_updated_months(summary, silver_path, rewritten))
+    write_versions(summary, versions, _SUMMARISED)
+    return summary.read(DAILY_SUMMARY)
+
+
+def _updated_months(summary: ParquetTable, silver_path: str, rewritten: Sequence[Partition]) -> DataFrame:
+    """The new content of each month of the summary that holds a rewritten partition of silver."""
+    grain = "month" if len(rewritten[0]) == len(summary.partition_by) else "day"
+    silver = silver_table(summary.spark, silver_path, grain)
+    recomputed = daily_route_summary(silver.read_partitions(rewritten, SILVER))
+    if grain == "month":
+        return recomputed
+    months = summary.read_partitions(sorted({day[:2] for day in rewritten}), DAILY_SUMMARY)
+    return recomputed.unionByName(months.where(~F.col("fl_date").isin([date(*day) for day in rewritten])))

@@ -14,6 +14,7 @@ from aerostrata.errors import ValidationError
 from aerostrata.operators.expectations import enforce
 from aerostrata.sources.parquet_table import ParquetTable, Partition
 from aerostrata.sources.scratch import Staged
+from aerostrata.sources.versions import record_rewrite
 
 # Gives the new content of some partitions from their stored rows and the changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -59,8 +60,7 @@ def merge_into(
             raise
 
     table.set_note(_PENDING, merged.path)
-    table.overwrite_partitions(merged.rows, merged.row_count)
-    table.set_note(_PENDING, "")
+    _put_in_place(table, partitions, merged.rows, merged.row_count)
     with merged:
         if afterwards:
             afterwards(merged.rows)
@@ -71,5 +71,11 @@ def finish_interrupted_merge(table: ParquetTable) -> None:
     """Put in place the rows that a stopped merge had staged, if there are any."""
     staged_path = table.note(_PENDING)
     if staged_path:
-        table.overwrite_partitions(table.spark.read.parquet(staged_path))
-        table.set_note(_PENDING, "")
+        rows = table.spark.read.parquet(staged_path)
+        _put_in_place(table, table.partitions_of(rows), rows, rows.count())
+
+
+def _put_in_place(table: ParquetTable, partitions: Sequence[Partition], rows: DataFrame, row_count: int) -> None:
+    table.overwrite_partitions(rows, row_count)
+    record_rewrite(table, partitions)
+    table.set_note(_PENDING, "")

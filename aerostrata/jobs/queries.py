@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.jobs.compaction import compact_silver, month_layout
-from aerostrata.jobs.gold import build_gold, refresh_gold, store_daily_summary
+from aerostrata.jobs.gold import build_gold, refresh_gold, update_daily_summary
 from aerostrata.jobs.silver import LoadOptions, load_drops, read_with_actions, upsert_silver
 from aerostrata.plans.gold import stack_gold
 from aerostrata.schema import SILVER_SQL_COLUMNS, SILVER_VALUE_COLUMNS, TABLES
@@ -29,9 +29,9 @@ def _store_silver(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _store_gold(spark: SparkSession, data_dir: str, keep_summary: bool = False) -> str:
+def _store_gold(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "gold")
-    build_gold(spark, table_path(data_dir, "silver_flights"), path, keep_summary)
+    build_gold(spark, table_path(data_dir, "silver_flights"), path)
     return path
 
 
@@ -47,8 +47,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the additive totals per day, airline and route from which gold can be rebuilt."""
-    silver = read_table(spark, data_dir, "silver_flights")
-    return store_daily_summary(silver, scratch_path(spark, "gold")).drop("year", "month")
+    summary = update_daily_summary(spark, table_path(data_dir, "silver_flights"), scratch_path(spark, "gold"))
+    return summary.drop("year", "month")
 
 
 def csv_drops_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,10 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw rows into stored silver, and update gold from the touched days only."""
-    silver_path, gold_path = _store_silver(spark, data_dir), _store_gold(spark, data_dir, keep_summary=True)
-    merge = upsert_silver(spark, read_table(spark, data_dir, "bronze_flights"), silver_path)
-    refresh_gold(spark, silver_path, gold_path, merge.partitions)
+    silver_path, gold_path = _store_silver(spark, data_dir), scratch_path(spark, "gold")
+    refresh_gold(spark, silver_path, gold_path)
+    upsert_silver(spark, read_table(spark, data_dir, "bronze_flights"), silver_path)
+    refresh_gold(spark, silver_path, gold_path)
     return stack_gold(read_gold(spark, gold_path))
 
 

@@ -4,13 +4,14 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol, TypeVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.errors import LakeError
-from aerostrata.jobs.gold import build_gold, refresh_gold
-from aerostrata.jobs.silver import LoadOptions, build_silver, merge_reports, publish_silver
+from aerostrata.jobs.gold import GoldReport, build_gold, refresh_gold
+from aerostrata.jobs.merge import MergeReport
+from aerostrata.jobs.silver import LoadOptions, LoadReport, build_silver, merge_reports, publish_silver, upsert_silver
 from aerostrata.plans.drops import drop_flights
 from aerostrata.sources.audit_log import GOLD_JOB, SILVER_JOB, Attempt, RunLog, now
 
@@ -50,82 +51,57 @@ class RunFailed(LakeError):
         super().__init__(f"run {run.run_id} failed in {last.job_name}: {last.error}")
 
 
-class _RowCounts(Protocol):
-    rows_read: int | None
-    rows_written: int
-
-
-_Report = TypeVar("_Report", bound=_RowCounts)
+_Job = Callable[[], LoadReport | MergeReport | GoldReport]
 
 
 def refresh_lake(spark: SparkSession, lake: Lake, options: RunOptions = RunOptions()) -> RunLog:
     """Rebuild silver from all of bronze, then gold from that silver."""
-    return _run(
-        spark,
-        lake,
-        options,
-        silver_job=lambda: build_silver(spark, lake.bronze, lake.silver, options.load),
-        gold_job=lambda _: build_gold(spark, lake.silver, lake.gold),
-    )
+    load = partial(build_silver, spark, lake.bronze, lake.silver, options.load)
+    return _run(spark, lake, options, load, partial(build_gold, spark, lake.silver, lake.gold))
 
 
 def refresh_from_drops(drops: DataFrame, lake: Lake, options: RunOptions = RunOptions()) -> RunLog:
     """Rebuild silver and gold from all loadable files. None is set aside, so one bad row stops the run."""
     spark = drops.sparkSession
-    return _run(
-        spark,
-        lake,
-        options,
-        silver_job=lambda: publish_silver(drop_flights(drops), lake.silver, options.load),
-        gold_job=lambda _: build_gold(spark, lake.silver, lake.gold),
-    )
-
-
-def refresh_with_rows(
-    spark: SparkSession, raw: DataFrame, lake: Lake, options: RunOptions = RunOptions()
-) -> RunLog:
+    load = partial(publish_silver, drop_flights(drops), lake.silver, options.load)
+    return _run(spark, lake, options, load, partial(build_gold, spark, lake.silver, lake.gold))
+
+
+def refresh_with_rows(spark: SparkSession, raw: DataFrame, lake: Lake, options: RunOptions = RunOptions()) -> RunLog:
     """Add newly landed raw rows, with the result of ``refresh_lake`` at the cost of the days they touch."""
-    return _run(
-        spark,
-        lake,
-        options,
-        silver_job=lambda: merge_reports(spark, raw, lake.silver, options.load),
-        gold_job=lambda merge: refresh_gold(spark, lake.silver, lake.gold, merge.partitions, options.load.grain),
-    )
-
-
-def _run(
-    spark: SparkSession,
-    lake: Lake,
-    options: RunOptions,
-    silver_job: Callable[[], _Report],
-    gold_job: Callable[[_Report], _RowCounts],
-) -> RunLog:
+    merge = partial(merge_reports, spark, raw, lake.silver, options.load)
+    return _run(spark, lake, options, merge, partial(refresh_gold, spark, lake.silver, lake.gold))
+
+
+def correct_lake(spark: SparkSession, raw: DataFrame, lake: Lake, options: RunOptions = RunOptions()) -> RunLog:
+    """Apply raw rows as corrections, which replace stored flights whatever their age, and update gold."""
+    merge = partial(upsert_silver, spark, raw, lake.silver, options.load)
+    return _run(spark, lake, options, merge, partial(refresh_gold, spark, lake.silver, lake.gold))
+
+
+def _run(spark: SparkSession, lake: Lake, options: RunOptions, silver_job: _Job, gold_job: _Job) -> RunLog:
     run = RunLog(spark, lake.audit, options.workflow_name, lake.bronze, lake.gold)
     run.record_start()
-    try:
-        loaded = _with_retries(run, SILVER_JOB, silver_job, options)
-        _with_retries(run, GOLD_JOB, lambda: gold_job(loaded), options)
-    except Exception as error:
-        run.record_end()
-        raise RunFailed(run) from error
+    succeeded = _try_job(run, SILVER_JOB, silver_job, options) and _try_job(run, GOLD_JOB, gold_job, options)
     run.record_end()
+    if not succeeded:
+        raise RunFailed(run) from run.attempts[-1].error
     return run
 
 
-def _with_retries(run: RunLog, name: str, job: Callable[[], _Report], options: RunOptions) -> _Report:
-    attempt_no = 1
-    while True:
+def _try_job(run: RunLog, name: str, job: _Job, options: RunOptions) -> bool:
+    """Whether the job succeeded within its retries. Every attempt is added to the run."""
+    for attempt_no in range(1, options.retries + 2):
+        if attempt_no > 1:
+            logger.warning("trying %s again in %g s", name, options.retry_wait_seconds)
+            time.sleep(options.retry_wait_seconds)
         started_at = now()
         try:
             report = job()
         except Exception as error:
+            logger.error("%s failed: %s", name, error)
             run.attempts.append(Attempt(name, attempt_no, started_at, now(), error=error))
-            if attempt_no > options.retries:
-                raise
-            logger.warning("%s failed, trying again in %g s: %s", name, options.retry_wait_seconds, error)
-            time.sleep(options.retry_wait_seconds)
-            attempt_no += 1
         else:
             run.attempts.append(Attempt(name, attempt_no, started_at, now(), report.rows_read, report.rows_written))
-            return report
+            return True
+    return False

@@ -19,10 +19,12 @@ from aerostrata.operators.dedup import apply_corrections, latest_reports
 from aerostrata.operators.expectations import enforce, violation_counts
 from aerostrata.plans.drops import ACCEPTED_VERDICTS, drop_flights, validate_drops
 from aerostrata.schema import DEFAULT_DATA_SOURCE, SILVER, STRING
+from aerostrata.sources import files
 from aerostrata.sources.audit_log import now
 from aerostrata.sources.bronze import CsvLayout, read_bronze
 from aerostrata.sources.scratch import Staged, materialize
-from aerostrata.sources.silver import silver_table
+from aerostrata.sources.silver import silver_for_merging, silver_table
+from aerostrata.sources.versions import WHOLE_TABLE, record_rewrite
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +61,7 @@ def build_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
     """Replace silver by the cleaned, deduplicated and validated rows of all CSV files in bronze."""
+    files.require_apart(spark, bronze_path, silver_path)
     intake = Observation()
     typed = cleaning.type_fields(read_bronze(spark, bronze_path, options.layout)).observe(
         intake,
@@ -86,12 +89,14 @@ def load_drops(
 
 def publish_silver(flights: DataFrame, silver_path: str, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Validate cleaned rows, one per flight, and replace the whole silver table by them."""
+    silver = silver_table(flights.sparkSession, silver_path, options.grain)
     rows = cleaning.as_silver_rows(flights, now(), options.data_source).select(*SILVER.names)
     with Staged(rows, violation_counts()) as staged:
         if not staged.row_count and not options.allow_empty:
             raise EmptyInputError("the input holds no flight with a complete key")
         enforce(staged.metrics)
-        silver_table(flights.sparkSession, silver_path, options.grain).overwrite(staged.rows, staged.row_count)
+        silver.overwrite(staged.rows, staged.row_count)
+    record_rewrite(silver, [WHOLE_TABLE])
     return LoadReport(staged.row_count, staged.metrics)
 
 
@@ -137,7 +142,7 @@ def _merge(
     reports = cleaning.as_silver_rows(cleaning.clean_reports(raw), None, options.data_source)
     stamp = F.coalesce("ingestion_timestamp", F.lit(run_time))
     return merge_into(
-        silver_table(spark, silver_path, options.grain),
+        silver_for_merging(spark, silver_path, options.grain),
         reports.select(*SILVER.names),
         lambda stored, new: combine(stored, new).withColumn("ingestion_timestamp", stamp),
         violations=violation_counts(among=F.col("ingestion_timestamp") == run_time),

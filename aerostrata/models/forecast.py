@@ -72,7 +72,8 @@ def backtest(silver: DataFrame, cutoff: date, path: str) -> DataFrame:
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """One row with the mean absolute errors of forecast and baseline, weighted by flights."""
-    errors = {f"{name}_error": F.abs(F.col(f"{name}_delay") - F.col("actual_delay")) for name in ("forecast", "baseline")}
+    actual = F.col("actual_delay")
+    errors = {f"{name}_error": F.abs(F.col(f"{name}_delay") - actual) for name in ("forecast", "baseline")}
     return forecasts.withColumns(errors).agg(
         F.count("*").alias("airport_days"), *(weighted_mean(name, "flights").alias(name) for name in errors)
     )

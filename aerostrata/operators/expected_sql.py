@@ -40,7 +40,8 @@ def kept(source: str, order: str = "ingest_date DESC, row_id") -> str:
 
 def known(source: str) -> str:
     """The source with its numeric fields, except the flight number, as doubles that are finite or null."""
-    measures = (f"CASE WHEN isfinite({name}) THEN {name}::DOUBLE END AS {name}" for name in NUMERIC_FIELDS if name != "fl_number")
+    names = [name for name in NUMERIC_FIELDS if name != "fl_number"]
+    measures = (f"CASE WHEN isfinite({name}) THEN {name}::DOUBLE END AS {name}" for name in names)
     return f"(SELECT * REPLACE ({', '.join(measures)}) FROM {source})"
 
 

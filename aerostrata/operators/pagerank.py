@@ -57,10 +57,9 @@ def _solve_by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance
     Jumps land on all nodes alike, so they only scale the solution and no step has to total them.
     """
     outflow = materialize(edges.groupBy(*keys, "source").agg(F.sum("weight").alias("outflow")))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     links = materialize(
-        edges.join(outflow, [*keys, "source"]).select(
-            *keys, F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-        )
+        edges.join(outflow, [*keys, "source"]).select(*keys, F.col("source").alias("node"), "target", share)
     )
     nodes = edges.select(*keys, F.explode(F.array("source", "target")).alias("node")).distinct()
     change = {"change": F.max(1 - F.col("previous") / F.col("visits"))}

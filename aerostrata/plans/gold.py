@@ -11,22 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import known, percent, rounded_mean
-from aerostrata.schema import DELAY_CAUSES
+from aerostrata.schema import DELAY_CAUSES, TOTAL_TYPES
 
 # A route needs this many flights to be ranked, and this many routes are published.
 MIN_ROUTE_FLIGHTS = 10
 PUBLISHED_ROUTES = 20
 
 _CAUSE_TOTALS = {column: f"{column.removeprefix('delay_due_')}_minutes" for column in DELAY_CAUSES}
-TOTALS = (
-    "total_flights",
-    "total_cancelled",
-    "arr_delay_sum",
-    "arr_delay_count",
-    "dep_delay_sum",
-    "dep_delay_count",
-    *_CAUSE_TOTALS.values(),
-)
 _STACKED_MEASURES = (
     "avg_arr_delay",
     "avg_dep_delay",
@@ -44,12 +35,12 @@ def flight_totals(silver: DataFrame) -> DataFrame:
         totals[f"{delay}_sum"] = known(delay)
         totals[f"{delay}_count"] = known(delay).isNotNull().cast("int")
     totals |= {total: known(column) for column, total in _CAUSE_TOTALS.items()}
-    return silver.withColumns(totals).select("fl_date", "year", "month", "airline", "origin", "dest", *TOTALS)
+    return silver.withColumns(totals).select("fl_date", "year", "month", "airline", "origin", "dest", *TOTAL_TYPES)
 
 
 def add_up(totals: DataFrame, *keys: str) -> DataFrame:
     """Totals at the coarser grain of ``keys``."""
-    return totals.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
+    return totals.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTAL_TYPES))
 
 
 def daily_route_summary(silver: DataFrame) -> DataFrame:

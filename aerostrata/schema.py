@@ -129,6 +129,23 @@ GOLD = {
     "monthly_delay_trend": _gold(month=INT, avg_arr_delay=DOUBLE, avg_dep_delay=DOUBLE, total_flights=LONG),
 }
 
+# The sums and counts from which every gold table can be computed.
+TOTAL_TYPES = {
+    "total_flights": LONG,
+    "total_cancelled": DOUBLE,
+    "arr_delay_sum": DOUBLE,
+    "arr_delay_count": LONG,
+    "dep_delay_sum": DOUBLE,
+    "dep_delay_count": LONG,
+    "carrier_minutes": DOUBLE,
+    "weather_minutes": DOUBLE,
+    "nas_minutes": DOUBLE,
+    "security_minutes": DOUBLE,
+    "late_aircraft_minutes": DOUBLE,
+}
+
+DAILY_SUMMARY = struct(fl_date=DATE, airline=STRING, origin=STRING, dest=STRING, **TOTAL_TYPES, year=INT, month=INT)
+
 # The tables of a data folder, each stored as ``NAME.parquet``.
 TABLES = {
     "bronze_flights": struct(

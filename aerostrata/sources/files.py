@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from aerostrata.errors import LakeError
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path as its object."""
@@ -23,8 +25,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def require_apart(spark: SparkSession, source_path: str, target_path: str) -> None:
+    """Refuse a target whose replacement would destroy the source, or that would be read as part of it."""
+    source, target = (f"{absolute(spark, path).rstrip('/')}/" for path in (source_path, target_path))
+    if source.startswith(target) or target.startswith(source):
+        raise LakeError(f"the source {source_path} and the target {target_path} must not contain each other")
+
+
 def filled_folders(spark: SparkSession, parent: str, folders: Sequence[str]) -> list[str]:
-    """Those ``folders``, names or glob patterns under ``parent``, that hold more than hidden files."""
+    """Those ``folders`` under ``parent`` that hold more than hidden files."""
     system, location = resolve(spark, parent)
     return [folder for folder in folders if system.globStatus(location.suffix(f"/{folder}/[^_.]*"))]
 

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostrata.errors import EmptyInputError
+from aerostrata.errors import EmptyInputError, LakeError
 from aerostrata.schema import FLIGHT_KEY, PARTITION_GRAINS, SILVER
+from aerostrata.sources import files
 from aerostrata.sources.parquet_table import ParquetTable
 
 
@@ -16,6 +17,18 @@ def silver_table(spark: SparkSession, path: str, grain: str = "day") -> ParquetT
     return ParquetTable(spark, path, PARTITION_GRAINS[grain], FLIGHT_KEY)
 
 
+def silver_for_merging(spark: SparkSession, path: str, grain: str) -> ParquetTable:
+    """The table at ``path``, unless it has folders of another grain or with leading zeros.
+
+    A merge would neither see nor replace the rows in those, and would store their flights a second time.
+    """
+    other_grain = "year=*/month=*/*.parquet" if grain == "day" else "year=*/month=*/day=*"
+    for pattern in (other_grain, "*.parquet", "year=*/month=0*", "year=*/month=*/day=0*"):
+        if files.matches_any(spark, f"{path}/{pattern}"):
+            raise LakeError(f"cannot merge by {grain} into {path}, which holds {pattern}; compact it to that grain")
+    return silver_table(spark, path, grain)
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Read silver of either grain with its declared schema."""
     table = silver_table(spark, path)

@@ -21,10 +21,11 @@ START = datetime(2023, 6, 30, 20, tzinfo=UTC)
 AIRLINES = ["Alder Air", "ALDER AIR", "Alder Air ", "Aéro, \"Sud\"", "Aéro, \"Sud\"", "Ａir", "\U0001d400ir"]
 AIRPORTS = ["AAA", "AAA", "AAA", "BBB", "BBB", "CCC", "DDD", "EEE", "aaa", "NA"]
 WORKFLOWS = ["main", "main", "Main", "side"]
-FLIGHT_DAYS = [date(2022, 1, 31), date(2022, 12, 4), date(2022, 12, 25), date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 2)]
+STATUSES = ["RUNNING", "SUCCEEDED", "FAILED", "failed"]
+FLIGHT_DAYS = [date(2022, 1, 31), *(date(2022, 12, day) for day in (4, 25, 31)), date(2023, 1, 1), date(2023, 1, 2)]
 
 NUMERALS = ["0", "1", "12", "012", "12.0", " 12 ", "1.2e+01", "+7", "-3.5", ".5", "5.", "-0", "45", "1E2"]
-NON_NUMERALS = [None, "", " ", "NA", "NaN", "Infinity", "-inf", "1,204", "12f", "1d", "0x1p3", "1e50", "\t12", "1 2", "e"]
+NON_NUMERALS = [None, "", " ", *"NA NaN Infinity -inf 1,204 12f 1d 0x1p3 1e50".split(), "\t12", "1 2", "e"]
 BAD_DATES = [None, "", "2023-02-30", "2023-1-1", "01/02/2023", " 2023-01-01", "2023-01-01 00:00:00", "0000-01-01"]
 REMARKS = [None, None, "", " padded ", 'say "hi", twice', '"', "back\\slash\\", "#hash", "é" * 3, 'long, "x" ' * 2000]
 ERRORS = [
@@ -185,7 +186,7 @@ def run_audit(random: Random) -> list[dict]:
     entries = []
     for run in [*range(200), *[0] * 80]:
         start = _moment(random)
-        for status in random.choices(["RUNNING", "SUCCEEDED", "FAILED", "failed"], [5, 5, 5, 1], k=random.randint(1, 3)):
+        for status in random.choices(STATUSES, [5, 5, 5, 1], k=random.randint(1, 3)):
             end = start + timedelta(minutes=random.choice([-5, 0, 5, 10, 30, 60, 65, 200]))
             entries.append(
                 {
@@ -235,9 +236,10 @@ def lake_objects(random: Random) -> list[dict]:
     for number in range(400):
         workflow = random.choice([*WORKFLOWS, "hollow"])
         partition = f"year=2023/month={random.choice(['7', '07', '13', '00007'])}/day={random.choice(['1', '01', '2'])}"
+        folder, name = random.choice(folders), random.choice(names).format(number)
         objects.append(
             {
-                "object_path": f"lake://{workflow}/{random.choice(folders)}/{partition}/{random.choice(names).format(number)}",
+                "object_path": f"lake://{workflow}/{folder}/{partition}/{name}",
                 "workflow_name": workflow,
                 "size_bytes": 0 if workflow == "hollow" else random.choice([0, 38_000, 2**20 - 1, 2**20, 2**27]),
                 "modified_at": START,

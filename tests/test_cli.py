@@ -40,14 +40,16 @@ def test_single_jobs_take_their_own_paths(spark, run, lake, tmp_path):
     run("drops", lake.bronze, lake.silver, tmp_path / "quarantine")
     run("silver", lake.bronze, lake.silver, "--data-source", "by hand")
     run("compact", lake.silver, tmp_path / "months")
-    run("gold", tmp_path / "months", lake.gold)
+    run("gold", tmp_path / "months", lake.gold, "--incremental")
     run("report", tmp_path, "worst_months", "--output", tmp_path / "answer")
 
     assert values(read_silver(spark, str(tmp_path / "months")), "data_source") == ["by hand"]
     assert values(spark.read.parquet(str(tmp_path / "answer")), "month", "total_flights") == [(5, 1)]
 
 
-def test_a_rejected_load_exits_with_an_error(run, lake, tmp_path, caplog):
+def test_a_rejected_load_exits_with_an_error_and_raises_an_alarm(spark, run, lake, tmp_path, caplog):
     land_file(lake.bronze, "2023-05-02", [raw_flight(distance="-1")])
     run("refresh", tmp_path, "--retries", "0", exit_code=1)
     assert "negative_distance" in caplog.text
+    run("stream", lake.audit, tmp_path / "alarms", tmp_path / "progress", "failure_alarms")
+    assert values(spark.read.parquet(str(tmp_path / "alarms")), "workflow_name", "failed_runs") == [("flights", 1)]

@@ -1,5 +1,6 @@
 """Publishing, refreshing and registering the gold tables."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from aerostrata.errors import EmptyInputError, LakeError
 from aerostrata.jobs.gold import build_gold, refresh_gold
-from aerostrata.jobs.silver import LoadOptions, upsert_silver
+from aerostrata.jobs.silver import LoadOptions, build_silver, upsert_silver
 from aerostrata.plans.gold import stack_gold
 from aerostrata.plans.reports import top_delayed_airlines
 from aerostrata.schema import GOLD
@@ -17,7 +18,7 @@ from aerostrata.sources.gold import read_gold
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.silver import silver_table
 from aerostrata.sources.tables import table_path
-from tests.support import assert_same_rows, bronze_frame, data_files, raw_flight, silver_frame, values
+from tests.support import assert_same_rows, bronze_frame, data_files, land_file, raw_flight, silver_frame, values
 
 # The column by which each table is ordered, and 1 for ascending or -1 for descending.
 ORDERS = {
@@ -60,10 +61,10 @@ def test_missing_or_empty_silver_publishes_nothing(spark, lake):
 @pytest.mark.parametrize("grain", ["day", "month"])
 def test_a_repeated_refresh_equals_a_rebuild(spark, lake, tmp_path, grain):
     silver_table(spark, lake.silver, grain).overwrite(silver_frame(spark, FLIGHTS))
-    build_gold(spark, lake.silver, lake.gold, keep_summary=True)
+    refresh_gold(spark, lake.silver, lake.gold)
     for _ in range(2):
-        merge = upsert_silver(spark, bronze_frame(spark, CORRECTIONS), lake.silver, LoadOptions(grain=grain))
-        refresh_gold(spark, lake.silver, lake.gold, merge.partitions, grain)
+        upsert_silver(spark, bronze_frame(spark, CORRECTIONS), lake.silver, LoadOptions(grain=grain))
+        refresh_gold(spark, lake.silver, lake.gold)
 
     rebuilt = str(tmp_path / "rebuilt")
     build_gold(spark, lake.silver, rebuilt)
@@ -72,28 +73,42 @@ def test_a_repeated_refresh_equals_a_rebuild(spark, lake, tmp_path, grain):
 
 def test_a_refresh_opens_no_file_of_an_untouched_day(spark, lake):
     silver_table(spark, lake.silver).overwrite(silver_frame(spark, FLIGHTS))
-    build_gold(spark, lake.silver, lake.gold, keep_summary=True)
+    refresh_gold(spark, lake.silver, lake.gold)
     assert read_gold(spark, lake.gold)["most_delayed_routes"].isEmpty()
     (untouched,) = data_files(f"{lake.silver}/year=2023/month=5/day=2")
     untouched.write_text("made unreadable for the test")
 
-    merge = upsert_silver(spark, bronze_frame(spark, CORRECTIONS), lake.silver)
-    refresh_gold(spark, lake.silver, lake.gold, merge.partitions)
+    upsert_silver(spark, bronze_frame(spark, CORRECTIONS), lake.silver)
+    refresh_gold(spark, lake.silver, lake.gold)
     routes = read_gold(spark, lake.gold)["most_delayed_routes"]
     assert values(routes, "avg_arr_delay", "total_flights") == [(10, 10)]
 
 
+def test_a_refresh_catches_up_with_every_load_since_the_last(spark, lake):
+    silver_table(spark, lake.silver).overwrite(silver_frame(spark, FLIGHTS))
+    refresh_gold(spark, lake.silver, lake.gold)
+    for day in ("2023-07-01", "2023-08-01"):
+        upsert_silver(spark, bronze_frame(spark, [raw_flight(fl_date=day)]), lake.silver)
+    assert refresh_gold(spark, lake.silver, lake.gold).rows_read == 11
+
+    for flights in (1, 2):
+        land_file(lake.bronze, f"2023-09-0{flights}", [raw_flight(fl_number=str(flights))])
+        build_silver(spark, lake.bronze, lake.silver)
+        assert refresh_gold(spark, lake.silver, lake.gold).rows_read == flights
+
+
 def test_a_summary_that_was_left_half_written_is_rebuilt(spark, lake, monkeypatch):
-    def crash(*_):
+    def crash(summary, *_):
+        shutil.rmtree(f"{summary.path}/year=2023/month=5")
         raise OSError("lost the connection")
 
     silver_table(spark, lake.silver).overwrite(silver_frame(spark, FLIGHTS))
-    build_gold(spark, lake.silver, lake.gold, keep_summary=True)
-    merge = upsert_silver(spark, bronze_frame(spark, CORRECTIONS), lake.silver)
+    refresh_gold(spark, lake.silver, lake.gold)
+    upsert_silver(spark, bronze_frame(spark, CORRECTIONS), lake.silver)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetTable, "overwrite_partitions", crash)
-        refresh_gold(spark, lake.silver, lake.gold, merge.partitions)
-    assert refresh_gold(spark, lake.silver, lake.gold, touched=[]).rows_read == 10
+        refresh_gold(spark, lake.silver, lake.gold)
+    assert refresh_gold(spark, lake.silver, lake.gold).rows_read == 10
 
 
 def test_registering_again_finds_new_days_and_changes_no_file(spark, lake):

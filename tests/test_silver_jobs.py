@@ -76,6 +76,13 @@ def test_a_rejected_load_leaves_the_old_table(spark, lake, stored, row, error):
     assert data_files(lake.silver) == before
 
 
+def test_a_load_never_writes_over_its_input(spark, lake, tmp_path):
+    file = land_file(lake.bronze, "2023-05-02", [raw_flight()])
+    with pytest.raises(LakeError, match="must not contain each other"):
+        build_silver(spark, lake.bronze, str(tmp_path))
+    assert file.exists()
+
+
 def test_a_negative_distance_that_was_corrected_stops_nothing(spark, lake):
     land_file(lake.bronze, "2023-05-02", [raw_flight(distance="-1")])
     land_file(lake.bronze, "2023-05-03", [raw_flight(distance="80")])
@@ -135,6 +142,16 @@ def test_a_merge_keeps_columns_that_another_writer_stored(spark, lake):
     assert values(spark.read.parquet(lake.silver), "fl_number", "tail") == [(0, "N1"), (1, None)]
 
 
+@pytest.mark.parametrize(
+    ("folder", "grain"),
+    [("year=2023/month=5", "day"), ("year=2023/month=5/day=1", "month"), ("year=2023/month=05/day=01", "day")],
+)
+def test_a_merge_refuses_folders_that_it_would_not_replace(spark, lake, folder, grain):
+    silver_frame(spark, [{}]).write.parquet(f"{lake.silver}/{folder}")
+    with pytest.raises(LakeError, match="cannot merge"):
+        upsert_silver(spark, bronze_frame(spark, [raw_flight()]), lake.silver, LoadOptions(grain=grain))
+
+
 def test_merging_in_any_parts_and_twice_equals_one_load(spark, lake):
     rows = [row for row in bronze_flights(Random(2)) if row["distance"] != "-5"]
     for part in (rows[900:], rows[:400], rows[300:1000], rows[900:]):
