@@ -17,13 +17,13 @@ from aerostrata.monitoring.lake_status import lake_status
 from aerostrata.plans.reports import REPORTS
 from aerostrata.schema import PARTITION_GRAINS
 from aerostrata.session import build_session
-from aerostrata.sources.bronze import CsvLayout, read_bronze, read_drops, stream_bronze
+from aerostrata.sources.bronze import CsvLayout, read_drops
 from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
 from aerostrata.sources.tables import stream_table
 from aerostrata.streaming.airline_gold import start_airline_gold
 from aerostrata.streaming.alarms import start_failure_alarms, start_overdue_runs
-from aerostrata.streaming.ingest import start_refresh_on_upload
+from aerostrata.streaming.ingest import start_refresh_on_upload, start_silver_ingest
 from aerostrata.streaming.runner import Progress
 from aerostrata.streaming.uploads import start_refresh_requests, start_upload_quality
 
@@ -72,15 +72,19 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new bronze files through to gold, with one audited run per arrival."""
-    lake, options = Lake.under(args.lake), _run_options(args)
-    raw = stream_bronze(spark, lake.bronze, options.load.layout)
-    start_refresh_on_upload(raw, lake, Progress(f"{args.lake}/progress", args.every), options).awaitTermination()
+    progress = Progress(f"{args.lake}/progress", args.every, args.files_per_batch)
+    start_refresh_on_upload(spark, Lake.under(args.lake), progress, _run_options(args)).awaitTermination()
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new CSV files into silver as they land."""
+    progress = Progress(args.progress, args.every, args.files_per_batch)
+    start_silver_ingest(spark, args.bronze, args.silver, progress, _load_options(args)).awaitTermination()
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder of corrections into silver, and update gold from the days they touch."""
-    options = _run_options(args)
-    correct_lake(spark, read_bronze(spark, args.corrections, options.load.layout), Lake.under(args.lake), options)
+    correct_lake(spark, args.corrections, Lake.under(args.lake), _run_options(args))
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +133,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from the files that are added to a folder of Parquet tables."""
     table, start = _STREAMS[args.name]
-    start(stream_table(spark, args.data, table), args.output, Progress(args.progress, args.every)).awaitTermination()
+    rows = stream_table(spark, args.data, table, args.files_per_batch)
+    start(rows, args.output, Progress(args.progress, args.every)).awaitTermination()
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -158,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--retries", type=int, default=RunOptions.retries, help="further tries of a failed job")
     run.add_argument("--retry-wait", type=float, default=RunOptions.retry_wait_seconds, help="in seconds")
     follow.add_argument("--every", help="keep running and look for input this often, e.g. '1 minute'")
+    follow.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     output.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
@@ -176,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch, "lake", load, csv, run, follow)
     command(_correct, "lake corrections", load, csv, run)
     command(_silver, "bronze silver", load, csv)
+    command(_ingest, "bronze silver progress", load, csv, follow)
     command(_drops, "bronze silver quarantine", load)
     command(_gold, "silver gold").add_argument("--incremental", action="store_true", help="read changed days only")
     command(_compact, "silver target").add_argument("--grain", choices=PARTITION_GRAINS, default="month")

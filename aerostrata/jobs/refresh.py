@@ -2,8 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from aerostrata.jobs.merge import MergeReport
 from aerostrata.jobs.silver import LoadOptions, LoadReport, build_silver, merge_reports, publish_silver, upsert_silver
 from aerostrata.plans.drops import drop_flights
 from aerostrata.sources.audit_log import GOLD_JOB, SILVER_JOB, Attempt, RunLog, now
+from aerostrata.sources.bronze import read_bronze, read_bronze_files
 
 logger = logging.getLogger(__name__)
 
@@ -67,18 +68,27 @@ def refresh_from_drops(drops: DataFrame, lake: Lake, options: RunOptions = RunOp
     return _run(spark, lake, options, load, partial(build_gold, spark, lake.silver, lake.gold))
 
 
-def refresh_with_rows(spark: SparkSession, raw: DataFrame, lake: Lake, options: RunOptions = RunOptions()) -> RunLog:
-    """Add newly landed raw rows, with the result of ``refresh_lake`` at the cost of the days they touch."""
-    merge = partial(merge_reports, spark, raw, lake.silver, options.load)
-    return _run(spark, lake, options, merge, partial(refresh_gold, spark, lake.silver, lake.gold))
+def refresh_with_files(
+    spark: SparkSession, paths: Sequence[str], lake: Lake, options: RunOptions = RunOptions()
+) -> RunLog:
+    """Add newly landed bronze files, with the result of ``refresh_lake`` at the cost of the days they touch."""
 
+    def merge() -> MergeReport:
+        return merge_reports(spark, read_bronze_files(spark, paths, options.load.layout), lake.silver, options.load)
 
-def correct_lake(spark: SparkSession, raw: DataFrame, lake: Lake, options: RunOptions = RunOptions()) -> RunLog:
-    """Apply raw rows as corrections, which replace stored flights whatever their age, and update gold."""
-    merge = partial(upsert_silver, spark, raw, lake.silver, options.load)
     return _run(spark, lake, options, merge, partial(refresh_gold, spark, lake.silver, lake.gold))
 
 
+def correct_lake(spark: SparkSession, path: str, lake: Lake, options: RunOptions = RunOptions()) -> RunLog:
+    """Apply the CSV files under ``path``, whose flights replace stored ones whatever their age, and update gold."""
+
+    def upsert() -> MergeReport:
+        return upsert_silver(spark, read_bronze(spark, path, options.load.layout), lake.silver, options.load)
+
+    update_gold = partial(refresh_gold, spark, lake.silver, lake.gold)
+    return _run(spark, replace(lake, bronze=path), options, upsert, update_gold)
+
+
 def _run(spark: SparkSession, lake: Lake, options: RunOptions, silver_job: _Job, gold_job: _Job) -> RunLog:
     run = RunLog(spark, lake.audit, options.workflow_name, lake.bronze, lake.gold)
     run.record_start()

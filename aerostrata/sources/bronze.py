@@ -5,23 +5,27 @@ headers drift are read whole with ``read_drops``.
 """
 
 import csv
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from aerostrata.errors import EmptyInputError, HeaderError
 from aerostrata.functions.parsing import folder_date
 from aerostrata.operators.cleaning import normalize_columns, null_out_tokens
-from aerostrata.schema import FLIGHT_FIELDS, REQUIRED_FIELDS, STRING
+from aerostrata.schema import FLIGHT_FIELDS, LONG, REQUIRED_FIELDS, STRING, TIMESTAMP, struct
 from aerostrata.sources import files
 from aerostrata.sources.tables import file_stream
 
 # Folder markers, notes and unfinished ``.tmp`` uploads are not data.
 _LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
 
+# The fixed schema of Spark's ``binaryFile`` source.
+_BINARY_FILE = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -43,16 +47,29 @@ class CsvLayout:
 
 def read_bronze(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """All rows under ``path`` as text, with normalised column names and the folders' ``ingest_date``."""
-    schema = _text_schema(spark, path, layout)
-    return _as_raw_rows(spark.read.schema(schema).options(**layout.reader_options()).csv(path), layout)
+    return read_bronze_files(spark, [_existing(spark, path)], layout)
+
+
+def read_bronze_files(spark: SparkSession, paths: Sequence[str], layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """The rows of ``read_bronze`` from the given files or folders only."""
+    patterns = [_literal_pattern(path) for path in paths]
+    reader = spark.read.schema(_text_schema(spark, patterns, layout))
+    return _as_raw_rows(reader.options(**layout.reader_options()).csv(patterns), layout)
 
 
 def stream_bronze(
     spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(), files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of ``read_bronze`` as a stream that reads each file once, when it lands."""
-    reader = file_stream(spark, _text_schema(spark, path, layout), files_per_batch)
-    return _as_raw_rows(reader.options(**layout.reader_options()).csv(path), layout)
+    pattern = _literal_pattern(_existing(spark, path))
+    reader = file_stream(spark, _text_schema(spark, [pattern], layout), files_per_batch)
+    return _as_raw_rows(reader.options(**layout.reader_options()).csv(pattern), layout)
+
+
+def stream_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each CSV file as it lands. No file is opened, so none can stop the stream."""
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch).options(**_LISTING).format("binaryFile")
+    return reader.load(_literal_pattern(_existing(spark, path))).select("path")
 
 
 def read_drops(spark: SparkSession, path: str) -> DataFrame:
@@ -72,15 +89,24 @@ def read_drops(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _text_schema(spark: SparkSession, path: str, layout: CsvLayout) -> StructType:
+def _existing(spark: SparkSession, path: str) -> str:
     if not files.exists(spark, path):
         raise EmptyInputError(f"there is no bronze folder at {path}")
-    header = layout.header or _sample_header(spark, path) or FLIGHT_FIELDS
+    return path
+
+
+def _literal_pattern(path: str) -> str:
+    """Spark reads every path as a glob pattern, and senders choose their own file names."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _text_schema(spark: SparkSession, patterns: list[str], layout: CsvLayout) -> StructType:
+    header = layout.header or _sample_header(spark, patterns) or FLIGHT_FIELDS
     return StructType([StructField(name, STRING) for name in header])
 
 
-def _sample_header(spark: SparkSession, path: str) -> list[str] | None:
-    lines = spark.read.options(**_LISTING).text(path)
+def _sample_header(spark: SparkSession, patterns: list[str]) -> list[str] | None:
+    lines = spark.read.options(**_LISTING).text(patterns)
     first = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")).first()
     return next(csv.reader([first.value])) if first else None
 

@@ -1,46 +1,61 @@
-"""Follow the bronze folder into silver, or all the way to gold. ``raw`` comes from ``stream_bronze``."""
+"""Follow the bronze folder into silver, or all the way to gold, reading each file when it lands."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aerostrata.jobs.refresh import Lake, RunFailed, RunOptions, refresh_with_rows
+from aerostrata.errors import HeaderError
+from aerostrata.jobs.refresh import Lake, RunFailed, RunOptions, refresh_with_files
 from aerostrata.jobs.silver import LoadOptions, merge_reports
-from aerostrata.sources.parquet_table import ParquetTable, no_rows
+from aerostrata.sources import files
+from aerostrata.sources.bronze import CsvLayout, read_bronze_files, stream_arrivals, stream_bronze
 from aerostrata.streaming.runner import Progress, start_batches
 
 logger = logging.getLogger(__name__)
 
 
 def start_silver_ingest(
-    raw: DataFrame, silver_path: str, progress: Progress, options: LoadOptions = LoadOptions()
+    spark: SparkSession, bronze_path: str, silver_path: str, progress: Progress, options: LoadOptions = LoadOptions()
 ) -> StreamingQuery:
     """Merge each batch into the flight days it touches. A batch that breaks a ``fail`` rule stops the stream."""
-    return start_batches(raw, progress, lambda batch: merge_reports(raw.sparkSession, batch, silver_path, options))
+    raw = stream_bronze(spark, bronze_path, options.layout, progress.files_per_batch)
+    return start_batches(raw, progress, lambda batch: merge_reports(spark, batch, silver_path, options))
 
 
 def start_refresh_on_upload(
-    raw: DataFrame, lake: Lake, progress: Progress, options: RunOptions = RunOptions()
+    spark: SparkSession, lake: Lake, progress: Progress, options: RunOptions = RunOptions()
 ) -> StreamingQuery:
     """Make one audited run, from new rows to gold, whenever files have landed.
 
-    A failed run does not stop the stream. Its rows are held beside the saved progress and join every later
-    run until one succeeds, as it will once a correction has arrived.
+    A failed run does not stop the stream. Its files are noted beside the saved progress and read again by every
+    later run until one succeeds, as it will once the bad rows have been corrected or their file withdrawn.
     """
-    spark = raw.sparkSession
-    held = ParquetTable(spark, f"{progress.checkpoint_path}/held_rows")
+    note = f"{progress.checkpoint_path}/held_files"
 
-    def refresh(batch: DataFrame) -> None:
-        if batch.isEmpty():
+    def refresh(arrivals: DataFrame) -> None:
+        # Only names are collected, of which the file source has the same list already.
+        landed = [arrival.path for arrival in arrivals.collect()]
+        if not landed or _hold_no_rows(spark, landed, options.load.layout):
             return
+        held = [path for path in files.read_note(spark, note).splitlines() if files.exists(spark, path)]
+        paths = sorted({*held, *landed})
         try:
-            refresh_with_rows(spark, held.read(batch.schema).unionByName(batch), lake, options)
+            refresh_with_files(spark, paths, lake, options)
         except RunFailed as failure:
-            logger.error("%s; its rows are held for the next run", failure)
-            batch.write.parquet(held.path, mode="append")
+            logger.error("%s; its files are held for the next run", failure)
+            files.write_note(spark, note, "\n".join(paths))
         else:
-            if held.exists():
-                held.overwrite(no_rows(spark, batch.schema))
+            files.write_note(spark, note, "")
 
-    return start_batches(raw, progress, refresh)
+    return start_batches(stream_arrivals(spark, lake.bronze, progress.files_per_batch), progress, refresh)
+
+
+def _hold_no_rows(spark: SparkSession, paths: list[str], layout: CsvLayout) -> bool:
+    try:
+        return read_bronze_files(spark, paths, layout).isEmpty()
+    except (HeaderError, PySparkException, Py4JJavaError):
+        # The run will meet the same error, and record it.
+        return False

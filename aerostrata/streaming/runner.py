@@ -18,11 +18,13 @@ class Progress:
     """Where a stream saves its progress, and how often it looks for input.
 
     With an ``interval`` such as '1 minute' the stream keeps running. Without one it works off what has
-    landed and stops, to be started again by a scheduler or an upload notice.
+    landed and stops, to be started again by a scheduler or an upload notice. ``files_per_batch`` cuts a
+    backlog into several batches, each of which is saved when it is done.
     """
 
     checkpoint_path: str
     interval: str | None = None
+    files_per_batch: int | None = None
 
 
 def start_batches(

@@ -39,6 +39,7 @@ def test_single_jobs_take_their_own_paths(spark, run, lake, tmp_path):
     land_file(lake.bronze, "2023-05-02", [raw_flight()])
     run("drops", lake.bronze, lake.silver, tmp_path / "quarantine")
     run("silver", lake.bronze, lake.silver, "--data-source", "by hand")
+    run("ingest", lake.bronze, lake.silver, tmp_path / "progress", "--files-per-batch", 1)
     run("compact", lake.silver, tmp_path / "months")
     run("gold", tmp_path / "months", lake.gold, "--incremental")
     run("report", tmp_path, "worst_months", "--output", tmp_path / "answer")

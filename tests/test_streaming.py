@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from aerostrata.jobs.refresh import RunOptions
 from aerostrata.monitoring.lake_status import lake_status
-from aerostrata.sources.bronze import stream_bronze
+from aerostrata.schema import FLIGHT_FIELDS
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.silver import read_silver
 from aerostrata.sources.tables import read_table, stream_table, table_path
@@ -72,7 +72,7 @@ def feed(spark, tmp_path, progress):
 
 def test_silver_follows_new_files_and_never_goes_back(spark, lake, progress):
     def run():
-        start_silver_ingest(stream_bronze(spark, lake.bronze), lake.silver, progress).awaitTermination()
+        start_silver_ingest(spark, lake.bronze, lake.silver, progress).awaitTermination()
         return values(read_silver(spark, lake.silver), "fl_number", "arr_delay", "ingestion_timestamp")
 
     land_file(lake.bronze, "2023-05-09", [raw_flight(arr_delay="9"), raw_flight(fl_number="2", fl_date="2023-05-02")])
@@ -93,31 +93,53 @@ def test_silver_follows_new_files_and_never_goes_back(spark, lake, progress):
 def test_a_negative_distance_stops_the_ingest_before_it_writes(spark, lake, progress):
     land_file(lake.bronze, "2023-05-02", [raw_flight(distance="-1")])
     with pytest.raises(StreamingQueryException, match="negative_distance"):
-        start_silver_ingest(stream_bronze(spark, lake.bronze), lake.silver, progress).awaitTermination()
+        start_silver_ingest(spark, lake.bronze, lake.silver, progress).awaitTermination()
     assert not data_files(lake.silver)
 
 
-def test_each_arrival_makes_one_run_and_held_rows_join_the_next(spark, lake, progress):
+@pytest.fixture
+def watch(spark, lake, progress):
+    """Makes a function that works off what has landed, and returns the state of the lake."""
+
     def run():
-        raw = stream_bronze(spark, lake.bronze)
-        start_refresh_on_upload(raw, lake, progress, RunOptions(retry_wait_seconds=0)).awaitTermination()
+        start_refresh_on_upload(spark, lake, progress, RunOptions(retry_wait_seconds=0)).awaitTermination()
         return tuple(lake_status(spark, lake).select("status", "silver_rows", "gold_flights").first())
 
+    return run
+
+
+def test_each_arrival_makes_one_run_and_held_files_join_the_next(spark, lake, watch):
     Path(lake.bronze, "year=2023/month=05/day=01").mkdir(parents=True)
-    assert run() == (None, 0, 0)
+    assert watch() == (None, 0, 0)
     land_file(lake.bronze, "2023-05-02", [raw_flight()])
-    assert run() == ("SUCCEEDED", 1, 1)
+    assert watch() == ("SUCCEEDED", 1, 1)
     land_file(lake.bronze, "2023-05-03", [raw_flight(distance="-1"), raw_flight(fl_date="2023-04-01")])
-    assert run() == ("FAILED", 1, 1)
+    assert watch() == ("FAILED", 1, 1)
     land_file(lake.bronze, "2023-05-04", [])
-    assert run() == ("FAILED", 1, 1)
+    assert watch() == ("FAILED", 1, 1)
     land_file(lake.bronze, "2023-05-05", [raw_flight(distance="80")])
-    assert run() == ("SUCCEEDED", 2, 2)
+    assert watch() == ("SUCCEEDED", 2, 2)
 
     statuses = values(read_table(spark, lake.audit, "run_audit"), "status")
     assert statuses == ["FAILED", *["RUNNING"] * 3, *["SUCCEEDED"] * 2]
 
 
+@pytest.mark.parametrize(
+    "bad_file",
+    [{"rows": [raw_flight(distance="-1")]}, {"rows": [raw_flight()], "header": FLIGHT_FIELDS[::-1]}],
+    ids=["negative distance", "other header"],
+)
+def test_runs_succeed_again_once_the_bad_file_is_withdrawn(lake, watch, bad_file):
+    land_file(lake.bronze, "2023-05-02", [raw_flight(fl_number=str(number)) for number in range(2, 5)])
+    assert watch() == ("SUCCEEDED", 3, 3)
+    land_file(lake.bronze, "2023-05-03", [raw_flight(fl_number="5")], "good [1] 100%.csv")
+    bad = land_file(lake.bronze, "2023-05-03", **bad_file)
+    assert watch() == ("FAILED", 3, 3)
+    bad.unlink()
+    land_file(lake.bronze, "2023-05-04", [raw_flight(fl_number="6")])
+    assert watch() == ("SUCCEEDED", 5, 5)
+
+
 def test_a_correction_takes_back_what_the_flight_contributed(feed):
     def report(row_id, day, **fields):
         return raw_flight(row_id=row_id, upload_id=1, ingest_date=date(2023, 5, day), **fields)
