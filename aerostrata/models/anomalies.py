@@ -5,7 +5,7 @@ very outliers that are being looked for. Delays themselves are not measures: a l
 bad record.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import known
 from aerostrata.functions.times import minute_of_day
-from aerostrata.operators.percentiles import nearest_rank, values_at
 from aerostrata.schema import FLIGHT_KEY
-from aerostrata.sources.scratch import Staged, materialize
+from aerostrata.sources.scratch import materialize
 
 # A record is flagged from this many robust standard deviations away from normal.
 ANOMALY_THRESHOLD = 8.0
@@ -23,6 +22,9 @@ ANOMALY_THRESHOLD = 8.0
 # A route has a norm of its own for a measure from this many values on.
 MIN_ROUTE_VALUES = 8
 
+# Larger values are counted as this one when norms are learned, which bounds the size of a histogram.
+_LARGEST_VALUE = 20_000.0
+
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_DEVIATIONS = 1.349
 
@@ -77,21 +79,26 @@ class Norms:
 
 def learn_norms(silver: DataFrame) -> Norms:
     """Learn what is normal from one scan, reduced to a histogram of whole units per route and measure."""
-    values = silver.select("origin", "dest", *(F.rint(measure.value()).alias(measure.name) for measure in MEASURES))
+    route = ["origin", "dest"]
+    whole_units = F.greatest(F.least(F.rint("value"), F.lit(_LARGEST_VALUE)), F.lit(-_LARGEST_VALUE))
     histogram = (
-        values.unpivot(["origin", "dest"], None, "measure", "value")
+        silver.select(*route, *(measure.value().alias(measure.name) for measure in MEASURES))
+        .unpivot(route, None, "measure", "value")
         .dropna(subset="value")
-        .groupBy("origin", "dest", "measure", "value")
+        .groupBy(*route, "measure", whole_units.alias("value"))
         .count()
     )
-    with Staged(histogram) as counted:
-        routes = (
-            _norms(counted.rows, ["origin", "dest", "measure"])
-            .groupBy("origin", "dest")
-            .agg(F.map_from_entries(F.collect_list(F.struct("measure", "norm"))).alias("norms"))
-        )
-        network = {row.measure: tuple(row.norm) for row in _norms(counted.rows, ["measure"]).collect()}
-        return Norms(materialize(routes), network)
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+    norm = F.struct(quartiles[1].alias("median"), ((quartiles[2] - quartiles[0]) / _IQR_DEVIATIONS).alias("spread"))
+    norms = materialize(
+        histogram.groupingSets([[*route, "measure"], ["measure"]], *route, "measure")
+        .agg(norm.alias("norm"), F.sum("count").alias("values"))
+        .where(F.col("values") >= MIN_ROUTE_VALUES)
+        .groupBy(*route)
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "norm"))).alias("norms"))
+    )
+    network = norms.where(F.col("origin").isNull()).first()
+    return Norms(norms.dropna(subset="origin"), network.norms if network else {})
 
 
 def score_flights(flights: DataFrame, norms: Norms, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -113,18 +120,6 @@ def score_flights(flights: DataFrame, norms: Norms, threshold: float = ANOMALY_T
     )
 
 
-def _norms(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    places = {
-        "lower": nearest_rank(25),
-        "median": nearest_rank(50),
-        "upper": nearest_rank(75),
-        "enough": lambda _: F.lit(MIN_ROUTE_VALUES),
-    }
-    spread = (F.col("upper") - F.col("lower")) / _IQR_DEVIATIONS
-    quartiles = values_at(histogram, keys, "value", "count", places).dropna(subset="enough")
-    return quartiles.select(*keys, F.struct("median", spread.alias("spread")).alias("norm"))
-
-
 def _deviation(measure: Measure, norms: Norms) -> Column:
     median, spread = (F.col("norms")[measure.name][part] for part in ("median", "spread"))
     if measure.network_wide and measure.name in norms.network:

@@ -10,7 +10,6 @@ from aerostrata.functions.times import seconds_between
 from aerostrata.monitoring.runs import RUN_KEY
 from aerostrata.operators.running import with_totals_from_here_on
 from aerostrata.sources.audit_log import FAILED, SUCCEEDED
-from aerostrata.sources.scratch import materialize
 
 
 def upload_triggers(events: DataFrame) -> DataFrame:
@@ -34,10 +33,9 @@ def outages(runs: DataFrame) -> DataFrame:
     finished = runs.where(F.col("status").isin(SUCCEEDED, FAILED))
     entry = F.struct("event_time", "entry_id", "run_id")
     swept = with_totals_from_here_on(
-        materialize(finished.select(*RUN_KEY, "status", "event_time", "entry_id")),
+        finished.select(*RUN_KEY, "status", "event_time", "entry_id"),
         key="workflow_name",
-        time="event_time",
-        ties=["entry_id"],
+        order=["event_time", "entry_id"],
         totals={"recovery": (F.min, F.when(_succeeded(), entry))},
     )
     return (
@@ -62,21 +60,18 @@ def overlaps(runs: DataFrame) -> DataFrame:
     have replaced fresher results. A run overlaps the others that end after its start, less those that start
     at or after its end, so two running counts take the place of comparing pairs.
     """
-    intervals = materialize(
-        runs.where(F.col("end_time") > F.col("start_time")).select(
-            *RUN_KEY, "output_path", "status", "start_time", "end_time"
-        )
-    )
     is_start = F.col("is_start")
-    moments = intervals.withColumn("is_start", F.explode(F.lit([True, False]))).withColumn(
-        "moment", F.when(is_start, F.col("start_time")).otherwise(F.col("end_time"))
+    moments = (
+        runs.where(F.col("end_time") > F.col("start_time"))
+        .withColumn("is_start", F.explode(F.lit([True, False])))
+        .withColumn("moment", F.when(is_start, F.col("start_time")).otherwise(F.col("end_time")))
+        .select(*RUN_KEY, "output_path", "status", "moment", "is_start", "end_time")
     )
     # At equal moments ends come first, since touching runs do not overlap, and then the shorter runs.
     swept = with_totals_from_here_on(
         moments,
         key="output_path",
-        time="moment",
-        ties=["is_start", "end_time"],
+        order=["moment", "is_start", "end_time", *RUN_KEY],
         totals={
             "later_ends": (F.sum, (~is_start).cast("bigint")),
             "later_starts": (F.sum, is_start.cast("bigint")),
@@ -101,10 +96,9 @@ def publication_latency(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
     timeline = upload_triggers(events).drop("size_bytes").unionByName(publications, allowMissingColumns=True)
     swept = with_totals_from_here_on(
-        materialize(timeline).withColumn("is_run", F.col("run").isNotNull()),
+        timeline.withColumn("is_run", F.col("run").isNotNull()),
         key="workflow_name",
-        time="event_time",
-        ties=["is_run"],
+        order=["event_time", "is_run", "event_id", "run"],
         totals={"publisher": (F.min, F.col("run"))},
     )
     return swept.where(~F.col("is_run")).select(

@@ -2,33 +2,28 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import period_number
+from aerostrata.sources.scratch import materialize
 
 # How a total combines values (``F.sum``, ``F.min`` or ``F.max``), and each row's value.
 Total = tuple[Callable[[str], Column], Column]
 
-_BLOCK_SECONDS = 3600
 
+def with_totals_from_here_on(rows: DataFrame, key: str, order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    """Add totals over each row and all later rows of its key. The ascending ``order`` should leave no ties.
 
-def with_totals_from_here_on(
-    rows: DataFrame, key: str, time: str, ties: Sequence[str], totals: Mapping[str, Total]
-) -> DataFrame:
-    """Add totals over each row and all later rows of its key, in ascending order of ``time`` and ``ties``.
-
-    A plain window would sort a busy key's whole history in one task. Here each hour of a key is a window
-    partition of its own, and receives one extra row that carries the totals of all later hours. The only
-    window over a whole key has one row per hour.
-
-    ``rows`` is read twice, so materialise it if it is expensive.
+    A plain window would sort a busy key's whole history in one task. Here the rows are cut into consecutive
+    blocks of similar size, however they are spread over keys and time. Each block is a window partition of its
+    own, and receives one extra row per key that carries the totals of all later blocks. The only window over a
+    whole key has one row per block.
     """
-    valued = rows.withColumns(
-        {"_block": period_number(time, _BLOCK_SECONDS), **{name: value for name, (_, value) in totals.items()}}
-    )
+    # The cuts come from a sample, so the blocks are stored: both readers below must see the same ones.
+    blocks = materialize(rows.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id()))
+    valued = blocks.withColumns({name: value for name, (_, value) in totals.items()})
 
-    def running(window) -> dict[str, Column]:
+    def running(window: WindowSpec) -> dict[str, Column]:
         return {name: combine(name).over(window) for name, (combine, _) in totals.items()}
 
     later_blocks = Window.partitionBy(key).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
@@ -38,8 +33,8 @@ def with_totals_from_here_on(
         .withColumns({"_carried": F.lit(True), **running(later_blocks)})
     )
     within_block = (
-        Window.partitionBy("_block", key)
-        .orderBy(*map(F.desc_nulls_last, ("_carried", time, *ties)))
+        Window.partitionBy(key, "_block")
+        .orderBy(*map(F.desc_nulls_last, ("_carried", *order)))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

@@ -6,15 +6,13 @@ endlessly leaves one row per version or per ingestion date.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import is_cancelled
 from aerostrata.operators.cleaning import clean_reports, fill_defaults, type_fields
 from aerostrata.operators.dedup import first_lines, with_kept_row_id
-from aerostrata.operators.percentiles import nearest_rank, values_at
 from aerostrata.schema import FLIGHT_KEY, FLIGHT_KEY_BY_CODE, NUMERIC_FIELDS
-from aerostrata.sources.scratch import materialize
 
 # A record is late if it lands more than this many days after the flight.
 LATE_AFTER_DAYS = 7
@@ -115,28 +113,27 @@ def restatements(bronze: DataFrame) -> DataFrame:
 def arrival_lags(bronze: DataFrame) -> DataFrame:
     """Per airline, the days until a flight's first report (lag) and until its last (settling time).
 
-    This tells how long a flight day must stay open for corrections. Percentiles are exact.
+    This tells how long a flight day must stay open for corrections. Percentiles are exact; each keeps one
+    counter per number of days, so its state is bounded by the calendar.
     """
-    histogram = materialize(
+
+    def percentile(share: float, days: str) -> Column:
+        return F.expr(f"int(percentile_disc({share}) WITHIN GROUP (ORDER BY {days}))")
+
+    return (
         clean_reports(bronze, FLIGHT_KEY)
         .withColumn("days", F.datediff("ingest_date", "fl_date"))
         .groupBy(*FLIGHT_KEY)
         .agg(F.min("days").alias("lag"), F.max("days").alias("settle"))
-        .groupBy("airline", "lag", "settle")
-        .agg(F.count("*").alias("flights"))
-    )
-    counts = histogram.groupBy("airline").agg(
-        F.sum("flights").alias("flights"),
-        F.sum(F.when(F.col("lag") > LATE_AFTER_DAYS, F.col("flights")).otherwise(0)).alias("late_flights"),
-        F.max("lag").alias("max_lag_days"),
-    )
-    lag_places = {"median_lag_days": nearest_rank(50), "p95_lag_days": nearest_rank(95)}
-    lags = values_at(histogram, ["airline"], "lag", "flights", lag_places)
-    settling = values_at(histogram, ["airline"], "settle", "flights", {"p99_settle_days": nearest_rank(99)})
-    return (
-        counts.join(lags, "airline")
-        .join(settling, "airline")
-        .select("airline", "flights", "late_flights", *lag_places, "max_lag_days", "p99_settle_days")
+        .groupBy("airline")
+        .agg(
+            F.count("*").alias("flights"),
+            F.count_if(F.col("lag") > LATE_AFTER_DAYS).alias("late_flights"),
+            percentile(0.5, "lag").alias("median_lag_days"),
+            percentile(0.95, "lag").alias("p95_lag_days"),
+            F.max("lag").alias("max_lag_days"),
+            percentile(0.99, "settle").alias("p99_settle_days"),
+        )
     )
 
 

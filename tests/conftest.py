@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     """A local session, in a zone far from UTC so that any dependence on the session's zone shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
@@ -23,6 +25,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Run small inputs as large ones are run: in many shuffle partitions, and without broadcast joins."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def lake(tmp_path):
     """The folders of a lake that does not exist yet."""
@@ -49,6 +62,9 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
+    """The realistic tables, and then the awkward ones under the plans that large tables get."""
+    if request.param == "awkward":
+        request.getfixturevalue("many_tasks")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -101,7 +101,8 @@ def test_band_counts_equal_those_of_the_listed_pairs(spark, width):
     assert values(counts, *counts.columns) == expected
 
 
-def test_running_totals_carry_across_hours(spark):
+@pytest.mark.usefixtures("many_tasks")
+def test_running_totals_carry_across_blocks(spark):
     random, start = Random(1), datetime(2023, 5, 1, tzinfo=UTC)
     rows = [
         (random.choice("aab"), start + timedelta(minutes=20 * random.randrange(40)), tie, random.choice([None, tie]))
@@ -114,7 +115,7 @@ def test_running_totals_carry_across_hours(spark):
     for row in rows:
         later = [other[3] for other in rows if other[0] == row[0] and other[1:3] >= row[1:3] and other[3] is not None]
         expected.append((row[2], sum(later) if later else None, min(later, default=None)))
-    swept = with_totals_from_here_on(sequence, "key", "at", ["tie"], totals)
+    swept = with_totals_from_here_on(sequence, "key", ["at", "tie"], totals)
     assert values(swept, "tie", "total", "least") == expected
 
 
