@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostrata.errors import LakeError
 from aerostrata.jobs.compaction import compact_silver
 from aerostrata.jobs.gold import build_gold, refresh_gold
-from aerostrata.jobs.refresh import Lake, RunOptions, correct_lake, refresh_lake
+from aerostrata.jobs.indexing import index_bronze, list_objects
+from aerostrata.jobs.refresh import RunOptions, correct_lake, refresh_lake
 from aerostrata.jobs.silver import LoadOptions, build_silver, load_drops
 from aerostrata.monitoring.lake_status import lake_status
 from aerostrata.plans.reports import REPORTS
@@ -20,7 +21,9 @@ from aerostrata.session import build_session
 from aerostrata.sources.bronze import CsvLayout, read_drops
 from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
-from aerostrata.sources.tables import stream_table
+from aerostrata.sources.lake import Lake
+from aerostrata.sources.scratch import materialize
+from aerostrata.sources.tables import stream_table, table_path
 from aerostrata.streaming.airline_gold import start_airline_gold
 from aerostrata.streaming.alarms import start_failure_alarms, start_overdue_runs
 from aerostrata.streaming.ingest import start_refresh_on_upload, start_silver_ingest
@@ -115,6 +118,13 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     describe_lake(spark, args.database).show(truncate=False)
 
 
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a lake's raw lines and its list of files as tables, for the quality and storage queries."""
+    lake = Lake.under(args.lake)
+    index_bronze(spark, lake.bronze, table_path(args.lake, "bronze_flights"), _layout(args))
+    materialize(list_objects(spark, lake, args.workflow), table_path(args.lake, "lake_objects"))
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the last run and the sizes of silver and gold."""
     lake_status(spark, Lake.under(args.lake)).show(truncate=False, vertical=True)
@@ -126,7 +136,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on a folder of Parquet tables."""
+    """Run a named query on a lake or on a folder of Parquet tables."""
     _deliver(named_queries()[args.name](spark, args.data), args)
 
 
@@ -144,9 +154,12 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _layout(args: argparse.Namespace) -> CsvLayout:
+    return CsvLayout(None, args.multi_line, args.null_token) if "multi_line" in args else CsvLayout()
+
+
 def _load_options(args: argparse.Namespace) -> LoadOptions:
-    layout = CsvLayout(None, args.multi_line, args.null_token) if "multi_line" in args else CsvLayout()
-    return LoadOptions(layout, args.data_source, args.grain)
+    return LoadOptions(_layout(args), args.data_source, args.grain)
 
 
 def _run_options(args: argparse.Namespace) -> RunOptions:
@@ -187,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_gold, "silver gold").add_argument("--incremental", action="store_true", help="read changed days only")
     command(_compact, "silver target").add_argument("--grain", choices=PARTITION_GRAINS, default="month")
     command(_register, "lake database").add_argument("--grain", choices=PARTITION_GRAINS, default="day")
+    command(_index, "lake", csv).add_argument("--workflow", default=RunOptions.workflow_name)
     command(_status, "lake")
     command(_report, "lake", output).add_argument("name", choices=REPORTS)
     command(_stream, "data output progress", follow).add_argument("name", choices=_STREAMS)

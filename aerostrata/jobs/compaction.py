@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.errors import EmptyInputError, LakeError
 from aerostrata.functions.measures import known
+from aerostrata.jobs.merge import require_no_pending_merge
 from aerostrata.operators.layout import ROWS_PER_FILE
 from aerostrata.sources import files
 from aerostrata.sources.silver import read_silver, silver_table
@@ -26,6 +27,7 @@ def compact_silver(
     is, and the row counts are compared afterwards. Returns the number of rows.
     """
     files.require_apart(spark, source_path, target_path)
+    require_no_pending_merge(silver_table(spark, source_path))
     if not files.matches_any(spark, f"{source_path}/year=*"):
         raise EmptyInputError(f"there are no silver partitions at {source_path}")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.errors import EmptyInputError
+from aerostrata.jobs.merge import require_no_pending_merge
 from aerostrata.plans.gold import daily_route_summary, flight_totals, gold_tables, gold_totals
 from aerostrata.schema import DAILY_SUMMARY, PARTITION_GRAINS, SILVER
 from aerostrata.sources.audit_log import now
@@ -34,6 +35,7 @@ class GoldReport:
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> GoldReport:
     """Replace the five tables from one scan of silver. Missing or empty silver is an error."""
+    require_no_pending_merge(silver_table(spark, silver_path))
     return publish_gold(flight_totals(read_silver(spark, silver_path)), gold_path)
 
 
@@ -58,6 +60,7 @@ def update_daily_summary(spark: SparkSession, silver_path: str, gold_path: str)
     Days that merges have rewritten are computed anew rather than adjusted, so a repeat changes nothing. All days
     are computed the first time, after a full load of silver, and after a stop in the middle of an update.
     """
+    require_no_pending_merge(silver_table(spark, silver_path))
     summary = ParquetTable(spark, f"{gold_path}/daily_route_summary", PARTITION_GRAINS["month"])
     versions = read_versions(silver_table(spark, silver_path))
     rewritten = rewritten_between(read_versions(summary, _SUMMARISED), versions)

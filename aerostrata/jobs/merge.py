@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from aerostrata.errors import ValidationError
+from aerostrata.errors import LakeError, ValidationError
 from aerostrata.operators.expectations import enforce
 from aerostrata.sources.parquet_table import ParquetTable, Partition
 from aerostrata.sources.scratch import Staged
@@ -75,6 +75,12 @@ def finish_interrupted_merge(table: ParquetTable) -> None:
         _put_in_place(table, table.partitions_of(rows), rows, rows.count())
 
 
+def require_no_pending_merge(table: ParquetTable) -> None:
+    """Refuse to derive anything from a table that may lack partitions."""
+    if table.note(_PENDING):
+        raise LakeError(f"a merge into {table.path} has not finished; run it again first")
+
+
 def _put_in_place(table: ParquetTable, partitions: Sequence[Partition], rows: DataFrame, row_count: int) -> None:
     table.overwrite_partitions(rows, row_count)
     record_rewrite(table, partitions)

@@ -19,7 +19,7 @@ from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
 from aerostrata.sources.scratch import scratch_path
 from aerostrata.sources.silver import read_day, read_silver, silver_table
-from aerostrata.sources.tables import read_table, table_path
+from aerostrata.sources.tables import locate_table, read_table
 
 
 def _store_silver(spark: SparkSession, data_dir: str) -> str:
@@ -31,7 +31,7 @@ def _store_silver(spark: SparkSession, data_dir: str) -> str:
 
 def _store_gold(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "gold")
-    build_gold(spark, table_path(data_dir, "silver_flights"), path)
+    build_gold(spark, locate_table(spark, data_dir, "silver_flights"), path)
     return path
 
 
@@ -47,8 +47,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the additive totals per day, airline and route from which gold can be rebuilt."""
-    summary = update_daily_summary(spark, table_path(data_dir, "silver_flights"), scratch_path(spark, "gold"))
-    return summary.drop("year", "month")
+    silver_path = locate_table(spark, data_dir, "silver_flights")
+    return update_daily_summary(spark, silver_path, scratch_path(spark, "gold")).drop("year", "month")
 
 
 def csv_drops_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

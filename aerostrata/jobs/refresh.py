@@ -15,24 +15,11 @@ from aerostrata.jobs.silver import LoadOptions, LoadReport, build_silver, merge_
 from aerostrata.plans.drops import drop_flights
 from aerostrata.sources.audit_log import GOLD_JOB, SILVER_JOB, Attempt, RunLog, now
 from aerostrata.sources.bronze import read_bronze, read_bronze_files
+from aerostrata.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Lake:
-    """The folders of one feed."""
-
-    bronze: str
-    silver: str
-    gold: str
-    audit: str
-
-    @classmethod
-    def under(cls, root: str) -> "Lake":
-        return cls(f"{root}/bronze/flights", f"{root}/silver/flights", f"{root}/gold/flights", f"{root}/audit")
-
-
 @dataclass(frozen=True)
 class RunOptions:
     """The name under which runs are audited, how a failed job is tried again, and how silver is loaded."""

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.jobs.refresh import Lake
 from aerostrata.monitoring.runs import current_runs
 from aerostrata.schema import GOLD, SILVER, TABLES
+from aerostrata.sources.lake import Lake
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.tables import table_path
 

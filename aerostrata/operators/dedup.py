@@ -104,9 +104,7 @@ def _ranking(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy("_key_hash", *keys).orderBy(*order)
 
 
-def _leading_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
-) -> DataFrame:
+def _leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
     hashed = rows.select("*", _key_hash(keys))
     return hashed.withColumn("_place", F.row_number().over(_ranking(keys, order))).where(f"_place <= {places}")
 

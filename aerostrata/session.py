@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM never compiles a longer method, which makes a stage over wide rows several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run needs more than the default 100 generated classes, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

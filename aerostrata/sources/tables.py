@@ -5,22 +5,29 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from aerostrata.schema import TABLES
+from aerostrata.sources import files
+from aerostrata.sources.lake import Lake
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The table's ``table_path``, or its place among the layers if ``data_dir`` is the root of a lake."""
+    lake = Lake.under(data_dir)
+    in_lake = lake.silver if name == "silver_flights" else table_path(lake.audit, name)
+    return in_lake if files.exists(spark, in_lake) else table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``data_dir/NAME.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a table, which may be a file or a folder, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(locate_table(spark, data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow the folder ``data_dir/NAME.parquet`` as files are added to it, at any depth."""
-    return file_stream(spark, TABLES[name], files_per_batch).parquet(table_path(data_dir, name))
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a table's folder as files are added to it, at any depth."""
+    return file_stream(spark, TABLES[name], files_per_batch).parquet(locate_table(spark, data_dir, name))
 
 
 def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.errors import HeaderError
-from aerostrata.jobs.refresh import Lake, RunFailed, RunOptions, refresh_with_files
+from aerostrata.jobs.refresh import RunFailed, RunOptions, refresh_with_files
 from aerostrata.jobs.silver import LoadOptions, merge_reports
 from aerostrata.sources import files
 from aerostrata.sources.bronze import CsvLayout, read_bronze_files, stream_arrivals, stream_bronze
+from aerostrata.sources.lake import Lake
 from aerostrata.streaming.runner import Progress, start_batches
 
 logger = logging.getLogger(__name__)

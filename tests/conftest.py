@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from aerostrata.jobs.refresh import Lake
 from aerostrata.session import build_session
+from aerostrata.sources.lake import Lake
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -12,8 +12,6 @@ def spark(tmp_path_factory):
     """A local session, in a zone far from UTC so that any dependence on the session's zone shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # No test runs long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",

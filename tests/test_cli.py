@@ -26,7 +26,12 @@ def test_a_lake_is_refreshed_corrected_registered_and_asked(run, lake, tmp_path)
     report = run("report", tmp_path, "top_delayed_airlines")
     assert "34.5" in report and "NA" not in report
     assert "silver_flights" in run("register", tmp_path, "from_the_command_line")
-    assert "100.0" in run("query", lake.audit, "run_audit_summary")
+    assert "100.0" in run("query", tmp_path, "run_audit_summary")
+    assert "34.5" in run("query", tmp_path, "overall_delay_kpi")
+
+    run("index", tmp_path, "--null-token", "NA")
+    assert "missing_airline" in run("query", tmp_path, "bronze_reject_quarantine")
+    assert "2023" in run("query", tmp_path, "small_files_report")
 
 
 def test_watching_takes_new_files_to_gold(run, lake, tmp_path):

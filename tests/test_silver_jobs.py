@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.errors import EmptyInputError, LakeError, ValidationError
 from aerostrata.jobs.compaction import compact_silver, month_layout
+from aerostrata.jobs.gold import build_gold
 from aerostrata.jobs.silver import LoadOptions, build_silver, load_drops, merge_reports, upsert_silver
 from aerostrata.operators.cleaning import clean_reports
 from aerostrata.operators.dedup import latest_reports
@@ -168,6 +169,8 @@ def test_a_merge_that_crashed_after_dropping_a_day_is_finished_by_the_next(spark
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetTable, "overwrite_partitions", crash)
         merge_reports(spark, bronze_frame(spark, [raw_flight(fl_number="3")]), lake.silver)
+    with pytest.raises(LakeError, match="has not finished"):
+        build_gold(spark, lake.silver, lake.gold)
     merge_reports(spark, bronze_frame(spark, [raw_flight(fl_number="4")]), lake.silver)
     assert values(read_silver(spark, lake.silver), "fl_number") == [0, 1, 2, 3, 4]
 
