@@ -144,7 +144,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from the files that are added to a folder of Parquet tables."""
     table, start = _STREAMS[args.name]
     rows = stream_table(spark, args.data, table, args.files_per_batch)
-    start(rows, args.output, Progress(args.progress, args.every)).awaitTermination()
+    progress = Progress(args.progress, args.every, state_partitions=args.state_partitions)
+    start(rows, args.output, progress).awaitTermination()
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -203,7 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_index, "lake", csv).add_argument("--workflow", default=RunOptions.workflow_name)
     command(_status, "lake")
     command(_report, "lake", output).add_argument("name", choices=REPORTS)
-    command(_stream, "data output progress", follow).add_argument("name", choices=_STREAMS)
+
+    stream = command(_stream, "data output progress", follow)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--state-partitions", type=int, help="tasks that hold the state; fixed at the first start")
 
     queries = named_queries()
     query = command(_query, "data", output)

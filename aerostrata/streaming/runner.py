@@ -12,6 +12,8 @@ from aerostrata.operators.dedup import replace_by_key
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.scratch import Staged
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -20,11 +22,15 @@ class Progress:
     With an ``interval`` such as '1 minute' the stream keeps running. Without one it works off what has
     landed and stops, to be started again by a scheduler or an upload notice. ``files_per_batch`` cuts a
     backlog into several batches, each of which is saved when it is done.
+
+    ``state_partitions`` is the number of tasks that hold the stream's state, by default the session's shuffle
+    partitions. Spark fixes it at the first start and runs them all in every batch, however small that is.
     """
 
     checkpoint_path: str
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
 
 def start_batches(
@@ -32,13 +38,22 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch to ``write``, which may see the last batch again after a stop."""
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress.checkpoint_path)
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: write(batch))
-        .start()
     )
+    if not progress.state_partitions:
+        return writer.start()
+    # A stream copies the session's settings when it starts.
+    settings = stream.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, progress.state_partitions)
+    try:
+        return writer.start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def start_upserts(

@@ -42,7 +42,7 @@ def forget_last_commit(progress: Progress) -> None:
 
 @pytest.fixture
 def progress(tmp_path):
-    return Progress(str(tmp_path / "progress"))
+    return Progress(str(tmp_path / "progress"), state_partitions=3)
 
 
 @pytest.fixture
@@ -189,3 +189,9 @@ def test_a_run_is_overdue_until_an_end_in_time_turns_up(feed):
     assert deliver([entry(3, 61, "next", "RUNNING")]) == [("main", "quiet", minute(0), None, None)]
     late = [entry(4, 60, "quiet", "SUCCEEDED"), entry(5, -1, "slow", "RUNNING")]
     assert deliver(late, replay=True) == [("main", "slow", minute(-1), minute(60), "FAILED")]
+
+
+def test_a_stream_has_its_own_number_of_state_partitions(spark, feed, progress):
+    feed("run_audit", start_failure_alarms, FAILURE_ALARMS)([entry(1, 0, "a", "FAILED")])
+    assert len(list(Path(progress.checkpoint_path, "state", "0").glob("[0-9]*"))) == progress.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
