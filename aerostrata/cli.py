@@ -13,12 +13,12 @@ from aerostrata.jobs.compaction import compact_silver
 from aerostrata.jobs.gold import build_gold, refresh_gold
 from aerostrata.jobs.indexing import index_bronze, list_objects
 from aerostrata.jobs.refresh import RunOptions, correct_lake, refresh_lake
-from aerostrata.jobs.silver import LoadOptions, build_silver, load_drops
+from aerostrata.jobs.silver import LoadOptions, build_silver, load_drop_files
 from aerostrata.monitoring.lake_status import lake_status
 from aerostrata.plans.reports import REPORTS
 from aerostrata.schema import PARTITION_GRAINS
 from aerostrata.session import build_session
-from aerostrata.sources.bronze import CsvLayout, read_drops
+from aerostrata.sources.bronze import CsvLayout
 from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
 from aerostrata.sources.lake import Lake
@@ -97,7 +97,7 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _drops(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace silver by small CSV files whose headers differ, setting bad files aside."""
-    load_drops(read_drops(spark, args.bronze), args.silver, args.quarantine, _load_options(args))
+    load_drop_files(spark, args.bronze, args.silver, args.quarantine, _load_options(args))
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ touched only after those counts have passed, so a rejected load leaves the old t
 import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from aerostrata.plans.drops import ACCEPTED_VERDICTS, drop_flights, validate_dro
 from aerostrata.schema import DEFAULT_DATA_SOURCE, SILVER, STRING
 from aerostrata.sources import files
 from aerostrata.sources.audit_log import now
-from aerostrata.sources.bronze import CsvLayout, read_bronze
+from aerostrata.sources.bronze import CsvLayout, read_bronze, read_drops
 from aerostrata.sources.scratch import Staged, materialize
 from aerostrata.sources.silver import silver_for_merging, silver_table
 from aerostrata.sources.versions import WHOLE_TABLE, record_rewrite
@@ -77,6 +78,15 @@ def build_silver(
     return report
 
 
+def load_drop_files(
+    spark: SparkSession, drops_path: str, silver_path: str, quarantine_path: str, options: LoadOptions = LoadOptions()
+) -> LoadReport:
+    """Run ``load_drops`` on the CSV files under ``drops_path``."""
+    for first, second in combinations((drops_path, quarantine_path, silver_path), 2):
+        files.require_apart(spark, first, second)
+    return load_drops(read_drops(spark, drops_path), silver_path, quarantine_path, options)
+
+
 def load_drops(
     drops: DataFrame, silver_path: str, quarantine_path: str, options: LoadOptions = LoadOptions()
 ) -> LoadReport:

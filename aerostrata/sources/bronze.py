@@ -79,7 +79,7 @@ def read_drops(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.options(**_LISTING)
-        .text(path, wholetext=True)
+        .text(_literal_pattern(_existing(spark, path)), wholetext=True)
         .select(
             F.xxhash64("_metadata.file_path").alias("upload_id"),
             F.col("_metadata.file_path").alias("object_key"),

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from aerostrata.errors import EmptyInputError, LakeError, ValidationError
 from aerostrata.jobs.compaction import compact_silver, month_layout
 from aerostrata.jobs.gold import build_gold
-from aerostrata.jobs.silver import LoadOptions, build_silver, load_drops, merge_reports, upsert_silver
+from aerostrata.jobs.silver import LoadOptions, build_silver, load_drop_files, merge_reports, upsert_silver
 from aerostrata.operators.cleaning import clean_reports
 from aerostrata.operators.dedup import latest_reports
 from aerostrata.schema import FLIGHT_FIELDS, REQUIRED_FIELDS, TABLES
-from aerostrata.sources.bronze import read_drops
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.silver import read_silver, silver_table
 from tests.awkward_tables import NAN, bronze_flights
@@ -81,6 +80,8 @@ def test_a_load_never_writes_over_its_input(spark, lake, tmp_path):
     file = land_file(lake.bronze, "2023-05-02", [raw_flight()])
     with pytest.raises(LakeError, match="must not contain each other"):
         build_silver(spark, lake.bronze, str(tmp_path))
+    with pytest.raises(LakeError, match="must not contain each other"):
+        load_drop_files(spark, lake.bronze, lake.silver, quarantine_path=str(tmp_path / "bronze"))
     assert file.exists()
 
 
@@ -109,7 +110,7 @@ def test_bad_drops_are_set_aside_whole(spark, lake, tmp_path):
     land_file(lake.bronze, "2023-05-02", [raw_flight(fl_number="2"), raw_flight(distance="-1")], "negative.csv")
     land_file(lake.bronze, "2023-05-02", [raw_flight(fl_number="3")], "narrow.csv", FLIGHT_FIELDS[:9])
     land_file(lake.bronze, "2023-05-02", [], "header only.csv")
-    load_drops(read_drops(spark, lake.bronze), lake.silver, str(tmp_path / "quarantine"))
+    load_drop_files(spark, lake.bronze, lake.silver, str(tmp_path / "quarantine"))
 
     assert values(read_silver(spark, lake.silver), "fl_number", "extra_fields.gate") == [(1, "B7")]
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "verdict") == ["bad_header", "empty", "failed"]
