@@ -58,9 +58,14 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a small file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file."""
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
