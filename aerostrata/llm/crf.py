@@ -64,7 +64,7 @@ def fit_chain(
     features: np.ndarray,
     labels: np.ndarray,
     lengths: np.ndarray,
-    penalty: float = 1e-3,
+    penalty: float = 2e-4,
     tolerance: float = 1e-4,
 ) -> ChainModel:
     """Maximise the mean conditional log-likelihood less an L2 ``penalty``, until no slope exceeds ``tolerance``.

@@ -21,8 +21,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 CONTENT, BOILERPLATE = 0, 1
 
+_RUNS_JOINED = 4
 _SHARES_OF_CHARS = ("upper", "digits", "symbols", "exclamations", "other")
-_SHARES_OF_WORDS = ("short_words", "repeat_words")
+_SHARES_OF_WORDS = ("short_words", "marks", "echoes", "repeat_words")
 _VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
     kept boolean, content_share double, boilerplate_lines array<int>
@@ -39,7 +40,6 @@ def line_features(lines: Lines) -> np.ndarray:
             words / (words + 10),
             chars / (chars + 5 * words),
             counts["duplicate"],
-            counts["full_stop"],
             *(counts[name] / (chars + 10) for name in _SHARES_OF_CHARS),
             *(counts[name] / (words + 2) for name in _SHARES_OF_WORDS),
         ]
@@ -47,12 +47,12 @@ def line_features(lines: Lines) -> np.ndarray:
 
 
 def fit_line_model(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 2000, lines_per_document: int = 12
+    documents: DataFrame, labels: DataFrame, max_documents: int = 4000, lines_per_document: int = 3
 ) -> ChainModel:
     """Fit the line labeller on ``labels`` (doc_id, quality), where 0 marks a bad document.
 
     The sample is at most ``max_documents`` labelled documents, chosen by hash, and a run of at most
-    ``lines_per_document`` lines from anywhere in each. Lines take their document's label. Runs are joined in twos,
+    ``lines_per_document`` lines from anywhere in each. Lines take their document's label. Several runs are joined,
     so that the model also sees content turn into boilerplate. Documents under ``MIN_WORDS`` words are left out,
     since they may be bad for their length alone, and so are null ids and labels. Of conflicting labels the
     lowest counts. Without both good and bad examples, the model calls every line content.
@@ -83,7 +83,7 @@ def fit_line_model(
     features = np.vstack([line_features(measure_lines(pa.array([""]))), *(row.run for row in sample)])
     lengths = np.array([len(row.run) for row in sample], np.int64)
     line_labels = np.repeat(np.array([row.label for row in sample], np.int64), lengths)
-    return fit_chain(features, line_labels, np.add.reduceat(lengths, np.arange(0, len(lengths), 2)))
+    return fit_chain(features, line_labels, np.add.reduceat(lengths, np.arange(0, len(lengths), _RUNS_JOINED)))
 
 
 def judge_quality(

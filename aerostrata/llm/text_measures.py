@@ -22,7 +22,8 @@ _KINDS = {
     "symbols": b"#*$%&|<>",
     "exclamations": b"!?",
 }
-_KIND_OF_BYTE = np.array([max(n * (byte in some) for n, some in enumerate(_KINDS.values())) for byte in range(256)], "u1")
+_KIND_OF_BYTE = np.uint8([max(n * (byte in some) for n, some in enumerate(_KINDS.values())) for byte in range(256)])
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,9 @@ def measure_lines(texts: pa.Array) -> Lines:
     """Split texts into lines at line feeds and into words at ASCII white space. Null is empty.
 
     Besides the kinds of characters, a line's counts are its ``words``, their ``chars``, the ``short_words`` of up to
-    three bytes, whether it is a ``duplicate`` of an earlier line of its text, whether it has a ``full_stop``, and its
-    ``repeat_words``, which lie in a run of ``REPEAT_WORDS`` words that the text has more than once.
+    three bytes, the ``marks`` that begin and end with punctuation, the ``echoes`` that equal the word before, whether
+    it is a ``duplicate`` of an earlier line of its text, and its ``repeat_words``, which lie in a run of
+    ``REPEAT_WORDS`` words that the text has more than once.
     """
     data, offsets = flat_bytes(texts)
     data, offsets = np.insert(data, offsets[1:], ord("\n")), offsets + np.arange(len(offsets))
@@ -62,14 +64,18 @@ def measure_lines(texts: pa.Array) -> Lines:
     first_words = np.searchsorted(starts, line_offsets)
     counts["words"] = np.diff(first_words)
     words = _names(data[in_word], offsets_of(ends - starts))
-    repeated = _in_repeated_runs(words, np.repeat(text_of_line, counts["words"]))
-    counts["repeat_words"] = np.diff(offsets_of(repeated)[first_words])
-    counts["short_words"] = np.diff(offsets_of(ends - starts <= 3)[first_words])
+    line_of_word = np.repeat(np.arange(n_lines), counts["words"])
+    for name, chosen in {
+        "short_words": ends - starts <= 3,
+        "marks": _IS_PUNCTUATION[data[starts]] & _IS_PUNCTUATION[data[ends - 1]],
+        "echoes": np.diff(line_of_word << 32 | words, prepend=-1) == 0,
+        "repeat_words": _in_repeated_runs(words, text_of_line[line_of_word]),
+    }.items():
+        counts[name] = np.diff(offsets_of(chosen)[first_words])
     counts["duplicate"] = pd.Index(_names(data, line_offsets) << 32 | text_of_line).duplicated()
 
     filled = np.flatnonzero(counts["words"])
     counts = {name: values[filled] for name, values in counts.items()}
-    counts["full_stop"] = data[ends[first_words[filled + 1] - 1] - 1] == ord(".")
     return Lines(len(texts), text_of_line[filled], filled - first_lines[text_of_line[filled]], counts)
 
 
