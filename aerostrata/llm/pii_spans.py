@@ -133,6 +133,7 @@ def span_features(text: str, span: Span) -> list[float]:
         iban_remainder(value) == 1,
         bool(_DATE.fullmatch(value)),
         bool(re.search(r"[0-9][-./:)]\Z", before)) or bool(re.match(r"[-./:][0-9]", after)),
+        bool(re.search(r"[0-9A-Z] \Z", before)) + bool(re.match(" [0-9]", after)),
         bool(re.search(r"""[:=] ?["']?\Z""", before)),
         _nearness(words_before, PRIVATE_CUES),
         _nearness(words_before, PUBLIC_CUES),
