@@ -55,7 +55,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of equally long ones that which blocks. Without one, a page is blocked if
     its host's distrust exceeds its trust by more than ``threshold``, where a seed's own score counts 1. ``seeds``
-    has a ``host`` and whether it is ``trusted``; the default is ``seeds_from_rules``.
+    has a ``host`` and whether it is ``trusted``, by default from ``seeds_from_rules``. No score overturns a seed,
+    and a host that is listed both ways is blocked.
 
     A url that is null or has no '://' has an empty host and path, and is allowed. Null or empty html has no links,
     and long html is read whole. Repeated rows are each judged. Other columns pass through, unless named like the
@@ -65,10 +66,12 @@ def judge_urls(
     host, path = _lower(F.regexp_extract(url, _URL, 1)).alias("host"), F.regexp_extract(url, _URL, 2).alias("path")
     ruled = pages.select(boxed(), host, path).withColumn("ruling", _ruling(rules)).select("*", "ruling.*")
     seeds = seeds_from_rules(ruled) if seeds is None else seeds
+    seeds = materialize(seeds.where("host <> ''").groupBy("host").agg(F.bool_and("trusted").alias("trusted")))
     scores = propagate(host_edges(pages.select(host, "html")), seeds, damping, steps)
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-    verdict = F.coalesce("verdict", F.when(distrust - trust > threshold, "block").otherwise("allow"))
-    judged = ruled.join(scores, "host", "left")
+    in_good_standing = F.coalesce("trusted", distrust - trust <= threshold)
+    verdict = F.coalesce("verdict", F.when(in_good_standing, "allow").otherwise("block"))
+    judged = ruled.join(materialize(scores.join(seeds, "host", "left")), "host", "left")
     return unboxed(judged, "host", "path", "rule", verdict=verdict, trust=trust, distrust=distrust)
 
 
@@ -138,11 +141,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
                 passed = shares.join(scores, ["trusted", "host"]).selectExpr("trusted", "target", "score * share")
                 scores = start.union(passed).groupBy("trusted", "host").agg(F.sum("score").alias("score"))
             stored = Staged(scores)
-    with stored:
-        trusted, score = F.col("trusted"), F.col("score")
-        return materialize(
-            stored.rows.groupBy("host").agg(
-                F.sum(F.when(trusted, score).otherwise(0.0)).alias("trust"),
-                F.sum(F.when(~trusted, score).otherwise(0.0)).alias("distrust"),
-            )
-        )
+    trusted, score = F.col("trusted"), F.col("score")
+    return stored.rows.groupBy("host").agg(
+        F.sum(F.when(trusted, score).otherwise(0.0)).alias("trust"),
+        F.sum(F.when(~trusted, score).otherwise(0.0)).alias("distrust"),
+    )
