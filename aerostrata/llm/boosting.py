@@ -42,8 +42,8 @@ def fit_boosted_trees(
         for width in (2**level for level in range(depth)):
             places = (nodes[:, None] * cuts.size + cells).ravel()
             slope, curvature = (
-                np.bincount(places, values.repeat(len(cuts)), width * cuts.size).reshape(width, -1, _BINS).cumsum(axis=2)
-                for values in (slopes, curvatures)
+                np.bincount(places, each.repeat(len(cuts)), width * cuts.size).reshape(width, -1, _BINS).cumsum(axis=2)
+                for each in (slopes, curvatures)
             )
             gains = slope**2 / (curvature + penalty)
             gains += (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + penalty)

@@ -73,11 +73,11 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         states.append(_range_sorted(_sweep(_with_levels(states[-1], runs, opened, capacity))))
         sequences = opened.stop
 
-    earlier = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "key").rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.sum("size").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "key"))
     places = (
         functools.reduce(DataFrame.unionByName, states)
         .select(F.col("key").alias("sequence_id"), F.inline("taken"))
-        .select("key", "sequence_id", F.zeroifnull(F.sum("size").over(earlier)).alias("offset"))
+        .select("key", "sequence_id", (filled - F.col("size")).alias("offset"))
     )
     return unboxed(stored.rows.join(places, "key", "left"), "sequence_id", "offset")
 

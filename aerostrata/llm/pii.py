@@ -120,7 +120,8 @@ def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
             redacted.append(redact(text, [span for span, _, _ in model.find(text)]))
         return [pc.replace_with_mask(texts, suspect, pa.array(redacted, texts.type))]
 
-    return unboxed(map_column(documents.select("text", boxed_without_text()), "text", redact_all, "text string"), "text")
+    redacted = map_column(documents.select("text", boxed_without_text()), "text", redact_all, "text string")
+    return unboxed(redacted, "text")
 
 
 def redact(text: str, spans: Sequence[Span]) -> str:

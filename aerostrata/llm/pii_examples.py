@@ -12,6 +12,8 @@ from aerostrata.llm.pii_spans import PUBLIC_CUES, TRIGGER, UNITS, Span, iban_rem
 Example = tuple[str, Sequence[Span]]
 
 _PASSAGE_CHARS = 160
+# Stands in for the passages of a corpus that has none.
+_FILLER = "there was not much more to say about it than this".split()
 # In a form, each of these signs stands for one random character of its set, and ~ for a word of the passage.
 _SIGNS = {
     "#": string.digits,
@@ -22,30 +24,33 @@ _SIGNS = {
 }
 # Per kind: the forms of a value, and the phrases that may introduce it.
 _PRIVATE = [
-    ("email", ["~ at ~ dot com", "~.~ [at] ~ [dot] org", "~##(at)~.net", "~ @ ~.com", "~é@~.fr"], ["", "", "contact "]),
+    ("email", ["~ at ~ dot com", "~.~ [at] ~ [dot] org", "~##(at)~.net", "~ @ ~.com", "~é@~.fr"], ["", "", "mail "]),
     ("ip", ["2001:db8:^^^^:^^^::^^^^", ":".join(["^^^^"] * 8), "fe80::^^^^:^^^^", ":".join(["^^"] * 6)], ["", "host "]),
-    ("card", ["#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"], ["", "", "card "]),
+    ("card", ["#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"], ["", "card "]),
     ("card", ["####.####.####.####", "3" + "#" * 14, "4" + "#" * 12], ["visa ", "credit card no. "]),
     ("phone", ["(%##) ###-####", "%##-###-####", "%##.###.####", "+1 (###) ###-####", "0# ## ## ## ##"], ["", "call "]),
-    ("phone", ["%##-####", "0### #######", "%#########", "0##/#######", "00## ### ######"], ["tel: ", "phone ", "fax "]),
+    ("phone", ["%##-####", "0### #######", "%#########", "0##/#######", "00## ### ######"], ["tel: ", "phone "]),
     ("iban", ["DE00" + "#" * 18, "GB00 &&&& #### #### #### ##", "FR00 #### #### #### #### #### ###"], ["", "IBAN "]),
     ("national_id", ["###-##-####"], ["", "SSN "]),
     ("national_id", ["#########", "### ## ####"], ["SSN: ", "social security number "]),
-    ("secret", ["^" * 32, "^" * 40, "*#" * 5, "*" * 39 + "#", "~##!"], ['token = "', "password: ", "API_KEY=", "secret: '"]),
+    ("secret", ["^" * 32, "^" * 40, "*#" * 5, "*" * 39 + "#", "~##!"], ['token = "', "password: ", "API_KEY="]),
     ("secret", ["sk_" + "*" * 23 + "#", "*" * 42 + "#="], ["", "Bearer "]),
 ]
-# Forms that are harmless anywhere, and forms that are harmless beside a word such as "order" or "km".
+# Forms that are harmless anywhere: dates and times, quantities, catalogue numbers, and names in software.
 _HARMLESS = [
-    *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-19##", "1#:3#:0#", "20##-0%-2# 1#:0#", "#.##.####", "##.######"),
-    *("% ### ###", "## ### ### ###", "978-#-####-####-#", "1" + "#" * 12, "1" + "#" * 9, "%#######", "## ## ##", "###-###"),
-    *("^^^^^^^^-^^^^-4^^^-a^^^-^^^^^^^^^^^^", "~-~-~-20##", "~/~/~_##", "~@#.#.##", "~@2x.png", "~ @ #.##", "key: ~~"),
+    *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-19##", "1#:3#:0#", "20##-0%-2# 1#:0#", "1" + "#" * 12),
+    *("##.######", "% ### ###", "## ### ### ###", "1" + "#" * 9, "%#######", "## ## ##", "~ @ #.##"),
+    *("978-#-####-####-#", "###-###", "^^^^^^^^-^^^^-4^^^-a^^^-^^^^^^^^^^^^"),
+    *("#.##.####", "~-~-~-20##", "~/~/~_##", "~@#.#.##", "~@2x.png", "key: ~~"),
 ]
-_HARMLESS_IN_CONTEXT = ["#" * 9, "#" * 10, "#" * 13, "#" * 16, "#" * 18, "###-####", "####-####-####", "^" * 32, "^" * 40]
+# Forms that are harmless beside a word such as "order" or "km".
+_HARMLESS_IN_CONTEXT = [*("#" * n for n in (9, 10, 13, 16, 18)), "###-####", "####-####-####", "^" * 32, "^" * 40]
 
 
 def sample_passages(documents: DataFrame, count: int) -> list[str]:
     """At most ``count`` short passages, from the middle of texts chosen by hash, that hold nothing suspect."""
-    passage = F.substring("text", F.greatest(F.lit(1), ((F.length("text") - _PASSAGE_CHARS) / 2).cast("int")), _PASSAGE_CHARS)
+    start = F.greatest(F.lit(1), ((F.length("text") - _PASSAGE_CHARS) / 2).cast("int"))
+    passage = F.substring("text", start, _PASSAGE_CHARS)
     chosen = documents.select(passage.alias("passage")).dropna().orderBy(F.xxhash64("passage")).limit(count)
     return sorted(row.passage for row in chosen.where(~F.col("passage").rlike(TRIGGER)).collect())
 
@@ -53,7 +58,7 @@ def sample_passages(documents: DataFrame, count: int) -> list[str]:
 def plant_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
     """``count`` passages, each with one to three invented values in it; half of all values are personal data."""
     chance = random.Random(seed)
-    usable = [words for passage in passages if len(words := passage.split()) >= 6] or [__doc__.split()]
+    usable = [words for passage in passages if len(words := passage.split()) >= 6] or [_FILLER]
     examples = []
     for _ in range(count):
         words, text, spans = chance.choice(usable), "", []

@@ -32,7 +32,7 @@ def longest_previous_factors(suffixes: np.ndarray, shared: np.ndarray) -> tuple[
     smaller position in that order. The position means nothing where the length is 0.
     """
     length_before, source_before = _previous_smaller(suffixes, shared)
-    length_after, source_after = (values[::-1] for values in _previous_smaller(suffixes[::-1], np.roll(shared[::-1], 1)))
+    length_after, source_after = map(np.flip, _previous_smaller(suffixes[::-1], np.roll(shared[::-1], 1)))
     return np.maximum(length_before, length_after), np.where(length_before >= length_after, source_before, source_after)
 
 

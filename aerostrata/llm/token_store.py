@@ -55,7 +55,8 @@ def write_token_store(documents: DataFrame, path: str, encoder: DocumentEncoder)
     written = sorted(ordered.mapInArrow(write, "name string, n_documents long, n_tokens long").collect())
     starts = itertools.accumulate((file.n_tokens for file in written), initial=0)
     listed = [file.asDict() | {"start": start} for file, start in zip(written, starts)]
-    files.write_note(spark, f"{folder}/{MANIFEST}", json.dumps({"bits": bits, "end_id": encoder.end_id, "files": listed}))
+    manifest = {"bits": bits, "end_id": encoder.end_id, "files": listed}
+    files.write_note(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
 
 
 def _write_file(

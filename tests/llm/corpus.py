@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "tabs\tand\x0bvertical\x0cfeeds\r\nand  double   blanks \n \n end ",
-    "no-break  space,  em space,\u0085 next line,　 wide  and \x1c separators\x1f \x00 nul",
-    "ΟΔΟΣ Σ İstanbul ẞ ǅ é ́ ﬁ 한국어 中文 😀😀 👩‍👩‍👧 ١٢٣",
+    "no-break\u00a0 space,\u2003 em space,\u0085 next line,\u3000 wide\u2028 and \x1c separators\x1f \x00 nul",
+    "ΟΔΟΣ Σ İstanbul ẞ ǅ e\u0301 \u0301 ﬁ 한국어 中文 😀😀 👩\u200d👩\u200d👧 ١٢٣",
     "it's we'll I'M they'RE 'tis 12345 3.14 aaaaaaa !!!!! ....",
     "before<|endoftext|>after  <|endoftext|> <|startoftext|>\n<|ENDOFTEXT|>",
     "a" * 3001,
@@ -38,7 +38,8 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
     """The odd texts, some prose, a very long text, null ids, a repeated id and a repeated row."""
     chance = random.Random(1)
     rows = list(enumerate([*ODD_TEXTS, *(prose(chance, chance.randint(5, 400)) for _ in range(20))], -3))
-    return [*rows, (90, prose(chance, 30_000)), (None, prose(chance, 60)), (None, None), (20, prose(chance, 70)), rows[-1]]
+    rows += [rows[-1], (90, prose(chance, 30_000))]
+    return [*rows, (None, prose(chance, 60)), (None, None), (20, prose(chance, 70))]
 
 
 def sorted_rows(rows) -> list[tuple]:

@@ -12,7 +12,7 @@ from aerostrata.llm.bpe import BpeCodec, decode_ids, encode_texts
 from aerostrata.llm.tokenizing import DocumentEncoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, odd_documents, sorted_rows
 
-FRAGMENTS = [*" \n\t\r'!aeé  ́Σ1", "  ", "'s", "the", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*" \n\t\r'!aeé\u00a0\u2003\u0301Σ1", "  ", "'s", "the", "<|endoftext|>", "<|startoftext|>"]
 texts = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join))
 
 

@@ -19,7 +19,8 @@ def through_the_stages(spark, docs, data_dir):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, byte_vocabulary, clashing, untouched):
     chance = random.Random(16)
-    clean, copied, passage, first, second, signed, shouted = (prose(chance, n) for n in (200, 2000, 70, 300, 300, 90, 90))
+    lengths = (200, 2000, 70, 300, 300, 90, 90)
+    clean, copied, passage, first, second, signed, shouted = (prose(chance, words) for words in lengths)
     planted = {
         101: clean,
         102: copied,

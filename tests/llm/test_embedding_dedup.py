@@ -32,8 +32,8 @@ def verdicts(rows):
 def test_many_cells_and_tiles_lose_no_link(spark, dimensions, min_cosine):
     chance = np.random.default_rng(dimensions)
     crowd = chance.normal(size=dimensions) + 0.02 * chance.normal(size=(120, dimensions))
-    vectors = chance.permutation(np.vstack([chance.normal(size=(240, dimensions)), crowd, crowd[:1].repeat(20, axis=0)]))
-    rows = list(enumerate(vectors.tolist()))
+    vectors = np.vstack([chance.normal(size=(240, dimensions)), crowd, crowd[:1].repeat(20, axis=0)])
+    rows = list(enumerate(chance.permutation(vectors).tolist()))
     linked = link_embeddings(spark.createDataFrame(rows, EMBEDDINGS), min_cosine, cell_rows=30, tile_rows=20)
     assert verdicts(linked.collect()) == sorted_rows(compared_pair_by_pair(rows, min_cosine))
 

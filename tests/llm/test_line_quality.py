@@ -15,6 +15,8 @@ from aerostrata.llm.text_measures import measure_lines
 from tests.llm.brute_force import text_measures
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, sorted_rows
 
+FRAGMENTS = ["a ", "a b ", "é#", "\n", "\r", "\u00a0"]
+
 
 @pytest.fixture(scope="module")
 def model(spark, large_sample_dir):
@@ -23,7 +25,7 @@ def model(spark, large_sample_dir):
     return fit_line_model(documents, labels.where("doc_id % 2 = 0"))
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a ", "a b ", "é#", "\n", "\r", " "]), max_size=60).map("".join)))
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)))
 def test_measures_equal_a_plain_count(texts):
     lines = measure_lines(pa.array(["unread", *texts], pa.string())[1:])
     totals = [lines.per_text(lines.counts[name]) for name in ("words", "chars", "symbols", "duplicate", "repeat_words")]
@@ -67,7 +69,7 @@ def test_boilerplate_lines_inside_a_document_are_found(spark, model):
     content = [prose(chance, 50).replace("\n", " ") for _ in range(4)]
     menu = [" | ".join(prose(chance, 25).split()) for _ in range(2)]
     rows = [(1, "\n".join([*content[:2], "", *menu, *content[2:]])), (2, "\n".join([content[0][:150], *menu]))]
-    mostly_content, mostly_menu = judge_quality(spark.createDataFrame(rows, DOCUMENTS), model).orderBy("doc_id").collect()
+    mostly_content, mostly_menu = sorted(judge_quality(spark.createDataFrame(rows, DOCUMENTS), model).collect())
     assert mostly_content.boilerplate_lines == [3, 4] and mostly_content.kept
     assert not mostly_menu.kept and not mostly_menu.base_failed
 

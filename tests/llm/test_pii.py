@@ -18,7 +18,8 @@ from aerostrata.llm.pii_spans import TRIGGER, candidate_spans, certain_spans
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, sorted_rows
 
-FRAGMENTS = [*"a1.@-_ +()é:", "255", "256", "007", "1.2", "x.y", "4111 1111", "11111111", " dot ", "[at]", " at ", "key"]
+FRAGMENTS = [*"a1.@-_ +()é:", "255", "256", "007", "1.2", "x.y", "4111 1111", "11111111"]
+FRAGMENTS += [" dot ", "[at]", " at ", "key"]
 jumbles = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 

@@ -18,7 +18,8 @@ def test_scores_equal_the_matrix_iteration(spark):
     chance = np.random.default_rng(15)
     weights = chance.integers(1, 5, (30, 30)) * (chance.uniform(size=(30, 30)) < 0.08)
     edges = [(str(a), str(b), int(weights[a, b])) for a, b in zip(*np.nonzero(weights))]
-    seeds = spark.createDataFrame([("0", True), ("0", True), ("1", True), ("2", False), (None, True), ("3", None)], SEEDS)
+    listed = [("0", True), ("0", True), ("1", True), ("2", False), (None, True), ("3", None)]
+    seeds = spark.createDataFrame(listed, SEEDS)
     scores = propagate(spark.createDataFrame(edges, "source string, target string, weight long"), seeds, steps=7)
     found = np.zeros((2, 30))
     for host, *both in scores.collect():
@@ -32,8 +33,8 @@ def test_scores_equal_the_matrix_iteration(spark):
 
 def test_edges_count_linking_pages_and_tie_subdomains_to_their_domain(spark):
     anchors = """<A class=x HREF='//B.test'> <a href=http://c.test?q> <a href="/own"> <img src="http://d.test">"""
-    pages = [("a.test", anchors + " " * 100_000 + links_to("b.test", "a.test", "e.test")), ("a.test", links_to("b.test"))]
-    pages += [("www.f.test", None), ("10.0.0.1", ""), ("", links_to("b.test"))]
+    pages = [("a.test", anchors + " " * 100_000 + links_to("b.test", "a.test", "e.test"))]
+    pages += [("a.test", links_to("b.test")), ("www.f.test", None), ("10.0.0.1", ""), ("", links_to("b.test"))]
     assert sorted_rows(host_edges(spark.createDataFrame(pages, "host string, html string")).collect()) == [
         ("a.test", "b.test", 2),
         ("a.test", "c.test", 1),
@@ -53,7 +54,7 @@ def test_linking_to_a_blocked_host_costs_standing_unless_a_trusted_one_vouches(s
         "victim.test": [],
         "loner.test": [],
     }
-    pages = spark.createDataFrame([(f"http://{host}/fr/", links_to(*targets)) for host, targets in links.items()], PAGES)
+    pages = spark.createDataFrame([(f"http://{host}/fr/", links_to(*links[host])) for host in links], PAGES)
     judged = judge_urls(pages, URL_RULES, steps=3).collect()
     assert {row.host for row in judged if row.verdict == "block"} == {"casino.test", "poker.test", "farm.test"}
 
