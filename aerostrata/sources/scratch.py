@@ -4,7 +4,7 @@ What is stored there outlives any executor. Folders that back a returned DataFra
 give the shared folder an expiry rule.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -17,15 +17,17 @@ from aerostrata.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then uses ``$AEROSTRATA_SCRATCH``, or a folder in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise LakeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aerostrata-"))
-    return context.getCheckpointDir()
+    return os.environ.get("AEROSTRATA_SCRATCH") or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

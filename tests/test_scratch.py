@@ -18,6 +18,14 @@ def test_staged_rows_lie_in_the_shared_folder_until_they_are_discarded(spark):
     assert shared.exists() and not Path(staged.path).exists()
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(monkeypatch):
+    local = Mock(conf={"spark.sql.warehouse.dir": "file:/lake/warehouse"})
+    local.sparkContext.master = "local[2]"
+    local.sparkContext.getCheckpointDir.return_value = None
+    monkeypatch.delenv("AEROSTRATA_SCRATCH", raising=False)
+    assert shared_folder(local) == "file:/lake/warehouse/_scratch"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
