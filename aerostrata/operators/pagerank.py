@@ -1,76 +1,54 @@
 """Weighted PageRank of many separate graphs at once."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.sources.scratch import Staged, materialize
 
-# A graph of up to this many edges takes some tens of megabytes and is solved within one task.
-IN_TASK_EDGE_LIMIT = 500_000
+_STEPS_PER_WRITE = 12
 
 
-def pagerank(
-    edges: DataFrame,
-    graph_keys: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    in_task_edge_limit: int = IN_TASK_EDGE_LIMIT,
-) -> DataFrame:
-    """The ``rank`` of every ``node`` of every graph; the ranks of a graph add up to 1.
+def pagerank(edges: DataFrame, graph_keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """The ``rank`` of every ``node`` of every graph, within ``tolerance``; the ranks of a graph add up to 1.
 
-    ``edges`` has the graph keys, ``source``, ``target`` and a positive ``weight``, and is read more than
-    once. From a node without outgoing edges the walk jumps to any node of the graph. Iteration ends when the
-    ranks change by less than ``tolerance`` in total.
+    ``edges`` has the graph keys, ``source``, ``target`` and a positive ``weight``, and is read more than once. From
+    a node without outgoing edges the walk jumps to any node of the graph.
 
-    Convergence takes over a hundred steps. If every graph passes the size check, each runs them all in one
-    task; otherwise every step is a distributed join.
+    Jumps land on all nodes alike, so the ranks are proportional to the solution of ``visits = 1 + damping * inflow``,
+    and no step has to total them. Each step is a join and a sum. The state is stored every few steps, and graphs
+    that have converged by then take no further part.
     """
-    oversized = edges.groupBy(*graph_keys).count().where(F.col("count") > in_task_edge_limit)
-    solve = _solve_in_tasks if oversized.isEmpty() else _solve_by_joins
-    return solve(edges.select(*graph_keys, "source", "target", "weight"), list(graph_keys), damping, tolerance)
-
-
-def _solve_in_tasks(edges: DataFrame, keys: list[str], damping: float, tolerance: float) -> DataFrame:
-    def solve(graph_key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["source"], graph["target"]]))
-        source, target = np.split(ends, 2)
-        weight = graph["weight"].to_numpy(float)
-        share = weight / np.bincount(source, weight)[source]
-        rank, change = np.full(len(nodes), 1 / len(nodes)), np.inf
-        while change >= tolerance:
-            followed = damping * np.bincount(target, rank[source] * share, len(nodes))
-            previous, rank = rank, followed + (1 - followed.sum()) / len(nodes)
-            change = np.abs(rank - previous).sum()
-        return pd.DataFrame({**dict(zip(keys, graph_key)), "node": nodes, "rank": rank})
-
-    result = edges.select(*keys, F.col("source").alias("node"), F.lit(0.0).alias("rank"))
-    return edges.groupBy(*keys).applyInPandas(solve, result.schema)
-
-
-def _solve_by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: float) -> DataFrame:
-    """Solve ``visits = 1 + damping * inflow``, to which the ranks are proportional.
-
-    Jumps land on all nodes alike, so they only scale the solution and no step has to total them.
-    """
-    outflow = materialize(edges.groupBy(*keys, "source").agg(F.sum("weight").alias("outflow")))
+    keys = list(graph_keys)
+    outflow = edges.groupBy(*keys, "source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     links = materialize(
         edges.join(outflow, [*keys, "source"]).select(*keys, F.col("source").alias("node"), "target", share)
     )
     nodes = edges.select(*keys, F.explode(F.array("source", "target")).alias("node")).distinct()
-    change = {"change": F.max(1 - F.col("previous") / F.col("visits"))}
-    state = Staged(nodes.withColumns({"visits": F.lit(1.0), "previous": F.lit(0.0)}), change)
-    while state.metrics["change"] >= tolerance:
-        with state as last:
-            own = last.rows.withColumns({"visits": F.lit(1.0), "previous": F.col("visits")})
-            inflow = links.join(last.rows, [*keys, "node"]).select(
-                *keys, F.col("target").alias("node"), (F.col("visits") * F.col("share")).alias("visits")
-            )
-            step = own.unionByName(inflow, allowMissingColumns=True).groupBy(*keys, "node")
-            state = Staged(step.agg(F.sum("visits").alias("visits"), F.sum("previous").alias("previous")), change)
-    totals = materialize(state.rows.groupBy(*keys).agg(F.sum("visits").alias("all_visits")))
-    return state.rows.join(totals, keys).select(*keys, "node", (F.col("visits") / F.col("all_visits")).alias("rank"))
+    unsettled = materialize(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
+
+    # Every step shrinks the error by the damping at least, which bounds what is left by the last change.
+    shrinkage = damping**_STEPS_PER_WRITE
+    error = F.sum(F.abs(F.col("visits") - F.col("before"))) / F.sum("visits") * (shrinkage / (1 - shrinkage))
+    rank, settled = (F.col("visits") / F.col("all_visits")).alias("rank"), []
+    while True:
+        state = materialize(_advance(unsettled, links, keys))
+        totals = state.groupBy(*keys).agg(F.sum("visits").alias("all_visits"), (error < tolerance).alias("settled"))
+        graphs = Staged(totals, {"settled": F.count_if("settled")})
+        judged = state.join(graphs.rows, keys)
+        settled.append(judged.where("settled").select(*keys, "node", rank))
+        if graphs.metrics["settled"] == graphs.row_count:
+            return reduce(DataFrame.union, settled)
+        unsettled = materialize(judged.where("NOT settled")) if graphs.metrics["settled"] else state
+
+
+def _advance(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """Each node's ``visits`` after ``_STEPS_PER_WRITE`` more steps, and what they were ``before``."""
+    own = state.select(*keys, "node", F.lit(1.0).alias("visits"), F.col("visits").alias("before"))
+    for _ in range(_STEPS_PER_WRITE):
+        inflow = state.join(links, [*keys, "node"]).selectExpr(*keys, "target", "visits * share", "0D")
+        state = own.union(inflow).groupBy(*keys, "node").agg(*(F.sum(n).alias(n) for n in ("visits", "before")))
+    return state

@@ -135,14 +135,13 @@ def test_roots_are_found_at_any_depth(spark):
     assert with_roots(links.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("edge_limit", [pytest.param(100, id="in tasks"), pytest.param(1, id="by joins")])
-def test_pagerank_is_the_stationary_distribution(spark, edge_limit):
+def test_pagerank_is_the_stationary_distribution(spark):
     graphs = {1: {("a", "b"): 3, ("b", "a"): 1, ("a", "dead end"): 1, ("c", "a"): 2}, 2: {("a", "b"): 1}}
     edges = [(graph, *ends, weight) for graph, weights in graphs.items() for ends, weight in weights.items()]
     frame = spark.createDataFrame(edges, "graph int, source string, target string, weight long")
-    ranks = pagerank(frame, ["graph"], damping=0.3, tolerance=1e-6, in_task_edge_limit=edge_limit)
+    ranks = pagerank(frame, ["graph"], damping=0.85, tolerance=1e-6)
 
-    exact = {graph: stationary_ranks(weights, damping=0.3) for graph, weights in graphs.items()}
+    exact = {graph: stationary_ranks(weights, damping=0.85) for graph, weights in graphs.items()}
     found = values(ranks, "graph", "node", "rank")
     assert len(found) == 6
     assert np.allclose([rank for *_, rank in found], [exact[graph][node] for graph, node, _ in found], atol=1e-6)
