@@ -22,9 +22,6 @@ ANOMALY_THRESHOLD = 8.0
 # A route has a norm of its own for a measure from this many values on.
 MIN_ROUTE_VALUES = 8
 
-# Larger values are counted as this one when norms are learned, which bounds the size of a histogram.
-_LARGEST_VALUE = 20_000.0
-
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_DEVIATIONS = 1.349
 
@@ -78,21 +75,18 @@ class Norms:
 
 
 def learn_norms(silver: DataFrame) -> Norms:
-    """Learn what is normal from one scan, reduced to a histogram of whole units per route and measure."""
+    """Learn what is normal from one scan. Quartiles come from sketches of bounded size, to a ten-thousandth in rank."""
     route = ["origin", "dest"]
-    whole_units = F.greatest(F.least(F.rint("value"), F.lit(_LARGEST_VALUE)), F.lit(-_LARGEST_VALUE))
-    histogram = (
+    values = (
         silver.select(*route, *(measure.value().alias(measure.name) for measure in MEASURES))
         .unpivot(route, None, "measure", "value")
         .dropna(subset="value")
-        .groupBy(*route, "measure", whole_units.alias("value"))
-        .count()
     )
-    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     norm = F.struct(quartiles[1].alias("median"), ((quartiles[2] - quartiles[0]) / _IQR_DEVIATIONS).alias("spread"))
     norms = materialize(
-        histogram.groupingSets([[*route, "measure"], ["measure"]], *route, "measure")
-        .agg(norm.alias("norm"), F.sum("count").alias("values"))
+        values.groupingSets([[*route, "measure"], ["measure"]], *route, "measure")
+        .agg(norm.alias("norm"), F.count("*").alias("values"))
         .where(F.col("values") >= MIN_ROUTE_VALUES)
         .groupBy(*route)
         .agg(F.map_from_entries(F.collect_list(F.struct("measure", "norm"))).alias("norms"))

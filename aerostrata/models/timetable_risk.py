@@ -1,7 +1,7 @@
 """Predict from the timetable alone how likely a flight is to arrive late or to be cancelled.
 
 The model is a logistic regression on airline, both airports, departure hour, weekday and month. Flights that
-agree in all six and in their outcome are merged into one weighted row first, so the optimiser's many passes
+agree in all six and in their outcome are merged into one weighted row first, so the passes of Newton's method
 read a table that grows with the timetable and not with the history.
 """
 
@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +23,13 @@ from aerostrata.sources.scratch import Staged, materialize
 
 logger = logging.getLogger(__name__)
 
-_FEATURES = ["airline", "origin", "dest", "dep_hour", "weekday", "calendar_month"]
-_HASH_BUCKETS = 1 << 15
+# The most effects that Spark's solver takes, about seven times what a national network needs. Any rarer values
+# count as average, like unseen ones.
+_MAX_EFFECTS = 4096
 
 # The inverse variance of the prior on each effect. Rare airports are pulled towards the average.
 _PRIOR_PRECISION = 10.0
 
-# Each pass reads all training rows. Further ones only adjust the effects of the rarest airports.
-_OPTIMISER_PASSES = 30
-
 # For the ROC curve, probabilities are grouped into this many steps.
 _ROC_STEPS = 100_000
 
@@ -50,41 +47,55 @@ LATE_ARRIVAL = Outcome("is_late", "late_probability", lambda: known("arr_delay")
 CANCELLATION = Outcome("is_cancelled", "cancel_probability", is_cancelled)
 
 
-def train(flights: DataFrame, outcome: Outcome, path: str) -> None:
+@dataclass(frozen=True)
+class Fit:
+    """How many passes over the training rows a fit took, and whether it reached its tolerance."""
+
+    passes: int
+    converged: bool
+
+
+def train(flights: DataFrame, outcome: Outcome, path: str, tolerance: float = 1e-7, max_passes: int = 100) -> Fit:
     """Fit a model to the flights whose outcome is known, and save it in the folder ``path``.
 
+    The fit ends when no effect moves by more than ``tolerance``; reaching ``max_passes`` first is warned about.
     Score with ``load_model``: the fitted object refers to the session and cannot be sent to executors.
     """
     cells = (
         _with_features(flights)
-        .groupBy(*_FEATURES, outcome.happened().cast("double").alias("label"))
+        .groupBy("traits", outcome.happened().cast("double").alias("label"))
         .agg(F.count("*").cast("double").alias("weight"))
         .dropna(subset="label")
     )
     # Half a flight of each outcome keeps the fit defined when one outcome, or both, never occurred.
-    prior = flights.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
-    with Staged(cells.unionByName(prior, allowMissingColumns=True), {"flights": F.sum("weight")}) as training:
-        hasher = FeatureHasher(
-            inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS
+    prior = flights.sparkSession.range(2, numPartitions=1).selectExpr("array('prior')", "double(id)", "0.5D")
+    totals = {"flights": F.sum("weight"), "hits": F.sum(F.col("weight") * F.col("label"))}
+    with Staged(cells.union(prior), totals) as training:
+        # The solver multiplies the penalty by the total variance of the outcomes.
+        variance = training.metrics["hits"] * (1 - training.metrics["hits"] / training.metrics["flights"])
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_EFFECTS)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=_PRIOR_PRECISION / variance, tol=tolerance
         )
-        regression = LogisticRegression(
-            weightCol="weight",
-            regParam=_PRIOR_PRECISION / training.metrics["flights"],
-            standardization=False,
-            maxIter=_OPTIMISER_PASSES,
-        )
-        model = Pipeline(stages=[hasher, regression]).fit(training.rows)
+        model = Pipeline(stages=[encoder, regression.setMaxIter(max_passes)]).fit(training.rows)
     model.write().overwrite().save(f"{path}/model")
+    passes = model.stages[-1].summary.numIterations
+    if passes >= max_passes:
+        logger.warning("the fit of %s stopped after %d passes without converging", outcome.probability, passes)
+    return Fit(passes, passes < max_passes)
 
 
 def score(model: PipelineModel, flights: DataFrame, outcome: Outcome) -> DataFrame:
     """Add the outcome's probability to flights. Unseen airlines and airports count as average."""
-    probability = vector_to_array("probability")[1].alias(outcome.probability)
+    probability = F.col("prediction").alias(outcome.probability)
     return model.transform(_with_features(flights)).select(*flights.columns, probability)
 
 
 def quality(scored: DataFrame, outcome: Outcome) -> DataFrame:
-    """One row: the flights, the share with the outcome, the mean probability and the area under the ROC curve."""
+    """One row: the flights, the share with the outcome, the mean probability and the area under the ROC curve.
+
+    The area is binned: probabilities within the same 1/100,000 count as tied.
+    """
     hits, misses = F.sum("hits"), F.sum("misses")
     misses_below = F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2
     return (
@@ -107,13 +118,15 @@ def quality(scored: DataFrame, outcome: Outcome) -> DataFrame:
 def train_and_test(silver: DataFrame, outcome: Outcome, cutoff: date, path: str) -> DataFrame:
     """Train on flights before ``cutoff``, and return the later ones with outcome and probability.
 
-    The folder ``path`` receives the ``model``, for ``load_model``, these ``scores`` and their ``quality``.
+    The folder ``path`` receives the ``model``, for ``load_model``, these ``scores``, and their ``quality`` with the
+    ``Fit``.
     """
-    train(silver.where(F.col("fl_date") < cutoff), outcome, path)
+    fit = train(silver.where(F.col("fl_date") < cutoff), outcome, path)
     later = silver.where(F.col("fl_date") >= cutoff).withColumn(outcome.label, outcome.happened())
     scores = score(load_model(path), later.dropna(subset=outcome.label), outcome)
     scores = materialize(scores.select(*FLIGHT_KEY, outcome.label, outcome.probability), f"{path}/scores")
-    measured = materialize(quality(scores, outcome), f"{path}/quality").first()
+    report = quality(scores, outcome).withColumns({"passes": F.lit(fit.passes), "converged": F.lit(fit.converged)})
+    measured = materialize(report, f"{path}/quality").first()
     logger.info("%s on flights from %s: %s", outcome.probability, cutoff, measured.asDict())
     return scores
 
@@ -124,10 +137,10 @@ def load_model(path: str) -> PipelineModel:
 
 
 def _with_features(flights: DataFrame) -> DataFrame:
-    return flights.withColumns(
-        {
-            "dep_hour": hour_of_day("crs_dep_time"),
-            "weekday": F.weekday("fl_date"),
-            "calendar_month": F.month("fl_date"),
-        }
-    )
+    traits = {
+        **{name: F.col(name) for name in ("airline", "origin", "dest")},
+        "dep_hour": hour_of_day("crs_dep_time"),
+        "weekday": F.weekday("fl_date"),
+        "month": F.month("fl_date"),
+    }
+    return flights.withColumn("traits", F.array(*(F.concat_ws("=", F.lit(name), v) for name, v in traits.items())))

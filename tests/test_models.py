@@ -73,14 +73,21 @@ def test_risk_models_rank_and_calibrate_unseen_flights(spark, large_sample_dir,
     assert probability.mean() == pytest.approx(happened.mean(), rel=0.2)
     reported = spark.read.parquet(str(tmp_path / "quality")).first()
     assert (reported.flights, reported.area_under_roc) == (len(scores), pytest.approx(area_under_roc, abs=1e-3))
+    assert reported.converged
 
 
-def test_later_outcomes_change_no_probability(silver, tmp_path):
+def test_a_fit_that_runs_out_of_passes_says_so(silver, tmp_path, caplog):
+    assert timetable_risk.train(silver, LATE_ARRIVAL, str(tmp_path), max_passes=2) == timetable_risk.Fit(2, False)
+    assert "without converging" in caplog.text
+
+
+@pytest.mark.parametrize("outcome", [LATE_ARRIVAL, CANCELLATION], ids=lambda outcome: outcome.label)
+def test_later_outcomes_change_no_probability(silver, tmp_path, outcome):
     later = F.col("fl_date") >= DEFAULT_CUTOFF
-    actuals = ("arr_delay", "dep_delay", "dep_time", "taxi_out")
-    altered = silver.withColumns({name: F.when(later, -F.col(name)).otherwise(F.col(name)) for name in actuals})
+    actuals = ("arr_delay", "dep_delay", "dep_time", "taxi_out", "cancelled")
+    altered = silver.withColumns({name: F.when(later, 1 - F.col(name)).otherwise(F.col(name)) for name in actuals})
     before, after = (
-        by_flight(train_and_test(flights, LATE_ARRIVAL, DEFAULT_CUTOFF, str(tmp_path / name)), "late_probability")
+        by_flight(train_and_test(flights, outcome, DEFAULT_CUTOFF, str(tmp_path / name)), outcome.probability)
         for name, flights in (("before", silver), ("after", altered))
     )
     assert after == pytest.approx(before, abs=1e-6)
@@ -172,3 +179,18 @@ def test_planted_faults_are_flagged_and_a_long_delay_is_not(spark):
     assert scores.count() == 105
     flagged = values(scores.where("is_anomaly"), "fl_number", "measure")
     assert flagged == [(0, "distance"), (1, "unexplained_delay"), (2, "speed")]
+
+
+def test_a_route_may_have_any_size_as_its_norm(spark):
+    flights = silver_frame(spark, [{"distance": 700_000}] * 20 + [{"distance": 20_000}])
+    scores = anomalies.score_flights(flights, anomalies.learn_norms(flights))
+    assert values(scores.where("is_anomaly"), "observed", "expected") == [(20_000, 700_000)]
+
+
+def test_kilometres_planted_in_a_realistic_table_are_flagged(spark, large_sample_dir):
+    planted = F.xxhash64(*FLIGHT_KEY) % 200 == 0
+    silver = read_table(spark, large_sample_dir, "silver_flights")
+    altered = silver.withColumn("distance", F.col("distance") * F.when(planted, 1.609).otherwise(1))
+    scores = anomalies.score_flights(altered, anomalies.learn_norms(altered))
+    flagged = dict(scores.groupBy(planted).agg(F.avg(F.col("is_anomaly").cast("int"))).collect())
+    assert flagged[True] > 0.9 and flagged[False] < 0.05
