@@ -191,3 +191,29 @@ SELECT year(fl_date)::INT AS year, month(fl_date)::INT AS month, count(DISTINCT
        count(*) FILTER (fate = 'resent') AS resent, count(*) FILTER (fate = 'carried_over') AS carried_over
 FROM fates WHERE fl_date IN (SELECT fl_date FROM sent) GROUP BY ALL
 """
+
+
+def _numeric_cells(flights: str, is_new: bool) -> str:
+    values = ", ".join(f"CASE WHEN isfinite({name}) THEN {name}::DOUBLE END" for name in NUMERIC_FIELDS)
+    return f"""
+    SELECT airline, unnest({list(NUMERIC_FIELDS)}) AS column_name, unnest([{values}]) AS value, {is_new} AS is_new
+    FROM {flights}
+    """
+
+
+LOAD_DISTRIBUTION_DRIFT = f"""
+SELECT airline, column_name,
+       count(value) FILTER (NOT is_new) AS stored_values, count(value) FILTER (is_new) AS new_values,
+       count(*) FILTER (NOT is_new) - stored_values AS stored_nulls, count(*) FILTER (is_new) - new_values AS new_nulls,
+       avg(value) FILTER (NOT is_new) AS stored_mean, avg(value) FILTER (is_new) AS new_mean,
+       max(abs(stored_share - new_share)) AS ks_distance
+FROM (
+    SELECT *,
+           count(value) FILTER (NOT is_new) OVER up_to / nullif(count(value) FILTER (NOT is_new) OVER series, 0)
+               AS stored_share,
+           count(value) FILTER (is_new) OVER up_to / nullif(count(value) FILTER (is_new) OVER series, 0) AS new_share
+    FROM ({_numeric_cells("silver_flights", False)} UNION ALL {_numeric_cells(KEPT, True)})
+    WINDOW series AS (PARTITION BY airline, column_name), up_to AS (PARTITION BY airline, column_name ORDER BY value)
+)
+GROUP BY airline, column_name
+"""

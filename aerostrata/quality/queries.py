@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostrata.operators.cleaning import clean_reports
 from aerostrata.operators.dedup import latest_reports
 from aerostrata.operators.expectations import LOAD_RULE_FIELDS, LOAD_RULES
-from aerostrata.quality import impact, intake, revisions, sketches, stored
+from aerostrata.quality import drift, impact, intake, revisions, sketches, stored
 from aerostrata.schema import FLIGHT_KEY_BY_CODE
 from aerostrata.sources.scratch import materialize
 from aerostrata.sources.tables import read_table
@@ -35,6 +35,12 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.column_profile(read_table(spark, data_dir, "bronze_flights"))
 
 
+def load_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each airline's new flights lie from its stored ones, in every numeric field."""
+    tables = (read_table(spark, data_dir, name) for name in ("bronze_flights", "silver_flights"))
+    return drift.distribution_drift(*tables)
+
+
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads that were announced and never landed, or landed unannounced."""
     tables = (read_table(spark, data_dir, name) for name in ("upload_events", "bronze_flights", "csv_drops"))

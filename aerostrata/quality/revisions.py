@@ -20,6 +20,10 @@ LATE_AFTER_DAYS = 7
 # The values that make a version of a flight.
 OUTCOME_FIELDS = ("dep_delay", "arr_delay", "cancelled", "diverted")
 
+# A 32-bit float has 24 significant bits, so it is a small whole multiple of 2 ** (24 * scale) for one of these scales.
+_FLOAT_BITS = 24
+_FLOAT_SCALES = range(-8, 5)
+
 
 def first_reports(bronze: DataFrame, keys: Sequence[str] = FLIGHT_KEY_BY_CODE) -> DataFrame:
     """The first line of each flight and its number of ``copies``, with flights told apart by ``keys``.
@@ -76,37 +80,38 @@ def revision_history(bronze: DataFrame) -> DataFrame:
 def restatements(bronze: DataFrame) -> DataFrame:
     """Each month's figures as a full load would have published them on every date that touched the month.
 
-    Reports are totalled by the span of dates over which they were valid, and each span then counts on the
-    load dates within it. That second step grows with the calendar only. Nothing is ever subtracted, so a wild
+    A report counts from its date, and is taken back on the date that replaces it; the figures are running sums
+    over a month's load dates. Delays are summed as exact whole numbers, one sum per order of magnitude, so a wild
     value leaves no rounding trace once it has been corrected.
     """
-    in_order = _by_ingest_date()
-    spans = (
-        _daily_reports(bronze, ("arr_delay", "cancelled"))
-        .withColumns(
-            {"valid_to": F.lead("ingest_date").over(in_order), "first_seen": F.row_number().over(in_order) == 1}
-        )
-        .groupBy(F.month("fl_date").alias("month"), F.col("ingest_date").alias("valid_from"), "valid_to")
+    sign, delay = F.col("sign"), F.col("arr_delay").cast("double")
+    scale = F.coalesce(F.floor(F.log2(F.abs(delay)) / _FLOAT_BITS) - 1, F.lit(0))
+    units = (sign * delay / F.pow(2.0, _FLOAT_BITS * scale)).cast("long").cast("decimal(28, 0)")
+    values = ("arr_delay", "cancelled")
+    changes = (
+        _daily_reports(bronze, values)
+        .withColumn("valid_to", F.lead("ingest_date").over(_by_ingest_date()))
+        .selectExpr("fl_date", *values, "stack(2, ingest_date, 1, valid_to, -1) AS (ingest_date, sign)")
+        .dropna(subset="ingest_date")
+        .groupBy("ingest_date", F.month("fl_date").alias("month"), scale.alias("scale"))
         .agg(
-            F.count("*").alias("flights"),
-            F.count_if("first_seen").alias("first_seen"),
-            F.count_if(is_cancelled()).alias("cancelled"),
-            F.sum("arr_delay").alias("delay_sum"),
-            F.count("arr_delay").alias("delay_count"),
+            F.sum(sign).alias("flights"),
+            F.sum(sign * is_cancelled().cast("int")).alias("cancelled"),
+            F.sum(F.when(delay.isNotNull(), sign)).alias("delays"),
+            F.sum(units).alias("units"),
         )
-        .withColumn("load_dates", F.collect_set("valid_from").over(Window.partitionBy("month")))
     )
-    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
-    valid_on = F.filter("load_dates", lambda day: (day >= valid_from) & (valid_to.isNull() | (day < valid_to)))
-    return (
-        spans.withColumn("ingest_date", F.explode(valid_on))
-        .groupBy("ingest_date", "month")
-        .agg(
-            F.sum("flights").alias("total_flights"),
-            F.sum(F.when(valid_from == F.col("ingest_date"), F.col("first_seen"))).alias("new_flights"),
-            F.sum("cancelled").alias("cancelled_flights"),
-            F.try_divide(F.sum("delay_sum"), F.sum("delay_count")).alias("avg_arr_delay"),
-        )
+
+    def so_far(change: Column | str) -> Column:
+        return F.sum(F.sum(change)).over(Window.partitionBy("month").orderBy("ingest_date"))
+
+    units_so_far = {n: so_far(F.when(F.col("scale") == n, F.col("units"))).cast("double") for n in _FLOAT_SCALES}
+    total_delay = sum(F.zeroifnull(units_so_far[n]) * 2.0 ** (_FLOAT_BITS * n) for n in reversed(_FLOAT_SCALES))
+    return changes.groupBy("ingest_date", "month").agg(
+        so_far("flights").alias("total_flights"),
+        F.sum("flights").alias("new_flights"),
+        so_far("cancelled").alias("cancelled_flights"),
+        F.try_divide(total_delay, so_far("delays")).alias("avg_arr_delay"),
     )
 
 

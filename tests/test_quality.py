@@ -2,11 +2,13 @@
 
 from datetime import date, timedelta
 
+from aerostrata.quality.drift import distribution_drift
 from aerostrata.quality.impact import upsert_impact
 from aerostrata.quality.queries import bronze_reject_quarantine
+from aerostrata.quality.revisions import restatements
 from aerostrata.quality.stored import thin_days
 from aerostrata.sources.tables import read_table
-from tests.support import assert_same_rows, bronze_frame, raw_flight, silver_frame
+from tests.support import assert_same_rows, bronze_frame, raw_flight, silver_frame, values
 
 
 def test_the_quarantine_table_holds_the_rows_as_they_were_sent(spark, awkward_dir, tmp_path):
@@ -30,3 +32,18 @@ def test_a_dry_run_tells_changes_from_resends(spark):
     (month,) = upsert_impact(bronze_frame(spark, sent), silver).collect()
     fates = {"inserted": 1, "changed": 1, "resent": 1, "carried_over": 1}
     assert month.asDict() == {"year": 2023, "month": 5, "rewritten_days": 1, **fates}
+
+
+def test_a_corrected_wild_value_leaves_no_trace_in_later_figures(spark):
+    sent = [(2, "1", "0.25"), (2, "2", "3e38"), (3, "2", "-1e-45"), (4, "2", "1e15"), (5, "2", "0.5")]
+    rows = [raw_flight(ingest_date=date(2023, 5, day), fl_number=n, arr_delay=delay) for day, n, delay in sent]
+    figures = restatements(bronze_frame(spark, rows)).orderBy("ingest_date").collect()
+    assert [(row.total_flights, row.new_flights) for row in figures] == [(2, 2), (2, 0), (2, 0), (2, 0)]
+    assert [figures[1].avg_arr_delay, figures[3].avg_arr_delay] == [0.125, 0.375]
+
+
+def test_changed_units_and_lost_fields_show_as_drift(spark):
+    silver = silver_frame(spark, [{"distance": miles, "air_time": 50} for miles in (100, 200, 200, 300)])
+    sent = bronze_frame(spark, [raw_flight(fl_number=km, distance=km) for km in ("161", "322")])
+    drift = distribution_drift(sent, silver).where("column_name IN ('air_time', 'distance')")
+    assert values(drift, "column_name", "new_nulls", "ks_distance") == [("air_time", 2, None), ("distance", 0, 0.5)]
