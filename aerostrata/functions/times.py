@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEK_SECONDS = 7 * 86_400
+
 
 def minute_of_day(name: str) -> Column:
     """Minutes after midnight of an HHMM clock column; null unless it is a whole time from 0000 to 2359."""

@@ -5,13 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.errors import EmptyInputError, LakeError
+from aerostrata.errors import LakeError
 from aerostrata.functions.measures import known
 from aerostrata.jobs.merge import require_no_pending_merge
 from aerostrata.operators.layout import ROWS_PER_FILE
 from aerostrata.sources import files
 from aerostrata.sources.silver import read_silver, silver_table
-from aerostrata.sources.versions import WHOLE_TABLE, record_rewrite
 
 
 def compact_silver(
@@ -28,14 +27,12 @@ def compact_silver(
     """
     files.require_apart(spark, source_path, target_path)
     require_no_pending_merge(silver_table(spark, source_path))
-    if not files.matches_any(spark, f"{source_path}/year=*"):
-        raise EmptyInputError(f"there are no silver partitions at {source_path}")
-
-    stored = spark.read.option("mergeSchema", True).parquet(source_path)
+    stored = read_silver(spark, source_path)
+    if not stored.isEmpty():
+        stored = spark.read.parquet(source_path, mergeSchema=True)
     expected = stored.count()
     target = replace(silver_table(spark, target_path, grain), rows_per_file=rows_per_file)
     target.overwrite(stored, expected)
-    record_rewrite(target, [WHOLE_TABLE])
     written = read_silver(spark, target_path).count()
     if written != expected:
         raise LakeError(f"the compacted table has {written} rows instead of {expected}")

@@ -1,4 +1,4 @@
-"""Publish the five gold tables: from all of silver, or from only the days that a merge touched."""
+"""Publish the five gold tables: from all of silver, or from only the days that have changed."""
 
 import logging
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from aerostrata.sources.gold import write_gold
 from aerostrata.sources.parquet_table import ParquetTable, Partition
 from aerostrata.sources.scratch import Staged
 from aerostrata.sources.silver import read_silver, silver_table
-from aerostrata.sources.versions import WHOLE_TABLE, read_versions, rewritten_between, write_versions
+from aerostrata.sources.versions import WHOLE_TABLE, changed_between, current_versions, note_versions, noted_versions
 
 logger = logging.getLogger(__name__)
 
@@ -57,19 +57,23 @@ def publish_gold(totals: DataFrame, gold_path: str) -> GoldReport:
 def update_daily_summary(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
     """Bring the daily summary beside the gold tables up to date with silver, and return it as stored.
 
-    Days that merges have rewritten are computed anew rather than adjusted, so a repeat changes nothing. All days
-    are computed the first time, after a full load of silver, and after a stop in the middle of an update.
+    Days whose files have changed, by whichever writer, are computed anew rather than adjusted, so a repeat changes
+    nothing. All days are computed the first time, and after a stop in the middle of an update.
     """
-    require_no_pending_merge(silver_table(spark, silver_path))
+    silver = silver_table(spark, silver_path)
+    require_no_pending_merge(silver)
+    if not silver.exists():
+        raise EmptyInputError(f"there is no silver table at {silver_path}")
     summary = ParquetTable(spark, f"{gold_path}/daily_route_summary", PARTITION_GRAINS["month"])
-    versions = read_versions(silver_table(spark, silver_path))
-    rewritten = rewritten_between(read_versions(summary, _SUMMARISED), versions)
-    if WHOLE_TABLE in rewritten or not summary.note(_SUMMARISED):
+    versions = current_versions(silver)
+    changed = changed_between(noted_versions(summary, _SUMMARISED), versions)
+    if WHOLE_TABLE in changed:
         summary.overwrite(daily_route_summary(read_silver(spark, silver_path)))
-    elif rewritten:
-        summary.set_note(_SUMMARISED, "")
-        summary.overwrite_partitions(_updated_months(summary, silver_path, rewritten))
-    write_versions(summary, versions, _SUMMARISED)
+    elif changed:
+        with Staged(_updated_months(summary, silver_path, changed)) as updated:
+            summary.set_note(_SUMMARISED, "")
+            summary.replace_partitions([partition[:2] for partition in changed], updated.rows)
+    note_versions(summary, _SUMMARISED, versions)
     return summary.read(DAILY_SUMMARY)
 
 

@@ -2,38 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from aerostrata.functions.times import utc_date
-from aerostrata.schema import TABLES
+from aerostrata.operators.running import with_totals_from_here_on
+from aerostrata.schema import SILVER, TABLES
 from aerostrata.sources import files
-from aerostrata.sources.bronze import CsvLayout, read_bronze
+from aerostrata.sources.bronze import CsvLayout, list_arrivals, read_bronze_files
 from aerostrata.sources.lake import Lake
-from aerostrata.sources.parquet_table import no_rows
+from aerostrata.sources.parquet_table import ParquetTable, no_rows
 from aerostrata.sources.scratch import Staged, materialize
 
+_INDEX = StructType([*TABLES["bronze_flights"], SILVER["source_file"]])
+_BLOCK_ORDER = ["ingest_date", "landed_at", "source_file", "source_block"]
+
 
 def index_bronze(spark: SparkSession, bronze_path: str, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
-    """Store the lines of all CSV files at ``path`` as a ``bronze_flights`` table, and return it.
+    """Add the lines of the CSV files that are not in it yet to the ``bronze_flights`` table at ``path``; return it.
 
-    ``row_id`` numbers the lines from 0 in landing order, and ``upload_id`` is a hash of the file's path. A file
-    outside the date folders counts as ingested on the day it was written.
+    ``row_id`` numbers the lines, and ``upload_id`` the files, from 0 in landing order. Stored rows and files never
+    change, so a stream that follows the table sees each line once.
     """
     files.require_apart(spark, bronze_path, path)
-    raw, schema = read_bronze(spark, bronze_path, layout), TABLES["bronze_flights"]
-    file = raw.metadataColumn("_metadata")
-    located = raw.withColumns(
-        {
-            "upload_id": F.xxhash64(file["file_path"]),
-            "ingest_date": F.coalesce("ingest_date", utc_date(file["file_modification_time"])),
-            "_landed_at": file["file_modification_time"],
-            "_block": file["file_block_start"],
-            "row_id": F.monotonically_increasing_id(),
-        }
-    )
-    with Staged(located.unionByName(no_rows(spark, schema), allowMissingColumns=True)) as lines:
-        # The ids are consecutive within each block that a task read, so one shift per block puts them in order.
-        shifted = lines.rows.join(materialize(_block_shifts(lines.rows)), ["upload_id", "_block"])
-        return materialize(shifted.withColumn("row_id", F.col("row_id") + F.col("_shift")).select(*schema.names), path)
+    table = ParquetTable(spark, path)
+    indexed = table.read(_INDEX)
+    known = indexed.select("source_file").distinct().select(files.path_of_uri(F.col("source_file")).alias("path"))
+    new_files = list_arrivals(spark, bronze_path).join(known, "path", "left_anti")
+    raw = read_bronze_files(spark, (file.path for file in new_files.toLocalIterator()), layout)
+    with Staged(raw.drop("row_id", "upload_id").unionByName(no_rows(spark, _INDEX), allowMissingColumns=True)) as lines:
+        if lines.row_count:
+            first_row, first_upload = indexed.select(F.count("*"), F.zeroifnull(F.max("upload_id") + 1)).first()
+            blocks = materialize(_number_blocks(lines.rows, first_row, first_upload))
+            numbered = lines.rows.drop("upload_id").join(blocks, ["source_file", "source_block"])
+            numbered = numbered.withColumn("row_id", F.col("source_line") + F.col("_shift"))
+            numbered.select(*_INDEX.names).write.parquet(path, mode="append")
+    return table.read(TABLES["bronze_flights"])
 
 
 def list_objects(spark: SparkSession, lake: Lake, workflow_name: str) -> DataFrame:
@@ -50,11 +52,16 @@ def list_objects(spark: SparkSession, lake: Lake, workflow_name: str) -> DataFra
     )
 
 
-def _block_shifts(lines: DataFrame) -> DataFrame:
-    """The window has one row per block of a file, as many as Spark itself lists to plan the scan."""
-    lines_so_far = F.sum("lines").over(Window.orderBy("ingest_date", "_landed_at", "upload_id", "_block"))
-    return (
-        lines.groupBy("ingest_date", "_landed_at", "upload_id", "_block")
-        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .select("upload_id", "_block", (lines_so_far - F.col("lines") - F.col("first_id")).alias("_shift"))
+def _number_blocks(lines: DataFrame, first_row: int, first_upload: int) -> DataFrame:
+    """Each block's ``upload_id``, and the ``_shift`` from its consecutive line numbers to their row ids."""
+    sizes = lines.groupBy(*_BLOCK_ORDER).agg(F.count("*").alias("lines"), F.min("source_line").alias("first_line"))
+    last_of_file = F.col("source_block") == F.max("source_block").over(Window.partitionBy("source_file"))
+    blocks = materialize(sizes.withColumns({"files": last_of_file.cast("long"), "lake": F.lit(0)}))
+    all_lines, all_files = blocks.select(F.sum("lines"), F.sum("files")).first()
+    remaining = {"lines_left": (F.sum, F.col("lines")), "files_left": (F.sum, F.col("files"))}
+    return with_totals_from_here_on(blocks, "lake", _BLOCK_ORDER, remaining).select(
+        "source_file",
+        "source_block",
+        (first_upload + all_files - F.col("files_left")).alias("upload_id"),
+        (first_row + all_lines - F.col("lines_left") - F.col("first_line")).alias("_shift"),
     )

@@ -5,16 +5,17 @@ The new content is therefore staged in the shared scratch folder, and its path s
 it is in place. A merge that finds such a note first finishes the interrupted one.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from aerostrata.errors import LakeError, ValidationError
 from aerostrata.operators.expectations import enforce
 from aerostrata.sources.parquet_table import ParquetTable, Partition
+from aerostrata.sources.publishing import finish_interrupted_swap, pending_version
 from aerostrata.sources.scratch import Staged
-from aerostrata.sources.versions import record_rewrite
 
 # Gives the new content of some partitions from their stored rows and the changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -22,66 +23,68 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _PENDING = "pending_merge"
 
 
-@dataclass(frozen=True)
-class MergeReport:
-    """The partitions that a merge rewrote, and the rows that they now hold."""
+def merge_into(
+    table: ParquetTable, changes: DataFrame, combine: Combine, afterwards: Callable[[DataFrame], None] | None = None
+) -> None:
+    """Replace the partitions that ``changes`` fall in by ``combine(stored rows, changes)``.
 
-    partitions: Sequence[Partition]
-    rows_written: int
-    rows_read: int | None = None
+    ``changes`` is read twice, first for its partitions alone. ``afterwards`` receives the new content of the
+    partitions, to update tables derived from them. If ``combine`` is idempotent, so is the merge.
+    """
+    partitions = table.partitions_of(changes)
+    stored = rows_to_rewrite(table, partitions, changes.schema)
+    if partitions:
+        with rewrite(table, partitions, combine(stored, changes)) as merged:
+            if afterwards:
+                afterwards(merged.rows)
 
 
-def merge_into(
+def rows_to_rewrite(table: ParquetTable, partitions: Sequence[Partition], schema: StructType) -> DataFrame:
+    """All that some partitions hold, once any interrupted change of the table has been finished."""
+    finish_interrupted_merge(table)
+    return table.read_partitions(partitions, schema, undeclared_too=True)
+
+
+def rewrite(
     table: ParquetTable,
-    changes: DataFrame,
-    combine: Combine,
-    *,
+    partitions: Sequence[Partition],
+    rows: DataFrame,
     violations: Mapping[str, Column] | None = None,
-    afterwards: Callable[[DataFrame], None] | None = None,
-) -> MergeReport:
-    """Replace the partitions that ``changes`` fall in by ``combine(stored rows, changes)``.
+    metrics: Mapping[str, Column] | None = None,
+) -> Staged:
+    """Make ``rows`` the content of ``partitions``, and return their staged copy for the caller to discard.
 
-    ``changes`` is read twice, first for its partitions alone. ``violations`` are counts of broken load
-    rules, enforced before the table changes. ``afterwards`` receives the new content of the partitions, to
-    update tables derived from them. If ``combine`` is idempotent, so is the merge.
+    ``violations`` are counts of broken load rules, enforced before the table changes.
     """
-    finish_interrupted_merge(table)
-    partitions = table.partitions_of(changes)
-    if not partitions:
-        return MergeReport(partitions, 0)
-
-    stored = table.read_partitions(partitions, changes.schema, undeclared_too=True)
-    merged = Staged(combine(stored, changes), violations)
+    staged = Staged(rows, {"filled": table.partition_set(), **(violations or {}), **(metrics or {})})
     if violations:
         try:
-            enforce(merged.metrics)
+            enforce(staged.metrics)
         except ValidationError:
-            merged.discard()
+            staged.discard()
             raise
-
-    table.set_note(_PENDING, merged.path)
-    _put_in_place(table, partitions, merged.rows, merged.row_count)
-    with merged:
-        if afterwards:
-            afterwards(merged.rows)
-    return MergeReport(partitions, merged.row_count)
+    emptied = sorted(set(partitions) - set(map(tuple, staged.metrics["filled"])))
+    table.set_note(_PENDING, json.dumps({"staged": staged.path, "emptied": emptied}))
+    _put_in_place(table, staged.rows, staged.row_count, emptied)
+    return staged
 
 
 def finish_interrupted_merge(table: ParquetTable) -> None:
-    """Put in place the rows that a stopped merge had staged, if there are any."""
-    staged_path = table.note(_PENDING)
-    if staged_path:
-        rows = table.spark.read.parquet(staged_path)
-        _put_in_place(table, table.partitions_of(rows), rows, rows.count())
+    """Put in place what a stopped load or merge had prepared, if there is any such thing."""
+    finish_interrupted_swap(table.spark, table.path)
+    if note := table.note(_PENDING):
+        pending = json.loads(note)
+        rows = table.spark.read.parquet(pending["staged"])
+        _put_in_place(table, rows, rows.count(), pending["emptied"])
 
 
 def require_no_pending_merge(table: ParquetTable) -> None:
     """Refuse to derive anything from a table that may lack partitions."""
-    if table.note(_PENDING):
-        raise LakeError(f"a merge into {table.path} has not finished; run it again first")
+    if table.note(_PENDING) or pending_version(table.spark, table.path):
+        raise LakeError(f"a load or merge into {table.path} has not finished; run it again first")
 
 
-def _put_in_place(table: ParquetTable, partitions: Sequence[Partition], rows: DataFrame, row_count: int) -> None:
+def _put_in_place(table: ParquetTable, rows: DataFrame, row_count: int, emptied: Sequence[Partition]) -> None:
     table.overwrite_partitions(rows, row_count)
-    record_rewrite(table, partitions)
+    table.empty_partitions(emptied)
     table.set_note(_PENDING, "")

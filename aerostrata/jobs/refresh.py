@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -10,12 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.errors import LakeError
 from aerostrata.jobs.gold import GoldReport, build_gold, refresh_gold
-from aerostrata.jobs.merge import MergeReport
-from aerostrata.jobs.silver import LoadOptions, LoadReport, build_silver, merge_reports, publish_silver, upsert_silver
+from aerostrata.jobs.silver import (
+    LoadOptions,
+    LoadReport,
+    MergeReport,
+    build_silver,
+    merge_reports,
+    publish_silver,
+    upsert_silver,
+)
 from aerostrata.plans.drops import drop_flights
+from aerostrata.schema import SILVER
 from aerostrata.sources.audit_log import GOLD_JOB, SILVER_JOB, Attempt, RunLog, now
-from aerostrata.sources.bronze import read_bronze, read_bronze_files
+from aerostrata.sources.bronze import read_bronze
 from aerostrata.sources.lake import Lake
+from aerostrata.sources.silver import silver_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,13 +64,16 @@ def refresh_from_drops(drops: DataFrame, lake: Lake, options: RunOptions = RunOp
     return _run(spark, lake, options, load, partial(build_gold, spark, lake.silver, lake.gold))
 
 
-def refresh_with_files(
-    spark: SparkSession, paths: Sequence[str], lake: Lake, options: RunOptions = RunOptions()
+def refresh_with_rows(
+    spark: SparkSession, read_rows: Callable[[], DataFrame], lake: Lake, options: RunOptions = RunOptions()
 ) -> RunLog:
-    """Add newly landed bronze files, with the result of ``refresh_lake`` at the cost of the days they touch."""
+    """Add newly landed raw rows, with the result of ``refresh_lake`` at the cost of the days they touch.
+
+    The rows are asked for within the run, so that a file that cannot be read is audited like any other failure.
+    """
 
     def merge() -> MergeReport:
-        return merge_reports(spark, read_bronze_files(spark, paths, options.load.layout), lake.silver, options.load)
+        return merge_reports(spark, read_rows(), lake.silver, options.load)
 
     return _run(spark, lake, options, merge, partial(refresh_gold, spark, lake.silver, lake.gold))
 
@@ -70,16 +82,26 @@ def correct_lake(spark: SparkSession, path: str, lake: Lake, options: RunOptions
     """Apply the CSV files under ``path``, whose flights replace stored ones whatever their age, and update gold."""
 
     def upsert() -> MergeReport:
-        return upsert_silver(spark, read_bronze(spark, path, options.load.layout), lake.silver, options.load)
+        raw = read_bronze(spark, path, options.load.layout, with_source=True)
+        return upsert_silver(spark, raw, lake.silver, options.load)
 
     update_gold = partial(refresh_gold, spark, lake.silver, lake.gold)
     return _run(spark, replace(lake, bronze=path), options, upsert, update_gold)
 
 
-def _run(spark: SparkSession, lake: Lake, options: RunOptions, silver_job: _Job, gold_job: _Job) -> RunLog:
+def audited_upsert(raw: DataFrame, lake: Lake, options: RunOptions = RunOptions()) -> RunLog:
+    """Apply raw rows to silver alone, as one run whose final record accounts for every row."""
+    spark = raw.sparkSession
+    return _run(spark, lake, options, partial(upsert_silver, spark, raw, lake.silver, options.load))
+
+
+def _run(spark: SparkSession, lake: Lake, options: RunOptions, *jobs: _Job) -> RunLog:
+    """Run the silver job and then, if one is given, the gold job."""
     run = RunLog(spark, lake.audit, options.workflow_name, lake.bronze, lake.gold)
     run.record_start()
-    succeeded = _try_job(run, SILVER_JOB, silver_job, options) and _try_job(run, GOLD_JOB, gold_job, options)
+    succeeded = all(_try_job(run, name, job, options) for name, job in zip((SILVER_JOB, GOLD_JOB), jobs))
+    if run.counts:
+        run.counts["silver_rows"] = silver_table(spark, lake.silver).read(SILVER).count()
     run.record_end()
     if not succeeded:
         raise RunFailed(run) from run.attempts[-1].error
@@ -100,5 +122,7 @@ def _try_job(run: RunLog, name: str, job: _Job, options: RunOptions) -> bool:
             run.attempts.append(Attempt(name, attempt_no, started_at, now(), error=error))
         else:
             run.attempts.append(Attempt(name, attempt_no, started_at, now(), report.rows_read, report.rows_written))
+            if isinstance(report, MergeReport):
+                run.counts = report.counts()
             return True
     return False

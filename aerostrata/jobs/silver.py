@@ -1,11 +1,11 @@
 """Load raw flight rows into the silver table: as a whole, or merged into the days they touch.
 
-Every load first writes its result to the shared scratch folder and counts broken rules on the way. Silver is
-touched only after those counts have passed, so a rejected load leaves the old table as it was.
+Every load first writes its result aside and counts broken rules on the way. Silver is touched only after those
+counts have passed, so a load that fails or is rejected leaves the old table as it was.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from itertools import combinations
 
@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from aerostrata.errors import EmptyInputError
-from aerostrata.jobs.merge import Combine, MergeReport, merge_into
+from aerostrata.functions.parsing import folder_date
+from aerostrata.jobs.merge import Combine, rewrite, rows_to_rewrite
 from aerostrata.operators import cleaning
 from aerostrata.operators.dedup import apply_corrections, latest_reports
 from aerostrata.operators.expectations import enforce, violation_counts
 from aerostrata.plans.drops import ACCEPTED_VERDICTS, drop_flights, validate_drops
-from aerostrata.schema import DEFAULT_DATA_SOURCE, SILVER, STRING
+from aerostrata.schema import DEFAULT_DATA_SOURCE, FLIGHT_KEY, PLACE_IN_FILE, SILVER, STRING
 from aerostrata.sources import files
 from aerostrata.sources.audit_log import now
-from aerostrata.sources.bronze import CsvLayout, read_bronze, read_drops
+from aerostrata.sources.bronze import CsvLayout, count_excluded, list_bronze, read_bronze, read_drops
+from aerostrata.sources.parquet_table import Partition
+from aerostrata.sources.publishing import new_version
 from aerostrata.sources.scratch import Staged, materialize
-from aerostrata.sources.silver import silver_for_merging, silver_table
-from aerostrata.sources.versions import WHOLE_TABLE, record_rewrite
+from aerostrata.sources.silver import read_silver, silver_for_merging, silver_table
 
 logger = logging.getLogger(__name__)
 
@@ -49,13 +51,40 @@ class LoadReport:
     """What a full load did.
 
     ``rows_read`` and ``rows_complete`` are for the log: they are counted ahead of a shuffle, where a task
-    that is run again after the loss of an executor counts its rows again.
+    that is run again after the loss of an executor counts its rows again. ``files_excluded`` counts the markers
+    and unfinished uploads that were not read.
     """
 
     rows_written: int
     violations: dict[str, int]
     rows_read: int | None = None
     rows_complete: int | None = None
+    files_excluded: int | None = None
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    """What a merge did with each raw row, and to the ``partitions`` that it rewrote.
+
+    A row is a duplicate if another report of its flight wins. Stored flights of those partitions that stay as they
+    were are ``carried_over``.
+    """
+
+    partitions: list[Partition]
+    days_touched: int
+    rows_read: int
+    dropped_incomplete: int
+    dropped_duplicate: int = 0
+    inserted: int = 0
+    replaced: int = 0
+    carried_over: int = 0
+
+    @property
+    def rows_written(self) -> int:
+        return self.inserted + self.replaced
+
+    def counts(self) -> dict[str, int]:
+        return {name: count for name, count in asdict(self).items() if name != "partitions"}
 
 
 def build_silver(
@@ -64,13 +93,14 @@ def build_silver(
     """Replace silver by the cleaned, deduplicated and validated rows of all CSV files in bronze."""
     files.require_apart(spark, bronze_path, silver_path)
     intake = Observation()
-    typed = cleaning.type_fields(read_bronze(spark, bronze_path, options.layout)).observe(
+    typed = cleaning.type_fields(read_bronze(spark, bronze_path, options.layout, with_source=True)).observe(
         intake,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(cleaning.has_complete_key()).alias("rows_complete"),
     )
     reports = cleaning.add_provenance(cleaning.fill_defaults(cleaning.drop_incomplete(typed)))
     report = publish_silver(latest_reports(reports), silver_path, options)
+    report = replace(report, files_excluded=count_excluded(spark, bronze_path))
     if report.rows_written:
         # Spark discards the observations of a stage that produced nothing.
         report = replace(report, **intake.get)
@@ -78,13 +108,37 @@ def build_silver(
     return report
 
 
+def load_manifest(
+    spark: SparkSession, bronze_path: str, silver_path: str, layout: CsvLayout = CsvLayout()
+) -> DataFrame:
+    """Account for each file of a loaded folder: its ``disposition``, its ``rows_read`` and the ``rows_kept``."""
+
+    def per_file(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy("source_file").agg(F.count("*").alias(name))
+        return counts.select(files.path_of_uri(F.col("source_file")).alias("path"), name)
+
+    return (
+        list_bronze(spark, bronze_path)
+        .join(per_file(read_bronze(spark, bronze_path, layout, with_source=True), "rows_read"), "path", "left")
+        .join(per_file(read_silver(spark, silver_path), "rows_kept"), "path", "left")
+        .select(folder_date(F.col("path")).alias("ingest_date"), "file_name", "disposition", "rows_read", "rows_kept")
+        .fillna(0)
+    )
+
+
 def load_drop_files(
-    spark: SparkSession, drops_path: str, silver_path: str, quarantine_path: str, options: LoadOptions = LoadOptions()
+    spark: SparkSession,
+    drops_path: str,
+    silver_path: str,
+    quarantine_path: str,
+    options: LoadOptions = LoadOptions(),
+    manifest: DataFrame | None = None,
 ) -> LoadReport:
-    """Run ``load_drops`` on the CSV files under ``drops_path``."""
+    """Run ``load_drops`` on the CSV files under ``drops_path``, opening each once. See ``read_drops``."""
     for first, second in combinations((drops_path, quarantine_path, silver_path), 2):
         files.require_apart(spark, first, second)
-    return load_drops(read_drops(spark, drops_path), silver_path, quarantine_path, options)
+    with Staged(read_drops(spark, drops_path, manifest)) as drops:
+        return load_drops(drops.rows, silver_path, quarantine_path, options)
 
 
 def load_drops(
@@ -101,13 +155,17 @@ def publish_silver(flights: DataFrame, silver_path: str, options: LoadOptions =
     """Validate cleaned rows, one per flight, and replace the whole silver table by them."""
     silver = silver_table(flights.sparkSession, silver_path, options.grain)
     rows = cleaning.as_silver_rows(flights, now(), options.data_source).select(*SILVER.names)
-    with Staged(rows, violation_counts()) as staged:
-        if not staged.row_count and not options.allow_empty:
+    counts, written = {"rows": F.count(F.lit(1)), **violation_counts()}, Observation()
+    laid_out = rows.hint("rebalance", *silver.partition_by)
+    observed = laid_out.observe(written, *(count.alias(name) for name, count in counts.items()))
+    with new_version(silver.spark, silver_path) as draft:
+        observed.write.parquet(draft, partitionBy=list(silver.partition_by), compression="snappy")
+        violations = written.get
+        row_count = violations.pop("rows")
+        if not row_count and not options.allow_empty:
             raise EmptyInputError("the input holds no flight with a complete key")
-        enforce(staged.metrics)
-        silver.overwrite(staged.rows, staged.row_count)
-    record_rewrite(silver, [WHOLE_TABLE])
-    return LoadReport(staged.row_count, staged.metrics)
+        enforce(violations)
+    return LoadReport(row_count, violations)
 
 
 def merge_reports(
@@ -148,12 +206,28 @@ def read_with_actions(spark: SparkSession, silver_path: str, run_time: datetime)
 def _merge(
     spark: SparkSession, raw: DataFrame, silver_path: str, combine: Combine, options: LoadOptions, run_time: datetime
 ) -> MergeReport:
+    silver = silver_for_merging(spark, silver_path, options.grain)
+    rows_by_day = _count_by_day(raw)
+    incomplete = rows_by_day.pop(None, 0)
+    complete = sum(rows_by_day.values())
+    partitions = sorted({day[: len(silver.partition_by)] for day in rows_by_day})
+    report = MergeReport(partitions, len(rows_by_day), complete + incomplete, incomplete)
+    stored = rows_to_rewrite(silver, partitions, SILVER)
+    if not partitions:
+        return report
+
     # New rows get their time last: as a literal it would have the parsing code compiled anew for each batch.
     reports = cleaning.as_silver_rows(cleaning.clean_reports(raw), None, options.data_source)
-    stamp = F.coalesce("ingestion_timestamp", F.lit(run_time))
-    return merge_into(
-        silver_for_merging(spark, silver_path, options.grain),
-        reports.select(*SILVER.names),
-        lambda stored, new: combine(stored, new).withColumn("ingestion_timestamp", stamp),
-        violations=violation_counts(among=F.col("ingestion_timestamp") == run_time),
-    )
+    stamp, is_new = F.coalesce("ingestion_timestamp", F.lit(run_time)), F.col("ingestion_timestamp") == run_time
+    rows = combine(stored, reports).drop(*PLACE_IN_FILE).withColumn("ingestion_timestamp", stamp)
+    rows_before = stored.count()
+    with rewrite(silver, partitions, rows, violation_counts(among=is_new), {"new": F.count_if(is_new)}) as merged:
+        new, inserted = merged.metrics["new"], merged.row_count - rows_before
+        fates = {"inserted": inserted, "replaced": new - inserted, "carried_over": merged.row_count - new}
+    return replace(report, dropped_duplicate=complete - new, **fates)
+
+
+def _count_by_day(raw: DataFrame) -> dict[Partition | None, int]:
+    """The number of raw rows per flight day; those with an incomplete key count under None."""
+    keyed = cleaning.add_calendar_parts(cleaning.type_fields(raw, FLIGHT_KEY))
+    return dict(keyed.groupBy(F.when(cleaning.has_complete_key(), F.struct("year", "month", "day"))).count().collect())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.monitoring.runs import current_runs
-from aerostrata.schema import GOLD, SILVER, TABLES
+from aerostrata.schema import AUDIT_ENTRY, GOLD, SILVER, TABLES
 from aerostrata.sources.lake import Lake
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.tables import table_path
@@ -18,6 +18,12 @@ def last_run(spark: SparkSession, lake: Lake) -> DataFrame:
     return current_runs(audit.where(F.col("output_path") == lake.gold)).orderBy(F.desc("start_time")).limit(1)
 
 
+def load_counts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The ``run_id`` and the ``LOAD_COUNTS`` of each incremental load of this lake, from its audit record."""
+    audit = ParquetTable(spark, table_path(lake.audit, "run_audit")).read(AUDIT_ENTRY)
+    return audit.where(F.col("output_path") == lake.gold).dropna(subset="counts").select("run_id", "counts.*")
+
+
 def lake_status(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row: the last run and its status, the flights in silver and in gold, and gold's worst airline.
 

@@ -13,10 +13,7 @@ from aerostrata.sources.audit_log import FAILED, SUCCEEDED
 
 
 def upload_triggers(events: DataFrame) -> DataFrame:
-    """The notices that call for a refresh, each once: those of non-empty CSV files in bronze.
-
-    Works on a table or on a stream.
-    """
+    """The notices that call for a refresh, each once: those of non-empty CSV files in bronze."""
     key = F.col("detail.object_key")
     return (
         events.where((F.col("detail.size_bytes") > 0) & key.startswith("bronze/") & key.endswith(".csv"))

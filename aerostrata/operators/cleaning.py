@@ -16,6 +16,7 @@ from aerostrata.schema import (
     FLIGHT_KEY,
     FLIGHT_TYPES,
     FLOAT,
+    PLACE_IN_FILE,
     PROVENANCE_TYPES,
     STRING,
     TIMESTAMP,
@@ -83,7 +84,7 @@ def add_provenance(rows: DataFrame) -> DataFrame:
     Silver thus keeps whatever a sender adds without its schema changing from load to load.
     """
     present = rows.columns
-    unknown = [name for name in present if name not in FLIGHT_TYPES and name not in PROVENANCE_TYPES]
+    unknown = [name for name in present if name not in (*FLIGHT_TYPES, *PROVENANCE_TYPES, *PLACE_IN_FILE)]
     provenance = {
         name: (F.col(name) if name in present else F.lit(None)).try_cast(kind)
         for name, kind in PROVENANCE_TYPES.items()

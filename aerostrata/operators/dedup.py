@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.operators.cleaning import drop_incomplete
-from aerostrata.schema import FLIGHT_FIELDS, FLIGHT_KEY
+from aerostrata.schema import FLIGHT_FIELDS, FLIGHT_KEY, LANDING_ORDER
 from aerostrata.sources.scratch import materialize
 
 # The number of parts into which the copies of one key are split for a join.
@@ -25,8 +25,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_reports(reports: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
     """Each flight's valid report: from the latest ``ingest_date``, and within it the lowest ``row_id``.
 
-    Reports without a ``row_id`` are ranked by their values. The order is total either way, so reducing any
-    split of the reports and then the partial results gives the same rows as reducing them all at once.
+    Reports without a ``row_id`` are ranked in landing order, or failing that by their values. The order is total
+    either way, so reducing any split of the files and then the partial results equals reducing them all at once.
     """
     return first_per_key(reports, keys, _precedence(reports, keys))
 
@@ -111,7 +111,9 @@ def _leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def _precedence(reports: DataFrame, keys: Sequence[str]) -> list[Column | str]:
     present = set(reports.columns)
-    by_value = [F.desc(name) for name in FLIGHT_FIELDS if name in present and name not in keys]
+    landing = [name for name in LANDING_ORDER if name in present]
+    # No two lines have the same place, so values only decide among rows that were not read from files.
+    values = [] if "source_line" in present else [name for name in FLIGHT_FIELDS if name in present - set(keys)]
     # Of equal reports the stored one stays, so that a replayed batch changes nothing.
     first_loaded = [F.asc_nulls_last("ingestion_timestamp")] if "ingestion_timestamp" in present else []
-    return [F.desc_nulls_last("ingest_date"), F.asc_nulls_last("row_id"), *by_value, *first_loaded]
+    return [F.desc_nulls_last("ingest_date"), F.asc_nulls_last("row_id"), *landing, *map(F.desc, values), *first_loaded]

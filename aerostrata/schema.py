@@ -89,9 +89,15 @@ PROVENANCE_TYPES = {
     "ingest_date": DATE,
     "upload_id": LONG,
     "row_id": LONG,
+    "landed_at": TIMESTAMP,
+    "source_file": STRING,
     "extra_fields": MapType(STRING, STRING),
 }
 
+# What orders the lines of one ingestion date: their file, and then their place in it, which silver does not keep.
+PLACE_IN_FILE = ("source_block", "source_line")
+LANDING_ORDER = ("landed_at", "source_file", *PLACE_IN_FILE)
+
 SILVER = struct(**FLIGHT_TYPES, **_LOAD_TYPES, **PROVENANCE_TYPES)
 
 # The silver columns that are the same whenever the same input is loaded, provenance aside.
@@ -186,3 +192,18 @@ TABLES = {
     ),
     "lake_objects": struct(object_path=STRING, workflow_name=STRING, size_bytes=LONG, modified_at=TIMESTAMP),
 }
+
+# What an incremental load did with its rows, and the size of silver afterwards.
+LOAD_COUNTS = struct(
+    rows_read=LONG,
+    dropped_incomplete=LONG,
+    dropped_duplicate=LONG,
+    inserted=LONG,
+    replaced=LONG,
+    days_touched=INT,
+    carried_over=LONG,
+    silver_rows=LONG,
+)
+
+# The audit entries that this library writes. The final entry of an incremental load has its counts.
+AUDIT_ENTRY = StructType([*TABLES["run_audit"], StructField("counts", LOAD_COUNTS)])

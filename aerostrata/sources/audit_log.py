@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from aerostrata.schema import TABLES
+from aerostrata.schema import AUDIT_ENTRY, TABLES
 from aerostrata.sources.tables import table_path
 
 RUNNING, SUCCEEDED, FAILED = "RUNNING", "SUCCEEDED", "FAILED"
@@ -47,6 +47,7 @@ class RunLog:
     output_path: str
     started_at: datetime = field(default_factory=now)
     attempts: list[Attempt] = field(default_factory=list)
+    counts: dict[str, int] | None = None
 
     @property
     def run_id(self) -> str:
@@ -72,13 +73,15 @@ class RunLog:
             "start_time": self.run_id,
             "input_path": self.input_path,
             "output_path": self.output_path,
+            "counts": self.counts,
         }
         self._append("run_audit", [entry | outcome])
 
     def _append(self, table: str, records: list[dict]) -> None:
         run = {"workflow_name": self.workflow_name, "run_id": self.run_id}
-        rows = pa.Table.from_pylist([run | record for record in records], to_arrow_schema(TABLES[table]))
-        writer = self.spark.createDataFrame(rows, TABLES[table]).coalesce(1).write
+        schema = AUDIT_ENTRY if table == "run_audit" else TABLES[table]
+        rows = pa.Table.from_pylist([run | record for record in records], to_arrow_schema(schema))
+        writer = self.spark.createDataFrame(rows, schema).coalesce(1).write
         writer.parquet(table_path(self.audit_path, table), mode="append")
 
 

@@ -1,27 +1,41 @@
 """Raw flight CSV files, stored under ingestion-date folders (``year=YYYY/month=MM/day=DD``).
 
-Bulk uploads share one header and are read with ``read_bronze`` or ``stream_bronze``. Small uploads whose
-headers drift are read whole with ``read_drops``.
+Every file is data, whatever its name, except markers (``_*``, ``.*``) and unfinished uploads (``*.tmp``). Bulk
+uploads share one header and are read line by line. Small uploads whose headers drift are read whole with
+``read_drops``.
+
+Within an ingestion date, lines are in *landing order*: by their file's time of arrival, its path, and their place
+in it. Loads and the index both take that order from the columns that ``with_source`` adds.
 """
 
 import csv
-import re
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from aerostrata.errors import EmptyInputError, HeaderError
 from aerostrata.functions.parsing import folder_date
+from aerostrata.functions.times import utc_date
 from aerostrata.operators.cleaning import normalize_columns, null_out_tokens
 from aerostrata.schema import FLIGHT_FIELDS, LONG, REQUIRED_FIELDS, STRING, TIMESTAMP, struct
 from aerostrata.sources import files
+from aerostrata.sources.parquet_table import no_rows
 from aerostrata.sources.tables import file_stream
 
-# Folder markers, notes and unfinished ``.tmp`` uploads are not data.
-_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
+LOADED, MARKER, UNFINISHED = "loaded", "marker", "unfinished"
+
+# A glob cannot say "not *.tmp", so it lists the ways in which a name can miss that ending.
+_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "{*[^p],*[^m]p,*[^t]mp,*[^.]tmp,p,mp,tmp}"}
+_EXCLUDED_NAMES = "{_*,.*,*.tmp}"
+_PATHS_AT_ONCE = 10_000
+
+# Receives the text of each line that has too few or too many fields.
+_RAGGED_LINE = "_ragged_line"
 
 # The fixed schema of Spark's ``binaryFile`` source.
 _BINARY_FILE = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
@@ -34,59 +48,104 @@ class CsvLayout:
     ``header``: the column names in file order. If not given, they are taken from one of the files.
     ``multi_line``: quoted values may hold line breaks. Spark then cannot split a file among tasks.
     ``null_tokens``: texts such as ``NA`` that stand for a missing value, besides the empty field.
+    ``order_by_name``: file times mean nothing, as after a copy, so the files of a day land in order of name.
     """
 
     header: Sequence[str] | None = None
     multi_line: bool = False
     null_tokens: Sequence[str] = ()
+    order_by_name: bool = False
 
     def reader_options(self) -> dict[str, object]:
         # Without enforceSchema, a file with another header fails the read instead of binding by position.
-        return {**_LISTING, "header": True, "enforceSchema": False, "escape": '"', "multiLine": self.multi_line}
+        binding = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": self.multi_line}
+        return {**_LISTING, **binding, "columnNameOfCorruptRecord": _RAGGED_LINE, "columnPruning": False}
+
 
+def read_bronze(
+    spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(), with_source: bool = False
+) -> DataFrame:
+    """All rows under ``path`` as text, with normalised column names and the folders' ``ingest_date``.
 
-def read_bronze(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
-    """All rows under ``path`` as text, with normalised column names and the folders' ``ingest_date``."""
-    return read_bronze_files(spark, [_existing(spark, path)], layout)
+    ``with_source`` adds the columns of ``LANDING_ORDER``, and dates a file outside the date folders by its arrival.
+    """
+    patterns = [files.literal_pattern(_existing(spark, path))]
+    return _read(spark, patterns, _text_schema(spark, patterns, layout), layout, with_source)
 
 
-def read_bronze_files(spark: SparkSession, paths: Sequence[str], layout: CsvLayout = CsvLayout()) -> DataFrame:
-    """The rows of ``read_bronze`` from the given files or folders only."""
-    patterns = [_literal_pattern(path) for path in paths]
-    reader = spark.read.schema(_text_schema(spark, patterns, layout))
-    return _as_raw_rows(reader.options(**layout.reader_options()).csv(patterns), layout)
+def read_bronze_files(spark: SparkSession, paths: Iterable[str], layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """The rows of ``read_bronze``, with their source, from the given files only. Paths are taken in groups."""
+    patterns, schema, parts = map(files.literal_pattern, paths), None, []
+    while group := list(itertools.islice(patterns, _PATHS_AT_ONCE)):
+        schema = schema or _text_schema(spark, group, layout)
+        parts.append(_read(spark, group, schema, layout, with_source=True))
+    return reduce(DataFrame.union, parts or [no_rows(spark, struct(**dict.fromkeys(FLIGHT_FIELDS, STRING)))])
 
 
 def stream_bronze(
     spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(), files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of ``read_bronze`` as a stream that reads each file once, when it lands."""
-    pattern = _literal_pattern(_existing(spark, path))
+    """The rows of ``read_bronze`` as a stream that reads each file once. Give each batch to ``number_lines``."""
+    pattern = files.literal_pattern(_existing(spark, path))
     reader = file_stream(spark, _text_schema(spark, [pattern], layout), files_per_batch)
-    return _as_raw_rows(reader.options(**layout.reader_options()).csv(pattern), layout)
+    return _as_raw_rows(reader.options(**layout.reader_options()).csv(pattern), layout, with_source=True)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add ``source_line`` to rows as they are scanned. It rises within each block of a file."""
+    return raw.withColumn("source_line", F.monotonically_increasing_id())
+
+
+def list_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each data file that has landed and is not empty."""
+    reader = spark.read.options(**_LISTING).format("binaryFile")
+    return reader.load(files.literal_pattern(_existing(spark, path))).select("path")
 
 
 def stream_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``path`` of each CSV file as it lands. No file is opened, so none can stop the stream."""
+    """The ``path`` of each data file as it lands. No file is opened, so none can stop the stream."""
     reader = file_stream(spark, _BINARY_FILE, files_per_batch).options(**_LISTING).format("binaryFile")
-    return reader.load(_literal_pattern(_existing(spark, path))).select("path")
+    return reader.load(files.literal_pattern(_existing(spark, path))).select("path")
+
+
+def count_excluded(spark: SparkSession, path: str) -> int:
+    """How many markers and unfinished uploads under ``path`` the readers leave out."""
+    return files.count_named(spark, _existing(spark, path), _EXCLUDED_NAMES)
 
 
-def read_drops(spark: SparkSession, path: str) -> DataFrame:
-    """One row per CSV file under ``path``, in the form of the ``csv_drops`` table.
+def list_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``file_name`` and ``disposition`` of every file under ``path``, hidden and empty ones too."""
+    name = F.substring_index("path", "/", -1)
+    disposition = F.when(name.rlike("^[_.]"), MARKER).when(name.endswith(".tmp"), UNFINISHED).otherwise(LOADED)
+    listing = files.list_files(spark, _existing(spark, path))
+    return listing.withColumns({"file_name": name, "disposition": disposition})
 
-    ``upload_id`` is a hash of the file's path. Spark does not list files of zero bytes.
+
+def read_drops(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
+    """One row per upload under ``path``, in the form of the ``csv_drops`` table.
+
+    The ``manifest`` names the uploads by ``upload_id``, ``object_key`` and ``uploaded_at``. Each lies at its key
+    under ``path``, or at ``stored_as`` if there is that column, and one without a file has an empty body. Without
+    a manifest every data file is an upload, with a hash of its path as id and its own time.
     """
-    return (
+    bodies = (
         spark.read.options(**_LISTING)
-        .text(_literal_pattern(_existing(spark, path)), wholetext=True)
+        .text(files.literal_pattern(_existing(spark, path)), wholetext=True)
         .select(
-            F.xxhash64("_metadata.file_path").alias("upload_id"),
-            F.col("_metadata.file_path").alias("object_key"),
+            files.path_of_uri(F.col("_metadata.file_path")).alias("path"),
             F.col("_metadata.file_modification_time").alias("uploaded_at"),
-            F.col("value").alias("body"),
+            "value",
         )
     )
+    if manifest is None:
+        listed = list_bronze(spark, path).where(F.col("disposition") == LOADED)
+        uploads = listed.withColumns({"upload_id": F.xxhash64("path"), "object_key": F.col("path")})
+    else:
+        location = "stored_as" if "stored_as" in manifest.columns else "object_key"
+        uploads = manifest.withColumn("path", F.concat(F.lit(f"{files.absolute(spark, path)}/"), location))
+        bodies = bodies.drop("uploaded_at")
+    body = F.coalesce("value", F.lit("")).alias("body")
+    return uploads.join(bodies, "path", "left").select("upload_id", "object_key", "uploaded_at", body)
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -95,14 +154,17 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _literal_pattern(path: str) -> str:
-    """Spark reads every path as a glob pattern, and senders choose their own file names."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _read(
+    spark: SparkSession, patterns: list[str], schema: StructType, layout: CsvLayout, with_source: bool
+) -> DataFrame:
+    raw = _as_raw_rows(spark.read.schema(schema).options(**layout.reader_options()).csv(patterns), layout, with_source)
+    return number_lines(raw) if with_source else raw
 
 
 def _text_schema(spark: SparkSession, patterns: list[str], layout: CsvLayout) -> StructType:
     header = layout.header or _sample_header(spark, patterns) or FLIGHT_FIELDS
-    return StructType([StructField(name, STRING) for name in header])
+    names = header if layout.multi_line else [*header, _RAGGED_LINE]
+    return StructType([StructField(name, STRING) for name in names])
 
 
 def _sample_header(spark: SparkSession, patterns: list[str]) -> list[str] | None:
@@ -111,10 +173,29 @@ def _sample_header(spark: SparkSession, patterns: list[str]) -> list[str] | None
     return next(csv.reader([first.value])) if first else None
 
 
-def _as_raw_rows(scanned: DataFrame, layout: CsvLayout) -> DataFrame:
+def _as_raw_rows(scanned: DataFrame, layout: CsvLayout, with_source: bool) -> DataFrame:
     named = normalize_columns(scanned)
     missing = [name for name in REQUIRED_FIELDS if name not in named.columns]
     if missing:
         raise HeaderError(f"the CSV header lacks {', '.join(missing)}")
-    dated = named.withColumn("ingest_date", folder_date(scanned.metadataColumn("_metadata")["file_path"]))
-    return null_out_tokens(dated, layout.null_tokens)
+    file = scanned.metadataColumn("_metadata")
+    origin = {"ingest_date": folder_date(file["file_path"])}
+    if with_source:
+        origin = {
+            "ingest_date": F.coalesce(origin["ingest_date"], utc_date(file["file_modification_time"])),
+            "landed_at": F.when(F.lit(not layout.order_by_name), file["file_modification_time"]),
+            "source_file": file["file_path"],
+            "source_block": file["file_block_start"],
+        }
+    whole = named if layout.multi_line else named.where(_require_closed_quotes(file["file_path"]))
+    return null_out_tokens(whole.withColumns(origin).drop(_RAGGED_LINE), layout.null_tokens)
+
+
+def _require_closed_quotes(file_path: Column) -> Column:
+    """Always true, but fails on what a line break in quotes leaves: a ragged line with an odd number of quotes."""
+    line = F.col(_RAGGED_LINE)
+    complaint = "%s has an unclosed quote in the line that starts '%s'; if values hold line breaks, use --multi-line"
+    closed = line.isNull() | (F.regexp_count(line, F.lit('"')) % 2 == 0)
+    # Naming a field also lets Spark run a query that asks for no other.
+    start = F.coalesce(line.substr(1, 40), "fl_date")
+    return F.assert_true(closed, F.format_string(complaint, file_path, start)).isNull()

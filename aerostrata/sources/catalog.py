@@ -1,6 +1,8 @@
 """Declare the silver and gold folders as external tables, so that analysts can query them by name."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +12,31 @@ from pyspark.sql.types import StructType
 from aerostrata.errors import LakeError
 from aerostrata.schema import GOLD, PARTITION_GRAINS, SILVER, SILVER_SQL_COLUMNS
 from aerostrata.sources import files
+from aerostrata.sources.scratch import scratch_path
 
 SILVER_TABLE = "silver_flights"
 
 
-def register_lake(
-    spark: SparkSession,
-    database: str,
-    silver_path: str,
-    gold_path: str,
-    grain: str = "day",
-    database_path: str | None = None,
-) -> None:
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database that is forgotten after the block. The folders of its external tables stay."""
+    database = f"flights_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} {_location(spark, scratch_path(spark, 'database'))}")
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def register_lake(spark: SparkSession, database: str, silver_path: str, gold_path: str, grain: str = "day") -> None:
     """Declare the six tables in ``database`` and register silver's partitions.
 
-    No data is read or changed. Run it again after a load has added flight days. A new database gets the
-    folder ``database_path``, by default one in the session's warehouse.
+    No data is read or changed. Run it again after a load has added flight days.
     """
-    location = _location(spark, database_path) if database_path else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {location}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)}")
     for name, schema in GOLD.items():
-        _declare(spark, _identifier(database, name), schema, f"{gold_path}/{name}")
-    silver = _identifier(database, SILVER_TABLE)
+        _declare(spark, sql_name(database, name), schema, f"{gold_path}/{name}")
+    silver = sql_name(database, SILVER_TABLE)
     silver_schema = StructType([SILVER[name] for name in SILVER_SQL_COLUMNS])
     _declare(spark, silver, silver_schema, silver_path, PARTITION_GRAINS[grain])
     spark.catalog.recoverPartitions(silver)
@@ -39,14 +44,14 @@ def register_lake(
 
 def registered_gold(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     """The five gold tables, looked up by their SQL names."""
-    return {name: spark.table(_identifier(database, name)) for name in GOLD}
+    return {name: spark.sql(f"SELECT * FROM {sql_name(database, name)}") for name in GOLD}
 
 
 def describe_lake(spark: SparkSession, database: str) -> DataFrame:
     """The rows, columns and registered partitions that SQL sees under each of the six names."""
 
     def describe(name: str) -> DataFrame:
-        identifier = _identifier(database, name)
+        identifier = sql_name(database, name)
         table = spark.table(identifier)
         partitions = spark.sql(f"SHOW PARTITIONS {identifier}").count() if name == SILVER_TABLE else 0
         return table.agg(
@@ -79,5 +84,6 @@ def _location(spark: SparkSession, path: str) -> str:
     return f"LOCATION '{escaped}'"
 
 
-def _identifier(*parts: str) -> str:
+def sql_name(*parts: str) -> str:
+    """The quoted name of a database or of a table in it."""
     return ".".join(f"`{part.replace('`', '``')}`" for part in parts)

@@ -1,9 +1,13 @@
 """Small file operations through Hadoop, so that they work on every store that Spark can read."""
 
-from collections.abc import Sequence
+import itertools
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerostrata.errors import LakeError
 
@@ -20,6 +24,21 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a scan reports it for the rows of that file."""
+    return spark.read.format("binaryFile").load(literal_pattern(path)).select("_metadata.file_path").first()[0]
+
+
+def path_of_uri(reported: Column) -> Column:
+    """The path of a file that a scan reports, as ``absolute`` and ``list_files`` spell it."""
+    return F.regexp_replace(F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
+
+
+def literal_pattern(path: str) -> str:
+    """Spark reads every path as a glob pattern, and senders choose their own file names."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
@@ -31,6 +50,40 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def count_named(spark: SparkSession, folder: str, name_pattern: str) -> int:
+    """How many entries under a folder, at any depth, have a name that matches a glob pattern."""
+    system, _ = resolve(spark, folder)
+    patterns = (resolve(spark, parents + name_pattern)[1] for parents, _ in _levels(spark, folder))
+    return sum(len(system.globStatus(pattern) or ()) for pattern in patterns)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file under a folder, including the hidden and empty ones that Spark's sources skip.
+
+    The names are held at once, as Spark holds them to plan any scan of the folder.
+    """
+    paths = (entry.getPath().toString() for _, level in _levels(spark, folder) for entry in level if entry.isFile())
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
+def _levels(spark: SparkSession, folder: str) -> Iterator[tuple[str, JavaObject]]:
+    """For each depth under a folder, the glob pattern of the parents there and the entries that they hold."""
+    for depth in itertools.count():
+        parents = f"{literal_pattern(absolute(spark, folder))}/{'*/' * depth}"
+        system, pattern = resolve(spark, f"{parents}*")
+        if not (entries := system.globStatus(pattern)):
+            return
+        yield parents, entries
+
+
+def rename(spark: SparkSession, source_path: str, target_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (system, source), (_, target) = resolve(spark, source_path), resolve(spark, target_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise LakeError(f"could not rename {source_path} to {target_path}")
+
+
 def require_apart(spark: SparkSession, source_path: str, target_path: str) -> None:
     """Refuse a target whose replacement would destroy the source, or that would be read as part of it."""
     source, target = (f"{absolute(spark, path).rstrip('/')}/" for path in (source_path, target_path))

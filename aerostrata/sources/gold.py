@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
@@ -9,26 +10,27 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.schema import GOLD
+from aerostrata.sources.publishing import new_version
 
 
 def write_single_file(table: DataFrame, path: str) -> int:
-    """Replace a report-sized table by one file that keeps its row order. Returns the row count."""
+    """Write a report-sized table as one file that keeps its row order. Returns the row count."""
     written = Observation()
     counted = table.coalesce(1).observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.parquet(path, mode="overwrite", compression="snappy")
+    counted.write.parquet(path, compression="snappy")
     return written.get["rows"]
 
 
 def write_gold(spark: SparkSession, tables: Mapping[str, DataFrame], path: str, run_time: datetime) -> int:
-    """Replace the tables side by side, all stamped with ``run_time``. Returns the rows written."""
+    """Replace the tables, all stamped with ``run_time``, once all are written. Returns the rows written."""
 
-    def write(name: str) -> int:
-        stamped = tables[name].withColumn("ingestion_timestamp", F.lit(run_time))
-        return write_single_file(stamped, f"{path}/{name}")
+    def write(name: str, draft: str) -> int:
+        return write_single_file(tables[name].withColumn("ingestion_timestamp", F.lit(run_time)), draft)
 
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]
-    return sum(finished.result() for finished in writes)
+    with ExitStack() as swaps, ThreadPoolExecutor(len(tables)) as pool:
+        drafts = {name: swaps.enter_context(new_version(spark, f"{path}/{name}")) for name in tables}
+        writes = [pool.submit(inheritable_thread_target(spark)(write), *draft) for draft in drafts.items()]
+        return sum(finished.result() for finished in writes)
 
 
 def read_gold(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerostrata.operators.layout import ROWS_PER_FILE, cut_into_files
+from aerostrata.schema import INT, struct
 from aerostrata.sources import files
 
 Partition = tuple[int, ...]
 
+_NO_DATA = struct(folder=INT, value=INT)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -44,6 +47,10 @@ class ParquetTable:
         """The partitions that rows fall in. The list is no longer than the table has folders."""
         return sorted(tuple(values) for values in rows.select(*self.partition_by).distinct().collect())
 
+    def partition_set(self) -> Column:
+        """``partitions_of`` as an aggregate, which can be observed while the rows are written."""
+        return F.collect_set(F.array(*self.partition_by))
+
     def read_partitions(
         self, partitions: Sequence[Partition], schema: StructType, undeclared_too: bool = False
     ) -> DataFrame:
@@ -74,6 +81,17 @@ class ParquetTable:
         """Replace the partitions that ``rows`` fall in, and leave the files of the others alone."""
         self._write(rows, row_count, "dynamic")
 
+    def replace_partitions(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
+        """Make ``rows`` the content of the given partitions, also of those that they leave empty."""
+        emptied = sorted(set(partitions) - set(self.partitions_of(rows)))
+        self.overwrite_partitions(rows)
+        self.empty_partitions(emptied)
+
+    def empty_partitions(self, partitions: Sequence[Partition]) -> None:
+        """Overwrite partitions with no rows. The write is partitioned so that it leaves no data file."""
+        for folder in files.filled_folders(self.spark, self.path, [self._folder(values) for values in partitions]):
+            ParquetTable(self.spark, f"{self.path}/{folder}", ("folder",)).overwrite(no_rows(self.spark, _NO_DATA))
+
     def note(self, name: str) -> str:
         """A line of text that a job left in the table's folder, or ''."""
         return files.read_note(self.spark, f"{self.path}/_{name}")

@@ -1,33 +1,45 @@
-"""Which partitions of a table have been rewritten, so that what is derived from it can catch up.
+"""Which calendar partitions of a table have changed, so that what is derived from it can catch up.
 
-Writers note a new random version for each partition that they replace. A job that derives something keeps the
-versions that it started from, and later compares them with the table's.
+A partition's version is a hash of its files' names, sizes and times. It therefore shows the work of any writer,
+and finding it opens no file. A job keeps the versions that it started from, and later compares them with the table's.
 """
 
 import json
-import uuid
-from collections.abc import Sequence
+
+from pyspark.sql import functions as F
 
 from aerostrata.sources.parquet_table import ParquetTable, Partition
 
-Versions = dict[Partition, str]
+Versions = dict[Partition, int]
 
-# Stands for all partitions, as after a full load.
+# Stands for files outside the usual folders, which may hold rows of any day.
 WHOLE_TABLE: Partition = ()
 
+_USUAL_FOLDERS = r"/(year=[1-9]\d*/month=[1-9]\d?(/day=[1-9]\d?)?)/[^/]*$"
 
-def read_versions(table: ParquetTable, note: str = "versions") -> Versions:
-    """The versions in one of the table's notes; none if there is no such note."""
-    return {tuple(partition): version for partition, version in json.loads(table.note(note) or "[]")}
 
+def current_versions(table: ParquetTable) -> Versions:
+    """The version of each partition that has files. There is at most one per day."""
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.path)
+    version = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    folders = listing.groupBy(F.regexp_extract("path", _USUAL_FOLDERS, 1)).agg(version).collect()
+    return {tuple(int(level.partition("=")[2]) for level in folder.split("/") if level): v for folder, v in folders}
 
-def write_versions(table: ParquetTable, versions: Versions, note: str = "versions") -> None:
-    table.set_note(note, json.dumps(list(versions.items())))
 
+def noted_versions(table: ParquetTable, note: str) -> Versions | None:
+    """The versions in one of the table's notes, if there is that note."""
+    text = table.note(note)
+    return {tuple(partition): version for partition, version in json.loads(text)} if text else None
 
-def record_rewrite(table: ParquetTable, partitions: Sequence[Partition]) -> None:
-    write_versions(table, read_versions(table) | dict.fromkeys(partitions, uuid.uuid4().hex))
+
+def note_versions(table: ParquetTable, note: str, versions: Versions) -> None:
+    table.set_note(note, json.dumps(list(versions.items())))
 
 
-def rewritten_between(earlier: Versions, later: Versions) -> list[Partition]:
-    return sorted({partition for partition, _ in earlier.items() ^ later.items()})
+def changed_between(earlier: Versions | None, later: Versions) -> list[Partition]:
+    """The partitions that were added, rewritten or removed; ``WHOLE_TABLE`` alone if a change cannot be placed."""
+    if earlier is None:
+        return [WHOLE_TABLE]
+    changed = sorted({partition for partition, _ in earlier.items() ^ later.items()})
+    mixed_layouts = len({len(partition) for partition in earlier | later}) > 1
+    return [WHOLE_TABLE] if changed and mixed_layouts else changed

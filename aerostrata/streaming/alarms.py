@@ -1,11 +1,14 @@
 """Alarms raised from the stream of audit entries. They are written to tables; sending them is up to the reader."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerostrata.functions.times import minute_start, utc_date
-from aerostrata.jobs.merge import finish_interrupted_merge, merge_into
+from aerostrata.functions.parsing import parse_instant
+from aerostrata.functions.times import WEEK_SECONDS, minute_start, period_number, utc_date
+from aerostrata.jobs.merge import rewrite, rows_to_rewrite
 from aerostrata.monitoring.runs import RUN_KEY
 from aerostrata.operators.dedup import replace_by_key
 from aerostrata.operators.layout import bucket_of
@@ -57,8 +60,8 @@ def start_overdue_runs(audit: DataFrame, path: str, progress: Progress) -> Strea
     """Keep the table ``OVERDUE_RUNS`` at ``path``: runs that reported no end by their deadline.
 
     The clock is the latest event time seen. The state store remembers every run's earliest start and end,
-    whichever arrives first. A watch list beside it holds the runs that are open or ended late, so a batch
-    looks only at those and at the runs that it changed.
+    whichever arrives first. A watch list beside it holds the runs that are open or ended late, by the week that
+    their id names. A batch looks only at the weeks that it changed, and at those with a deadline still to come.
     """
     status = F.col("status")
     end = F.when(status.isin(SUCCEEDED, FAILED), F.struct("event_time", "entry_id", "status"))
@@ -70,26 +73,34 @@ def start_overdue_runs(audit: DataFrame, path: str, progress: Progress) -> Strea
             F.min(end)["status"].alias("final_status"),
             F.max(F.unix_micros("event_time")).alias("clock"),
         )
-        .withColumn("bucket", bucket_of(F.col("workflow_name")))
+        .withColumn("week", _week_of_run())
     )
     spark = audit.sparkSession
-    watched = ParquetTable(spark, f"{progress.checkpoint_path}/watched_runs", ("bucket",), RUN_KEY)
-
-    def keep_watching(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        open_or_late = F.col("finished_at").isNull() | _past_deadline(F.unix_micros("finished_at"))
-        return replace_by_key(stored.where(open_or_late), changes, RUN_KEY)
+    watched = ParquetTable(spark, f"{progress.checkpoint_path}/watched_runs", ("week",), RUN_KEY)
+    finished = F.unix_micros("finished_at")
 
     def update(batch: DataFrame) -> None:
-        finish_interrupted_merge(watched)
-        with Staged(batch) as changes:
-            seen = watched.read(batch.schema).unionByName(changes.rows)
-            clock = F.lit(seen.agg(F.max("clock")).first()[0]).cast(LONG)
-            merge_into(watched, changes.rows.withColumn("clock", clock), keep_watching)
-        overdue = watched.read(batch.schema).where(_past_deadline(F.coalesce(F.unix_micros("finished_at"), clock)))
-        ParquetTable(spark, path).overwrite(overdue.select(*OVERDUE_RUNS.names))
+        last = json.loads(watched.note("clock") or '{"clock": null, "waiting": []}')
+        latest = F.greatest(F.max("clock"), F.lit(last["clock"]))
+        with Staged(batch, {"clock": latest, "weeks": watched.partition_set()}) as changes:
+            if not changes.row_count:
+                return
+            weeks = sorted(set(map(tuple, [*changes.metrics["weeks"], *last["waiting"]])))
+            overdue = _past_deadline(F.coalesce(finished, F.lit(changes.metrics["clock"])))
+            current = replace_by_key(rows_to_rewrite(watched, weeks, batch.schema), changes.rows, RUN_KEY)
+            waiting = {"waiting": F.collect_set(F.when(~overdue, F.array("week")))}
+            with rewrite(watched, weeks, current.where(finished.isNull() | overdue), metrics=waiting) as kept:
+                listed = kept.rows.where(overdue).select(*OVERDUE_RUNS.names, "week")
+                ParquetTable(spark, path, ("week",)).replace_partitions(weeks, listed)
+        watched.set_note("clock", json.dumps({"clock": changes.metrics["clock"], "waiting": kept.metrics["waiting"]}))
 
     return start_batches(runs, progress, update, output_mode="update")
 
 
+def _week_of_run() -> Column:
+    """A run's id is its start time. Runs with other ids are spread over a few negative weeks."""
+    return F.coalesce(period_number(parse_instant("run_id"), WEEK_SECONDS), -1 - bucket_of(F.col("run_id")))
+
+
 def _past_deadline(micros: Column) -> Column:
     return micros - F.unix_micros("started_at") > RUN_DEADLINE_MINUTES * 60_000_000

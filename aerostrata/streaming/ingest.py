@@ -1,6 +1,8 @@
 """Follow the bronze folder into silver, or all the way to gold, reading each file when it lands."""
 
 import logging
+from collections.abc import Callable
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.errors import HeaderError
-from aerostrata.jobs.refresh import RunFailed, RunOptions, refresh_with_files
+from aerostrata.jobs.refresh import RunFailed, RunOptions, refresh_with_rows
 from aerostrata.jobs.silver import LoadOptions, merge_reports
 from aerostrata.sources import files
-from aerostrata.sources.bronze import CsvLayout, read_bronze_files, stream_arrivals, stream_bronze
+from aerostrata.sources.bronze import CsvLayout, number_lines, read_bronze_files, stream_arrivals, stream_bronze
 from aerostrata.sources.lake import Lake
+from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.streaming.runner import Progress, start_batches
 
 logger = logging.getLogger(__name__)
@@ -23,7 +26,7 @@ def start_silver_ingest(
 ) -> StreamingQuery:
     """Merge each batch into the flight days it touches. A batch that breaks a ``fail`` rule stops the stream."""
     raw = stream_bronze(spark, bronze_path, options.layout, progress.files_per_batch)
-    return start_batches(raw, progress, lambda batch: merge_reports(spark, batch, silver_path, options))
+    return start_batches(raw, progress, lambda batch: merge_reports(spark, number_lines(batch), silver_path, options))
 
 
 def start_refresh_on_upload(
@@ -31,32 +34,44 @@ def start_refresh_on_upload(
 ) -> StreamingQuery:
     """Make one audited run, from new rows to gold, whenever files have landed.
 
-    A failed run does not stop the stream. Its files are noted beside the saved progress and read again by every
-    later run until one succeeds, as it will once the bad rows have been corrected or their file withdrawn.
+    A failed run does not stop the stream. Its files are held in a table beside the saved progress, and read again by
+    every later run until one succeeds, as it will once the bad rows have been corrected or their file withdrawn.
     """
-    note = f"{progress.checkpoint_path}/held_files"
+    held = ParquetTable(spark, f"{progress.checkpoint_path}/held")
 
     def refresh(arrivals: DataFrame) -> None:
-        # Only names are collected, of which the file source has the same list already.
-        landed = [arrival.path for arrival in arrivals.collect()]
-        if not landed or _hold_no_rows(spark, landed, options.load.layout):
+        read_rows = _reader(spark, arrivals, options.load.layout)
+        if _holds_no_rows(read_rows):
             return
-        held = [path for path in files.read_note(spark, note).splitlines() if files.exists(spark, path)]
-        paths = sorted({*held, *landed})
+        earlier = held.read(arrivals.schema)
+        if any_held := not earlier.isEmpty():
+            read_rows = _reader(spark, earlier.union(arrivals).distinct(), options.load.layout)
         try:
-            refresh_with_files(spark, paths, lake, options)
+            refresh_with_rows(spark, read_rows, lake, options)
         except RunFailed as failure:
             logger.error("%s; its files are held for the next run", failure)
-            files.write_note(spark, note, "\n".join(paths))
+            arrivals.hint("rebalance").write.parquet(held.path, mode="append")
         else:
-            files.write_note(spark, note, "")
+            if any_held:
+                held.overwrite(arrivals.limit(0))
 
     return start_batches(stream_arrivals(spark, lake.bronze, progress.files_per_batch), progress, refresh)
 
 
-def _hold_no_rows(spark: SparkSession, paths: list[str], layout: CsvLayout) -> bool:
+def _reader(spark: SparkSession, listed: DataFrame, layout: CsvLayout) -> Callable[[], DataFrame]:
+    """Reads those of the listed files that still exist. Their paths are fetched a partition at a time, and once."""
+
+    @cache
+    def read_rows() -> DataFrame:
+        paths = (file.path for file in listed.toLocalIterator() if files.exists(spark, file.path))
+        return read_bronze_files(spark, paths, layout)
+
+    return read_rows
+
+
+def _holds_no_rows(read_rows: Callable[[], DataFrame]) -> bool:
     try:
-        return read_bronze_files(spark, paths, layout).isEmpty()
+        return read_rows().isEmpty()
     except (HeaderError, PySparkException, Py4JJavaError):
         # The run will meet the same error, and record it.
         return False

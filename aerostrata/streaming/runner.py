@@ -1,5 +1,6 @@
 """Start a stream whose batches are written by ordinary batch code."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -12,8 +13,6 @@ from aerostrata.operators.dedup import replace_by_key
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.scratch import Staged
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -38,22 +37,30 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch to ``write``, which may see the last batch again after a stop."""
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    writer = (
+    if progress.state_partitions:
+        stream = _in_own_session(stream, progress.state_partitions)
+    return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress.checkpoint_path)
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: write(batch))
+        .start()
     )
-    if not progress.state_partitions:
-        return writer.start()
-    # A stream copies the session's settings when it starts.
-    settings = stream.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, progress.state_partitions)
+
+
+def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
+    """The stream in a copy of its session, so that the setting reaches no other query."""
+    shared, own = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in shared.conf.getAll.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        return writer.start()
+        return own.table(f"global_temp.{view}")
     finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+        shared.catalog.dropGlobalTempView(view)
 
 
 def start_upserts(

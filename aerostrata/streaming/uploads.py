@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerostrata.functions.times import period_number, seconds_between
+from aerostrata.functions.times import WEEK_SECONDS, period_number, seconds_between
+from aerostrata.jobs.merge import merge_into
 from aerostrata.monitoring.timeline import upload_triggers
 from aerostrata.operators.cleaning import add_provenance, has_complete_key, type_fields
 from aerostrata.operators.expectations import FAIL, LOAD_RULE_FIELDS, WARN, any_violations, violation_counts
-from aerostrata.operators.layout import bucket_of
 from aerostrata.quality.revisions import LATE_AFTER_DAYS
 from aerostrata.schema import DATE, FLIGHT_KEY, LONG, STRING, TIMESTAMP, struct
 from aerostrata.sources.parquet_table import ParquetTable
-from aerostrata.streaming.runner import Progress, start_upserts
+from aerostrata.sources.scratch import Staged
+from aerostrata.streaming.runner import Progress, start_batches, start_upserts
 
 UPLOAD_QUALITY = struct(
     upload_id=LONG,
@@ -33,7 +34,10 @@ REFRESH_REQUESTS = struct(
 BURST_GAP_SECONDS = 600
 
 # Uploads with nearby ids arrive together, so this many share a partition of the quality table.
-_UPLOADS_PER_BLOCK = 1 << 16
+_UPLOADS_PER_BLOCK = 1 << 10
+
+# The partition for bursts that reach the edge of a week, and so may span several. No real week has this number.
+_ACROSS_WEEKS = 999_999_999
 
 
 def start_upload_quality(raw: DataFrame, path: str, progress: Progress) -> StreamingQuery:
@@ -51,46 +55,58 @@ def start_upload_quality(raw: DataFrame, path: str, progress: Progress) -> Strea
             F.min("fl_date").alias("first_fl_date"),
             F.max("fl_date").alias("last_fl_date"),
         )
-        .withColumns({"alert": alert, "bucket": bucket_of(F.floor(F.col("upload_id") / _UPLOADS_PER_BLOCK))})
+        .withColumns({"alert": alert, "block": F.floor(F.col("upload_id") / _UPLOADS_PER_BLOCK)})
     )
-    return start_upserts(metrics, progress, ParquetTable(raw.sparkSession, path, ("bucket",), ("upload_id",)))
+    return start_upserts(metrics, progress, ParquetTable(raw.sparkSession, path, ("block",), ("upload_id",)))
 
 
 def start_refresh_requests(events: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Keep the table ``REFRESH_REQUESTS`` at ``path``: one row per workflow and burst of uploads.
 
-    The stream totals notices per time slot as long as the gap, all of which belong to one burst. Bursts are
-    then runs of slots, so a late notice can join two of them, and however busy a workflow is, its window
-    holds at most one row per slot.
+    Distinct notices are kept by week beside the saved progress, and a batch finds the bursts of only the weeks that
+    it touches, so a late notice can join two of them. The part of a burst that reaches the edge of a week is stored
+    apart; those parts, at most two per workflow and week, are then joined across weeks.
     """
     spark = events.sparkSession
-    slots = (
-        upload_triggers(events)
-        .groupBy("workflow_name", period_number("event_time", BURST_GAP_SECONDS).alias("slot"))
-        .agg(
-            F.min("event_time").alias("first_event_at"),
-            F.max("event_time").alias("last_event_at"),
-            F.count("*").alias("triggers"),
-            F.sum("size_bytes").alias("total_bytes"),
-        )
-        .withColumn("bucket", bucket_of(F.col("workflow_name")))
-    )
-    requests = ParquetTable(spark, path, ("bucket",))
-    return start_upserts(
-        slots,
-        progress,
-        ParquetTable(spark, f"{progress.checkpoint_path}/slots", ("bucket",), ("workflow_name", "slot")),
-        afterwards=lambda touched: requests.overwrite_partitions(_bursts(touched)),
+    notices = ParquetTable(spark, f"{progress.checkpoint_path}/notices", ("week",), ("event_id",))
+    edges = ParquetTable(spark, f"{progress.checkpoint_path}/edges", ("week",))
+    requests = ParquetTable(spark, path, ("week",))
+    earliest = F.unix_seconds("first_event_at") - BURST_GAP_SECONDS
+    latest = F.unix_seconds("last_event_at") + BURST_GAP_SECONDS
+    at_edge = F.floor(earliest / WEEK_SECONDS) != F.floor(latest / WEEK_SECONDS)
+
+    def publish(touched_weeks: DataFrame) -> None:
+        with Staged(_bursts(_slots(touched_weeks)), {"weeks": requests.partition_set()}) as parts:
+            edges.overwrite_partitions(parts.rows.where(at_edge))
+            across = _bursts(edges.read(parts.rows.schema).withColumn("week", F.lit(_ACROSS_WEEKS)))
+            weeks = [tuple(week) for week in parts.metrics["weeks"]]
+            requests.replace_partitions(weeks, parts.rows.where(~at_edge).unionByName(across))
+
+    def update(batch: DataFrame) -> None:
+        triggers = upload_triggers(batch).withColumn("week", period_number("event_time", WEEK_SECONDS))
+        merge_into(notices, triggers, lambda stored, new: stored.unionByName(new).dropDuplicates(["event_id"]), publish)
+
+    return start_batches(events, progress, update)
+
+
+def _slots(notices: DataFrame) -> DataFrame:
+    """Notices totalled per stretch as long as the gap. However busy a workflow is, its week has 1,008 of these."""
+    return notices.groupBy("week", "workflow_name", period_number("event_time", BURST_GAP_SECONDS)).agg(
+        F.min("event_time").alias("first_event_at"),
+        F.max("event_time").alias("last_event_at"),
+        F.count("*").alias("triggers"),
+        F.sum("size_bytes").alias("total_bytes"),
     )
 
 
-def _bursts(slots: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("workflow_name").orderBy("slot")
+def _bursts(parts: DataFrame) -> DataFrame:
+    """Join the parts of each workflow and week that follow each other within the gap."""
+    in_order = Window.partitionBy("week", "workflow_name").orderBy("first_event_at")
     pause = seconds_between(F.lag("last_event_at").over(in_order), "first_event_at")
     return (
-        slots.withColumn("opens_burst", pause > BURST_GAP_SECONDS)
+        parts.withColumn("opens_burst", pause > BURST_GAP_SECONDS)
         .withColumn("burst", F.count_if("opens_burst").over(in_order))
-        .groupBy("bucket", "workflow_name", "burst")
+        .groupBy("week", "workflow_name", "burst")
         .agg(
             F.min("first_event_at").alias("first_event_at"),
             F.max("last_event_at").alias("last_event_at"),

@@ -9,7 +9,7 @@ import pytest
 from aerostrata.errors import EmptyInputError, HeaderError
 from aerostrata.plans.drops import scan_records
 from aerostrata.schema import FLIGHT_FIELDS, REQUIRED_FIELDS
-from aerostrata.sources.bronze import CsvLayout, read_bronze, read_drops
+from aerostrata.sources.bronze import CsvLayout, count_excluded, read_bronze, read_drops
 from tests.support import land_file, raw_flight, values
 
 
@@ -30,13 +30,22 @@ def test_a_byte_order_mark_and_crlf_are_not_data(spark, lake, multi_line):
     assert values(raw, "fl_date", "remarks") == [("2023-05-01", "last")]
 
 
-def test_compressed_files_are_read_and_stray_ones_are_not(spark, lake):
+def test_every_file_is_read_but_markers_and_unfinished_uploads(spark, lake):
     file = land_file(lake.bronze, "2023-05-02", [raw_flight()])
     file.with_name("copy.csv.gz").write_bytes(gzip.compress(file.read_bytes()))
-    file.with_name("unfinished.csv.tmp").write_bytes(file.read_bytes())
+    for name in ("b.Csv", "part-00000", "legs.txt", "tmp", "dump", "unfinished.csv.tmp", ".hidden"):
+        file.with_name(name).write_bytes(file.read_bytes())
     file.with_name("empty.csv").touch()
+    Path(lake.bronze, "_SUCCESS").touch()
+    assert read_bronze(spark, lake.bronze).count() == 7
+    assert count_excluded(spark, lake.bronze) == 3
+
+
+def test_a_stray_file_fails_the_read_instead_of_being_skipped(spark, lake):
+    land_file(lake.bronze, "2023-05-02", [raw_flight()])
     Path(lake.bronze, "notes.txt").write_text("not flights")
-    assert read_bronze(spark, lake.bronze).count() == 2
+    with pytest.raises(Exception, match="FAILED_READ_FILE.*notes.txt"):
+        read_bronze(spark, lake.bronze).collect()
 
 
 def test_a_file_outside_the_date_folders_has_no_ingestion_date(spark, lake):
@@ -74,6 +83,19 @@ def test_line_breaks_within_quotes_are_kept_if_declared(spark, lake):
     assert values(read_bronze(spark, lake.bronze, CsvLayout(multi_line=True)), "remarks") == ["one\ntwo"]
 
 
+@pytest.mark.parametrize("field", ["remarks", "origin_city"])
+def test_an_undeclared_line_break_within_quotes_fails_the_read(spark, lake, field):
+    land_file(lake.bronze, "2023-05-02", [raw_flight(**{field: "one\ntwo"})])
+    with pytest.raises(Exception, match="legs.csv has an unclosed quote.*--multi-line"):
+        read_bronze(spark, lake.bronze).select("airline").collect()
+
+
+def test_a_short_line_is_read_with_nulls(spark, lake):
+    file = land_file(lake.bronze, "2023-05-02", [])
+    file.write_text(file.read_text() + '2023-05-01,"Alder, Air"\n')
+    assert values(read_bronze(spark, lake.bronze), "airline", "origin") == [("Alder, Air", None)]
+
+
 def test_a_missing_folder_is_an_error(spark, lake):
     with pytest.raises(EmptyInputError, match="no bronze folder"):
         read_bronze(spark, lake.bronze)

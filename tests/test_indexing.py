@@ -5,8 +5,13 @@ from datetime import date
 import pytest
 
 from aerostrata.jobs.indexing import index_bronze
+from aerostrata.jobs.silver import build_silver
+from aerostrata.operators.queries import dedup_flights
+from aerostrata.quality.intake import rejected_rows
 from aerostrata.schema import REQUIRED_FIELDS, TABLES
-from tests.support import land_file, raw_flight, values
+from aerostrata.sources.silver import read_silver
+from aerostrata.sources.tables import table_path
+from tests.support import data_files, land_file, raw_flight, values
 
 
 @pytest.fixture
@@ -27,3 +32,21 @@ def test_lines_are_numbered_in_landing_order_across_files_and_blocks(spark, lake
     assert values(lines, "row_id", "fl_number") == [(number, str(number)) for number in range(500)]
     uploads = lines.groupBy("upload_id", "ingest_date").count()
     assert values(uploads, "ingest_date", "count") == [(date(2023, 5, 2), 3), (date(2023, 5, 3), 497)]
+
+
+def test_indexing_again_only_appends_and_agrees_with_silver(spark, lake, tmp_path):
+    path = table_path(tmp_path, "bronze_flights")
+    land_file(lake.bronze, "2023-05-02", [raw_flight(arr_delay="5"), raw_flight(arr_delay="500")], "second name.csv")
+    index_bronze(spark, lake.bronze, path)
+    indexed = data_files(path)
+    assert index_bronze(spark, lake.bronze, path).count() == 2 and data_files(path) == indexed
+
+    land_file(lake.bronze, "2023-05-02", [raw_flight(arr_delay="70")], "first name.csv")
+    lines = index_bronze(spark, lake.bronze, path)
+    assert indexed < data_files(path)
+    assert values(lines, "row_id", "upload_id", "arr_delay") == [(0, 0, "5"), (1, 0, "500"), (2, 1, "70")]
+
+    build_silver(spark, lake.bronze, lake.silver)
+    assert values(read_silver(spark, lake.silver), "arr_delay") == [5]
+    assert values(dedup_flights(spark, str(tmp_path)), "arr_delay") == [5]
+    assert values(rejected_rows(lines), "arr_delay") == ["500", "70"]

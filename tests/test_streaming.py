@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aerostrata.jobs.refresh import RunOptions
-from aerostrata.monitoring.lake_status import lake_status
+from aerostrata.monitoring.lake_status import lake_status, load_counts
 from aerostrata.schema import FLIGHT_FIELDS
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.silver import read_silver
@@ -26,6 +26,7 @@ from aerostrata.streaming.uploads import (
 from tests.support import arrow_table, data_files, land_file, raw_flight, values
 
 NOON = datetime(2023, 5, 1, 12, tzinfo=UTC)
+WEEK_MINUTES = 7 * 24 * 60
 
 
 def minute(number: float) -> datetime:
@@ -122,6 +123,7 @@ def test_each_arrival_makes_one_run_and_held_files_join_the_next(spark, lake, wa
 
     statuses = values(read_table(spark, lake.audit, "run_audit"), "status")
     assert statuses == ["FAILED", *["RUNNING"] * 3, *["SUCCEEDED"] * 2]
+    assert values(load_counts(spark, lake), "rows_read", "inserted", "replaced") == [(1, 1, 0), (3, 1, 1)]
 
 
 @pytest.mark.parametrize(
@@ -160,11 +162,21 @@ def test_an_upload_is_judged_anew_as_its_rows_arrive(feed):
     assert deliver([placeholder], replay=True) == [(7, 2, 1, 1, 0, 1, day_before, day, "error")]
 
 
-def test_a_late_notice_joins_two_bursts_and_a_repeated_one_counts_once(feed):
-    def notice(event_id, at, key="bronze/legs.csv"):
-        detail = {"object_key": key, "size_bytes": 5}
-        return {"event_id": event_id, "event_time": minute(at), "workflow_name": "main", "detail": detail}
+def notice(event_id, at, key="bronze/legs.csv"):
+    detail = {"object_key": key, "size_bytes": 5}
+    return {"event_id": event_id, "event_time": minute(at), "workflow_name": "main", "detail": detail}
+
+
+def test_a_burst_may_span_weeks(feed):
+    # Weeks are counted from the epoch, a Thursday.
+    turn = (datetime(2023, 5, 4, tzinfo=UTC) - NOON) / timedelta(minutes=1)
+    deliver = feed("upload_events", start_refresh_requests, REFRESH_REQUESTS)
+    whole_week = [notice(number, turn + 10 * number) for number in range(1010)]
+    assert len(deliver([notice(-2, turn - 20), *whole_week])) == 2
+    assert deliver([notice(-1, turn - 10)]) == [("main", minute(turn - 20), minute(turn + 10_090), 1012, 5060)]
+
 
+def test_a_late_notice_joins_two_bursts_and_a_repeated_one_counts_once(feed):
     deliver = feed("upload_events", start_refresh_requests, REFRESH_REQUESTS)
     assert len(deliver([notice(1, 0), notice(2, 20), notice(3, 10, key="bronze/")])) == 2
     assert deliver([notice(4, 10), notice(2, 20)], replay=True) == [("main", minute(0), minute(20), 3, 15)]
@@ -191,6 +203,27 @@ def test_a_run_is_overdue_until_an_end_in_time_turns_up(feed):
     assert deliver(late, replay=True) == [("main", "slow", minute(-1), minute(60), "FAILED")]
 
 
+def weekly_run(week):
+    return entry(week, week * WEEK_MINUTES, f"{minute(week * WEEK_MINUTES):%Y-%m-%dT%H:%M:%SZ}", "RUNNING")
+
+
+@pytest.mark.parametrize(
+    ("table", "start", "schema", "record", "rows"),
+    [
+        ("bronze_flights", start_upload_quality, UPLOAD_QUALITY, lambda n: raw_flight(upload_id=2000 * n), 21),
+        ("upload_events", start_refresh_requests, REFRESH_REQUESTS, lambda n: notice(n, n * WEEK_MINUTES), 21),
+        ("run_audit", start_overdue_runs, OVERDUE_RUNS, weekly_run, 20),
+    ],
+    ids=["upload quality", "refresh requests", "overdue runs"],
+)
+def test_one_more_record_leaves_the_files_of_a_long_history_alone(feed, tmp_path, table, start, schema, record, rows):
+    deliver = feed(table, start, schema)
+    deliver([record(number) for number in range(20)])
+    history = data_files(tmp_path / "result")
+    assert len(deliver([record(20)])) == rows
+    assert len(history) == rows - 1 and history < data_files(tmp_path / "result")
+
+
 def test_a_stream_has_its_own_number_of_state_partitions(spark, feed, progress):
     feed("run_audit", start_failure_alarms, FAILURE_ALARMS)([entry(1, 0, "a", "FAILED")])
     assert len(list(Path(progress.checkpoint_path, "state", "0").glob("[0-9]*"))) == progress.state_partitions
