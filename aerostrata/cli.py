@@ -4,21 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.errors import LakeError
+from aerostrata.jobs.answers import register_and_answer
 from aerostrata.jobs.compaction import compact_silver
 from aerostrata.jobs.gold import build_gold, refresh_gold
 from aerostrata.jobs.indexing import index_bronze, list_objects
+from aerostrata.jobs.reconciliation import reconcile_gold
 from aerostrata.jobs.refresh import RunOptions, correct_lake, refresh_lake
-from aerostrata.jobs.silver import LoadOptions, build_silver, load_drop_files
+from aerostrata.jobs.silver import LoadOptions, build_silver, load_drop_files, load_manifest
+from aerostrata.jobs.withdrawal import withdraw_upload
 from aerostrata.monitoring.lake_status import lake_status
 from aerostrata.plans.reports import REPORTS
 from aerostrata.schema import PARTITION_GRAINS
 from aerostrata.session import build_session
-from aerostrata.sources.bronze import CsvLayout
+from aerostrata.sources import files
+from aerostrata.sources.bronze import CsvLayout, read_bronze
 from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
 from aerostrata.sources.lake import Lake
@@ -90,9 +95,19 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     correct_lake(spark, args.corrections, Lake.under(args.lake), _run_options(args))
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the rows of one bronze file back out of silver, and update gold from the days they were in."""
+    lake = Lake.under(args.lake)
+    raw = read_bronze(spark, lake.bronze, _layout(args), with_source=True)
+    withdraw_upload(raw, lake.silver, files.uri(spark, args.file), _load_options(args))
+    refresh_gold(spark, lake.silver, lake.gold)
+
+
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace silver by the cleaned rows of a folder of CSV files."""
     build_silver(spark, args.bronze, args.silver, _load_options(args))
+    if args.manifest:
+        load_manifest(spark, args.bronze, args.silver, _layout(args)).write.parquet(args.manifest)
 
 
 def _drops(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,8 +133,27 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     describe_lake(spark, args.database).show(truncate=False)
 
 
+def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register a lake, and answer the standing questions by SQL on its tables in the same session."""
+    lake = Lake.under(args.lake)
+    _deliver(register_and_answer(spark, args.database, lake.silver, lake.gold, args.day, args.grain), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register a lake, and run one SQL statement in the same session."""
+    lake = Lake.under(args.lake)
+    register_lake(spark, args.database, lake.silver, lake.gold, args.grain)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the published gold figures that differ from what silver gives now."""
+    lake = Lake.under(args.lake)
+    _deliver(reconcile_gold(spark, lake.silver, lake.gold).where("status != 'ok'"), args)
+
+
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store a lake's raw lines and its list of files as tables, for the quality and storage queries."""
+    """Store a lake's new raw lines and its list of files as tables, for the quality and storage queries."""
     lake = Lake.under(args.lake)
     index_bronze(spark, lake.bronze, table_path(args.lake, "bronze_flights"), _layout(args))
     materialize(list_objects(spark, lake, args.workflow), table_path(args.lake, "lake_objects"))
@@ -156,7 +190,9 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _layout(args: argparse.Namespace) -> CsvLayout:
-    return CsvLayout(None, args.multi_line, args.null_token) if "multi_line" in args else CsvLayout()
+    if "multi_line" not in args:
+        return CsvLayout()
+    return CsvLayout(None, args.multi_line, args.null_token, args.order_by_name)
 
 
 def _load_options(args: argparse.Namespace) -> LoadOptions:
@@ -168,11 +204,13 @@ def _run_options(args: argparse.Namespace) -> RunOptions:
 
 
 def _parser() -> argparse.ArgumentParser:
-    load, csv, run, follow, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    load.add_argument("--grain", choices=PARTITION_GRAINS, default=LoadOptions.grain, help="of silver's folders")
+    grain, csv, run, follow, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    grain.add_argument("--grain", choices=PARTITION_GRAINS, default=LoadOptions.grain, help="of silver's folders")
+    load = argparse.ArgumentParser(add_help=False, parents=[grain])
     load.add_argument("--data-source", default=LoadOptions.data_source, help="label stamped on the rows")
     csv.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
     csv.add_argument("--null-token", action="append", default=[], help="text that means 'missing'; repeatable")
+    csv.add_argument("--order-by-name", action="store_true", help="rank a day's files by name, not by time")
     run.add_argument("--workflow", default=RunOptions.workflow_name, help="name in the audit log")
     run.add_argument("--retries", type=int, default=RunOptions.retries, help="further tries of a failed job")
     run.add_argument("--retry-wait", type=float, default=RunOptions.retry_wait_seconds, help="in seconds")
@@ -195,12 +233,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "lake", load, csv, run)
     command(_watch, "lake", load, csv, run, follow)
     command(_correct, "lake corrections", load, csv, run)
-    command(_silver, "bronze silver", load, csv)
+    command(_withdraw, "lake file", load, csv)
+    command(_silver, "bronze silver", load, csv).add_argument("--manifest", help="account for each file in this folder")
     command(_ingest, "bronze silver progress", load, csv, follow)
     command(_drops, "bronze silver quarantine", load)
     command(_gold, "silver gold").add_argument("--incremental", action="store_true", help="read changed days only")
     command(_compact, "silver target").add_argument("--grain", choices=PARTITION_GRAINS, default="month")
-    command(_register, "lake database").add_argument("--grain", choices=PARTITION_GRAINS, default="day")
+    command(_register, "lake database", grain)
+    command(_ask, "lake database", grain, output).add_argument("day", type=date.fromisoformat, help="YYYY-MM-DD")
+    command(_sql, "lake database statement", grain, output)
+    command(_reconcile, "lake", output)
     command(_index, "lake", csv).add_argument("--workflow", default=RunOptions.workflow_name)
     command(_status, "lake")
     command(_report, "lake", output).add_argument("name", choices=REPORTS)

@@ -1,7 +1,8 @@
 """What each query of this package returns, stated independently in DuckDB SQL for tests to compare with."""
 
 from aerostrata.operators.expected_sql import KEPT, KEY, SILVER, kept
-from aerostrata.plans.expected_sql import CSV_DROP_SCAN, CSV_DROP_VALIDATION, stacked_gold
+from aerostrata.plans import expected_sql as reports
+from aerostrata.plans.expected_sql import CSV_DROP_SCAN, mean_delays, stacked_gold
 from aerostrata.schema import SILVER_SQL_COLUMNS, SILVER_VALUE_COLUMNS
 
 SILVER_VALUES = ", ".join(SILVER_VALUE_COLUMNS)
@@ -22,12 +23,11 @@ SELECT fl_date, airline, origin, dest, count(*) AS total_flights, sum(cancelled)
 FROM {SILVER} GROUP BY ALL
 """
 
-CSV_DROPS_TO_SILVER = f"""
-WITH accepted AS MATERIALIZED (
-    SELECT * FROM {DROP_RECORDS}
-    WHERE upload_id IN (SELECT upload_id FROM ({CSV_DROP_VALIDATION}) WHERE verdict IN ('passed', 'warned'))
-)
-SELECT {SILVER_VALUES}, upload_id FROM {kept("accepted", DROP_PRECEDENCE)}
+SILVER_UPLOAD_WITHDRAWAL = f"""
+WITH withdrawn AS (SELECT upload_id FROM bronze_flights GROUP BY upload_id ORDER BY count(*) DESC, upload_id LIMIT 1),
+     others AS (SELECT * FROM bronze_flights ANTI JOIN withdrawn USING (upload_id)),
+     earlier AS (SELECT {KEY}, upload_id IN (FROM withdrawn) AS restored FROM {KEPT})
+SELECT {SILVER_VALUES}, ingest_date, upload_id, restored FROM {kept("others")} JOIN earlier USING ({KEY})
 """
 
 SILVER_UPSERT = f"""
@@ -59,6 +59,26 @@ UNION ALL
 SELECT 'silver_flights', count(*), 19, count(DISTINCT (year, month, day)) FROM silver_flights
 """
 
+_ONE_DAY = f"(SELECT * FROM {SILVER} WHERE year = 2023 AND month = 1 AND day = 1)"
+_ANSWERS = " UNION ALL BY NAME ".join(
+    f"SELECT '{question}' AS question, {key} AS group_key, * FROM ({answer})"
+    for question, key, answer in [
+        ("top_delayed_airlines", "airline", reports.TOP_DELAYED_AIRLINES),
+        ("top_cancelling_airlines", "airline", reports.TOP_CANCELLING_AIRLINES),
+        ("delay_causes", "delay_cause", reports.DELAY_CAUSE_SHARE),
+        ("worst_routes", "origin || '>' || dest", reports.WORST_ROUTES),
+        ("worst_months", "month::VARCHAR", reports.WORST_MONTHS),
+        ("avg_delay_by_airline", "airline", reports.AVG_DELAY_BY_AIRLINE),
+        ("monthly_delay_trend", "month::VARCHAR", reports.MONTHLY_DELAY_TREND),
+        ("silver_day", "airline", mean_delays(_ONE_DAY, "airline")),
+    ]
+)
+CATALOG_ANALYST_SQL = f"""
+SELECT question, group_key, rank_no, avg_arr_delay, avg_dep_delay, total_flights, cancellation_rate_pct,
+       total_delay_minutes
+FROM ({_ANSWERS})
+"""
+
 SILVER_DAY_SLICE = f"""
 SELECT {", ".join(SILVER_SQL_COLUMNS)} FROM silver_flights WHERE year = 2023 AND month = 1 AND day = 1
 """

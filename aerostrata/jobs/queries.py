@@ -4,20 +4,24 @@ Each builds a lake of its own in the shared scratch folder and returns what it p
 merge, a layout or a catalog can be inspected before it is applied to the real tables.
 """
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerostrata.jobs.answers import register_and_answer
 from aerostrata.jobs.compaction import compact_silver, month_layout
 from aerostrata.jobs.gold import build_gold, refresh_gold, update_daily_summary
-from aerostrata.jobs.silver import LoadOptions, load_drops, read_with_actions, upsert_silver
+from aerostrata.jobs.silver import LoadOptions, publish_silver, read_with_actions, upsert_silver
+from aerostrata.jobs.withdrawal import withdraw_upload
+from aerostrata.operators.cleaning import clean_reports
+from aerostrata.operators.dedup import latest_reports
 from aerostrata.plans.gold import stack_gold
 from aerostrata.schema import SILVER_SQL_COLUMNS, SILVER_VALUE_COLUMNS, TABLES
 from aerostrata.sources.audit_log import now
-from aerostrata.sources.catalog import describe_lake, register_lake
+from aerostrata.sources.catalog import describe_lake, register_lake, trial_database
 from aerostrata.sources.gold import read_gold
-from aerostrata.sources.scratch import scratch_path
+from aerostrata.sources.scratch import materialize, scratch_path
 from aerostrata.sources.silver import read_day, read_silver, silver_table
 from aerostrata.sources.tables import locate_table, read_table
 
@@ -51,12 +55,15 @@ def daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_daily_summary(spark, silver_path, scratch_path(spark, "gold")).drop("year", "month")
 
 
-def csv_drops_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dropped CSV files into silver, setting bad files aside."""
-    silver_path, quarantine_path = scratch_path(spark, "silver"), scratch_path(spark, "quarantine")
-    drops = read_table(spark, data_dir, "csv_drops")
-    load_drops(drops, silver_path, quarantine_path, LoadOptions(allow_empty=True))
-    return read_silver(spark, silver_path).select(*SILVER_VALUE_COLUMNS, "upload_id")
+def silver_upload_withdrawal(spark: SparkSession, data_dir: str, upload_id: int | None = None) -> DataFrame:
+    """Load the raw rows, withdraw one upload (by default the largest), and return silver without it."""
+    raw, silver_path = read_table(spark, data_dir, "bronze_flights"), scratch_path(spark, "silver")
+    publish_silver(latest_reports(clean_reports(raw)), silver_path, LoadOptions(allow_empty=True))
+    if upload_id is None:
+        largest = raw.groupBy("upload_id").count().orderBy(F.desc("count"), "upload_id").first()
+        upload_id = largest.upload_id if largest else 0
+    silver = withdraw_upload(raw, silver_path, upload_id)
+    return silver.select(*SILVER_VALUE_COLUMNS, "ingest_date", "upload_id", "restored")
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +91,16 @@ def silver_month_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare silver and gold as external tables in a new database, and describe what SQL sees."""
-    database = f"flights_{uuid.uuid4().hex[:12]}"
+    with trial_database(spark) as database:
+        register_lake(spark, database, _store_silver(spark, data_dir), _store_gold(spark, data_dir))
+        return materialize(describe_lake(spark, database))
+
+
+def catalog_analyst_sql(spark: SparkSession, data_dir: str, day: date = date(2023, 1, 1)) -> DataFrame:
+    """Answer the analysts' eight standing questions by SQL on the catalogued tables."""
     silver_path, gold_path = _store_silver(spark, data_dir), _store_gold(spark, data_dir)
-    register_lake(spark, database, silver_path, gold_path, database_path=scratch_path(spark, "database"))
-    return describe_lake(spark, database)
+    with trial_database(spark) as database:
+        return materialize(register_and_answer(spark, database, silver_path, gold_path, day))
 
 
 def silver_day_slice(spark: SparkSession, data_dir: str, day: date = date(2023, 1, 1)) -> DataFrame:

@@ -7,7 +7,7 @@ _ARRIVAL = f"{rounded('avg(arr_delay)')} AS avg_arr_delay"
 _DEPARTURE = f"{rounded('avg(dep_delay)')} AS avg_dep_delay"
 
 
-def _means(flights: str, keys: str) -> str:
+def mean_delays(flights: str, keys: str) -> str:
     return f"SELECT {keys}, {_ARRIVAL}, {_DEPARTURE}, count(*) AS total_flights FROM {flights} GROUP BY {keys}"
 
 
@@ -40,7 +40,8 @@ def stacked_gold(source: str) -> str:
     SELECT gold_table, group_key, avg_arr_delay, avg_dep_delay, total_flights, total_cancelled,
            cancellation_rate_pct, total_delay_minutes
     FROM (
-        SELECT 'avg_delay_by_airline' AS gold_table, airline AS group_key, * FROM ({_means("flights", "airline")})
+        SELECT 'avg_delay_by_airline' AS gold_table, airline AS group_key, *
+        FROM ({mean_delays("flights", "airline")})
         UNION ALL BY NAME
         SELECT 'cancellation_by_airline' AS gold_table, airline AS group_key, * FROM ({_cancellations("flights")})
         UNION ALL BY NAME
@@ -48,7 +49,8 @@ def stacked_gold(source: str) -> str:
         UNION ALL BY NAME
         SELECT 'most_delayed_routes' AS gold_table, origin || '>' || dest AS group_key, * FROM ({_routes("flights")})
         UNION ALL BY NAME
-        SELECT 'monthly_delay_trend' AS gold_table, month::VARCHAR AS group_key, * FROM ({_means("flights", "month")})
+        SELECT 'monthly_delay_trend' AS gold_table, month::VARCHAR AS group_key, *
+        FROM ({mean_delays("flights", "month")})
     )
     """
 
@@ -57,12 +59,12 @@ def _ranked(table: str, columns: str, order: str) -> str:
     return f"SELECT row_number() OVER (ORDER BY {order})::INT AS rank_no, {columns} FROM ({table})"
 
 
-AVG_DELAY_BY_AIRLINE = _means(SILVER, "airline")
+AVG_DELAY_BY_AIRLINE = mean_delays(SILVER, "airline")
 CANCELLATION_BY_AIRLINE = _cancellations(SILVER)
 DELAY_CAUSE_BREAKDOWN = _causes(SILVER)
 MOST_DELAYED_ROUTES = _routes(SILVER)
-MONTHLY_DELAY_TREND = _means(SILVER, "month")
-YEAR_MONTH_DELAY_TREND = _means(SILVER, "year, month")
+MONTHLY_DELAY_TREND = mean_delays(SILVER, "month")
+YEAR_MONTH_DELAY_TREND = mean_delays(SILVER, "year, month")
 
 OVERALL_DELAY_KPI = f"""
 SELECT count(*) AS total_flights, count(dep_delay) AS dep_delay_flights,

@@ -26,6 +26,8 @@ def test_a_lake_is_refreshed_corrected_registered_and_asked(run, lake, tmp_path)
     report = run("report", tmp_path, "top_delayed_airlines")
     assert "34.5" in report and "NA" not in report
     assert "silver_flights" in run("register", tmp_path, "from_the_command_line")
+    assert "silver_day" in run("ask", tmp_path, "flights", "2023-05-01")
+    assert "34.5" in run("sql", tmp_path, "flights", "SELECT * FROM flights.monthly_delay_trend")
     assert "100.0" in run("query", tmp_path, "run_audit_summary")
     assert "34.5" in run("query", tmp_path, "overall_delay_kpi")
 
@@ -40,6 +42,17 @@ def test_watching_takes_new_files_to_gold(run, lake, tmp_path):
     assert "56.5" in run("report", tmp_path, "dashboard_headlines")
 
 
+def test_a_file_is_loaded_found_to_change_gold_and_withdrawn(spark, run, lake, tmp_path):
+    land_file(lake.bronze, "2023-05-02", [raw_flight(arr_delay="56.5")])
+    run("refresh", tmp_path)
+    wrong = land_file(lake.bronze, "2023-05-03", [raw_flight(arr_delay="78.5")], "sent in error.csv")
+    run("silver", lake.bronze, lake.silver, "--manifest", tmp_path / "manifest")
+    assert values(spark.read.parquet(str(tmp_path / "manifest")), "rows_kept") == [0, 1]
+    assert "78.5" in run("reconcile", tmp_path)
+    run("withdraw", tmp_path, wrong)
+    assert "56.5" in run("report", tmp_path, "worst_months")
+
+
 def test_single_jobs_take_their_own_paths(spark, run, lake, tmp_path):
     land_file(lake.bronze, "2023-05-02", [raw_flight()])
     run("drops", lake.bronze, lake.silver, tmp_path / "quarantine")

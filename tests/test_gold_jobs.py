@@ -1,24 +1,39 @@
 """Publishing, refreshing and registering the gold tables."""
 
+import os
+import re
 import shutil
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aerostrata.errors import EmptyInputError, LakeError
+from aerostrata.jobs.answers import airlines_of_day
 from aerostrata.jobs.gold import build_gold, refresh_gold
+from aerostrata.jobs.reconciliation import reconcile_gold
 from aerostrata.jobs.silver import LoadOptions, build_silver, upsert_silver
 from aerostrata.plans.gold import stack_gold
 from aerostrata.plans.reports import top_delayed_airlines
 from aerostrata.schema import GOLD
-from aerostrata.sources.catalog import describe_lake, register_lake, registered_gold
-from aerostrata.sources.gold import read_gold
+from aerostrata.sources.audit_log import now
+from aerostrata.sources.catalog import describe_lake, register_lake, registered_gold, trial_database
+from aerostrata.sources.gold import read_gold, write_gold
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.silver import silver_table
 from aerostrata.sources.tables import table_path
-from tests.support import assert_same_rows, bronze_frame, data_files, land_file, raw_flight, silver_frame, values
+from tests.support import (
+    assert_same_rows,
+    bronze_frame,
+    data_files,
+    land_file,
+    plan_text,
+    raw_flight,
+    silver_frame,
+    values,
+)
 
 # The column by which each table is ordered, and 1 for ascending or -1 for descending.
 ORDERS = {
@@ -76,7 +91,10 @@ def test_a_refresh_opens_no_file_of_an_untouched_day(spark, lake):
     refresh_gold(spark, lake.silver, lake.gold)
     assert read_gold(spark, lake.gold)["most_delayed_routes"].isEmpty()
     (untouched,) = data_files(f"{lake.silver}/year=2023/month=5/day=2")
-    untouched.write_text("made unreadable for the test")
+    # Made unreadable for the test, with the size and time by which it counts as untouched.
+    status = untouched.stat()
+    untouched.write_bytes(bytes(status.st_size))
+    os.utime(untouched, ns=(status.st_atime_ns, status.st_mtime_ns))
 
     upsert_silver(spark, bronze_frame(spark, CORRECTIONS), lake.silver)
     refresh_gold(spark, lake.silver, lake.gold)
@@ -97,6 +115,40 @@ def test_a_refresh_catches_up_with_every_load_since_the_last(spark, lake):
         assert refresh_gold(spark, lake.silver, lake.gold).rows_read == flights
 
 
+def test_a_refresh_notices_what_other_writers_did(spark, lake):
+    def refreshed():
+        return refresh_gold(spark, lake.silver, lake.gold).rows_read
+
+    silver = silver_table(spark, lake.silver)
+    silver.overwrite(silver_frame(spark, FLIGHTS[:1]))
+    assert refreshed() == 1
+    silver.overwrite(silver_frame(spark, FLIGHTS))
+    assert refreshed() == 9
+    silver_frame(spark, [{"fl_date": date(2023, 6, 1)}]).write.parquet(lake.silver, "append", list(silver.partition_by))
+    assert refreshed() == 10
+    for folder in ("month=6", "month=5/day=2"):
+        shutil.rmtree(f"{lake.silver}/year=2023/{folder}")
+    assert refreshed() == 1
+    silver_frame(spark, [{"fl_number": 7}]).write.parquet(f"{lake.silver}/year=2023/month=05/day=01")
+    assert refreshed() == 2
+    assert set(values(reconcile_gold(spark, lake.silver, lake.gold), "status")) == {"ok"}
+
+
+def test_no_table_is_replaced_unless_all_five_were_written(spark, lake):
+    silver_table(spark, lake.silver).overwrite(silver_frame(spark, FLIGHTS))
+    build_gold(spark, lake.silver, lake.gold)
+    before, tables = data_files(lake.gold), read_gold(spark, lake.gold)
+    tables["monthly_delay_trend"] = tables["monthly_delay_trend"].where(F.raise_error(F.lit("disk full")).isNull())
+    with pytest.raises(Exception, match="disk full"):
+        write_gold(spark, tables, lake.gold, now())
+    assert data_files(lake.gold) == before
+
+
+def test_gold_that_was_never_published_is_missing(spark, lake):
+    silver_table(spark, lake.silver).overwrite(silver_frame(spark, FLIGHTS))
+    assert set(values(reconcile_gold(spark, lake.silver, lake.gold), "status")) == {"missing"}
+
+
 def test_a_summary_that_was_left_half_written_is_rebuilt(spark, lake, monkeypatch):
     def crash(summary, *_):
         shutil.rmtree(f"{summary.path}/year=2023/month=5")
@@ -128,6 +180,21 @@ def test_registering_again_finds_new_days_and_changes_no_file(spark, lake):
     assert one_day.count() == 8
 
 
+def test_catalogued_silver_is_pruned_and_a_trial_database_leaves_only_the_files(spark, lake):
+    silver_table(spark, lake.silver).overwrite(silver_frame(spark, FLIGHTS))
+    build_gold(spark, lake.silver, lake.gold)
+    (other_day,) = data_files(f"{lake.silver}/year=2023/month=5/day=1")
+    other_day.write_text("made unreadable for the test")
+    before = data_files(lake.silver) | data_files(lake.gold)
+    with trial_database(spark) as database:
+        register_lake(spark, database, lake.silver, lake.gold)
+        one_day = airlines_of_day(spark, database, date(2023, 5, 2))
+        assert re.search(r"PartitionFilters: .*\(day#\d+ = 2\)", plan_text(one_day))
+        assert values(one_day, "avg_arr_delay", "total_flights") == [(10, 8)]
+    assert not spark.catalog.databaseExists(database)
+    assert data_files(lake.silver) | data_files(lake.gold) == before
+
+
 def test_registering_never_drops_a_managed_table(spark, lake):
     spark.sql("CREATE DATABASE occupied")
     spark.range(3).write.saveAsTable("occupied.avg_delay_by_airline")

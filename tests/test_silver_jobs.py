@@ -1,5 +1,6 @@
 """What the loads, merges and compaction do to the stored silver table."""
 
+import os
 import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -11,10 +12,21 @@ from pyspark.sql import functions as F
 from aerostrata.errors import EmptyInputError, LakeError, ValidationError
 from aerostrata.jobs.compaction import compact_silver, month_layout
 from aerostrata.jobs.gold import build_gold
-from aerostrata.jobs.silver import LoadOptions, build_silver, load_drop_files, merge_reports, upsert_silver
+from aerostrata.jobs.silver import (
+    LoadOptions,
+    build_silver,
+    load_drop_files,
+    load_manifest,
+    merge_reports,
+    publish_silver,
+    upsert_silver,
+)
+from aerostrata.jobs.withdrawal import withdraw_upload
 from aerostrata.operators.cleaning import clean_reports
 from aerostrata.operators.dedup import latest_reports
 from aerostrata.schema import FLIGHT_FIELDS, REQUIRED_FIELDS, TABLES
+from aerostrata.sources import files
+from aerostrata.sources.bronze import CsvLayout, read_bronze_files
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.silver import read_silver, silver_table
 from tests.awkward_tables import NAN, bronze_flights
@@ -76,6 +88,63 @@ def test_a_rejected_load_leaves_the_old_table(spark, lake, stored, row, error):
     assert data_files(lake.silver) == before
 
 
+def test_a_write_that_fails_leaves_the_old_table_and_no_draft(spark, lake, stored, tmp_path):
+    before = data_files(tmp_path)
+    # Spark refuses to write so early a date under this setting, and finds out only in the writing task.
+    spark.conf.set("spark.sql.parquet.datetimeRebaseModeInWrite", "EXCEPTION")
+    try:
+        with pytest.raises(Exception, match="WRITE_ANCIENT_DATETIME"):
+            publish_silver(clean_reports(bronze_frame(spark, [raw_flight(fl_date="0223-05-01")])), lake.silver)
+    finally:
+        spark.conf.unset("spark.sql.parquet.datetimeRebaseModeInWrite")
+    assert data_files(tmp_path) == before
+
+
+def test_a_swap_that_stopped_halfway_is_finished_by_the_next_merge(spark, lake, stored, tmp_path, monkeypatch):
+    def rename_only_the_old_table(spark, source, target, rename=files.rename):
+        if target == lake.silver:
+            raise OSError("lost the connection")
+        rename(spark, source, target)
+
+    land_file(lake.bronze, "2023-05-02", [raw_flight(fl_number="8")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "rename", rename_only_the_old_table)
+        build_silver(spark, lake.bronze, lake.silver)
+    with pytest.raises(LakeError, match="has not finished"):
+        build_gold(spark, lake.silver, lake.gold)
+    upsert_silver(spark, bronze_frame(spark, [raw_flight(fl_number="9")]), lake.silver)
+
+    assert values(read_silver(spark, lake.silver), "fl_number") == [8, 9]
+    (replaced,) = tmp_path.glob("silver/_versions/flights/until-*")
+    assert values(read_silver(spark, str(replaced)), "fl_number") == [0, 1, 2]
+
+
+@pytest.mark.parametrize(("order_by_name", "survivor"), [(False, 5), (True, 70)])
+def test_the_first_line_to_land_wins_in_a_load_and_in_merges(spark, lake, tmp_path, order_by_name, survivor):
+    early = land_file(lake.bronze, "2023-05-02", [raw_flight(arr_delay="5"), raw_flight(arr_delay="500")], "b.csv")
+    late = land_file(lake.bronze, "2023-05-02", [raw_flight(arr_delay="70")], "a.csv")
+    os.utime(early, (1e9, 1e9))
+    options, merged = LoadOptions(CsvLayout(order_by_name=order_by_name)), str(tmp_path / "merged")
+    build_silver(spark, lake.bronze, lake.silver, options)
+    for file in (late, early):
+        merge_reports(spark, read_bronze_files(spark, [str(file)], options.layout), merged)
+    assert [values(read_silver(spark, path), "arr_delay") for path in (lake.silver, merged)] == [[survivor]] * 2
+
+
+def test_the_manifest_accounts_for_every_file(spark, lake):
+    file = land_file(lake.bronze, "2023-05-02", [raw_flight(), raw_flight()], "legs [1] é+100%")
+    for name in ("_SUCCESS", "more.tmp", "nothing"):
+        file.with_name(name).touch()
+    assert build_silver(spark, lake.bronze, lake.silver).files_excluded == 2
+    manifest = load_manifest(spark, lake.bronze, lake.silver)
+    assert values(manifest, *manifest.columns) == [
+        (MAY_2, "_SUCCESS", "marker", 0, 0),
+        (MAY_2, file.name, "loaded", 2, 1),
+        (MAY_2, "more.tmp", "unfinished", 0, 0),
+        (MAY_2, "nothing", "loaded", 0, 0),
+    ]
+
+
 def test_a_load_never_writes_over_its_input(spark, lake, tmp_path):
     file = land_file(lake.bronze, "2023-05-02", [raw_flight()])
     with pytest.raises(LakeError, match="must not contain each other"):
@@ -109,11 +178,12 @@ def test_bad_drops_are_set_aside_whole(spark, lake, tmp_path):
     land_file(lake.bronze, "2023-05-02", [raw_flight(gate="B7")], "good.csv", ["gate", *FLIGHT_FIELDS])
     land_file(lake.bronze, "2023-05-02", [raw_flight(fl_number="2"), raw_flight(distance="-1")], "negative.csv")
     land_file(lake.bronze, "2023-05-02", [raw_flight(fl_number="3")], "narrow.csv", FLIGHT_FIELDS[:9])
-    land_file(lake.bronze, "2023-05-02", [], "header only.csv")
+    land_file(lake.bronze, "2023-05-02", [], "header only.csv").with_name("zero bytes.csv").touch()
     load_drop_files(spark, lake.bronze, lake.silver, str(tmp_path / "quarantine"))
 
     assert values(read_silver(spark, lake.silver), "fl_number", "extra_fields.gate") == [(1, "B7")]
-    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "verdict") == ["bad_header", "empty", "failed"]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert values(quarantine, "verdict") == ["bad_header", "empty", "empty", "failed"]
 
 
 def test_an_upsert_rewrites_and_stamps_only_what_it_touches(spark, lake, stored):
@@ -135,7 +205,42 @@ def test_an_upsert_is_validated_on_its_new_rows_alone(spark, lake):
     with pytest.raises(ValidationError, match="negative_distance in 1 row"):
         upsert_silver(spark, bronze_frame(spark, [raw_flight(distance="-1")]), lake.silver)
     assert data_files(lake.silver) == before
-    assert upsert_silver(spark, bronze_frame(spark, [raw_flight()]), lake.silver).rows_written == 2
+    report = upsert_silver(spark, bronze_frame(spark, [raw_flight()]), lake.silver)
+    assert (report.rows_written, report.carried_over) == (1, 1)
+
+
+def test_a_merge_accounts_for_every_row(spark, lake, stored):
+    rows = [raw_flight(), raw_flight(), raw_flight(fl_number="7"), raw_flight(fl_number="8"), raw_flight(dest="")]
+    assert upsert_silver(spark, bronze_frame(spark, rows), lake.silver).counts() == {
+        "days_touched": 1,
+        "rows_read": 5,
+        "dropped_incomplete": 1,
+        "dropped_duplicate": 1,
+        "inserted": 2,
+        "replaced": 1,
+        "carried_over": 1,
+    }
+
+
+def test_withdrawn_uploads_stay_out_and_other_days_stay_untouched(spark, lake):
+    raw = bronze_frame(
+        spark,
+        [
+            raw_flight(upload_id=1, arr_delay="1"),
+            raw_flight(upload_id=2, arr_delay="2"),
+            raw_flight(upload_id=3, fl_date="2023-05-02"),
+            raw_flight(upload_id=4, fl_date="2023-05-02", distance="-1"),
+        ],
+    )
+    publish_silver(latest_reports(clean_reports(raw)), lake.silver)
+    other_day = data_files(f"{lake.silver}/year=2023/month=5/day=2")
+
+    assert values(withdraw_upload(raw, lake.silver, 1), "upload_id", "restored") == [(2, True), (3, False)]
+    with pytest.raises(ValidationError, match="negative_distance"):
+        withdraw_upload(raw, lake.silver, 3)
+    for upload_id in (2, 2, 99):
+        assert values(withdraw_upload(raw, lake.silver, upload_id), "upload_id", "restored") == [(3, False)]
+    assert data_files(lake.silver) == other_day
 
 
 def test_a_merge_keeps_columns_that_another_writer_stored(spark, lake):
@@ -185,8 +290,14 @@ def test_compaction_keeps_every_value_and_splits_only_large_months(spark, lake,
     assert compact_silver(spark, lake.silver, target, rows_per_file=50) == 310
     assert data_files(lake.silver) == before
     assert_same_rows(read_silver(spark, target).select(*TABLES["silver_flights"].names), flights)
-    files = dict(values(month_layout(spark, target), "month", "file_count"))
-    assert files[5] > 1 and files[6] == 1
+    file_counts = dict(values(month_layout(spark, target), "month", "file_count"))
+    assert file_counts[5] > 1 and file_counts[6] == 1
+
+
+def test_an_empty_table_is_compacted_to_no_months(spark, lake, tmp_path):
+    silver_table(spark, lake.silver).overwrite(silver_frame(spark, []))
+    assert compact_silver(spark, lake.silver, str(tmp_path / "compacted")) == 0
+    assert month_layout(spark, str(tmp_path / "compacted")).isEmpty()
 
 
 @pytest.mark.parametrize("target", ["", "/inside", "/.."])
