@@ -4,7 +4,8 @@ Each round range-sorts the waiting pieces together with the gaps of the open seq
 that order, a gap opens a bracket and a piece closes one, and matching brackets give every piece its successor: the
 smallest gap that holds it and that no piece of higher rank has taken. Brackets match within their nesting level,
 so the levels are swept in parallel, and none has more than two rows per size. Gaps then shrink by what they took.
-New sequences are opened only as far as the waiting pieces provably need them.
+New sequences are opened only as far as the longest waiting pieces provably need them, which saves the short pieces
+for filling gaps exactly.
 
 Rounds move only keys and sizes. What is collected per round is one count per size and sorted block.
 """
@@ -25,6 +26,8 @@ from aerostrata.llm.tokenizing import DocumentEncoder, ids_as_bytes
 from aerostrata.sources.scratch import Staged, materialize
 
 CAPACITY = 2048
+# A round opens sequences for the pieces above this share of the longest. More packs tighter, but in more rounds.
+_LEADING_SHARE = 0.75
 # monotonically_increasing_id keeps the number of the partition above this many bits.
 _ROW_BITS = 33
 
@@ -114,10 +117,11 @@ def _open_runs(state: DataFrame) -> pd.DataFrame:
 
 
 def sequences_needed(runs: pd.DataFrame, capacity: int) -> int:
-    """How many more sequences the waiting pieces need at least, however the present gaps are used.
+    """How many more sequences the longest waiting pieces need at least, however the present gaps are used.
 
     For any size, the pieces at least that large must fit by their total length, and also by their number.
     """
+    runs = runs[runs["size"] > min(capacity / 2, _LEADING_SHARE * runs["size"][~runs.is_gap].max())]
     sizes = np.arange(capacity + 1)
     gaps, waiting = (
         np.bincount(some["size"], some.rows, capacity + 1).astype(np.int64)

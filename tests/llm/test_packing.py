@@ -39,7 +39,7 @@ def test_rounds_pack_as_tightly_as_sequential_best_fit(spark, shape, many_tasks)
     lengths = LENGTHS[shape].tolist()
     packed = pack_best_fit(spark.createDataFrame(list(enumerate(lengths)), "number int, length int")).collect()
     assert sorted(row[:2] for row in packed) == list(enumerate(lengths))
-    assert count_valid_sequences(packed, 2048) <= 1.005 * sequences_one_by_one(lengths, 2048)
+    assert count_valid_sequences(packed, 2048) <= 1.002 * sequences_one_by_one(lengths, 2048)
 
 
 def test_each_piece_takes_the_smallest_gap_that_holds_it(spark):
