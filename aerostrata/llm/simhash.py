@@ -73,9 +73,10 @@ def simhash_groups(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``simhash_groups``: one of the smallest id."""
     _, groups = _find_groups(documents, shingle_words, radius, POOL_ROWS, TILE_ROWS)
-    firsts = documents.select(document_key(), boxed()).join(_first_documents(groups), "document", "left_semi")
+    # Spark applies this limit before the shuffle too, so a row that is repeated endlessly costs one per task.
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return unboxed(firsts.withColumn("copy", copy).where("copy = 1"))
+    distinct = documents.select(document_key(), boxed()).withColumn("copy", copy).where("copy = 1")
+    return unboxed(distinct.join(_first_documents(groups), "document", "left_semi"))
 
 
 def _find_groups(

@@ -9,6 +9,7 @@ from aerostrata.llm import queries
 from aerostrata.llm.simhash import covering_masks, drop_near_duplicates, fingerprint, link_fingerprints, simhash_groups
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, sorted_rows
+from tests.support import plan_text
 
 UNSIGNED = (1 << 64) - 1
 
@@ -72,6 +73,7 @@ def test_exactly_one_row_of_each_group_stays(spark, clashing, untouched):
     kept_rows = kept.collect()
     assert sorted_rows((row.doc_id,) for row in kept_rows) == sorted_rows(expected[row][2:] for row in set(groups))
     assert kept.dtypes == documents.dtypes and untouched(kept_rows)
+    assert "row_number(), 1, Partial" in plan_text(kept)
 
 
 def test_no_documents_give_no_groups(no_documents):
