@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from aerostrata.llm.rows import boxed, unboxed
 from aerostrata.sources.scratch import Staged, materialize
 
-# Words that, as a whole part of a host name, mark gambling, adult, pill and spam sites.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
+# Words that, as a whole part of a host name, mark advertising, gambling, adult, pill and spam sites.
+SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _URL = r"://([^/?#]*)([^?#]*)"
 # The host of an anchor's absolute or scheme-relative target.
