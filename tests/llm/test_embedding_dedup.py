@@ -56,3 +56,11 @@ def test_no_vectors_give_no_rows(spark):
 def test_only_vectors_near_a_border_visit_another_cell():
     vectors = pa.array([[1.0, 0.1], [1.0, 0.9], [0.9, 1.0], [1e-300, 1e300]])
     assert locate(vectors, np.eye(2), radius=0.2)[0].to_pylist() == [[0], [0, 1], [1], [1]]
+
+
+def test_separate_clusters_need_no_visits():
+    chance = np.random.default_rng(17)
+    vectors = chance.normal(size=(20, 64)).repeat(50, axis=0) + 0.1 * chance.normal(size=(1000, 64))
+    pivots = vectors[::50] / np.linalg.norm(vectors[::50], axis=1, keepdims=True)
+    (cells,) = locate(pa.array(vectors.tolist()), pivots, radius=math.sqrt(0.2))
+    assert cells.to_pylist() == [[number // 50] for number in range(1000)]
