@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from aerostrata.llm.batches import cut_bytes, flat_bytes, offsets_of
@@ -17,9 +18,8 @@ from aerostrata.llm.batches import cut_bytes, flat_bytes, offsets_of
 FlatIds = tuple[np.ndarray, np.ndarray]
 
 ID_TYPE = np.dtype("<u4")
-# About what a worker spends on remembering words, and what one entry costs besides its content.
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 120
+# What a worker spends on remembering words.
+_CACHE_BYTES = 64 << 20
 # The last but one byte of each white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
@@ -34,28 +34,29 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[str]], FlatIds]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> FlatIds:
         """The ids of texts; null is empty."""
         data, text_offsets = flat_bytes(texts)
         word_offsets = _word_offsets(data, text_offsets)
         words = cut_bytes(data, word_offsets).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        encoded = list(map(self._known.get, words))
-        if missing := [place for place, ids in enumerate(encoded) if ids is None]:
-            ids, offsets = self._encode_words([words[place].decode(errors="replace") for place in missing])
-            for place, word_ids in zip(missing, ids_as_bytes(ids, offsets).to_numpy(zero_copy_only=False)):
-                encoded[place] = self._known[words[place]] = word_ids
-                self._bytes += _ENTRY_BYTES + len(words[place]) + len(word_ids)
-        return encoded
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. A full cache keeps its older half, where the frequent words are."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        wanted = pc.index_in(self._words, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        if len(new := distinct.filter(entries < 0)):
+            entries[entries < 0] = len(self._words) + np.arange(len(new))
+            encoded = self._encode_words([word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)])
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, ids_as_bytes(*encoded).cast(pa.large_binary())])
+        return self._ids.take(entries)
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

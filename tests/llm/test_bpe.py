@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from aerostrata.llm import queries
+from aerostrata.llm import queries, tokenizing
 from aerostrata.llm.bpe import BpeCodec, decode_ids, encode_texts
 from aerostrata.llm.tokenizing import DocumentEncoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, odd_documents, sorted_rows
@@ -49,6 +49,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(byte_vocabulary, byte
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [[*byte_ids(text), 2] for text in some]
 
 
+def test_a_full_word_cache_changes_no_id(byte_vocabulary, byte_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 2000)
+    encoder = DocumentEncoder(byte_vocabulary, end_id=2)
+    for _, text in odd_documents():
+        assert encoder.encode(pa.array([text], pa.string()))[0].tolist() == [*byte_ids(text), 2]
+
+
 def test_other_tokenizers_are_given_whole_texts(word_vocabulary):
     ids, _ = DocumentEncoder(word_vocabulary, end_id=7).encode(pa.array(ODD_TEXTS))
     library = Tokenizer.from_str(word_vocabulary)
