@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerostrata.llm.batches import map_column, offsets_of
 from aerostrata.llm.components import LocalComponents, with_components
 from aerostrata.llm.rows import boxed, unboxed
+from aerostrata.llm.sampling import sample_by_hash
 from aerostrata.sources.scratch import Staged, materialize
 
 # Every task holds all pivots. More vectors make larger cells, which are cut into tiles.
@@ -51,7 +52,7 @@ def link_embeddings(
         .withColumn("node", F.monotonically_increasing_id())
     )
     vectors = Staged(distinct)
-    pivots = _choose_pivots(vectors.rows, min(MAX_PIVOTS, math.ceil(vectors.row_count / cell_rows)))
+    pivots = _choose_pivots(vectors, min(MAX_PIVOTS, math.ceil(vectors.row_count / cell_rows)))
     radius = math.sqrt(2 - 2 * min_cosine) + _SLACK
     located = map_column(
         vectors.rows.drop("first_id"), "vector", lambda some: locate(some, pivots, radius), "cells array<int>"
@@ -82,9 +83,9 @@ def _usable(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
+def _choose_pivots(vectors: Staged, count: int) -> np.ndarray:
     """A sample by hash, so that dense regions get more pivots."""
-    chosen = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(count).collect()
+    chosen = sample_by_hash(vectors.rows.select("vector"), "vector", count, vectors.row_count).collect()
     return _unit(_matrix(pa.array([row.vector for row in chosen], pa.list_(pa.float64()))))
 
 

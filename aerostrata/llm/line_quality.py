@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerostrata.llm.batches import map_column, offsets_of
 from aerostrata.llm.crf import ChainModel, fit_chain
 from aerostrata.llm.rows import boxed_without_text, unboxed
+from aerostrata.llm.sampling import sample_by_hash
 from aerostrata.llm.text_measures import Lines, measure_lines
 
 MIN_WORDS = 20
@@ -57,13 +58,9 @@ def fit_line_model(
     since they may be bad for their length alone, and so are null ids and labels. Of conflicting labels the
     lowest counts. Without both good and bad examples, the model calls every line content.
     """
-    chosen = (
-        labels.dropna(subset=["doc_id", "quality"])
-        .groupBy("doc_id")
-        .agg(F.when(F.min("quality") == 0, BOILERPLATE).otherwise(CONTENT).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_documents)
-    )
+    label = F.when(F.min("quality") == 0, BOILERPLATE).otherwise(CONTENT).alias("label")
+    known = labels.dropna(subset=["doc_id", "quality"])
+    chosen = sample_by_hash(known.groupBy("doc_id").agg(label), "doc_id", max_documents, known.count())
 
     def sample_runs(texts: pa.Array) -> list[list]:
         lines = measure_lines(texts)

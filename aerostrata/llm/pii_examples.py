@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.llm.pii_spans import PUBLIC_CUES, TRIGGER, UNITS, Span, iban_remainder, passes_luhn
+from aerostrata.llm.sampling import sample_by_hash
 
 Example = tuple[str, Sequence[Span]]
 
@@ -51,7 +52,7 @@ def sample_passages(documents: DataFrame, count: int) -> list[str]:
     """At most ``count`` short passages, from the middle of texts chosen by hash, that hold nothing suspect."""
     start = F.greatest(F.lit(1), ((F.length("text") - _PASSAGE_CHARS) / 2).cast("int"))
     passage = F.substring("text", start, _PASSAGE_CHARS)
-    chosen = documents.select(passage.alias("passage")).dropna().orderBy(F.xxhash64("passage")).limit(count)
+    chosen = sample_by_hash(documents.select(passage.alias("passage")), "passage", count, documents.count())
     return sorted(row.passage for row in chosen.where(~F.col("passage").rlike(TRIGGER)).collect())
 
 
