@@ -73,10 +73,12 @@ def simhash_groups(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``simhash_groups``: one of the smallest id."""
     _, groups = _find_groups(documents, shingle_words, radius, POOL_ROWS, TILE_ROWS)
+    firsts = _first_documents(groups)
+    # With keys of the very same type, the join reuses the partitioning of the window.
+    keyed = documents.select(document_key().cast(firsts.schema["document"].dataType).alias("document"), boxed())
     # Spark applies this limit before the shuffle too, so a row that is repeated endlessly costs one per task.
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    distinct = documents.select(document_key(), boxed()).withColumn("copy", copy).where("copy = 1")
-    return unboxed(distinct.join(_first_documents(groups), "document", "left_semi"))
+    return unboxed(keyed.withColumn("copy", copy).where("copy = 1").join(firsts, "document"))
 
 
 def _find_groups(

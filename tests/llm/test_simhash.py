@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import pytest
 from hypothesis import given
@@ -64,16 +65,17 @@ def test_groups_of_odd_documents_and_near_copies(spark, clashing):
     assert sorted_rows(found) == sorted_rows(grouped_pair_by_pair(rows))
 
 
-def test_exactly_one_row_of_each_group_stays(spark, clashing, untouched):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, clashing, untouched, many_tasks):
     rows = with_near_copies()
     documents = clashing(spark.createDataFrame(rows, DOCUMENTS), "copy")
     kept = drop_near_duplicates(documents)
+    steps_with_texts = re.findall(r"\) (WindowGroupLimit|Exchange)\nInput .*\brow#", plan_text(kept))
+    assert steps_with_texts == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
     expected = grouped_pair_by_pair(rows)
     groups = brute_force.smallest_reachable(range(len(rows)), pairs_within([value for _, value, _ in expected], 3))
     kept_rows = kept.collect()
     assert sorted_rows((row.doc_id,) for row in kept_rows) == sorted_rows(expected[row][2:] for row in set(groups))
     assert kept.dtypes == documents.dtypes and untouched(kept_rows)
-    assert "row_number(), 1, Partial" in plan_text(kept)
 
 
 def test_no_documents_give_no_groups(no_documents):
