@@ -5,7 +5,6 @@ links: pointing at a bad host costs standing, while being pointed at by one does
 operations, and links are reduced to one weighted edge per pair of hosts before they are shuffled.
 """
 
-import functools
 import re
 import string
 from collections.abc import Sequence
@@ -19,10 +18,15 @@ from aerostrata.sources.scratch import Staged, materialize
 
 # Words that, as a whole part of a host name, mark advertising, gambling, adult, pill and spam sites.
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
+TOLERANCE = 1e-3
 
 _URL = r"://([^/?#]*)([^?#]*)"
 # The host of an anchor's absolute or scheme-relative target.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+# Every end of a host name that has three parts or more. A numeric address has none.
+_SUBDOMAINS = r"(?<![^.])(?=((?:[^.]+\.){2,}[^.0-9][^.]*\z))"
+# A longer host is no domain name (RFC 1035), and so has no domain above it.
+_LONGEST_DOMAIN_NAME = 253
 _STEPS_PER_WRITE = 5
 
 
@@ -49,14 +53,15 @@ def judge_urls(
     seeds: DataFrame | None = None,
     threshold: float = 0.75,
     damping: float = 0.85,
-    steps: int = 20,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` to rows of ``url`` and ``html``.
 
     The longest fitting rule decides, and of equally long ones that which blocks. Without one, a page is blocked if
     its host's distrust exceeds its trust by more than ``threshold``, where a seed's own score counts 1. ``seeds``
-    has a ``host`` and whether it is ``trusted``, by default from ``seeds_from_rules``. No score overturns a seed,
-    and a host that is listed both ways is blocked.
+    has a ``host`` and whether it is ``trusted``, by default from ``seeds_from_rules``; a host that is linked to
+    but has no page here is then judged by its front page. No score overturns a seed, and a host that is listed both
+    ways is blocked. ``damping`` and ``tolerance`` are those of ``propagate``.
 
     A url that is null or has no '://' has an empty host and path, and is allowed. Null or empty html has no links,
     and long html is read whole. Repeated rows are each judged. Other columns pass through, unless named like the
@@ -64,10 +69,13 @@ def judge_urls(
     """
     url = F.coalesce("url", F.lit(""))
     host, path = _lower(F.regexp_extract(url, _URL, 1)).alias("host"), F.regexp_extract(url, _URL, 2).alias("path")
-    ruled = pages.select(boxed(), host, path).withColumn("ruling", _ruling(rules)).select("*", "ruling.*")
-    seeds = seeds_from_rules(ruled) if seeds is None else seeds
+    ruled = _with_ruling(pages.select(boxed(), host, path), rules)
+    links = materialize(host_links(pages.select(host, "html")))
+    if seeds is None:
+        unseen = _with_ruling(_unseen_front_pages(links, ruled), rules)
+        seeds = seeds_from_rules(ruled.select("host", "verdict").union(unseen.select("host", "verdict")))
     seeds = materialize(seeds.where("host <> ''").groupBy("host").agg(F.bool_and("trusted").alias("trusted")))
-    scores = propagate(host_edges(pages.select(host, "html")), seeds, damping, steps)
+    scores = propagate(with_owner_ties(links, ruled), seeds, damping, tolerance)
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     in_good_standing = F.coalesce("trusted", distrust - trust <= threshold)
     verdict = F.coalesce("verdict", F.when(in_good_standing, "allow").otherwise("block"))
@@ -79,7 +87,8 @@ def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _ruling(rules: Sequence[Rule]) -> Column:
+def _with_ruling(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the longest ``rule`` that fits each ``host`` and ``path``, and its ``verdict``, or nulls."""
     dotted, path = F.concat(F.lit("."), "host"), F.col("path")
     fitting = [
         F.when(
@@ -88,11 +97,12 @@ def _ruling(rules: Sequence[Rule]) -> Column:
         )
         for rule in sorted(rules, key=lambda rule: (len(rule.name), rule.verdict, rule.name), reverse=True)
     ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    ruling = F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return pages.withColumn("ruling", ruling).select(*pages.columns, "ruling.*")
 
 
 def seeds_from_rules(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """Seeds from pages with a ``host`` and a rule's ``verdict`` or null.
+    """Seeds from rows with a ``host`` and a rule's ``verdict`` or null, one for each page.
 
     A host is blocked if its name holds a spam word or rules block most of its pages. Otherwise it is trusted if
     rules allow more of its pages than they block.
@@ -104,45 +114,69 @@ def seeds_from_rules(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -
     return ruled.groupBy("host").agg(F.when(blocked, False).when(allowed, True).alias("trusted")).dropna()
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """Edges (source, target, weight) between different hosts, from rows of ``host`` and ``html``.
+def _unseen_front_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``host`` and ``path`` of the front page of each host that is linked to, but has none of the pages."""
+    linked = links.select(F.col("target").alias("host")).distinct()
+    return linked.join(pages.select("host").distinct(), "host", "anti").withColumn("path", F.lit("/"))
 
-    The weight counts the linking pages. A subdomain and the domain above it also count as linking each other
-    once, since they have one owner.
-    """
+
+def host_links(pages: DataFrame) -> DataFrame:
+    """Edges (source, target) between different hosts, from rows of ``host`` and ``html``. ``weight`` counts pages."""
     linked = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST)), _lower))
     links = pages.where("host <> ''").select(F.col("host").alias("source"), F.explode(linked).alias("target"))
-    above = F.regexp_extract("host", r"^[^.]+\.([^.].*\.[^.0-9][^.]*)$", 1).alias("above")
-    ties = pages.select("host").distinct().select("host", above).where("above <> ''")
-    edges = functools.reduce(DataFrame.union, [links, ties, ties.select("above", "host")])
-    return edges.where("source <> target").groupBy("source", "target").agg(F.count("*").alias("weight"))
+    return links.where("source <> target").groupBy("source", "target").agg(F.count("*").alias("weight"))
+
+
+def with_owner_ties(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add one link each way for every step up from a page's ``host`` to its domain, since they have one owner."""
+    names = pages.select("host").distinct().where(F.length("host") <= _LONGEST_DOMAIN_NAME)
+    subdomains = names.select(F.explode(F.regexp_extract_all("host", F.lit(_SUBDOMAINS))).alias("below")).distinct()
+    ties = subdomains.select("below", F.regexp_replace("below", r"^[^.]+\.", "").alias("above"), F.lit(1).alias("once"))
+    edges = links.union(ties).union(ties.select("above", "below", "once"))
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` within ``steps`` edges of a seed.
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
+    """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches: personalised PageRank, up to a factor.
 
-    In every step a host passes ``damping`` of its score on, split by the weights of its edges, and a seed gains 1.
-    That is personalised PageRank up to a constant factor. Both scores advance in the same joins.
+    Each seed receives 1. In every step a host adds what it has just received to its score, and passes ``damping`` of
+    that on, split by the weights of its edges. Both scores advance in the same joins, until all that could still
+    arrive is at most ``tolerance`` of what has, for each of the two.
     """
-    edges = materialize(edges)
-    directed = edges.select(F.lit(True).alias("trusted"), F.col("source").alias("host"), "target", "weight").union(
-        edges.select(F.lit(False), "target", "source", "weight")
-    )
-    totals = directed.groupBy("trusted", "host").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(directed.join(totals, ["trusted", "host"]).select("trusted", "host", "target", share))
-    start = materialize(seeds.select("trusted", "host").dropna().distinct().withColumn("score", F.lit(1.0)))
-
-    stored = Staged(start)
-    for done in range(0, steps, _STEPS_PER_WRITE):
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the damping must lie from 0 up to 1, and the tolerance must be positive")
+    trusted, score, fresh = F.col("trusted"), F.col("score"), F.col("fresh")
+    sides = {"trust": trusted, "distrust": ~trusted}
+    excess = fresh * damping / (1 - damping) - tolerance * score
+    unsettled = {name: F.sum(F.when(side, excess)) > 0 for name, side in sides.items()}
+
+    shares = _shares(edges, damping)
+    start = seeds.select("trusted", "host").dropna().distinct()
+    stored = Staged(start.withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)}), unsettled)
+    while any(stored.metrics.values()):
         with stored as previous:
-            scores = previous.rows
-            for _ in range(min(_STEPS_PER_WRITE, steps - done)):
-                passed = shares.join(scores, ["trusted", "host"]).selectExpr("trusted", "target", "score * share")
-                scores = start.union(passed).groupBy("trusted", "host").agg(F.sum("score").alias("score"))
-            stored = Staged(scores)
-    trusted, score = F.col("trusted"), F.col("score")
-    return stored.rows.groupBy("host").agg(
-        F.sum(F.when(trusted, score).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(~trusted, score).otherwise(0.0)).alias("distrust"),
-    )
+            stored = Staged(_advance(previous.rows, shares), unsettled)
+    totals = (F.sum(F.when(side, score).otherwise(0.0)).alias(name) for name, side in sides.items())
+    return stored.rows.groupBy("host").agg(*totals)
+
+
+def _shares(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` that each ``host`` passes to each ``target``: along the edges if ``trusted``, else against them."""
+    with Staged(edges) as stored:
+        along = stored.rows.select(F.lit(True).alias("trusted"), F.col("source").alias("host"), "target", "weight")
+        directed = along.union(stored.rows.select(F.lit(False), "target", "source", "weight"))
+        totals = directed.groupBy("trusted", "host").agg(F.sum("weight").alias("total"))
+        share = (damping * F.col("weight") / F.col("total")).alias("share")
+        return materialize(directed.join(totals, ["trusted", "host"]).select("trusted", "host", "target", share))
+
+
+def _advance(state: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each host's ``score`` after ``_STEPS_PER_WRITE`` more steps, and the ``fresh`` part that the last one brought."""
+    keys, sums = ["trusted", "host"], [F.sum(name).alias(name) for name in ("score", "fresh")]
+    moving = state.where("fresh > 0").select(*keys, F.col("fresh").alias("score"), "fresh")
+    # Horner's scheme: passing on the running sum gives the total of all steps, with each step in the plan only once.
+    series = moving
+    for base in [moving] * (_STEPS_PER_WRITE - 1) + [state]:
+        passed = shares.join(series, keys).selectExpr("trusted", "target", "score * share", "fresh * share")
+        series = base.select(*keys, "score", F.lit(0.0).alias("fresh")).union(passed).groupBy(*keys).agg(*sums)
+    return series

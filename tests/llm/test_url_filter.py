@@ -1,45 +1,58 @@
 """All hosts and pages in these tests are made up."""
 
 import numpy as np
+import pytest
 
 from aerostrata.llm.queries import URL_RULES
-from aerostrata.llm.url_filter import host_edges, judge_urls, propagate
+from aerostrata.llm.url_filter import host_links, judge_urls, propagate, with_owner_ties
 from tests.llm.corpus import sorted_rows
 
 PAGES = "url string, html string"
 SEEDS = "host string, trusted boolean"
+EDGES = "source string, target string, weight long"
 
 
 def links_to(*hosts):
     return "".join(f'<a href="https://{host}/x">x</a>' for host in hosts)
 
 
-def test_scores_equal_the_matrix_iteration(spark):
+def test_scores_are_within_the_tolerance_of_the_exact_solution(spark):
     chance = np.random.default_rng(15)
     weights = chance.integers(1, 5, (30, 30)) * (chance.uniform(size=(30, 30)) < 0.08)
     edges = [(str(a), str(b), int(weights[a, b])) for a, b in zip(*np.nonzero(weights))]
     listed = [("0", True), ("0", True), ("1", True), ("2", False), (None, True), ("3", None)]
     seeds = spark.createDataFrame(listed, SEEDS)
-    scores = propagate(spark.createDataFrame(edges, "source string, target string, weight long"), seeds, steps=7)
+    scores = propagate(spark.createDataFrame(edges, EDGES), seeds, tolerance=1e-7)
     found = np.zeros((2, 30))
     for host, *both in scores.collect():
         found[:, int(host)] = both
     for scored, matrix, seeded in zip(found, (weights, weights.T), ([0, 1], [2])):
-        expected = start = np.isin(np.arange(30), seeded)
-        for _ in range(7):
-            expected = start + 0.85 * expected @ (matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1))
-        np.testing.assert_allclose(scored, expected)
+        moves = 0.85 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        exact = np.linalg.solve(np.eye(30) - moves.T, np.isin(np.arange(30), seeded))
+        assert np.abs(scored - exact).sum() <= 1e-7 * exact.sum()
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    chain = spark.createDataFrame([(str(host), str(host + 1), 1) for host in range(22)], EDGES)
+    scores = propagate(chain, spark.createDataFrame([("0", True)], SEEDS)).collect()
+    assert {int(row.host): row.trust for row in scores} == pytest.approx({host: 0.85**host for host in range(23)})
 
 
 def test_edges_count_linking_pages_and_tie_subdomains_to_their_domain(spark):
     anchors = """<A class=x HREF='//B.test'> <a href=http://c.test?q> <a href="/own"> <img src="http://d.test">"""
     pages = [("a.test", anchors + " " * 100_000 + links_to("b.test", "a.test", "e.test"))]
     pages += [("a.test", links_to("b.test")), ("www.f.test", None), ("10.0.0.1", ""), ("", links_to("b.test"))]
-    assert sorted_rows(host_edges(spark.createDataFrame(pages, "host string, html string")).collect()) == [
+    pages += [("m.shop.g.test", None), ("x." * 50_000 + "test", None)]
+    pages = spark.createDataFrame(pages, "host string, html string")
+    assert sorted_rows(with_owner_ties(host_links(pages), pages).collect()) == [
         ("a.test", "b.test", 2),
         ("a.test", "c.test", 1),
         ("a.test", "e.test", 1),
         ("f.test", "www.f.test", 1),
+        ("g.test", "shop.g.test", 1),
+        ("m.shop.g.test", "shop.g.test", 1),
+        ("shop.g.test", "g.test", 1),
+        ("shop.g.test", "m.shop.g.test", 1),
         ("www.f.test", "f.test", 1),
     ]
 
@@ -55,10 +68,17 @@ def test_linking_to_a_blocked_host_costs_standing_unless_a_trusted_one_vouches(s
         "loner.test": [],
     }
     pages = spark.createDataFrame([(f"http://{host}/fr/", links_to(*links[host])) for host in links], PAGES)
-    judged = judge_urls(pages, URL_RULES, steps=3).collect()
+    judged = judge_urls(pages, URL_RULES).collect()
     assert {row.host for row in judged if row.verdict == "block"} == {"casino.test", "poker.test", "farm.test"}
 
 
+def test_links_to_blocked_hosts_count_even_if_those_were_not_crawled(spark):
+    links = {"by-name.test": "casino.test", "by-rule.test": "some.net", "harmless.test": "other.test"}
+    pages = spark.createDataFrame([(f"http://{host}/", links_to(links[host])) for host in links], PAGES)
+    verdicts = {row.host: row.verdict for row in judge_urls(pages, URL_RULES).collect()}
+    assert verdicts == {"by-name.test": "block", "by-rule.test": "block", "harmless.test": "allow"}
+
+
 def test_the_longest_rule_decides_for_odd_urls_and_columns(spark, clashing, untouched):
     expected = [
         ("https://A.Example.NET/en/X?q=/de/", "a.example.net", "/en/X", "example.net/en/", "allow"),
@@ -75,7 +95,7 @@ def test_the_longest_rule_decides_for_odd_urls_and_columns(spark, clashing, unto
         (None, "", "", None, "allow"),
     ]
     pages = clashing(spark.createDataFrame([(url, None) for url, *_ in expected], PAGES), "host", "verdict", "score")
-    judged = judge_urls(pages, URL_RULES, spark.createDataFrame([], SEEDS), steps=1).collect()
+    judged = judge_urls(pages, URL_RULES, spark.createDataFrame([], SEEDS)).collect()
     assert sorted_rows((row.url, row.host, row.path, row.rule, row.verdict) for row in judged) == sorted_rows(expected)
     assert untouched(judged)
 
