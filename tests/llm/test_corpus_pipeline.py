@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from aerostrata.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, odd_documents, prose
+from tests.llm.corpus import DOCUMENTS, odd_documents, prose, sorted_rows
 
 
 def through_the_stages(spark, docs, data_dir):
@@ -47,6 +47,38 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, byte_vocab
     assert {doc_id: tokenizer.decode(some[:-1]) for doc_id, some in ids.items()} == expected
 
 
+@pytest.fixture
+def odd_with_extras(odd, clashing):
+    """The odd documents with clashing names, and with columns of many types that are null in every other row."""
+    extras = {
+        "lang": F.lit("en"),
+        "tags": F.create_map(F.lit("topic"), F.array(F.struct(F.lit(1.5).cast("decimal(3, 1)").alias("text")))),
+        "fetched_at": F.timestamp_micros(F.col("doc_id")),
+        "raw": F.lit(b"\xff\x00"),
+    }
+    return clashing(odd.withColumns({name: F.when(F.col("doc_id") % 2 == 0, some) for name, some in extras.items()}))
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_documents, corpus_pipeline.keep_one_of_each_group])
+def test_a_dropping_stage_alone_returns_odd_rows_unchanged(spark, sample_dir, odd_with_extras, stage):
+    given, kept = odd_with_extras.collect(), materialize(stage(spark, odd_with_extras, sample_dir)).collect()
+    assert len(kept) < len(given) and all(row in given for row in kept)
+    assert max(given, key=lambda row: len(row.text or "")) in kept
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.cut_repeated_passages, corpus_pipeline.redact_personal_data])
+def test_an_editing_stage_alone_changes_only_texts_and_keeps_null_ones(spark, sample_dir, odd_with_extras, stage):
+    edited = materialize(stage(spark, odd_with_extras, sample_dir))
+    before, after = (sorted_rows(d.withColumn("text", F.isnull("text")).collect()) for d in (odd_with_extras, edited))
+    assert after == before
+
+
+def test_the_packing_stage_alone_places_every_token_of_odd_rows(spark, sample_dir, odd_with_extras, byte_ids):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_with_extras, sample_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(len(byte_ids(text)) + 1 for _, text in odd_documents())
+    assert all(piece.offset + piece.length <= 2048 for piece in pieces)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]])
 def test_a_corpus_with_nothing_to_keep_gives_no_pieces(spark, tmp_path, rows):
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
