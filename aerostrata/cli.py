@@ -27,7 +27,7 @@ from aerostrata.sources.bronze import CsvLayout, read_bronze
 from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
 from aerostrata.sources.lake import Lake
-from aerostrata.sources.scratch import materialize
+from aerostrata.sources.publishing import publish
 from aerostrata.sources.tables import stream_table, table_path
 from aerostrata.streaming.airline_gold import start_airline_gold
 from aerostrata.streaming.alarms import start_failure_alarms, start_overdue_runs
@@ -156,7 +156,7 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a lake's new raw lines and its list of files as tables, for the quality and storage queries."""
     lake = Lake.under(args.lake)
     index_bronze(spark, lake.bronze, table_path(args.lake, "bronze_flights"), _layout(args))
-    materialize(list_objects(spark, lake, args.workflow), table_path(args.lake, "lake_objects"))
+    publish(list_objects(spark, lake, args.workflow), table_path(args.lake, "lake_objects"))
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:

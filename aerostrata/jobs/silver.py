@@ -25,8 +25,8 @@ from aerostrata.sources import files
 from aerostrata.sources.audit_log import now
 from aerostrata.sources.bronze import CsvLayout, count_excluded, list_bronze, read_bronze, read_drops
 from aerostrata.sources.parquet_table import Partition
-from aerostrata.sources.publishing import new_version
-from aerostrata.sources.scratch import Staged, materialize
+from aerostrata.sources.publishing import new_version, publish
+from aerostrata.sources.scratch import Staged
 from aerostrata.sources.silver import read_silver, silver_for_merging, silver_table
 
 logger = logging.getLogger(__name__)
@@ -147,7 +147,7 @@ def load_drops(
     """Replace silver by the flights of the acceptable files, and list the others with their verdicts."""
     verdicts = validate_drops(drops).where(~F.col("verdict").isin(*ACCEPTED_VERDICTS))
     rejected = drops.select("upload_id", "object_key", "uploaded_at").join(verdicts, "upload_id")
-    accepted = drops.join(materialize(rejected, quarantine_path), "upload_id", "left_anti")
+    accepted = drops.join(publish(rejected, quarantine_path), "upload_id", "left_anti")
     return publish_silver(drop_flights(accepted), silver_path, options)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import known, weighted_mean
-from aerostrata.sources.scratch import Staged, materialize
+from aerostrata.sources.publishing import publish
+from aerostrata.sources.scratch import Staged
 
 logger = logging.getLogger(__name__)
 
@@ -64,8 +65,8 @@ def backtest(silver: DataFrame, cutoff: date, path: str) -> DataFrame:
         else:
             predicted = vectors.withColumn("forecast_delay", F.col("baseline_delay"))
         columns = ["origin", "fl_date", "flights", "actual_delay", "baseline_delay", "forecast_delay"]
-        forecasts = materialize(predicted.select(*columns), f"{path}/forecasts")
-    measured = materialize(forecast_errors(forecasts), f"{path}/errors").first()
+        forecasts = publish(predicted.select(*columns), f"{path}/forecasts")
+    measured = publish(forecast_errors(forecasts), f"{path}/errors").first()
     logger.info("daily delay forecasts from %s: %s", cutoff, measured.asDict())
     return forecasts
 

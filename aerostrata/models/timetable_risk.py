@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from aerostrata.functions.measures import LATE_MINUTES, is_cancelled, known
 from aerostrata.functions.times import hour_of_day
 from aerostrata.schema import FLIGHT_KEY
-from aerostrata.sources.scratch import Staged, materialize
+from aerostrata.sources.publishing import new_version, publish
+from aerostrata.sources.scratch import Staged
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +79,8 @@ def train(flights: DataFrame, outcome: Outcome, path: str, tolerance: float = 1e
             family="binomial", weightCol="weight", regParam=_PRIOR_PRECISION / variance, tol=tolerance
         )
         model = Pipeline(stages=[encoder, regression.setMaxIter(max_passes)]).fit(training.rows)
-    model.write().overwrite().save(f"{path}/model")
+    with new_version(flights.sparkSession, f"{path}/model") as draft:
+        model.save(draft)
     passes = model.stages[-1].summary.numIterations
     if passes >= max_passes:
         logger.warning("the fit of %s stopped after %d passes without converging", outcome.probability, passes)
@@ -124,9 +126,9 @@ def train_and_test(silver: DataFrame, outcome: Outcome, cutoff: date, path: str)
     fit = train(silver.where(F.col("fl_date") < cutoff), outcome, path)
     later = silver.where(F.col("fl_date") >= cutoff).withColumn(outcome.label, outcome.happened())
     scores = score(load_model(path), later.dropna(subset=outcome.label), outcome)
-    scores = materialize(scores.select(*FLIGHT_KEY, outcome.label, outcome.probability), f"{path}/scores")
+    scores = publish(scores.select(*FLIGHT_KEY, outcome.label, outcome.probability), f"{path}/scores")
     report = quality(scores, outcome).withColumns({"passes": F.lit(fit.passes), "converged": F.lit(fit.converged)})
-    measured = materialize(report, f"{path}/quality").first()
+    measured = publish(report, f"{path}/quality").first()
     logger.info("%s on flights from %s: %s", outcome.probability, cutoff, measured.asDict())
     return scores
 

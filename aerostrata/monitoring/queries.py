@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.monitoring import attempts, runs, storage, timeline
-from aerostrata.sources.scratch import materialize
+from aerostrata.sources.publishing import publish
 from aerostrata.sources.tables import read_table
 
 
@@ -13,7 +13,7 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_audit_latest(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store and return the current record of every run."""
-    return materialize(runs.run_status(read_table(spark, data_dir, "run_audit")), output_path)
+    return publish(runs.run_status(read_table(spark, data_dir, "run_audit")), output_path)
 
 
 def run_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:

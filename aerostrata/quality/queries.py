@@ -9,7 +9,7 @@ from aerostrata.operators.dedup import latest_reports
 from aerostrata.operators.expectations import LOAD_RULE_FIELDS, LOAD_RULES
 from aerostrata.quality import drift, impact, intake, revisions, sketches, stored
 from aerostrata.schema import FLIGHT_KEY_BY_CODE
-from aerostrata.sources.scratch import materialize
+from aerostrata.sources.publishing import publish
 from aerostrata.sources.tables import read_table
 
 
@@ -26,7 +26,7 @@ def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_reject_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the discarded raw rows whole in a quarantine table, and list them with their reasons."""
-    quarantine = materialize(intake.rejected_rows(read_table(spark, data_dir, "bronze_flights")), output_path)
+    quarantine = publish(intake.rejected_rows(read_table(spark, data_dir, "bronze_flights")), output_path)
     return quarantine.select("row_id", "upload_id", "ingest_date", "reason", "kept_row_id")
 
 
@@ -108,7 +108,7 @@ def airline_thin_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_flights(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store a sketch per ingestion date, and estimate from them how large silver will be."""
     daily = sketches.daily_flight_sketches(read_table(spark, data_dir, "bronze_flights"))
-    return sketches.distinct_flights_by_day(materialize(daily, output_path))
+    return sketches.distinct_flights_by_day(publish(daily, output_path))
 
 
 def approx_resent_flights(spark: SparkSession, data_dir: str) -> DataFrame:

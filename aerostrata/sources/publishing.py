@@ -10,9 +10,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.sources import files
+from aerostrata.sources.scratch import materialize
 
 
 @contextmanager
@@ -31,6 +32,15 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     finish_interrupted_swap(spark, path)
 
 
+def publish(rows: DataFrame, path: str | None) -> DataFrame:
+    """Make the rows the new version of the Parquet table at ``path``, or else a scratch table, and read them back."""
+    if path is None:
+        return materialize(rows)
+    with new_version(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def pending_version(spark: SparkSession, path: str) -> str:
     """The version that was about to become the table when its job stopped, or ''."""
     return files.read_note(spark, _beside(spark, path, "pending"))

@@ -69,12 +69,12 @@ class Staged:
         self.discard()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute rows once, store them as the table at ``path`` or in a scratch table, and read them back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, store them in a new scratch table, and read them back.
 
     Each reader of the result scans only its columns, and Spark decides from the real size in bytes whether a
     join may broadcast it.
     """
-    path = path or scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path, mode="overwrite")
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
