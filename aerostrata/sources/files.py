@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work on every store that Spark can read."""
 
 import itertools
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 
@@ -91,10 +92,15 @@ def require_apart(spark: SparkSession, source_path: str, target_path: str) -> No
         raise LakeError(f"the source {source_path} and the target {target_path} must not contain each other")
 
 
-def filled_folders(spark: SparkSession, parent: str, folders: Sequence[str]) -> list[str]:
-    """Those ``folders`` under ``parent`` that hold more than hidden files."""
-    system, location = resolve(spark, parent)
-    return [folder for folder in folders if system.globStatus(location.suffix(f"/{folder}/[^_.]*"))]
+def existing_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> list[str]:
+    """Those ``folders`` under ``root`` that exist. All that lie side by side are looked up in one listing."""
+    system, location = resolve(spark, root)
+    found = []
+    for parent, siblings in itertools.groupby(sorted(folders), posixpath.dirname):
+        pattern = posixpath.join("/", parent, "{" + ",".join(map(posixpath.basename, siblings)) + "}")
+        entries = system.globStatus(location.suffix(pattern)) or ()
+        found += [posixpath.join(parent, entry.getPath().getName()) for entry in entries]
+    return found
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -59,11 +59,11 @@ class ParquetTable:
         With ``undeclared_too`` the result also has the columns that the files hold beyond ``schema``, so
         that a rewrite loses nothing that another writer stored.
         """
-        filled = files.filled_folders(self.spark, self.path, [self._folder(values) for values in partitions])
-        if not filled:
+        folders = self._existing_folders(partitions)
+        # One data file is enough to know. Spark lists the other folders itself, in parallel if they are many.
+        if not any(map(self._holds_data, folders)):
             return no_rows(self.spark, schema)
         reader = self.spark.read.option("basePath", self.path)
-        folders = [f"{self.path}/{folder}" for folder in filled]
         if not undeclared_too:
             return reader.schema(schema).parquet(*folders)
         stored = reader.parquet(*folders, mergeSchema=True)
@@ -89,8 +89,8 @@ class ParquetTable:
 
     def empty_partitions(self, partitions: Sequence[Partition]) -> None:
         """Overwrite partitions with no rows. The write is partitioned so that it leaves no data file."""
-        for folder in files.filled_folders(self.spark, self.path, [self._folder(values) for values in partitions]):
-            ParquetTable(self.spark, f"{self.path}/{folder}", ("folder",)).overwrite(no_rows(self.spark, _NO_DATA))
+        for folder in filter(self._holds_data, self._existing_folders(partitions)):
+            ParquetTable(self.spark, folder, ("folder",)).overwrite(no_rows(self.spark, _NO_DATA))
 
     def note(self, name: str) -> str:
         """A line of text that a job left in the table's folder, or ''."""
@@ -100,6 +100,13 @@ class ParquetTable:
         """Leave a line of text in a file that readers skip. ``overwrite`` clears all notes."""
         files.write_note(self.spark, f"{self.path}/_{name}", text)
 
+    def _existing_folders(self, partitions: Sequence[Partition]) -> list[str]:
+        wanted = [self._folder(values) for values in partitions]
+        return [f"{self.path}/{folder}" for folder in files.existing_folders(self.spark, self.path, wanted)]
+
+    def _holds_data(self, folder: str) -> bool:
+        return files.matches_any(self.spark, f"{folder}/[^_.]*")
+
     def _folder(self, partition: Partition) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
 
