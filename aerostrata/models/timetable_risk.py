@@ -81,6 +81,8 @@ def train(flights: DataFrame, outcome: Outcome, path: str, tolerance: float = 1e
         model = Pipeline(stages=[encoder, regression.setMaxIter(max_passes)]).fit(training.rows)
     with new_version(flights.sparkSession, f"{path}/model") as draft:
         model.save(draft)
+    if len(model.stages[0].vocabulary) == _MAX_EFFECTS:
+        logger.warning("the fit of %s is full at %d effects; rarer ones count as average", outcome.label, _MAX_EFFECTS)
     passes = model.stages[-1].summary.numIterations
     if passes >= max_passes:
         logger.warning("the fit of %s stopped after %d passes without converging", outcome.probability, passes)
