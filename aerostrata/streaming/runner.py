@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.jobs.merge import merge_into
@@ -50,10 +50,9 @@ def start_batches(
 
 def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
     """The stream in a copy of its session, so that the setting reaches no other query."""
-    shared, own = stream.sparkSession, stream.sparkSession.newSession()
-    for name, value in shared.conf.getAll.items():
-        if own.conf.get(name, None) != value:
-            own.conf.set(name, value)
+    shared = stream.sparkSession
+    # A new session would refuse some settings that the builder accepts, such as the shared folder. A clone has them.
+    own = SparkSession(shared.sparkContext, shared._jsparkSession.cloneSession())
     own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
     view = f"stream_{uuid.uuid4().hex}"
     stream.createGlobalTempView(view)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from aerostrata.jobs.refresh import RunOptions
 from aerostrata.monitoring.lake_status import lake_status, load_counts
@@ -228,3 +229,13 @@ def test_a_stream_has_its_own_number_of_state_partitions(spark, feed, progress):
     feed("run_audit", start_failure_alarms, FAILURE_ALARMS)([entry(1, 0, "a", "FAILED")])
     assert len(list(Path(progress.checkpoint_path, "state", "0").glob("[0-9]*"))) == progress.state_partitions
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_stream_uses_a_shared_folder_that_was_named_after_the_session_began(spark, feed, tmp_path):
+    before = spark.conf.get("spark.checkpoint.dir")
+    SparkSession.builder.config("spark.checkpoint.dir", str(tmp_path / "named-later")).getOrCreate()
+    try:
+        feed("run_audit", start_failure_alarms, FAILURE_ALARMS)([entry(1, 0, "a", "FAILED")])
+    finally:
+        SparkSession.builder.config("spark.checkpoint.dir", before).getOrCreate()
+    assert (tmp_path / "named-later").exists()
