@@ -1,20 +1,20 @@
 """Rewrite some partitions of a table from their present content, safely against a stop at any point.
 
 Spark drops a partition's old files before it moves the new ones in, so a crash in between would lose rows.
-The new content is therefore staged in the shared scratch folder, and its path stays noted in the table until
-it is in place. A merge that finds such a note first finishes the interrupted one.
+The new content is therefore staged in the shared scratch folder or drafted beside the table, and stays noted in
+the table until it is in place. A merge that finds such a note first finishes the interrupted one.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from aerostrata.errors import LakeError, ValidationError
 from aerostrata.operators.expectations import enforce
 from aerostrata.sources.parquet_table import ParquetTable, Partition
-from aerostrata.sources.publishing import finish_interrupted_swap, pending_version
+from aerostrata.sources.publishing import Draft, finish_interrupted_swap, new_draft, pending_version
 from aerostrata.sources.scratch import Staged
 
 # Gives the new content of some partitions from their stored rows and the changes.
@@ -69,13 +69,33 @@ def rewrite(
     return staged
 
 
+def swap_in(
+    table: ParquetTable, rows: DataFrame, violations: Mapping[str, Column], metrics: Mapping[str, Column]
+) -> dict[str, int]:
+    """Replace the partitions that ``rows`` fall in by one write and no shuffle, and return the observed ``metrics``.
+
+    ``violations`` are enforced as in ``rewrite``. The replaced folders are kept as any replaced version is.
+    """
+    written = Observation()
+    observed = rows.observe(written, *(count.alias(name) for name, count in {**violations, **metrics}.items()))
+    with new_draft(table.spark, table.path) as draft:
+        observed.write.parquet(draft.path, partitionBy=list(table.partition_by), compression="snappy")
+        enforce(written.get)
+    table.set_note(_PENDING, json.dumps({"draft": draft.version}))
+    _put_in_place(table, draft)
+    return written.get
+
+
 def finish_interrupted_merge(table: ParquetTable) -> None:
     """Put in place what a stopped load or merge had prepared, if there is any such thing."""
     finish_interrupted_swap(table.spark, table.path)
     if note := table.note(_PENDING):
         pending = json.loads(note)
-        rows = table.spark.read.parquet(pending["staged"])
-        _put_in_place(table, rows, rows.count(), pending["emptied"])
+        if "draft" in pending:
+            _put_in_place(table, Draft(table.spark, table.path, pending["draft"]))
+        else:
+            rows = table.spark.read.parquet(pending["staged"])
+            _put_in_place(table, rows, rows.count(), pending["emptied"])
 
 
 def require_no_pending_merge(table: ParquetTable) -> None:
@@ -84,7 +104,9 @@ def require_no_pending_merge(table: ParquetTable) -> None:
         raise LakeError(f"a load or merge into {table.path} has not finished; run it again first")
 
 
-def _put_in_place(table: ParquetTable, rows: DataFrame, row_count: int, emptied: Sequence[Partition]) -> None:
+def _put_in_place(
+    table: ParquetTable, rows: DataFrame | Draft, row_count: int | None = None, emptied: Sequence[Partition] = ()
+) -> None:
     table.overwrite_partitions(rows, row_count)
     table.empty_partitions(emptied)
     table.set_note(_PENDING, "")

@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.operators.cleaning import drop_incomplete
-from aerostrata.schema import FLIGHT_FIELDS, FLIGHT_KEY, LANDING_ORDER
+from aerostrata.schema import FLIGHT_FIELDS, FLIGHT_KEY, FLIGHT_TYPES, LANDING_ORDER
 from aerostrata.sources.scratch import materialize
 
 # The number of parts into which the copies of one key are split for a join.
 _SALTS = 4096
 
 
+def flight_hash() -> Column:
+    """A hash of the typed flight key, the same also where another writer stored it in wider types."""
+    return F.xxhash64(*(F.col(name).try_cast(FLIGHT_TYPES[name]) for name in FLIGHT_KEY))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key in the given order.
 

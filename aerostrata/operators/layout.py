@@ -3,12 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # About 100 MB of compressed flight rows.
 ROWS_PER_FILE = 4_000_000
 
+# About 100 MB of flight rows in memory, where a task sorts them by folder before it writes.
+ROWS_PER_TASK = 250_000
+
+# The rows of a Parquet file are judged in stretches of this length, about a row group.
+_STRETCH_ROWS = 1 << 20
+
 
 def bucket_of(key: Column, buckets: int = 16) -> Column:
     """A partition number for tables that have no date to be partitioned by."""
@@ -36,3 +42,34 @@ def cut_into_files(
     file_counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
     file_number = F.pmod(F.xxhash64(*row_key), F.col("_files"))
     return rows.join(F.broadcast(file_counts), keys).repartition(tasks, *keys, file_number).drop("_files")
+
+
+def with_stretch(scanned: DataFrame) -> DataFrame:
+    """Add ``_stretch`` to the rows of a Parquet scan: a number shared by rows that lie close together in one file."""
+    file = scanned.metadataColumn("_metadata")
+    return scanned.withColumn("_stretch", F.xxhash64(file["file_path"], F.floor(file["row_index"] / _STRETCH_ROWS)))
+
+
+def gathered_stretches(rows: DataFrame, folder_keys: Sequence[str]) -> list[int]:
+    """Where a ``_stretch`` holds most of a folder's rows, or ``ROWS_PER_TASK`` of them, and so deserves a file.
+
+    The list is no longer than the written table has files. It is empty for rows so few that one task could take all.
+    """
+    sizes = rows.groupBy(*folder_keys, "_stretch").count()
+    size, folder_size = F.col("count"), F.sum("count").over(Window.partitionBy(*folder_keys))
+    gathered = F.when((size >= ROWS_PER_TASK) | (2 * size > folder_size), _stretch_in_folder(folder_keys))
+    row_count, stretches = sizes.withColumn("id", gathered).agg(F.zeroifnull(F.sum(size)), F.collect_set("id")).first()
+    return stretches if row_count > ROWS_PER_TASK else []
+
+
+def gather_scattered(
+    rows: DataFrame, folder_keys: Sequence[str], gathered: Sequence[int], more: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle by folder only the rows outside the ``gathered_stretches``, along with ``more`` rows from elsewhere."""
+    stays = _stretch_in_folder(folder_keys).isin(*gathered) if gathered else F.lit(False)
+    scattered = rows.where(~stays) if more is None else rows.where(~stays).unionByName(more)
+    return scattered.drop("_stretch").hint("rebalance", *folder_keys).unionByName(rows.where(stays).drop("_stretch"))
+
+
+def _stretch_in_folder(folder_keys: Sequence[str]) -> Column:
+    return F.xxhash64(*folder_keys, "_stretch")

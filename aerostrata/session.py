@@ -29,3 +29,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session. Leave ``master`` out under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("aerostrata").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, so that the settings reach no other query."""
+    # A new session would refuse some settings that the builder accepts, such as the shared folder. A clone has them.
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    return own

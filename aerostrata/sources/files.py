@@ -51,6 +51,13 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The entries under ``root`` that match a glob pattern, as paths from there."""
+    system, location = resolve(spark, f"{literal_pattern(root)}/{pattern}")
+    paths = (entry.getPath().toString() for entry in system.globStatus(location) or ())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
 def count_named(spark: SparkSession, folder: str, name_pattern: str) -> int:
     """How many entries under a folder, at any depth, have a name that matches a glob pattern."""
     system, _ = resolve(spark, folder)

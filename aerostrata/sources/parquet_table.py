@@ -1,26 +1,40 @@
 """A Parquet folder that jobs replace whole or partition by partition."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.operators.layout import ROWS_PER_FILE, cut_into_files
-from aerostrata.schema import INT, struct
+from aerostrata.operators.layout import ROWS_PER_FILE, cut_into_files, with_stretch
+from aerostrata.schema import INT, LONG, struct
+from aerostrata.session import with_settings
 from aerostrata.sources import files
+from aerostrata.sources.publishing import Draft
 
 Partition = tuple[int, ...]
 
 _NO_DATA = struct(folder=INT, value=INT)
 
+_EVEN_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "16k"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 
 
+def in_even_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The rows that ``scan`` reads, in tasks of at most 16 MB, however small the files are.
+
+    By default a task gets up to 128 MB, whose rows it cannot sort without spilling, but never more than 32 files.
+    """
+    rows = scan(with_settings(spark, _EVEN_SPLITS))
+    # A scan is split as its own session says, while a union belongs to the session of its first part.
+    return no_rows(spark, rows.schema).union(rows)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """Snappy Parquet under ``path``, in one folder level for each integer column of ``partition_by``.
@@ -52,22 +66,21 @@ class ParquetTable:
         return F.collect_set(F.array(*self.partition_by))
 
     def read_partitions(
-        self, partitions: Sequence[Partition], schema: StructType, undeclared_too: bool = False
+        self, partitions: Sequence[Partition], schema: StructType, undeclared_too: bool = False, stretches: bool = False
     ) -> DataFrame:
         """The rows of some partitions, without listing or opening any other.
 
         With ``undeclared_too`` the result also has the columns that the files hold beyond ``schema``, so
-        that a rewrite loses nothing that another writer stored.
+        that a rewrite loses nothing that another writer stored. ``stretches`` adds the column of ``with_stretch``.
         """
         folders = self._existing_folders(partitions)
         # One data file is enough to know. Spark lists the other folders itself, in parallel if they are many.
         if not any(map(self._holds_data, folders)):
-            return no_rows(self.spark, schema)
+            return no_rows(self.spark, StructType([*schema, *struct(_stretch=LONG)]) if stretches else schema)
         reader = self.spark.read.option("basePath", self.path)
-        if not undeclared_too:
-            return reader.schema(schema).parquet(*folders)
-        stored = reader.parquet(*folders, mergeSchema=True)
-        return stored.unionByName(no_rows(self.spark, schema), allowMissingColumns=True)
+        stored = (reader.option("mergeSchema", True) if undeclared_too else reader.schema(schema)).parquet(*folders)
+        stored = with_stretch(stored) if stretches else stored
+        return stored.unionByName(no_rows(self.spark, schema), allowMissingColumns=True) if undeclared_too else stored
 
     def overwrite(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Replace the whole table. ``rows`` must not read from it.
@@ -77,9 +90,15 @@ class ParquetTable:
         """
         self._write(rows, row_count, "static")
 
-    def overwrite_partitions(self, rows: DataFrame, row_count: int | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the files of the others alone."""
-        self._write(rows, row_count, "dynamic")
+    def overwrite_partitions(self, rows: DataFrame | Draft, row_count: int | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the files of the others alone.
+
+        Rows that lie ready in a draft of this table are moved in instead of being written again.
+        """
+        if isinstance(rows, Draft):
+            rows.swap_folders("/".join(f"{name}=*" for name in self.partition_by))
+        else:
+            self._write(rows, row_count, "dynamic")
 
     def replace_partitions(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given partitions, also of those that they leave empty."""

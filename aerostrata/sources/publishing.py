@@ -7,7 +7,9 @@ that it replaces is kept under ``_versions`` for going back; no job removes it.
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +17,58 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostrata.sources import files
 from aerostrata.sources.scratch import materialize
 
+_RENAMES_AT_ONCE = 4
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A ``version`` of all or some folders of the table at ``table_path``, written beside it."""
+
+    spark: SparkSession
+    table_path: str
+    version: str
+
+    @property
+    def path(self) -> str:
+        return _beside(self.spark, self.table_path, f"draft-{self.version}")
+
+    def swap_folders(self, pattern: str) -> None:
+        """Put the folders that match a glob pattern in place of the table's. After a stop, just call it again."""
+        draft, replaced = self.path, _beside(self.spark, self.table_path, f"folders-until-{self.version}")
+        if not files.exists(self.spark, draft):
+            raise LakeError(f"the draft {draft} is gone")
+        folders = files.matching(self.spark, draft, pattern)
+        taken = set(files.existing_folders(self.spark, self.table_path, folders))
+
+        def swap(folder: str) -> None:
+            if folder in taken:
+                files.rename(self.spark, f"{self.table_path}/{folder}", f"{replaced}/{folder}")
+            files.rename(self.spark, f"{draft}/{folder}", f"{self.table_path}/{folder}")
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(swap, folders))
+        self.spark.catalog.refreshByPath(self.table_path)
+
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a new folder to write to, which becomes the table at ``path`` unless the block raises."""
-    finish_interrupted_swap(spark, path)
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    draft = _beside(spark, path, f"draft-{version}")
+def new_draft(spark: SparkSession, path: str) -> Iterator[Draft]:
+    """Give a new draft of the table at ``path`` to write to, which is removed if the block raises."""
+    draft = Draft(spark, path, f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}")
     try:
         yield draft
     except Exception:
-        system, location = files.resolve(spark, draft)
+        system, location = files.resolve(spark, draft.path)
         system.delete(location, True)
         raise
-    files.write_note(spark, _beside(spark, path, "pending"), version)
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder to write to, which becomes the table at ``path`` unless the block raises."""
+    finish_interrupted_swap(spark, path)
+    with new_draft(spark, path) as draft:
+        yield draft.path
+    files.write_note(spark, _beside(spark, path, "pending"), draft.version)
     finish_interrupted_swap(spark, path)
 
 

@@ -39,16 +39,17 @@ class Staged:
     """Rows computed once and written to a new scratch table.
 
     ``rows`` reads them back. ``row_count`` and the aggregates in ``metrics`` are observed during the write,
-    so they cost no pass of their own.
+    so they cost no pass of their own. ``rows_per_file`` keeps the files short enough for readers that sort them.
     """
 
-    def __init__(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None):
+    def __init__(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None, rows_per_file: int | None = None):
         spark = rows.sparkSession
         self._path = scratch_path(spark, "staged")
         observation = Observation()
         aggregates = {"row_count": F.count(F.lit(1)), **(metrics or {})}
         observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-        observed.write.parquet(self._path)
+        writer = observed.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else observed.write
+        writer.parquet(self._path)
         self.metrics: dict[str, Any] = observation.get
         self.row_count: int = self.metrics.pop("row_count")
         self.rows = spark.read.schema(rows.schema).parquet(self._path)

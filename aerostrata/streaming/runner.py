@@ -5,11 +5,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.jobs.merge import merge_into
 from aerostrata.operators.dedup import replace_by_key
+from aerostrata.session import with_settings
 from aerostrata.sources.parquet_table import ParquetTable
 from aerostrata.sources.scratch import Staged
 
@@ -51,9 +52,7 @@ def start_batches(
 def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
     """The stream in a copy of its session, so that the setting reaches no other query."""
     shared = stream.sparkSession
-    # A new session would refuse some settings that the builder accepts, such as the shared folder. A clone has them.
-    own = SparkSession(shared.sparkContext, shared._jsparkSession.cloneSession())
-    own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    own = with_settings(shared, {"spark.sql.shuffle.partitions": str(shuffle_partitions)})
     view = f"stream_{uuid.uuid4().hex}"
     stream.createGlobalTempView(view)
     try:

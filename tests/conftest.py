@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from aerostrata.operators import layout
 from aerostrata.session import build_session
 from aerostrata.sources.lake import Lake
 from tests.awkward_tables import write_awkward_tables
@@ -35,6 +36,12 @@ def many_tasks(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def short_tasks(monkeypatch):
+    """Lay out a few hundred rows as many millions are: as more than one task can take."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 100, raising=False)
+
+
 @pytest.fixture
 def lake(tmp_path):
     """The folders of a lake that does not exist yet."""

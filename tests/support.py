@@ -2,8 +2,11 @@
 
 import csv
 import math
+import uuid
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 from pathlib import Path
+from random import Random
 
 import duckdb
 import numpy as np
@@ -13,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerostrata.schema import FLIGHT_FIELDS, TABLES
 
+BULK = 2000
+
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
@@ -76,6 +81,29 @@ def plan_text(result: DataFrame) -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run a job, and return Spark's record of each stage that it ran, with the rows read, shuffled and written."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    return list(map(scheduler.statusStore().lastStageAttempt, {stage for ran in jobs for stage in ran.stageIds}))
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, job))
+
+
+def bulky_remark(seed: int) -> str:
+    """Text of ``BULK`` bytes that does not compress, made up so that a test can tell which rows were shuffled."""
+    return Random(seed).randbytes(BULK // 2).hex()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which the tables of a data folder are views."""
     connection = duckdb.connect()
