@@ -27,6 +27,7 @@ from aerostrata.sources.bronze import CsvLayout, read_bronze
 from aerostrata.sources.catalog import describe_lake, register_lake
 from aerostrata.sources.gold import read_gold
 from aerostrata.sources.lake import Lake
+from aerostrata.sources.scratch import scratch_path
 from aerostrata.sources.publishing import publish
 from aerostrata.sources.tables import stream_table, table_path
 from aerostrata.streaming.airline_gold import start_airline_gold
@@ -105,9 +106,10 @@ def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace silver by the cleaned rows of a folder of CSV files."""
-    build_silver(spark, args.bronze, args.silver, _load_options(args))
+    tally = scratch_path(spark, "tally") if args.manifest else None
+    build_silver(spark, args.bronze, args.silver, _load_options(args), tally)
     if args.manifest:
-        load_manifest(spark, args.bronze, args.silver, _layout(args)).write.parquet(args.manifest)
+        load_manifest(spark, args.bronze, args.silver, _layout(args), tally).write.parquet(args.manifest)
 
 
 def _drops(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -53,9 +53,7 @@ class LoadOptions:
 class LoadReport:
     """What a full load did.
 
-    ``rows_read`` and ``rows_complete`` are for the log: they are counted ahead of a shuffle, where a task
-    that is run again after the loss of an executor counts its rows again. ``files_excluded`` counts the markers
-    and unfinished uploads that were not read.
+    ``files_excluded`` counts the markers and unfinished uploads that were not read.
     """
 
     rows_written: int
@@ -91,44 +89,62 @@ class MergeReport:
 
 
 def build_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, options: LoadOptions = LoadOptions()
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    options: LoadOptions = LoadOptions(),
+    tally_path: str | None = None,
 ) -> LoadReport:
-    """Replace silver by the cleaned, deduplicated and validated rows of all CSV files in bronze."""
+    """Replace silver by the cleaned, deduplicated and validated rows of all CSV files in bronze.
+
+    The rows read from each file are counted into a new table at ``tally_path``, if given, for ``load_manifest``.
+    """
     files.require_apart(spark, bronze_path, silver_path)
-    intake = Observation()
-    typed = cleaning.type_fields(read_bronze(spark, bronze_path, options.layout, with_source=True)).observe(
-        intake,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(cleaning.has_complete_key()).alias("rows_complete"),
-    )
-    reports = cleaning.add_provenance(cleaning.fill_defaults(cleaning.drop_incomplete(typed)))
-    report = publish_silver(latest_reports(reports), silver_path, options)
-    report = replace(report, files_excluded=count_excluded(spark, bronze_path))
-    if report.rows_written:
-        # Spark discards the observations of a stage that produced nothing.
-        report = replace(report, **intake.get)
+    typed = cleaning.type_fields(read_bronze(spark, bronze_path, options.layout, with_source=True))
+    complete = {"rows_complete": F.count_if(cleaning.has_complete_key())}
+    with Staged(cleaning.add_provenance(cleaning.fill_defaults(typed)), complete) as staged:
+        if tally_path:
+            _tally(staged.rows).write.parquet(tally_path)
+        reports = cleaning.drop_incomplete(staged.rows)
+        report = publish_silver(latest_reports(reports), silver_path, options)
+    excluded = count_excluded(spark, bronze_path)
+    report = replace(report, rows_read=staged.row_count, files_excluded=excluded, **staged.metrics)
     logger.info("loaded %s: %s", bronze_path, report)
     return report
 
 
 def load_manifest(
-    spark: SparkSession, bronze_path: str, silver_path: str, layout: CsvLayout = CsvLayout()
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    layout: CsvLayout = CsvLayout(),
+    tally_path: str | None = None,
 ) -> DataFrame:
-    """Account for each file of a loaded folder: its ``disposition``, its ``rows_read`` and the ``rows_kept``."""
+    """Account for each file of a loaded folder: its ``disposition``, its ``rows_read`` and the ``rows_kept``.
+
+    With the ``tally_path`` that was given to the load, the files need not be read a second time.
+    """
 
-    def per_file(rows: DataFrame, name: str) -> DataFrame:
-        counts = rows.groupBy("source_file").agg(F.count("*").alias(name))
-        return counts.select(files.path_of_uri(F.col("source_file")).alias("path"), name)
+    def per_file(tally: DataFrame, name: str) -> DataFrame:
+        return tally.select(files.path_of_uri(F.col("source_file")).alias("path"), F.col("count").alias(name))
 
+    if tally_path:
+        read = spark.read.parquet(tally_path)
+    else:
+        read = _tally(read_bronze(spark, bronze_path, layout, with_source=True))
     return (
         list_bronze(spark, bronze_path)
-        .join(per_file(read_bronze(spark, bronze_path, layout, with_source=True), "rows_read"), "path", "left")
-        .join(per_file(read_silver(spark, silver_path), "rows_kept"), "path", "left")
+        .join(per_file(read, "rows_read"), "path", "left")
+        .join(per_file(_tally(read_silver(spark, silver_path)), "rows_kept"), "path", "left")
         .select(folder_date(F.col("path")).alias("ingest_date"), "file_name", "disposition", "rows_read", "rows_kept")
         .fillna(0)
     )
 
 
+def _tally(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("source_file").count()
+
+
 def load_drop_files(
     spark: SparkSession,
     drops_path: str,

@@ -10,6 +10,7 @@ in it. Loads and the index both take that order from the columns that ``with_sou
 
 import csv
 import itertools
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,16 +25,19 @@ from aerostrata.functions.times import utc_date
 from aerostrata.operators.cleaning import normalize_columns, null_out_tokens
 from aerostrata.schema import FLIGHT_FIELDS, LONG, REQUIRED_FIELDS, STRING, TIMESTAMP, struct
 from aerostrata.sources import files
-from aerostrata.sources.parquet_table import no_rows
+from aerostrata.sources.parquet_table import in_even_splits, no_rows
 from aerostrata.sources.tables import file_stream
 
 LOADED, MARKER, UNFINISHED = "loaded", "marker", "unfinished"
 
 # A glob cannot say "not *.tmp", so it lists the ways in which a name can miss that ending.
 _LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "{*[^p],*[^m]p,*[^t]mp,*[^.]tmp,p,mp,tmp}"}
-_EXCLUDED_NAMES = "{_*,.*,*.tmp}"
+_EXCLUDED_NAMES = re.compile(r"\A[_.]|\.tmp\Z")
 _PATHS_AT_ONCE = 10_000
 
+# Each file gets a parser of its own, whose buffer would otherwise take 2 MB however small the file is.
+_PARSER = {"inputBufferSize": 1 << 14}
+
 # Receives the text of each line that has too few or too many fields.
 _RAGGED_LINE = "_ragged_line"
 
@@ -59,7 +63,7 @@ class CsvLayout:
     def reader_options(self) -> dict[str, object]:
         # Without enforceSchema, a file with another header fails the read instead of binding by position.
         binding = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": self.multi_line}
-        return {**_LISTING, **binding, "columnNameOfCorruptRecord": _RAGGED_LINE, "columnPruning": False}
+        return {**_LISTING, **_PARSER, **binding, "columnNameOfCorruptRecord": _RAGGED_LINE, "columnPruning": False}
 
 
 def read_bronze(
@@ -157,7 +161,11 @@ def _existing(spark: SparkSession, path: str) -> str:
 def _read(
     spark: SparkSession, patterns: list[str], schema: StructType, layout: CsvLayout, with_source: bool
 ) -> DataFrame:
-    raw = _as_raw_rows(spark.read.schema(schema).options(**layout.reader_options()).csv(patterns), layout, with_source)
+    def scan(session: SparkSession) -> DataFrame:
+        lines = session.read.schema(schema).options(**layout.reader_options()).csv(patterns)
+        return _as_raw_rows(lines, layout, with_source)
+
+    raw = in_even_splits(spark, scan)
     return number_lines(raw) if with_source else raw
 
 

@@ -58,11 +58,9 @@ def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
 
-def count_named(spark: SparkSession, folder: str, name_pattern: str) -> int:
-    """How many entries under a folder, at any depth, have a name that matches a glob pattern."""
-    system, _ = resolve(spark, folder)
-    patterns = (resolve(spark, parents + name_pattern)[1] for parents, _ in _levels(spark, folder))
-    return sum(len(system.globStatus(pattern) or ()) for pattern in patterns)
+def count_named(spark: SparkSession, folder: str, name_pattern: re.Pattern) -> int:
+    """How many entries under a folder, at any depth, have a name in which a regular expression is found."""
+    return sum(bool(name_pattern.search(posixpath.basename(path))) for path, _ in _walk(spark, folder))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,18 +68,28 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The names are held at once, as Spark holds them to plan any scan of the folder.
     """
-    paths = (entry.getPath().toString() for _, level in _levels(spark, folder) for entry in level if entry.isFile())
+    paths = (path for path, is_file in _walk(spark, folder) if is_file)
     return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
-def _levels(spark: SparkSession, folder: str) -> Iterator[tuple[str, JavaObject]]:
-    """For each depth under a folder, the glob pattern of the parents there and the entries that they hold."""
-    for depth in itertools.count():
-        parents = f"{literal_pattern(absolute(spark, folder))}/{'*/' * depth}"
-        system, pattern = resolve(spark, f"{parents}*")
-        if not (entries := system.globStatus(pattern)):
-            return
-        yield parents, entries
+def _walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """The path of each entry under a folder, and whether it is a file. Every folder is listed once."""
+    system, root = resolve(spark, folder)
+    locations_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
+
+    def texts(items: JavaObject) -> list[str]:
+        # Asking for the items one by one would take several round trips to the JVM for each file.
+        return as_sequence(items).mkString("\0").split("\0")
+
+    waiting = [root] if system.isDirectory(root) else []
+    while waiting:
+        entries = system.listStatus(waiting.pop())
+        for place, path, status in zip(range(len(entries)), texts(locations_of(entries)), texts(entries)):
+            is_file = f"path={path}; isDirectory=false" in status or entries[place].isFile()
+            if not is_file:
+                waiting.append(entries[place].getPath())
+            yield path, is_file
 
 
 def rename(spark: SparkSession, source_path: str, target_path: str) -> None:
