@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.operators.cleaning import drop_incomplete
+from aerostrata.operators.sieve import repeat_sieve, sift
 from aerostrata.schema import FLIGHT_FIELDS, FLIGHT_KEY, FLIGHT_TYPES, LANDING_ORDER
 from aerostrata.sources.scratch import materialize
 
@@ -81,8 +82,10 @@ def with_kept_row_id(typed: DataFrame) -> DataFrame:
 
     It is null for a flight's only report and for rows with an incomplete key. The copies of a key are split
     by a salt and the winner is joined to each part, so no task receives all copies of a much repeated flight.
+    Rows that are alone with their key are sifted out first, and never shuffled.
     """
-    salted = typed.withColumn("_salt", F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)))
+    alone, rivals = sift(typed, materialize(repeat_sieve(drop_incomplete(typed), flight_hash())), flight_hash())
+    salted = rivals.withColumn("_salt", F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)))
     best = F.min(F.struct(-F.unix_date("ingest_date"), "row_id"))
     winners = (
         drop_incomplete(salted)
@@ -91,7 +94,9 @@ def with_kept_row_id(typed: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(F.explode("salts").alias("_salt"), *FLIGHT_KEY, "kept_row_id")
     )
-    return salted.join(materialize(winners), ["_salt", *FLIGHT_KEY], "left").drop("_salt")
+    # The winners grow with the input, so they are not broadcast.
+    judged = salted.join(materialize(winners).hint("merge"), ["_salt", *FLIGHT_KEY], "left").drop("_salt")
+    return judged.unionByName(alone, allowMissingColumns=True)
 
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
