@@ -32,10 +32,12 @@ def cut_into_files(
 
     A quiet folder is written by one task, and a busy one is split among many by the ``row_key`` that tells
     rows apart. All cores are used even for little data, since opening hundreds of files one by one takes
-    longer than filling them. More rows than fit one file are first counted per folder, in a scan of its own.
+    longer than filling them, and there is a task for every ``ROWS_PER_TASK`` rows. More rows than fit one file
+    are first counted per folder, in a scan of its own.
     """
     keys = list(folder_keys)
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(2 * row_count / rows_per_file))
+    rows_per_task = min(ROWS_PER_TASK, rows_per_file / 2)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task))
     if row_count <= rows_per_file:
         return rows.repartition(tasks, *keys)
     # The broadcast has one row per folder, which is less than any reader of the table has to list.
