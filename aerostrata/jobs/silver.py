@@ -106,7 +106,9 @@ def build_silver(
         if tally_path:
             _tally(staged.rows).write.parquet(tally_path)
         reports = cleaning.drop_incomplete(staged.rows)
-        report = publish_silver(latest_reports(reports), silver_path, options)
+        with Staged(repeat_sieve(reports, flight_hash())) as sieve:
+            alone, rivals = sift(reports, sieve.rows, flight_hash())
+            report = publish_silver(alone.unionByName(latest_reports(rivals)), silver_path, options)
     excluded = count_excluded(spark, bronze_path)
     report = replace(report, rows_read=staged.row_count, files_excluded=excluded, **staged.metrics)
     logger.info("loaded %s: %s", bronze_path, report)
