@@ -12,6 +12,9 @@ ROWS_PER_FILE = 4_000_000
 # About 100 MB of flight rows in memory, where a task sorts them by folder before it writes.
 ROWS_PER_TASK = 250_000
 
+# Fewer rows are cheaper to shuffle than to keep in a file of their own.
+_ROWS_WORTH_A_FILE = 5_000
+
 # The rows of a Parquet file are judged in stretches of this length, about a row group.
 _STRETCH_ROWS = 1 << 20
 
@@ -53,13 +56,13 @@ def with_stretch(scanned: DataFrame) -> DataFrame:
 
 
 def gathered_stretches(rows: DataFrame, folder_keys: Sequence[str]) -> list[int]:
-    """Where a ``_stretch`` holds most of a folder's rows, or ``ROWS_PER_TASK`` of them, and so deserves a file.
+    """Where a ``_stretch`` holds most of a folder's rows, or enough of them for a file however large the folder is.
 
     The list is no longer than the written table has files. It is empty for rows so few that one task could take all.
     """
     sizes = rows.groupBy(*folder_keys, "_stretch").count()
     size, folder_size = F.col("count"), F.sum("count").over(Window.partitionBy(*folder_keys))
-    gathered = F.when((size >= ROWS_PER_TASK) | (2 * size > folder_size), _stretch_in_folder(folder_keys))
+    gathered = F.when((size >= _ROWS_WORTH_A_FILE) | (2 * size > folder_size), _stretch_in_folder(folder_keys))
     row_count, stretches = sizes.withColumn("id", gathered).agg(F.zeroifnull(F.sum(size)), F.collect_set("id")).first()
     return stretches if row_count > ROWS_PER_TASK else []
 

@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerostrata.schema import FLIGHT_FIELDS, TABLES
@@ -56,6 +57,13 @@ def silver_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, "silver_flights", flights)
 
 
+def busy_day(spark: SparkSession, flights: int, parts: int) -> DataFrame:
+    """Stored flights of one day in equal parts, with made-up remarks of 128 bytes that do not compress."""
+    own = {"fl_number": F.col("id").cast("float"), "remarks": F.sha2(F.col("id").cast("string"), 512)}
+    copies = spark.range(0, flights, 1, parts).crossJoin(F.broadcast(silver_frame(spark, [{}])))
+    return copies.withColumns(own).drop("id")
+
+
 def land_file(bronze, landed: str, rows: list[dict], name: str = "legs.csv", header=FLIGHT_FIELDS) -> Path:
     """Write raw records as one CSV file in the folder of the ISO date ``landed``."""
     folder = Path(bronze, "year={}/month={}/day={}".format(*landed.split("-")))
