@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,9 +72,14 @@ def gather_scattered(
     rows: DataFrame, folder_keys: Sequence[str], gathered: Sequence[int], more: DataFrame | None = None
 ) -> DataFrame:
     """Shuffle by folder only the rows outside the ``gathered_stretches``, along with ``more`` rows from elsewhere."""
-    stays = _stretch_in_folder(folder_keys).isin(*gathered) if gathered else F.lit(False)
-    scattered = rows.where(~stays) if more is None else rows.where(~stays).unionByName(more)
-    return scattered.drop("_stretch").hint("rebalance", *folder_keys).unionByName(rows.where(stays).drop("_stretch"))
+    staying, scattered = rows.limit(0), rows
+    if gathered:
+        # As literals, the thousands of stretches of a large table would be part of every plan and every task.
+        listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_gathered": gathered})))
+        stays = _stretch_in_folder(folder_keys) == F.col("_gathered")
+        staying, scattered = rows.join(listed, stays, "left_semi"), rows.join(listed, stays, "left_anti")
+    scattered = scattered if more is None else scattered.unionByName(more)
+    return scattered.drop("_stretch").hint("rebalance", *folder_keys).unionByName(staying.drop("_stretch"))
 
 
 def _stretch_in_folder(folder_keys: Sequence[str]) -> Column:

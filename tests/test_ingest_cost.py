@@ -2,10 +2,11 @@
 
 import pytest
 
+from aerostrata.operators import layout
 from aerostrata.sources.silver import read_silver
 from aerostrata.streaming.ingest import start_silver_ingest
 from aerostrata.streaming.runner import Progress
-from tests.support import BULK, bulky_remark, land_file, raw_flight, shuffled_bytes, values
+from tests.support import BULK, bulky_remark, busy_day, land_file, raw_flight, shuffled_bytes, values
 
 
 @pytest.mark.usefixtures("short_tasks")
@@ -21,3 +22,19 @@ def test_a_late_batch_shuffles_only_the_flights_that_it_reports_again(spark, lak
     assert 0 < shuffled_bytes(spark, ingest) < 40 * BULK
     expected = {n: bulky_remark(n) for n in range(400)} | {2: "newer"}
     assert values(read_silver(spark, lake.silver), "fl_number", "remarks") == list(expected.items())
+
+
+def test_a_batch_does_not_shuffle_a_day_of_several_files(spark, lake, tmp_path, monkeypatch):
+    # The day is more than a task can take, and each of its files is less.
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10_000)
+
+    def ingest():
+        start_silver_ingest(spark, lake.bronze, lake.silver, Progress(str(tmp_path / "progress"))).awaitTermination()
+
+    stored = busy_day(spark, 18_000, parts=3)
+    stored.write.partitionBy("year", "month", "day").parquet(lake.silver)
+    land_file(lake.bronze, "2023-05-04", [raw_flight(fl_number=2, remarks="newer")])
+
+    assert 0 < shuffled_bytes(spark, ingest) < 18_000 * 32
+    expected = dict(values(stored, "fl_number", "remarks")) | {2: "newer"}
+    assert values(read_silver(spark, lake.silver), "fl_number", "remarks") == list(expected.items())
