@@ -36,18 +36,33 @@ def cut_into_files(
 
     A quiet folder is written by one task, and a busy one is split among many by the ``row_key`` that tells
     rows apart. All cores are used even for little data, since opening hundreds of files one by one takes
-    longer than filling them, and there is a task for every ``ROWS_PER_TASK`` rows. More rows than fit one file
-    are first counted per folder, in a scan of its own.
+    longer than filling them. A task gets one file, or several of at most ``ROWS_PER_TASK`` rows together. More rows
+    than fit one task are first counted per folder, in a scan of its own.
     """
-    keys = list(folder_keys)
-    rows_per_task = min(ROWS_PER_TASK, rows_per_file / 2)
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task))
-    if row_count <= rows_per_file:
-        return rows.repartition(tasks, *keys)
-    # The broadcast has one row per folder, which is less than any reader of the table has to list.
-    file_counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    file_number = F.pmod(F.xxhash64(*row_key), F.col("_files"))
-    return rows.join(F.broadcast(file_counts), keys).repartition(tasks, *keys, file_number).drop("_files")
+    spark, rows_per_task = rows.sparkSession, min(ROWS_PER_TASK, rows_per_file)
+    cores = spark.sparkContext.defaultParallelism
+    if row_count <= rows_per_task:
+        return rows.repartition(cores, *folder_keys)
+    # Unlike the keys, their hash also joins the rows of a folder whose key is null.
+    folder = F.xxhash64(F.struct(*folder_keys))
+    # The plan has one row per folder, which is less than any reader of the table has to list.
+    sizes = sorted(rows.groupBy(folder).count().collect())
+    plan, tasks = _assign_tasks(sizes, rows_per_file, min(rows_per_task, math.ceil(row_count / cores)))
+    placed = rows.join(F.broadcast(spark.createDataFrame(plan)), folder == F.col("_folder"), "left")
+    task = F.col("_first_task") + F.pmod(F.xxhash64(*row_key), F.col("_files"))
+    return placed.repartitionById(tasks, task.cast("int")).drop(*plan.column_names)
+
+
+def _assign_tasks(sizes: Sequence[tuple[int, int]], rows_per_file: int, rows_per_task: int) -> tuple[pa.Table, int]:
+    """Each ``_folder`` with its number of ``_files`` and the ``_first_task`` that writes one, and the task count."""
+    plan, tasks, room = [], 0, 0
+    for folder, size in sizes:
+        files = math.ceil(size / rows_per_file)
+        if size > room:
+            tasks, room = tasks + files, rows_per_task
+        room -= size
+        plan.append({"_folder": folder, "_files": files, "_first_task": tasks - files})
+    return pa.Table.from_pylist(plan), tasks
 
 
 def with_stretch(scanned: DataFrame) -> DataFrame:

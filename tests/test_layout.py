@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.operators.layout import cut_into_files
+from tests.support import assert_same_rows, values
 
 
 @pytest.mark.parametrize("row_count", [3_000_000, 30_000_000])
@@ -12,3 +13,14 @@ def test_a_writing_task_gets_a_bounded_number_of_rows(spark, row_count):
     tasks = cut_into_files(rows, ["day"], ["id"], row_count).groupBy(F.spark_partition_id()).count()
     total, largest = tasks.agg(F.sum("count"), F.max("count")).first()
     assert total == row_count and largest < 750_000
+
+
+def test_folders_do_not_share_a_task_beyond_its_size(spark):
+    rows = spark.range(8_000_000).withColumn("day", F.col("id") % 40)
+    tasks = cut_into_files(rows, ["day"], ["id"], 8_000_000).groupBy(F.spark_partition_id()).count()
+    assert values(tasks, "count") == [200_000] * 40
+
+
+def test_rows_without_a_folder_key_are_kept(spark):
+    rows = spark.range(900).withColumn("day", F.nullif(F.col("id") % 3, F.lit(0)))
+    assert_same_rows(cut_into_files(rows, ["day"], ["id"], 900, rows_per_file=200).select("id", "day"), rows)
