@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.operators.layout import ROWS_PER_FILE, cut_into_files, with_stretch
+from aerostrata.operators.layout import ROWS_PER_TASK, cut_into_files, with_stretch
 from aerostrata.schema import INT, LONG, struct
 from aerostrata.session import with_settings
 from aerostrata.sources import files
@@ -39,14 +39,15 @@ def in_even_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame
 class ParquetTable:
     """Snappy Parquet under ``path``, in one folder level for each integer column of ``partition_by``.
 
-    ``key`` names the columns that tell rows apart.
+    ``key`` names the columns that tell rows apart. One task writes a file, and one reads it again in a merge, so by
+    default a partition is cut into files of no more rows than suit a task.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
-    rows_per_file: int = ROWS_PER_FILE
+    rows_per_file: int = ROWS_PER_TASK
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)

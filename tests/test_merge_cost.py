@@ -2,12 +2,23 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from aerostrata.jobs.silver import read_with_actions, upsert_silver
 from aerostrata.sources import files
 from aerostrata.sources.silver import read_silver, silver_table
-from tests.support import BULK, bronze_frame, bulky_remark, data_files, raw_flight, silver_frame, stages_of, values
+from tests.support import (
+    BULK,
+    bronze_frame,
+    bulky_remark,
+    busy_day,
+    data_files,
+    raw_flight,
+    silver_frame,
+    stages_of,
+    values,
+)
 
 
 @pytest.mark.usefixtures("short_tasks")
@@ -37,3 +48,13 @@ def test_a_merge_that_stopped_between_two_renames_is_finished_by_the_next(spark,
         upsert_silver(spark, raw, lake.silver)
     assert upsert_silver(spark, bronze_frame(spark, []), lake.silver).rows_read == 0
     assert values(read_silver(spark, lake.silver), "fl_number", "day") == [(0, 1), (1, 2), (2, 1), (3, 2)]
+
+
+def test_a_busy_day_is_stored_and_merged_by_several_tasks(spark, lake):
+    def file_sizes():
+        return [pq.read_metadata(file).num_rows for file in data_files(lake.silver)]
+
+    silver_table(spark, lake.silver).overwrite(busy_day(spark, 300_000, parts=4), 300_000)
+    assert sum(file_sizes()) == 300_000 and max(file_sizes()) < 160_000
+    upsert_silver(spark, bronze_frame(spark, [raw_flight(), raw_flight(fl_number="300000")]), lake.silver)
+    assert sum(file_sizes()) == 300_001 and max(file_sizes()) < 160_000
