@@ -22,14 +22,13 @@ from aerostrata.sources.audit_log import now
 from aerostrata.sources.catalog import describe_lake, register_lake, trial_database
 from aerostrata.sources.gold import read_gold
 from aerostrata.sources.scratch import materialize, scratch_path
-from aerostrata.sources.silver import read_day, read_silver, silver_table
+from aerostrata.sources.silver import copy_silver, read_day, read_silver
 from aerostrata.sources.tables import locate_table, read_table
 
 
 def _store_silver(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "silver")
-    silver = read_table(spark, data_dir, "silver_flights")
-    silver_table(spark, path).overwrite(silver, silver.count())
+    copy_silver(spark, data_dir, path)
     return path
 
 

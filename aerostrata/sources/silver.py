@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostrata.errors import EmptyInputError, LakeError
 from aerostrata.schema import FLIGHT_KEY, PARTITION_GRAINS, SILVER
 from aerostrata.sources import files
-from aerostrata.sources.parquet_table import ParquetTable
+from aerostrata.sources.parquet_table import ParquetTable, in_even_splits
+from aerostrata.sources.tables import read_table
 
 
 def silver_table(spark: SparkSession, path: str, grain: str = "day") -> ParquetTable:
@@ -29,6 +30,13 @@ def silver_for_merging(spark: SparkSession, path: str, grain: str) -> ParquetTab
     return silver_table(spark, path, grain)
 
 
+def copy_silver(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store the silver flights of a data folder in day partitions at ``path``."""
+    # A task that feeds over 200 writing tasks holds all its rows in memory to sort them.
+    silver = in_even_splits(spark, lambda session: read_table(session, data_dir, "silver_flights"))
+    silver_table(spark, path).overwrite(silver, silver.count())
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Read silver of either grain with its declared schema."""
     table = silver_table(spark, path)
