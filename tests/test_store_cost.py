@@ -31,3 +31,8 @@ def run_in_shared_tasks(spark, query, *arguments):
 def test_analysts_are_answered_from_a_day_that_several_tasks_stored(spark, busy_dir):
     answers = run_in_shared_tasks(spark, queries.catalog_analyst_sql, busy_dir, DAY)
     assert values(answers.where("question = 'silver_day'"), "group_key", "total_flights") == [("Alder Air", FLIGHTS)]
+
+
+def test_a_day_that_several_tasks_stored_is_registered_as_one_partition(spark, busy_dir):
+    tables = run_in_shared_tasks(spark, queries.catalog_registration, busy_dir)
+    assert ("silver_flights", FLIGHTS, 19, 1) in values(tables, *tables.columns)
