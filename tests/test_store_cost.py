@@ -36,3 +36,8 @@ def test_analysts_are_answered_from_a_day_that_several_tasks_stored(spark, busy_
 def test_a_day_that_several_tasks_stored_is_registered_as_one_partition(spark, busy_dir):
     tables = run_in_shared_tasks(spark, queries.catalog_registration, busy_dir)
     assert ("silver_flights", FLIGHTS, 19, 1) in values(tables, *tables.columns)
+
+
+def test_the_slice_of_a_busy_day_has_the_rows_of_all_its_files(spark, busy_dir):
+    flights = run_in_shared_tasks(spark, queries.silver_day_slice, busy_dir, DAY)
+    assert (flights.count(), len(flights.inputFiles())) == (FLIGHTS, 2)
