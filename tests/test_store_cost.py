@@ -41,3 +41,8 @@ def test_a_day_that_several_tasks_stored_is_registered_as_one_partition(spark, b
 def test_the_slice_of_a_busy_day_has_the_rows_of_all_its_files(spark, busy_dir):
     flights = run_in_shared_tasks(spark, queries.silver_day_slice, busy_dir, DAY)
     assert (flights.count(), len(flights.inputFiles())) == (FLIGHTS, 2)
+
+
+def test_a_day_that_several_tasks_stored_is_read_back_unchanged(spark, busy_dir):
+    flights = run_in_shared_tasks(spark, queries.silver_roundtrip, busy_dir)
+    assert flights.count() == FLIGHTS and busy_day(spark, FLIGHTS, parts=4).exceptAll(flights).isEmpty()
