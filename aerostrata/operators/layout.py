@@ -1,7 +1,7 @@
 """Arrange rows among tasks so that a partitioned write leaves few files of even size."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,9 @@ ROWS_PER_FILE = 4_000_000
 # About 100 MB of flight rows in memory, where a task sorts them by folder before it writes.
 ROWS_PER_TASK = 250_000
 
+# How many times those rows a scanning task may hold. The usual row group of a million rows is not worth a copy.
+_SCAN_ALLOWANCE = 5
+
 # Fewer rows are cheaper to shuffle than to keep in a file of their own.
 _ROWS_WORTH_A_FILE = 5_000
 
@@ -31,6 +34,7 @@ def cut_into_files(
     row_key: Sequence[str],
     row_count: int,
     rows_per_file: int = ROWS_PER_FILE,
+    shorten: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Shuffle the ``row_count`` rows so that each folder gets as few equal files as ``rows_per_file`` allows.
 
@@ -38,6 +42,9 @@ def cut_into_files(
     rows apart. All cores are used even for little data, since opening hundreds of files one by one takes
     longer than filling them. A task gets one file, or several of at most ``ROWS_PER_TASK`` rows together. More rows
     than fit one task are first counted per folder, in a scan of its own.
+
+    ``shorten`` returns the same rows in tasks of a given length. It is called only if a scanning task would
+    otherwise hold too many of them in memory.
     """
     spark, rows_per_task = rows.sparkSession, min(ROWS_PER_TASK, rows_per_file)
     cores = spark.sparkContext.defaultParallelism
@@ -48,6 +55,8 @@ def cut_into_files(
     # The plan has one row per folder, which is less than any reader of the table has to list.
     sizes = sorted(rows.groupBy(folder).count().collect())
     plan, tasks = _assign_tasks(sizes, rows_per_file, min(rows_per_task, math.ceil(row_count / cores)))
+    if shorten and _most_rows_held(rows, tasks) > _SCAN_ALLOWANCE * ROWS_PER_TASK:
+        rows = shorten(rows, ROWS_PER_TASK)
     placed = rows.join(F.broadcast(spark.createDataFrame(plan)), folder == F.col("_folder"), "left")
     task = F.col("_first_task") + F.pmod(F.xxhash64(*row_key), F.col("_files"))
     return placed.repartitionById(tasks, task.cast("int")).drop(*plan.column_names)
@@ -65,6 +74,13 @@ def _assign_tasks(sizes: Sequence[tuple[int, int]], rows_per_file: int, rows_per
     return pa.Table.from_pylist(plan), tasks
 
 
+def _most_rows_held(rows: DataFrame, receivers: int) -> int:
+    """The most rows that one task holds in a shuffle. It streams them to few ``receivers``, but sorts them for many."""
+    if receivers <= int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")):
+        return 0
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def with_stretch(scanned: DataFrame) -> DataFrame:
     """Add ``_stretch`` to the rows of a Parquet scan: a number shared by rows that lie close together in one file."""
     file = scanned.metadataColumn("_metadata")

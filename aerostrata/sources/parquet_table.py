@@ -1,7 +1,9 @@
 """A Parquet folder that jobs replace whole or partition by partition."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from aerostrata.schema import INT, LONG, struct
 from aerostrata.session import with_settings
 from aerostrata.sources import files
 from aerostrata.sources.publishing import Draft
+from aerostrata.sources.scratch import Staged
 
 Partition = tuple[int, ...]
 
@@ -19,6 +22,9 @@ _NO_DATA = struct(folder=INT, value=INT)
 
 _EVEN_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "16k"}
 
+# Opening a file is said to cost a whole split, so no two files share a task however well they are compressed.
+_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "128m"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -30,7 +36,22 @@ def in_even_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame
 
     By default a task gets up to 128 MB, whose rows it cannot sort without spilling, but never more than 32 files.
     """
-    rows = scan(with_settings(spark, _EVEN_SPLITS))
+    return _scan_with(spark, _EVEN_SPLITS, scan)
+
+
+def _in_short_tasks(scratch: ExitStack, rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """The same rows in tasks of at most ``rows_per_task``, read from a copy that lasts until ``scratch`` is closed.
+
+    Smaller splits would not do, since a Parquet row group goes to one task whatever its length.
+    """
+    staged = scratch.enter_context(Staged(rows, rows_per_file=rows_per_task))
+    return _scan_with(rows.sparkSession, _FILE_PER_TASK, lambda own: own.read.schema(rows.schema).parquet(staged.path))
+
+
+def _scan_with(
+    spark: SparkSession, settings: Mapping[str, str], scan: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    rows = scan(with_settings(spark, settings))
     # A scan is split as its own session says, while a union belongs to the session of its first part.
     return no_rows(spark, rows.schema).union(rows)
 
@@ -131,10 +152,12 @@ class ParquetTable:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
 
     def _write(self, rows: DataFrame, row_count: int | None, overwrite_mode: str) -> None:
-        if row_count is None or not self.key:
-            laid_out = rows.hint("rebalance", *self.partition_by)
-        else:
-            laid_out = cut_into_files(rows, self.partition_by, self.key, row_count, self.rows_per_file)
-        laid_out.write.option("partitionOverwriteMode", overwrite_mode).parquet(
-            self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy"
-        )
+        with ExitStack() as scratch:
+            if row_count is None or not self.key:
+                laid_out = rows.hint("rebalance", *self.partition_by)
+            else:
+                shorten = partial(_in_short_tasks, scratch)
+                laid_out = cut_into_files(rows, self.partition_by, self.key, row_count, self.rows_per_file, shorten)
+            laid_out.write.option("partitionOverwriteMode", overwrite_mode).parquet(
+                self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy"
+            )

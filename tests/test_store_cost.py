@@ -1,15 +1,21 @@
-"""No task takes a whole busy day when silver is stored, neither before the shuffle nor after it."""
+"""No task holds a whole busy day or row group when silver is stored, neither before the shuffle nor after it."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from aerostrata.jobs import queries
+from aerostrata.operators import layout
 from aerostrata.session import with_settings
-from tests.support import busy_day, stages_of, values
+from tests.support import arrow_table, busy_day, silver_flight, stages_of, values
 
 FLIGHTS, DAY = 260_000, date(2023, 5, 1)
 
+# With short tasks each day gets a writer of its own. Spark sorts rows in memory to shuffle them to more than 200.
+DAYS, DAILY_FLIGHTS = 210, 60
+
 
 @pytest.fixture(scope="module")
 def busy_dir(spark, tmp_path_factory):
@@ -46,3 +52,29 @@ def test_the_slice_of_a_busy_day_has_the_rows_of_all_its_files(spark, busy_dir):
 def test_a_day_that_several_tasks_stored_is_read_back_unchanged(spark, busy_dir):
     flights = run_in_shared_tasks(spark, queries.silver_roundtrip, busy_dir)
     assert flights.count() == FLIGHTS and busy_day(spark, FLIGHTS, parts=4).exceptAll(flights).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def one_row_group_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("one_row_group")
+    days = [DAY + timedelta(later) for later in range(DAYS)]
+    flights = [silver_flight(fl_date=day, fl_number=number) for number in range(DAILY_FLIGHTS) for day in days]
+    pq.write_table(arrow_table("silver_flights", flights), folder / "silver_flights.parquet")
+    return str(folder)
+
+
+def run_in_short_scans(spark, query, *arguments):
+    """The result of a query that feeds its many writers from short tasks, and leaves no staged copy behind."""
+    shared, results = Path(spark.conf.get("spark.checkpoint.dir")), []
+    staged_before = set(shared.glob("staged-*"))
+    stages = stages_of(spark, lambda: results.append(query(spark, *arguments)))
+    (scan,) = (stage for stage in stages if stage.shuffleWriteRecords() == DAYS * DAILY_FLIGHTS)
+    assert scan.numTasks() == DAYS * DAILY_FLIGHTS / layout.ROWS_PER_TASK
+    assert set(shared.glob("staged-*")) == staged_before
+    return results[0]
+
+
+@pytest.mark.usefixtures("short_tasks")
+def test_every_day_of_a_long_row_group_is_registered(spark, one_row_group_dir):
+    tables = run_in_short_scans(spark, queries.catalog_registration, one_row_group_dir)
+    assert ("silver_flights", DAYS * DAILY_FLIGHTS, 19, DAYS) in values(tables, *tables.columns)
