@@ -9,7 +9,9 @@ import pytest
 from aerostrata.jobs import queries
 from aerostrata.operators import layout
 from aerostrata.session import with_settings
-from tests.support import arrow_table, busy_day, silver_flight, stages_of, values
+from aerostrata.sources.parquet_table import ParquetTable
+from aerostrata.sources.tables import read_table
+from tests.support import arrow_table, assert_same_rows, busy_day, silver_flight, stages_of, values
 
 FLIGHTS, DAY = 260_000, date(2023, 5, 1)
 
@@ -78,3 +80,11 @@ def run_in_short_scans(spark, query, *arguments):
 def test_every_day_of_a_long_row_group_is_registered(spark, one_row_group_dir):
     tables = run_in_short_scans(spark, queries.catalog_registration, one_row_group_dir)
     assert ("silver_flights", DAYS * DAILY_FLIGHTS, 19, DAYS) in values(tables, *tables.columns)
+
+
+@pytest.mark.usefixtures("short_tasks")
+def test_a_day_from_all_over_a_long_row_group_is_sliced_from_one_file(spark, one_row_group_dir):
+    flights = run_in_short_scans(spark, queries.silver_day_slice, one_row_group_dir, DAY)
+    assert values(flights, "fl_date") == [DAY] * DAILY_FLIGHTS
+    assert flights.selectExpr("input_file_name()").distinct().count() == 1
+    assert sum(stage.inputRecords() for stage in stages_of(spark, flights.collect)) == DAILY_FLIGHTS
