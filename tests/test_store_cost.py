@@ -88,3 +88,21 @@ def test_a_day_from_all_over_a_long_row_group_is_sliced_from_one_file(spark, one
     assert values(flights, "fl_date") == [DAY] * DAILY_FLIGHTS
     assert flights.selectExpr("input_file_name()").distinct().count() == 1
     assert sum(stage.inputRecords() for stage in stages_of(spark, flights.collect)) == DAILY_FLIGHTS
+
+
+@pytest.mark.usefixtures("short_tasks")
+def test_a_long_row_group_is_read_back_unchanged_with_its_repeated_and_undated_rows(spark, tmp_path):
+    flights = [silver_flight(fl_date=DAY + timedelta(later), arr_delay=float("nan")) for later in range(DAYS - 1)]
+    flights.append(silver_flight(airline=" Alder Air ", remarks="", year=None, month=None, day=None))
+    pq.write_table(arrow_table("silver_flights", flights * DAILY_FLIGHTS), tmp_path / "silver_flights.parquet")
+    stored = run_in_short_scans(spark, queries.silver_roundtrip, str(tmp_path))
+    assert_same_rows(stored, read_table(spark, str(tmp_path), "silver_flights"))
+
+
+@pytest.mark.usefixtures("short_tasks")
+@pytest.mark.parametrize(("days", "scans"), [(20, 1), (DAYS, 30)], ids=["few_writers", "short_scans"])
+def test_rows_are_written_once_if_no_task_would_hold_too_many(spark, tmp_path, days, scans):
+    count = days * DAILY_FLIGHTS
+    rows = spark.range(0, count, 1, scans).selectExpr("id", f"id % {days} AS day")
+    table = ParquetTable(spark, str(tmp_path / "table"), ("day",), ("id",))
+    assert sum(stage.outputRecords() for stage in stages_of(spark, lambda: table.overwrite(rows, count))) == count
