@@ -4,6 +4,7 @@ import csv
 import math
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from pathlib import Path
 from random import Random
@@ -11,6 +12,7 @@ from random import Random
 import duckdb
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -99,8 +101,14 @@ def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
         context.removeJobTag(tag)
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    return list(map(scheduler.statusStore().lastStageAttempt, {stage for ran in jobs for stage in ran.stageIds}))
+    store, stages = scheduler.statusStore(), {}
+    for ran in map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag)):
+        for stage in ran.stageIds:
+            with suppress(Py4JJavaError):
+                stages[stage] = store.lastStageAttempt(stage)
+        # A long session forgets its skipped stages first, however recent. One that ran must not be missing.
+        assert len(set(ran.stageIds) - set(stages)) <= store.job(ran.jobId).numSkippedStages()
+    return list(stages.values())
 
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
